@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs compute, for checking their results with DuckDB.
 
 Each package keeps them in its ``sql`` folder, one file per result. A statement reads the input
-tables by name, and may read the result of another file by that file's name.
+tables by name, and may read the result of another file by that file's name. Written in braces, the
+other statement is evaluated on the spot, and so sees any table that this one has redefined.
 """
 
 import re
@@ -26,7 +27,7 @@ def definition(name: str) -> str:
 
 
 def self_contained(statement: str) -> str:
-    """The statement with all the results that it reads put before it as common table expressions."""
+    """The statement, with the results that it reads put before it as common table expressions."""
     needed: dict[str, str] = {}
 
     def gather(text: str) -> None:
@@ -36,5 +37,7 @@ def self_contained(statement: str) -> str:
                 needed[name] = _statements()[name]
 
     gather(statement)
-    tables = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
-    return f"WITH {tables}\nSELECT * FROM (\n{statement})" if needed else statement
+    if needed:
+        tables = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
+        statement = f"WITH {tables}\nSELECT * FROM (\n{statement})"
+    return re.sub(r"(?<=FROM )\{(\w+)\}", lambda match: f"({definition(match[1])})", statement)
