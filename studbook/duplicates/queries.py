@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.duplicates import clusters, names
-from studbook.plans.queries import silver_of
+from studbook.plans.models import silver_of
 
 
 def duplicate_name_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@
 def sort_key(*texts: str) -> str:
     """One string that sorts like the tuple of the given non-null texts.
 
-    Two NUL characters end each part, and a NUL within a part is escaped to sort after that.
+    All but the last are written in hex, which keeps their order and leaves a separator free that
+    sorts before any of their characters.
     """
     *leading, last = texts
-    parts = [rf"replace({text}, '\u0000', '\u0000\u0001'), '\u0000\u0000'" for text in leading]
+    parts = [f"hex({text}), '.'" for text in leading]
     return f"concat({', '.join([*parts, last])})"
 
 

@@ -5,21 +5,23 @@ from collections.abc import Mapping
 
 from studbook.functions.sql import literal
 
-# Every character with the Unicode White_Space property. Spark's trim removes plain spaces only.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
-    map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
-)
+# Spark's trim removes plain spaces only; the source also writes tabs and no-break spaces.
+SPACE = r"\p{IsWhite_Space}"
 WORD = r"\p{L}+"
 
+# Matching a run only from its start keeps the time linear in a text full of white space.
+_SPACE_RUN = rf"(?<!{SPACE}){SPACE}++"
+_OUTER_SPACE = rf"\A{SPACE}++|{_SPACE_RUN}\z"
+
 
 def trimmed(text: str) -> str:
     """The text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return f"regexp_replace({text}, {literal(_OUTER_SPACE)}, '')"
 
 
 def plain_form(text: str) -> str:
     """The text in lower case, trimmed, with each run of white space as one space."""
-    return f"trim(regexp_replace(lower({text}), {literal(f'[{WHITE_SPACE}]+')}, ' '))"
+    return f"trim(regexp_replace(lower({text}), {literal(_SPACE_RUN)}, ' '))"
 
 
 def words_in(text: str) -> str:
@@ -29,12 +31,13 @@ def words_in(text: str) -> str:
 
 def split_compound(text: str, pattern: str) -> str:
     """The trimmed parts between the matches of a regular expression. Empty parts are kept."""
-    return f"transform(split({text}, {literal(pattern)}), part -> {trimmed('part')})"
+    padded = f"(?:{_SPACE_RUN})?(?:{pattern}){SPACE}*+"
+    return f"split({trimmed(text)}, {literal(padded)})"
 
 
 def split_list(text: str, sep: str = ", ") -> str:
     """The trimmed items of a list written with a literal separator, as they are spelled."""
-    return split_compound(trimmed(text), re.escape(sep))
+    return split_compound(text, re.escape(sep))
 
 
 def parse_tags(text: str, sep: str = ", ") -> str:

@@ -20,10 +20,11 @@ def change_log(history: DataFrame) -> DataFrame:
         struct_of(column_name=literal(column), old_value=f"old_{column}", new_value=column)
         for column in ATTRIBUTES
     )
+    any_change = any_of(f"{column} != old_{column}" for column in ATTRIBUTES)
+    fields_if_changed = f"inline(if({any_change}, array({', '.join(fields)}), NULL))"
     return (
         over_groups(history, ["id"], VERSION, **earlier)
-        .where(any_of(f"{column} != old_{column}" for column in ATTRIBUTES))
-        .select("id", "load_id", "raw_row_id", rows_of(fields))
+        .selectExpr("id", "load_id", "raw_row_id", fields_if_changed)
         .where("old_value != new_value")
         .selectExpr("id", "column_name", "load_id", "raw_row_id", "old_value", "new_value")
     )

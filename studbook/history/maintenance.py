@@ -6,7 +6,7 @@ from studbook.catalogue import ATTRIBUTES, LINEAGE, VERSION
 from studbook.functions.sql import any_of, literal, named, quoted, rows_of, struct_of
 from studbook.ingest.load import PROVENANCE
 from studbook.operators.collapse import latest_cells
-from studbook.operators.joins import lookup_join, null_safe_join
+from studbook.operators.joins import Lookup, null_safe_join
 from studbook.operators.windows import group_last, over_groups, previous_value
 from studbook.sources.raw_table import RawTable
 
@@ -47,10 +47,10 @@ def roll_back(
 
     Returns the current values that this corrects, as ``value_before`` and ``value_after``.
     """
-    failed = load_runs.where("run_status = 'failed'").select("load_id")
+    failed = Lookup(load_runs.where("run_status = 'failed'").select("load_id"))
 
     def store(table: RawTable, how: str, name: str) -> DataFrame:
-        rows = lookup_join(history, failed, ["load_id"], how, spread_by=["raw_row_id"])
+        rows = failed.join_to(history, ["load_id"], how, spread_by=["raw_row_id"])
         stored = table.import_history(rows).select("*", *named(version=VERSION))
         cells = latest_cells(stored, ["id"], ["version"], ATTRIBUTES)
         return cells.select("id", *named(**{name: "struct(*)"}))

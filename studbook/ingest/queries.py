@@ -4,27 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studbook.catalogue import DEFAULT_DATASET, HISTORY_COLUMNS, OPTIONAL_ATTRIBUTES
 from studbook.ingest.extract import extract
-from studbook.ingest.load import append_snapshot, load_responses, loaded_records
+from studbook.ingest.load import append_snapshot, imported_raw_table, load_responses, loaded_records
 from studbook.ingest.validation import schema_drift, validate_responses
 from studbook.scratch import new_folder
-from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, RECORDS, RESPONSES, read_table
 
 NEWEST_FETCH_LOAD_ID = "1742436000.000000"
 
 
-def imported_raw_table(
-    spark: SparkSession,
-    data_dir: str,
-    destination: str | None = None,
-    dataset: str = DEFAULT_DATASET,
-) -> RawTable:
-    """The raw table at the destination, which starts out as the data folder's history."""
-    raw = RawTable(spark, destination or new_folder(spark, "warehouse"), dataset)
-    raw.import_history(read_table(spark, data_dir, HISTORY))
-    return raw
-
-
 def validate_payloads(
     spark: SparkSession, data_dir: str, quarantine: str | None = None
 ) -> DataFrame:

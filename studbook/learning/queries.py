@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.learning import imputation, size
-from studbook.plans.queries import dimension_of, silver_of
+from studbook.plans.models import dimension_of, silver_of
 
 
 def life_span_regression(spark: SparkSession, data_dir: str) -> DataFrame:

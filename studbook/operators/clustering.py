@@ -9,7 +9,7 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row
 
-from studbook.functions.sql import array_of, literal, named, quoted
+from studbook.functions.sql import any_of, array_of, literal, named, quoted
 
 MAX_ITERATIONS = 200
 
@@ -17,7 +17,7 @@ Centres = Sequence[Sequence[float]]
 
 
 def k_means(
-    df: DataFrame, features: Sequence[str], start: str, k: int, tolerance: float = 0.005
+    df: DataFrame, features: Sequence[str], start: str, k: int, tolerance: float = 0.01
 ) -> DataFrame:
     """Add ``segment``, from 1 to ``k`` in order of the segments' means of the first feature.
 
@@ -35,9 +35,8 @@ def k_means(
     segments = _summarize(df, columns, centres, centres)
     for _ in range(MAX_ITERATIONS):
         means = [segment.mean for segment in segments]
-        divisible = [segment.farthest for segment in segments if segment.varies]
-        if len(means) < k and divisible:
-            means.append(max(divisible).point)
+        if len(means) < k and any(segment.varies for segment in segments):
+            means.append(_farthest_point(df, columns, means))
         following = _summarize(df, columns, means, [centres[s.number - 1] for s in segments])
         moved = sum(s.moved for s in following) / sum(s.num_rows for s in following)
         if moved <= tolerance and len(means) == len(segments):
@@ -45,7 +44,7 @@ def k_means(
         centres, segments = means, following
 
     by_mean = array_of(segment.number for segment in sorted(segments, key=attrgetter("mean")))
-    segment = f"int(array_position({by_mean}, {_nearest(columns, centres)}.number))"
+    segment = f"int(array_position({by_mean}, {_nearest(_distances(columns, centres))}))"
     return df.select("*", *named(segment=segment))
 
 
@@ -54,35 +53,34 @@ def _mean(columns: Sequence[str]) -> str:
     return f"array({', '.join(f'round(avg({column}), 10)' for column in columns)})"
 
 
-def _nearest(columns: Sequence[str], centres: Centres) -> str:
-    """The squared ``distance`` to the nearest centre, and that centre's ``number`` from 1."""
-    options = []
-    for number, centre in enumerate(centres, start=1):
-        gaps = (f"({column} - {literal(value)})" for column, value in zip(columns, centre))
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        options.append(f"struct({distance} AS distance, {number} AS number)")
-    return f"array_min(array({', '.join(options)}))"
+def _distances(columns: Sequence[str], centres: Centres) -> str:
+    """The squared distances from the row to the centres, as an array."""
+    sums = (
+        " + ".join(f"pow({column} - {literal(at)}, 2)" for column, at in zip(columns, centre))
+        for centre in centres
+    )
+    return f"array({', '.join(sums)})"
+
+
+def _nearest(distances: str) -> str:
+    return f"array_position({distances}, array_min({distances}))"
+
+
+def _farthest_point(df: DataFrame, columns: Sequence[str], centres: Centres) -> list[float]:
+    ranked = f"array(array_min({_distances(columns, centres)}), {', '.join(columns)})"
+    return df.agg(*named(farthest=f"max({ranked})")).first().farthest[1:]
 
 
 def _summarize(
     df: DataFrame, columns: Sequence[str], centres: Centres, earlier: Centres
 ) -> list[Row]:
     """The non-empty segments around the centres, with the rows that ``moved`` since ``earlier``."""
-    placed = df.select(
-        *columns,
-        *named(
-            _point=f"array({', '.join(columns)})",
-            _now=_nearest(columns, centres),
-            _before=_nearest(columns, earlier),
-        ),
-    )
-    summary = placed.groupBy(*named(number="_now.number")).agg(
-        *named(
-            num_rows="count(*)",
-            moved="count_if(_now.number != _before.number)",
-            mean=_mean(columns),
-            varies="min(_point) != max(_point)",
-            farthest="max(struct(_now.distance, _point AS point))",
-        )
+    distances = named(_now=_distances(columns, centres), _before=_distances(columns, earlier))
+    figures = named(
+        num_rows="count(*)",
+        moved=f"count_if({_nearest('_now')} != {_nearest('_before')})",
+        mean=_mean(columns),
+        varies=any_of(f"min({column}) < max({column})" for column in columns),
     )
-    return sorted(summary.collect(), key=attrgetter("number"))
+    segments = df.select(*columns, *distances).groupBy(*named(number=_nearest("_now")))
+    return sorted(segments.agg(*figures).collect(), key=attrgetter("number"))

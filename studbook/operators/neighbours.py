@@ -65,29 +65,32 @@ def _candidate_pairs(sets: DataFrame, k: int) -> DataFrame:
     holders = (
         top_k_per_group(filed, ["subset"], [F.asc("size"), F.asc("set_id")], k + 1)
         .groupBy("subset")
-        .agg(*named(holders="collect_list(struct(set_id AS other_id, size AS other_size))"))
+        .agg(*named(holders="collect_list(struct(size, set_id))"))
         .where("size(holders) > 1")
+        .selectExpr("subset", "holders.size AS other_size", "holders.set_id AS other_id")
     )
+    met = lookup_join(filed.where("needs_matches"), holders, ["subset"], spread_by=["set_id"])
+
+    def at_least(other_size: str) -> str:
+        """The similarity if the two sets share nothing but the subset."""
+        return f"shared / (size + {other_size} - shared)"
+
+    # A full list of holders guarantees k matches, which rules out every subset that offers less.
+    is_small = f"size <= {MAX_EXACT_ITEMS}"
+    assured = f"if({is_small} AND size(other_id) > {k}, {at_least('array_max(other_size)')}, 0)"
     bounds = (
-        lookup_join(filed.where("needs_matches"), holders, ["subset"], spread_by=["set_id"])
-        .selectExpr("set_id", "size", "shared", "inline(holders)")
+        met.selectExpr("*", f"max({assured}) OVER (PARTITION BY set_id) AS assured")
+        .where(f"{at_least('array_min(other_size)')} >= assured")
+        .selectExpr("set_id", "size", "shared", "inline(arrays_zip(other_id, other_size))")
         .where("other_id != set_id")
-        .groupBy("set_id", "size", "other_id", "other_size")
-        .agg(*named(at_least="max(shared) / (size + other_size - max(shared))"))
-    )
-    # Among small sets the best bounds are the true similarities. The others must be scored.
-    is_exact = f"greatest(size, other_size) <= {MAX_EXACT_ITEMS}"
-    order = [F.desc("at_least"), F.asc("other_id")]
-    proven = top_k_per_group(bounds.where(is_exact), ["set_id"], order, k)
-    return checkpoint(
-        union_all(
-            [
-                sets.selectExpr("set_id", "set_id AS other_id"),
-                proven.select("set_id", "other_id"),
-                bounds.where(f"NOT {is_exact}").select("set_id", "other_id"),
-            ]
-        )
+        .groupBy("set_id", "size", "other_id")
+        .agg(*named(bound=f"max({at_least('other_size')})"))
     )
+    # A small set's best bounds are its true similarities. All that a large set met are scored.
+    place = "row_number() OVER (PARTITION BY set_id ORDER BY bound DESC, other_id) AS place"
+    others = bounds.selectExpr("*", place).where(f"place <= {k} OR NOT {is_small}")
+    itself = sets.selectExpr("set_id", "set_id AS other_id")
+    return checkpoint(itself.unionByName(others.select("set_id", "other_id")))
 
 
 def _file_under_subsets(sets: DataFrame) -> DataFrame:

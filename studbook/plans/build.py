@@ -71,9 +71,9 @@ def publish_bronze(warehouse: Warehouse, source: str) -> DataFrame:
     return warehouse.publish_view(BRONZE, f"SELECT {', '.join(columns)} FROM {source}")
 
 
-def publish_silver(warehouse: Warehouse) -> DataFrame:
+def publish_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Publish the silver view over the published bronze."""
-    query = silver_view_query(warehouse.relation(BRONZE), warehouse.read(BRONZE).columns)
+    query = silver_view_query(warehouse.relation(BRONZE), bronze.columns)
     return warehouse.publish_view(SILVER, query)
 
 
@@ -95,7 +95,7 @@ def _layers(warehouse: Warehouse, source: str) -> Iterator[dict[str, DataFrame]]
     """Publish one layer each time the caller asks for the next."""
     yield {RAW: warehouse.spark.table(source)}
     bronze = publish_bronze(warehouse, source)
-    screened = stage_screened(publish_silver(warehouse))
+    screened = stage_screened(publish_silver(warehouse, bronze))
     yield {BRONZE: bronze, SILVER: screened}
     yield _publish_tables(warehouse, screened, FROM_SILVER)
     yield _publish_tables(warehouse, warehouse.read(DIMENSION), FROM_DIMENSION)

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studbook.ingest.queries import imported_raw_table
+from studbook.ingest.load import imported_raw_table
 from studbook.plans import gold, models
 from studbook.plans.build import build_warehouse, describe_models, publish_bronze, publish_silver
 from studbook.plans.incremental import GoldStore, SilverStore, snapshot_values
+from studbook.plans.models import dimension_of, silver_of
 from studbook.plans.refresh import refresh
-from studbook.plans.silver import build_silver, current_values
+from studbook.plans.silver import current_values
 from studbook.scratch import new_folder
 from studbook.sources.tables import (
     HISTORY,
@@ -20,17 +21,9 @@ from studbook.sources.tables import (
 from studbook.sources.warehouse import DEVELOPMENT, PRODUCTION, Warehouse
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows of a data folder, unpublished."""
-    return build_silver(read_table(spark, data_dir, HISTORY))
-
-
-def dimension_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted breeds of a data folder, unpublished."""
-    return gold.build_dimension(read_table(spark, data_dir, HISTORY))
-
-
-def _warehouse(spark: SparkSession, destination: str | None, target: str = DEVELOPMENT) -> Warehouse:
+def _warehouse(
+    spark: SparkSession, destination: str | None, target: str = DEVELOPMENT
+) -> Warehouse:
     return Warehouse(spark, destination or new_folder(spark, "warehouse"), target)
 
 
@@ -53,8 +46,8 @@ def bronze_breeds(spark: SparkSession, data_dir: str, destination: str | None =
 def silver_breeds(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish the view with one current, typed row per breed."""
     warehouse = _warehouse(spark, destination)
-    publish_bronze(warehouse, parquet_relation(spark, table_path(data_dir, HISTORY)))
-    return publish_silver(warehouse)
+    source = parquet_relation(spark, table_path(data_dir, HISTORY))
+    return publish_silver(warehouse, publish_bronze(warehouse, source))
 
 
 def gold_breeds(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studbook.operators.quarantine import accepted_rows
 from studbook.plans.gold import screen
-from studbook.plans.queries import silver_of
+from studbook.plans.models import silver_of
 from studbook.prose import facts, topics, words
 
 

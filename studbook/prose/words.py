@@ -44,9 +44,10 @@ def characteristic_words(breeds: DataFrame, k: int = 10) -> DataFrame:
     # Each breed also counts under a null group and a null word, which gives all totals in one pass.
     counts = (
         breeds.selectExpr(
-            f"explode(array_append(coalesce({GROUPS}, array()), NULL)) AS breed_group",
-            f"explode(array_append(array_distinct({PROSE_WORDS}), NULL)) AS word",
+            f"array_append(coalesce({GROUPS}, array()), NULL) AS groups",
+            f"array_append(array_distinct({PROSE_WORDS}), NULL) AS words",
         )
+        .selectExpr("explode(groups) AS breed_group", "explode(words) AS word")
         .groupBy("breed_group", "word")
         .agg(*named(group_breeds="count(*)"))
     )

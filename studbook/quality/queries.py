@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.catalogue import MEASURES
 from studbook.operators.quantiles import profile_columns
 from studbook.plans import data_tests, gold, models
-from studbook.plans.queries import dimension_of, silver_of
+from studbook.plans.models import dimension_of, silver_of
 from studbook.quality import measures, screening, spellings, violations
 from studbook.sources.tables import ALLOWED_VALUES, HISTORY, LOAD_RUNS, RECORDS, read_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.plans.gold import attribute_table
-from studbook.plans.queries import dimension_of, silver_of
+from studbook.plans.models import dimension_of, silver_of
 from studbook.reports import dashboard, longevity, sketches, traits
 from studbook.scratch import new_folder
 from studbook.sources.tables import CHART_FILTERS, FLAG_RULES, HISTORY, read_table, replace_table

@@ -95,12 +95,13 @@ def overused_values(history: DataFrame, share: float = 0.005) -> DataFrame:
         for name in IDENTIFYING_COLUMNS
     )
     # The sketches are merged in two steps, so that no task receives one from every input file.
+    # The last step has a key only because Spark cannot merge an empty list of sketches.
     return (
         history.select("*", *named(_merger=f"spark_partition_id() % {_MERGE_GROUPS}"))
         .groupBy("_merger")
         .agg(*named(num_rows="count(*)", **partial))
+        .groupBy(*named(_merger="'last'"))
         .agg(*named(num_rows="sum(num_rows)", **merged))
-        .where("num_rows > 0")
         .select("num_rows", rows_of(tops))
         .selectExpr("*", "inline(top)")
         .where(f"item IS NOT NULL AND count >= {literal(cut)} * num_rows")

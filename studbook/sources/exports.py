@@ -10,6 +10,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -20,7 +21,7 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier export, so that a typo destroys nothing."""
     for name in files.list_names(spark, path):
         is_part = name.startswith("part-") and name.endswith((".txt", ".csv"))
-        if not (is_part or name in ("_SUCCESS", "_temporary") or name.endswith(".crc")):
+        if not (is_part or name in (files.SUCCESS_MARKER, "_temporary") or name.endswith(".crc")):
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier export")
 
 

@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# The file that Spark leaves in a folder once a write is complete, and the option that ensures it.
+SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -72,7 +72,7 @@ class KeyedTable:
         """The newest complete full folder and the complete change folders after it, in order."""
         folders = []
         for name in reversed(files.list_names(self.spark, self.path)):
-            if files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if files.exists(self.spark, f"{self.path}/{name}/{files.SUCCESS_MARKER}"):
                 folders.insert(0, f"{self.path}/{name}")
                 if name.endswith(_FULL):
                     break
@@ -97,5 +97,5 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         taken = [int(name.partition("-")[0]) for name in files.list_names(self.spark, self.path)]
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{max(taken, default=0) + 1:010}-{kind}")
+        folder = f"{self.path}/{max(taken, default=0) + 1:010}-{kind}"
+        rows.write.options(**files.MARK_SUCCESS).parquet(folder)

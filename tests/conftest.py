@@ -1,4 +1,5 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,25 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each kind of data folder in turn. The awkward one is processed as if it were huge."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_huge")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def setting(spark, request):
+    """Change a session setting for one test."""
+
+    def change(name, value):
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make a few rows take the paths meant for huge tables: salted joins and sliced windows."""

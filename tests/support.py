@@ -1,7 +1,9 @@
-"""Comparison of Spark results with what DuckDB computes from the SQL statements."""
+"""Comparison of Spark results with what DuckDB computes, and staged stops."""
 
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -14,7 +16,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(table)).create_view(table.stem)
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(table.stem)
     return connection
 
 
@@ -59,3 +62,21 @@ def assert_same_rows(actual: list[dict], wanted: list[dict]) -> None:
 
 def assert_matches(df: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(rows(df), expected(data_dir, statement))
+
+
+class Stopped(Exception):
+    """Stands in for the loss of the running application."""
+
+
+def stop_at_call(owner: type, method: str, number: int, after: bool = False):
+    """A context in which the given call of a method stops the run, before or after its work."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return patch.object(owner, method, interrupted)

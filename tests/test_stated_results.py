@@ -1,34 +1,56 @@
 """Every job whose result has a SQL statement must return exactly that result."""
 
-import importlib
-from pathlib import Path
-
 import pytest
 
-import studbook
 from studbook.definitions import defined_names
-from tests.support import assert_matches
+from studbook.history.queries import weight_class_trend
+from studbook.ingest.queries import append_evolving_snapshot, load_snapshots
+from studbook.jobs import all_jobs
+from studbook.plans.queries import incremental_silver_merge
+from tests.support import assert_matches, assert_same_rows, expected, rows
+
+STATED_JOBS = {name: job for name, job in all_jobs().items() if name in defined_names()}
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_returns_its_stated_result(spark, data_dir, name):
+    assert_matches(STATED_JOBS[name](spark, data_dir), data_dir, f"FROM {name}")
+
+
+def stored_row_ids(data_dir):
+    return [row["raw_row_id"] for row in expected(data_dir, "SELECT raw_row_id FROM breed_history")]
+
+
+def test_loaded_snapshots_hold_every_record_under_a_new_row_id(spark, data_dir):
+    loaded = rows(load_snapshots(spark, data_dir))
+    row_ids = {row.pop("raw_row_id") for row in loaded}
+
+    records = "SELECT * EXCLUDE (fetch_id, record_index) FROM stream_load_payloads"
+    assert_same_rows(loaded, expected(data_dir, records))
+    assert len(row_ids - {None, *stored_row_ids(data_dir)}) == len(loaded)
 
-PACKAGES = sorted(file.parent.name for file in Path(studbook.__file__).parent.glob("*/queries.py"))
-MODULES = [importlib.import_module(f"studbook.{package}.queries") for package in PACKAGES]
-JOBS = {
-    name: getattr(module, name)
-    for module in MODULES
-    for name in defined_names()
-    if hasattr(module, name)
-}
 
+def test_evolving_snapshot_is_read_back_with_the_unchanged_history(spark, data_dir):
+    table, stored = rows(append_evolving_snapshot(spark, data_dir)), set(stored_row_ids(data_dir))
+    old = [row for row in table if row["raw_row_id"] in stored]
+    widened = "NULL AS perfect_for, NULL AS image__width, NULL AS image__height"
+    assert_same_rows(old, expected(data_dir, f"SELECT *, {widened} FROM breed_history"))
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches(JOBS[name](spark, sample_dir), sample_dir, f"FROM {name}")
+    new_ids = {row.pop("raw_row_id") for row in table} - {None, *stored}
+    assert_same_rows(table, expected(data_dir, "FROM history_with_newest_fetch"))
+    assert len(new_ids) == len(table) - len(old)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables_with_hot_keys_split(spark, awkward_dir, as_if_huge, name):
-    assert_matches(JOBS[name](spark, awkward_dir), awkward_dir, f"FROM {name}")
+def test_merged_silver_equals_a_full_rebuild(spark, data_dir):
+    merged = rows(incremental_silver_merge(spark, data_dir))
+    assert None not in [row.pop("raw_row_id") for row in merged]
+    assert_same_rows(merged, expected(data_dir, "FROM silver_with_landed_records"))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches(JOBS[name](spark, empty_dir), empty_dir, f"FROM {name}")
+def test_trend_equals_the_summary_of_the_history_up_to_each_load(spark, data_dir):
+    summaries = []
+    for load in expected(data_dir, "SELECT DISTINCT load_id FROM breed_history"):
+        earlier = f"FROM breed_history WHERE load_id <= '{load['load_id']}'"
+        statement = f"WITH breed_history AS ({earlier}) FROM {{gold_weight_class_summary}}"
+        summaries += [load | row for row in expected(data_dir, statement)]
+    assert_same_rows(rows(weight_class_trend(spark, data_dir)), summaries)
