@@ -44,7 +44,7 @@ def bucket_summary(
 def order_groups(df: DataFrame, group: str, labels: Sequence[str]) -> DataFrame:
     """Sort a summary that has one row per label into the order of the labels."""
     position = F.expr(f"array_position({array_of(labels)}, {quoted(group)})")
-    return df.coalesce(1).sortWithinPartitions(position)
+    return df.orderBy(position)
 
 
 def distinct_entity_metrics(

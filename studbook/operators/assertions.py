@@ -22,6 +22,12 @@ def is_empty(array: str) -> str:
     return f"coalesce(array_size({quoted(array)}), 0) = 0"
 
 
+def is_unlisted(column: str, values: Sequence[Scalar]) -> str:
+    """The condition behind ``check_accepted_values``."""
+    accepted = ", ".join(literal(value) for value in values if value is not None)
+    return quoted(column) + (f" NOT IN ({accepted})" if accepted else " IS NOT NULL")
+
+
 def is_not_positive(ranges: Iterable[tuple[str, str]]) -> str:
     """The condition behind ``check_positive_ranges``."""
     bounds = (map(quoted, pair) for pair in ranges)
@@ -68,9 +74,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[Scalar]) -> DataFrame:
     """Each non-null ``value`` outside a fixed list, with its ``num_rows``."""
-    accepted = [literal(value) for value in values if value is not None]
-    counts = _value_counts(df, column)
-    return counts.where(f"value NOT IN ({', '.join(accepted)})") if accepted else counts
+    return _value_counts(df.where(is_unlisted(column, values)), column)
 
 
 def check_relationship(
@@ -147,13 +151,15 @@ def run_checks(checks: Iterable[Check], relations: Relations) -> DataFrame:
 
     The conditions on one relation share a single scan, which also gives them its ``num_rows``.
     """
-    conditions, reports = defaultdict(list), []
-    for check in checks:
+    conditions, tagged, counted = defaultdict(list), [], []
+    for number, check in enumerate(checks):
         if isinstance(check.violations, str):
             outcome = check.outcome(f"count_if({check.violations})", "count(*)")
             conditions[check.relation].append(outcome)
         else:
-            outcome = check.outcome("count(*)", "bigint(NULL)")
-            reports.append(check.violations(relations).select(rows_of([outcome])))
-    reports += [relations[name].select(rows_of(found)) for name, found in conditions.items()]
+            tagged.append(check.violations(relations).selectExpr(f"{number} AS number"))
+            counted.append(check.outcome(f"count_if(number = {number})", "bigint(NULL)"))
+    reports = [relations[name].select(rows_of(found)) for name, found in conditions.items()]
+    if tagged:
+        reports.append(union_all(tagged).select(rows_of(counted)))
     return union_all(reports)

@@ -94,33 +94,33 @@ def _candidate_pairs(sets: DataFrame, k: int) -> DataFrame:
 
 
 def _file_under_subsets(sets: DataFrame) -> DataFrame:
-    """One row per set and ``subset``, the XOR of the hashes of ``shared`` of its items."""
-    hashed = sets.selectExpr(
-        "set_id",
-        "needs_matches",
-        "size(items) AS size",
-        "transform(items, item -> xxhash64(item)) AS hashes",
-    )
-    kept = ("set_id", "needs_matches", "size")
-
-    doubled = "(subsets, item) -> concat(subsets, transform(subsets, subset -> subset ^ item))"
-    every_subset = (
-        hashed.where(f"size <= {MAX_EXACT_ITEMS}")
-        .selectExpr(*kept, f"posexplode(aggregate(hashes, array(0L), {doubled})) AS (mask, subset)")
-        .where("mask > 0")
-        .selectExpr(*kept, "subset", "bit_count(mask) AS shared")
-    )
+    """One row per set and ``subset`` of it, where ``shared`` is the subset's size.
+
+    A subset is one number: the XOR of its items' hashes, with their count in the low four bits.
+    """
+
+    def extended(subset: str) -> str:
+        return f"({subset} ^ item) + 1"
 
-    large = hashed.where(f"size > {MAX_EXACT_ITEMS}")
-    singles = large.selectExpr(*kept, "explode(hashes) AS subset", "1 AS shared")
-    shuffled = "sort_array(transform(hashes, item -> struct(xxhash64(item, seed), item))).item"
-    prefix = "aggregate(slice(hashes, 1, shared), 0L, (subset, item) -> subset ^ item)"
-    # Small sets would crowd the large ones out, so these also meet under a key of their own.
-    prefixes = (
-        large.selectExpr("*", f"explode(sequence(1, {_ORDERS})) AS seed")
-        .selectExpr(*kept, "seed", f"{shuffled} AS hashes")
-        .selectExpr("*", f"explode(sequence(2, least(size, {_LONGEST_PREFIX}))) AS shared")
-        .selectExpr("*", f"{prefix} AS prefix")
-        .selectExpr(*kept, "explode(array(prefix, xxhash64(prefix, seed))) AS subset", "shared")
+    doubled = f"concat(found, transform(found, subset -> {extended('subset')}))"
+    every_subset = f"aggregate(hashes, array(0L), (found, item) -> {doubled})"
+
+    def prefixes(start: str) -> str:
+        shuffled = "sort_array(transform(hashes, item -> struct(xxhash64(item, seed), item))).item"
+        longer = f"(found, item) -> array_append(found, {extended('element_at(found, -1)')})"
+        return f"aggregate(slice({shuffled}, 1, {_LONGEST_PREFIX}), array({start}), {longer})"
+
+    # Small sets would crowd the large ones out, so these also meet under keys of their own.
+    per_order = f"seed -> concat({prefixes('0L')}, {prefixes('16L * seed')})"
+    sampled = f"flatten(transform(sequence(1, {_ORDERS}), {per_order}))"
+    some_subsets = f"array_union(transform(hashes, item -> {extended('0L')}), {sampled})"
+
+    kept = ("set_id", "needs_matches")
+    hashes = "transform(items, item -> shiftleft(xxhash64(item), 4)) AS hashes"
+    subsets = f"explode(if(size <= {MAX_EXACT_ITEMS}, {every_subset}, {some_subsets})) AS subset"
+    return (
+        sets.selectExpr(*kept, "size(items) AS size", hashes)
+        .selectExpr(*kept, "size", subsets)
+        .selectExpr("*", "int(subset & 15) AS shared")
+        .where("shared > 0")
     )
-    return union_all([every_subset, singles, prefixes.distinct()])

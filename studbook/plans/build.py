@@ -22,7 +22,8 @@ from studbook.plans.models import (
     stage_screened,
 )
 from studbook.plans.silver import silver_view_query
-from studbook.sources.raw_table import history_columns
+from studbook.sources.load_folders import as_written
+from studbook.sources.raw_table import lineage_first
 from studbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,24 +31,25 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class BuildReport:
-    """What a build got to, and the outcome of each data test that it ran."""
+    """The relations that a build got to, as its tests read them, and each test's outcome."""
 
-    reached: set[str] = field(default_factory=set)
+    relations: dict[str, DataFrame] = field(default_factory=dict)
     tests: list[Row] = field(default_factory=list)
 
     @property
     def errors(self) -> list[Row]:
+        """The outcomes of the tests that gave an error."""
         return [test for test in self.tests if test.status == "error"]
 
     def status(self, model: str) -> str:
         """``built``, ``failed`` if one of its own tests gave an error, or ``skipped``."""
-        if model not in self.reached:
+        if model not in self.relations:
             return "skipped"
         return "failed" if any(test.relation == model for test in self.errors) else "built"
 
     def num_rows(self, model: str) -> int | None:
         """The model's row count as its tests saw it, or None if it was skipped."""
-        if model not in self.reached:
+        if model not in self.relations:
             return None
         relation = RAW if model == BRONZE else model
         return max(test.num_rows or 0 for test in self.tests if test.relation == relation)
@@ -67,7 +69,7 @@ def _describe_test(test: Row) -> str:
 
 def publish_bronze(warehouse: Warehouse, source: str) -> DataFrame:
     """Publish the untouched view of the raw relation named ``source``."""
-    columns = history_columns(warehouse.spark.table(source).columns)
+    columns = as_written(lineage_first(warehouse.spark.table(source).columns))
     return warehouse.publish_view(BRONZE, f"SELECT {', '.join(columns)} FROM {source}")
 
 
@@ -108,23 +110,22 @@ def build_warehouse(warehouse: Warehouse, source: str, blocking: bool = True) ->
     ``BuildError`` and leaves the later layers as they were. Otherwise everything is published, and
     the tests are only reported. The history is collapsed once either way.
     """
-    report, relations = BuildReport(), {}
+    report = BuildReport()
 
     def test(names: Collection[str]) -> None:
-        for outcome in run_data_tests(relations, names).collect():
+        for outcome in run_data_tests(report.relations, names).collect():
             level = logging.DEBUG if outcome.status == "pass" else logging.WARNING
             log.log(level, "%s: %s", outcome.status, _describe_test(outcome))
             report.tests.append(outcome)
 
     for layer in _layers(warehouse, source):
-        relations |= layer
-        report.reached |= layer.keys()
+        report.relations |= layer
         if blocking:
             test(layer)
             if report.errors:
                 raise BuildError(report)
     if not blocking:
-        test(relations)
+        test(report.relations)
     log.info("Ran %d data tests, %d with errors", len(report.tests), len(report.errors))
     return report
 

@@ -71,10 +71,7 @@ def _unique(relation: str, column: str, severity: str) -> Check:
 
 
 def _accepted(relation: str, column: str, values: Sequence[Scalar]) -> Check:
-    def strays(relations: Relations) -> DataFrame:
-        return assertions.check_accepted_values(relations[relation], column, values)
-
-    return Check(relation, "accepted_values", column, strays)
+    return Check(relation, "accepted_values", column, assertions.is_unlisted(column, values))
 
 
 DATA_TESTS = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studbook.functions.ordering import sort_key, sortable_number
 from studbook.functions.sql import any_of, named
-from studbook.ingest.validation import judge_fetches, triage
+from studbook.ingest.validation import FETCH_KEY_SCHEMA, judge_fetches, triage
 from studbook.operators.collapse import latest_cells, latest_non_null
 from studbook.operators.diff import diff_rows
 from studbook.operators.joins import lookup_join, null_safe_join
@@ -17,7 +17,7 @@ from studbook.plans.models import DIMENSION, QUARANTINE
 from studbook.plans.silver import RAW_COLUMNS, type_breeds
 from studbook.scratch import checkpoint, checkpoint_measured
 from studbook.sources.keyed_table import KeyedTable
-from studbook.sources.raw_table import append_by_load, has_loads
+from studbook.sources.load_folders import append_by_load, read_all_loads, stored_loads
 from studbook.sources.responses import decode_records, records_of
 
 log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ class SilverStore:
         A ledger records the fetches of each load once it is merged. A restarted run skips them,
         yet still picks up a page that lands after the rest of its load.
         """
-        if has_loads(self.spark, self.ledger_path):
-            merged = self.spark.read.schema("fetch_id bigint").parquet(self.ledger_path)
+        if stored_loads(self.spark, self.ledger_path):
+            merged = read_all_loads(self.spark, self.ledger_path, FETCH_KEY_SCHEMA)
             responses = responses.join(merged, "fetch_id", "left_anti")
         batch = triage(judge_fetches(responses), self.quarantine_path)
         for load_id in batch.load_ids:
@@ -66,7 +66,8 @@ class SilverStore:
     def _merge(self, cells: DataFrame) -> None:
         stored = self.cells.read().select("id", *named(stored="struct(*)"))
         newer = {column: f"greatest({column}, stored.{column})" for column in RAW_COLUMNS}
-        self.cells.upsert(null_safe_join(cells, stored, ["id"], "left").select("id", *named(**newer)))
+        paired = null_safe_join(cells, stored, ["id"], "left")
+        self.cells.upsert(paired.select("id", *named(**newer)))
 
 
 def _cells(rows: DataFrame, generation: int) -> DataFrame:

@@ -1,7 +1,10 @@
 """The models and builds, run on a data folder. Each writes to a new folder unless given one."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from studbook.catalogue import DEFAULT_DATASET
 from studbook.ingest.load import imported_raw_table
 from studbook.plans import gold, models
 from studbook.plans.build import build_warehouse, describe_models, publish_bronze, publish_silver
@@ -39,7 +42,9 @@ def _publish_gold(
 
 def bronze_breeds(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store the history as the raw table, and expose all of it through the bronze view."""
-    raw = imported_raw_table(spark, data_dir, destination)
+    # A copy in a scratch folder must not take over the catalog name of the real raw table.
+    dataset = DEFAULT_DATASET if destination else f"{DEFAULT_DATASET}_{uuid.uuid4().hex}"
+    raw = imported_raw_table(spark, data_dir, destination, dataset)
     return publish_bronze(Warehouse(spark, raw.destination), raw.register())
 
 

@@ -6,8 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from studbook.session import defaults
 from studbook.sources.keyed_table import KeyedTable
 
+# No row is ever too late, so state is never evicted and must be free to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
@@ -37,12 +47,13 @@ class Stream:
         """Look for files at every ``interval``, or without one, stop when all are processed."""
         writer = self.updates.writeStream.outputMode("update")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            writer.foreachBatch(lambda batch, _: self.apply(batch))
-            .option("checkpointLocation", self.checkpoint_path)
-            .trigger(**trigger)
-            .start()
-        )
+        with defaults(self.updates.sparkSession, STATE_ON_DISK):
+            return (
+                writer.foreachBatch(lambda batch, _: self.apply(batch))
+                .option("checkpointLocation", self.checkpoint_path)
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived since the last run, and return the stored result."""
