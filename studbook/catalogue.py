@@ -33,7 +33,7 @@ OPTIONAL_ATTRIBUTES = ("perfect_for",)
 # Orders raw rows from old to new.
 VERSION = sort_key("load_id", "raw_row_id")
 
-# The numbers and the flags that silver derives for each breed.
+# The numbers that silver derives for each breed.
 MEASURES = (
     "life_span_min_years",
     "life_span_max_years",
@@ -44,7 +44,6 @@ MEASURES = (
     "height_metric_min_cm",
     "height_metric_max_cm",
 )
-FLAGS = ("good_for_families", "good_for_apartments")
 
 # The traits and the weight limit that define the two suitability flags.
 FAMILY_TRAITS = (
@@ -61,7 +60,15 @@ FAMILY_TRAITS = (
 )
 LOW_ENERGY_TRAITS = ("calm", "docile", "adaptable", "gentle", "easygoing")
 HIGH_ENERGY_TRAITS = ("energetic", "athletic", "work-focused")
-APARTMENT_MAX_KG = 25
+FLAG_DEFINITIONS = {
+    "good_for_families": {"any_of": FAMILY_TRAITS},
+    "good_for_apartments": {
+        "any_of": LOW_ENERGY_TRAITS,
+        "none_of": HIGH_ENERGY_TRAITS,
+        "guard": "weight_metric_max_kg <= 25",
+    },
+}
+FLAGS = tuple(FLAG_DEFINITIONS)
 
 # The weight classes, by the upper end of a breed's weight range. A limit belongs to its class.
 WEIGHT_CLASS_LIMITS_KG = (10, 25, 45)

@@ -9,13 +9,14 @@ from pyspark.sql import SparkSession
 
 from studbook.catalogue import DEFAULT_DATASET
 from studbook.ingest.extract import FORMATS, extract
-from studbook.ingest.load import LoadReport, load_responses
+from studbook.ingest.load import LoadReport, append_snapshot, load_responses
 from studbook.jobs import all_jobs
 from studbook.plans.build import BuildError, BuildReport, build_warehouse
 from studbook.plans.models import MODELS
 from studbook.plans.refresh import refresh
 from studbook.session import build_session
 from studbook.sources.raw_table import RawTable
+from studbook.sources.responses import read_payload
 from studbook.sources.tables import HISTORY_SCHEMA, RESPONSE_SCHEMA
 from studbook.sources.warehouse import DEVELOPMENT, PRODUCTION, Warehouse
 from studbook.streaming import monitors
@@ -77,6 +78,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_load(load_responses(spark.read.parquet(args.responses), _raw_table(spark, args)))
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the known fields of a saved JSON array of records to the raw table, as one load."""
+    records = read_payload(spark, args.file).selectExpr("*", "monotonically_increasing_id() AS _n")
+    raw = _raw_table(spark, args)
+    append_snapshot(records, raw, args.load_id, order="_n")
+    print(f"load {args.load_id} has {raw.rows_per_load([args.load_id])[args.load_id]} rows")
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild and test all models from the raw table."""
     raw = _raw_table(spark, args)
@@ -144,6 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     with_target(with_raw_table(command("build", _build)), DEVELOPMENT)
     with_target(with_raw_table(with_responses(command("refresh", _refresh))), PRODUCTION)
 
+    sub = with_raw_table(command("append", _append))
+    sub.add_argument("file", help="JSON file that holds one response")
+    sub.add_argument("--load-id", required=True, help="greater text means newer")
+
     sub = command("stream", _stream)
     sub.add_argument("name", choices=STREAMS)
     sub.add_argument("source", help="folder in which Parquet files arrive")

@@ -8,6 +8,7 @@ from studbook.functions.sql import literal
 # Spark's trim removes plain spaces only; the source also writes tabs and no-break spaces.
 SPACE = r"\p{IsWhite_Space}"
 WORD = r"\p{L}+"
+_PUNCTUATION = r"[^\p{L}\p{N}]+"
 
 # Matching a run only from its start keeps the time linear in a text full of white space.
 _SPACE_RUN = rf"(?<!{SPACE}){SPACE}++"
@@ -24,6 +25,11 @@ def plain_form(text: str) -> str:
     return f"trim(regexp_replace(lower({text}), {literal(_SPACE_RUN)}, ' '))"
 
 
+def bare_form(text: str) -> str:
+    """Only the letters and digits of the text, in lower case."""
+    return f"regexp_replace(lower({text}), {literal(_PUNCTUATION)}, '')"
+
+
 def words_in(text: str) -> str:
     """The runs of letters in the lowercased text, in order and with repeats."""
     return f"regexp_extract_all(lower({text}), {literal(WORD)}, 0)"

@@ -21,7 +21,9 @@ def audit_loads(history: DataFrame, load_runs: DataFrame) -> DataFrame:
         .groupBy("load_id", "id")
         .agg(*named(copies="sum(copies)", originals="count(*)"))
         .groupBy("load_id")
-        .agg(*named(num_rows="sum(copies)", num_distinct_rows="sum(originals)", num_ids="count(id)"))
+        .agg(
+            *named(num_rows="sum(copies)", num_distinct_rows="sum(originals)", num_ids="count(id)")
+        )
     )
     gap = "unix_micros(started_at) - unix_micros(lag(started_at) OVER (ORDER BY load_id))"
     logged = load_runs.selectExpr(

@@ -30,6 +30,25 @@ def change_log(history: DataFrame) -> DataFrame:
     )
 
 
+def volatility(changes: DataFrame) -> DataFrame:
+    """Per attribute of a ``change_log``: its changes, and those that restore an earlier value.
+
+    Many ``num_reverts`` mean a source that flaps, for which the newest value is a poor choice.
+    """
+    ends = changes.selectExpr("column_name", "id", "explode(array(old_value, new_value)) AS value")
+    per_id = ends.groupBy("column_name", "id").agg(
+        *named(changes="count(*) div 2", novelties="count(DISTINCT value) - 1")
+    )
+    return per_id.groupBy("column_name").agg(
+        *named(
+            changed_ids="count(*)",
+            num_changes="sum(changes)",
+            flapping_ids="count_if(changes > novelties)",
+            num_reverts="sum(changes - novelties)",
+        )
+    )
+
+
 def carried_forward(history: DataFrame) -> DataFrame:
     """The current values that an id's newest load no longer supplies, and how stale each is."""
     order = ["load_id", "raw_row_id"]

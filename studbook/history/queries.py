@@ -18,6 +18,11 @@ def breed_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.change_log(read_table(spark, data_dir, HISTORY))
 
 
+def attribute_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the attributes that really change from those that flap between the same values."""
+    return changes.volatility(breed_change_log(spark, data_dir))
+
+
 def carried_forward_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the current values that come from an older load than the breed's newest."""
     return changes.carried_forward(read_table(spark, data_dir, HISTORY))

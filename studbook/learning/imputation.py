@@ -52,4 +52,6 @@ def score_family_fit(silver: DataFrame) -> DataFrame:
         is_missing="label IS NULL",
     )
     score = "if(probabilities IS NULL, 0.5d, coalesce(try_element_at(probabilities, true), 0))"
-    return predictions.selectExpr("id", "role", "label AS known_flag", f"round({score}, 9) AS score")
+    return predictions.selectExpr(
+        "id", "role", "label AS known_flag", f"round({score}, 9) AS score"
+    )

@@ -20,7 +20,7 @@ def classify(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Learn the ``label`` from the ``tokens`` of the training rows, and apply that to ``rows``.
 
     Adds ``predicted``, the likeliest label, and ``probabilities``, a map from each label. Both are
-    null without training rows. The training frame is read three times, so it should be a checkpoint.
+    null without training rows. ``training`` is read three times, so it should be a checkpoint.
     """
     counts = training.groupBy("label").count().orderBy(F.desc("count"), "label")
     classes = dict(counts.limit(MAX_CLASSES).collect())

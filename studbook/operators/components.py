@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = stage(edges.select("a", "b")), []
     for seed in count():
         merges.append(Lookup(_choose_leaders(edges, seed)))
-        edges = stage(_contract(edges, merges[-1]))
+        edges = stage(_remaining_edges(edges, merges[-1]))
         if edges.isEmpty():
             break
 
@@ -41,7 +41,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(*named(leader="min(offer).node"))
 
 
-def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
+def _remaining_edges(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """The distinct edges that remain between different leaders."""
     for end in ("a", "b"):
         columns = {"node": end, "leader": f"leader_{end}"}

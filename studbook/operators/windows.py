@@ -39,6 +39,7 @@ class GroupFunction:
     """The result, given those ``within`` the row's slice and ``across`` the slices."""
 
     def over(self, value: str, window: str) -> str:
+        """The function of ``value`` as a window expression."""
         return f"{self.function.format(value)} OVER ({window} {self.frame})"
 
 

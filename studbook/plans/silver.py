@@ -7,10 +7,9 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from studbook import catalogue
-from studbook.catalogue import ATTRIBUTES, LINEAGE, OPTIONAL_ATTRIBUTES, VERSION
+from studbook.catalogue import ATTRIBUTES, FLAG_DEFINITIONS, LINEAGE, OPTIONAL_ATTRIBUTES, VERSION
 from studbook.functions.ranges import midpoint, numbers_in, safe_long
-from studbook.functions.rules import has_any_tag, matches_tag_rule
+from studbook.functions.rules import matches_tag_rule
 from studbook.functions.sql import aliased, named
 from studbook.functions.statistics import newest_value
 from studbook.functions.text import parse_tags
@@ -72,13 +71,10 @@ _TYPING_STEPS = (
     {
         "life_span_avg_years": midpoint("life_span_min_years", "life_span_max_years"),
         "weight_metric_avg_kg": midpoint("weight_metric_min_kg", "weight_metric_max_kg"),
-        "good_for_families": has_any_tag("temperament_list", catalogue.FAMILY_TRAITS),
-        "good_for_apartments": matches_tag_rule(
-            "temperament_list",
-            any_of=catalogue.LOW_ENERGY_TRAITS,
-            none_of=catalogue.HIGH_ENERGY_TRAITS,
-            guard=f"weight_metric_max_kg <= {catalogue.APARTMENT_MAX_KG}",
-        ),
+        **{
+            flag: matches_tag_rule("temperament_list", **rule)
+            for flag, rule in FLAG_DEFINITIONS.items()
+        },
     },
 )
 

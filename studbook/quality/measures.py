@@ -1,9 +1,9 @@
-"""Measures that pass the fixed rules and are suspect all the same."""
+"""Suspect weights, heights and life spans, judged by other evidence than the fixed rules."""
 
 from pyspark.sql import DataFrame
 
-from studbook.functions.ranges import max_number
-from studbook.functions.sql import literal, rows_of, struct_of
+from studbook.functions.ranges import numbers_in
+from studbook.functions.sql import literal, named, rows_of, struct_of
 from studbook.operators.joins import lookup_join
 from studbook.operators.quantiles import order_statistics
 from studbook.plans.gold import group_bridge
@@ -15,21 +15,58 @@ METRIC_FACTORS = {"weight": 0.45359237, "height": 2.54}
 OUTLIER_MEASURES = ("weight_metric_avg_kg", "life_span_avg_years")
 
 
-def disagreeing_units(silver: DataFrame) -> DataFrame:
-    """The measures whose imperial and metric maxima differ by more than 2 and more than a tenth."""
+def _disagree(converted: str, metric: str) -> str:
+    """Whether two values differ by more than rounding explains: over 2, and over a tenth."""
+    return f"abs({converted} - {metric}) > greatest(2, {metric} / 10)"
+
+
+def _in_both_units(silver: DataFrame) -> DataFrame:
+    """One row per breed and ``measure``, with the numbers in its two texts."""
     measures = (
         struct_of(
             measure=literal(measure),
-            imperial_max=max_number(f"{measure}_imperial"),
-            metric_max=max_number(f"{measure}_metric"),
+            metric_text=f"{measure}_metric",
+            imperial=numbers_in(f"{measure}_imperial"),
+            metric=numbers_in(f"{measure}_metric"),
             factor=literal(factor),
         )
         for measure, factor in METRIC_FACTORS.items()
     )
+    return silver.select("id", "breed_name", rows_of(measures))
+
+
+def disagreeing_units(silver: DataFrame) -> DataFrame:
+    """The measures whose imperial maximum, once converted, is far from their metric one."""
+    maxima = named(
+        imperial_max="array_max(imperial)",
+        metric_max="array_max(metric)",
+        converted_max="array_max(imperial) * factor",
+    )
+    compared = _in_both_units(silver).select("id", "breed_name", "measure", *maxima)
+    return compared.where(_disagree("converted_max", "metric_max"))
+
+
+def propose_repairs(silver: DataFrame) -> DataFrame:
+    """Metric ranges recovered from the imperial text, which the models do not read.
+
+    The ``problem`` is ``missing`` if the metric text has no number, ``zero`` if it has a zero,
+    which keeps the breed out of gold, and ``swapped`` if the texts agree only the other way about.
+    """
+    imperial, metric = "array_max(imperial)", "array_max(metric)"
+    problem = (
+        f"CASE WHEN {metric} IS NULL THEN 'missing' WHEN array_min(metric) = 0 THEN 'zero' "
+        f"WHEN {_disagree(f'{imperial} * factor', metric)} "
+        f"AND NOT {_disagree(f'{metric} * factor', imperial)} THEN 'swapped' END"
+    )
+    proposed = {
+        f"proposed_{end}": f"array_{end}(imperial) * if(problem = 'swapped', 1, factor)"
+        for end in ("min", "max")
+    }
     return (
-        silver.select("id", "breed_name", rows_of(measures))
-        .selectExpr("* EXCEPT (factor)", "imperial_max * factor AS converted_max")
-        .where("abs(converted_max - metric_max) > greatest(2, metric_max / 10)")
+        _in_both_units(silver)
+        .select("*", *named(problem=problem))
+        .where("problem IS NOT NULL AND array_min(imperial) > 0")
+        .select("id", "breed_name", "measure", "metric_text", "problem", *named(**proposed))
     )
 
 

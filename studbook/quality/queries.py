@@ -50,6 +50,12 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations.unlisted_values(_relations(spark, data_dir), allowed)
 
 
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match unlisted values to the listed ones that they misspell, as candidates for aliases."""
+    allowed = read_table(spark, data_dir, ALLOWED_VALUES)
+    return violations.suggest_listed_values(check_accepted_values(spark, data_dir), allowed)
+
+
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """List gold and incoming ids that silver does not know, and stored loads that are unlogged."""
     links = (
@@ -105,6 +111,11 @@ def unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.disagreeing_units(silver_of(spark, data_dir))
 
 
+def measure_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose metric weights and heights where they are missing, zero or in the wrong unit."""
+    return measures.propose_repairs(silver_of(spark, data_dir))
+
+
 def group_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every group spelling ever loaded, with its canonical name."""
     return spellings.group_tokens(read_table(spark, data_dir, HISTORY))

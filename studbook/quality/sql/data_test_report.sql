@@ -30,14 +30,17 @@ outcomes(relation, test, subject, violations) AS (
     UNION ALL
     SELECT 'summary', 'accepted_values', 'weight_class', count(*)
     FROM gold_weight_class_summary
-    WHERE weight_class NOT IN ('Small (<=10kg)', 'Medium (10-25kg)', 'Large (25-45kg)', 'Giant (>45kg)', 'Unknown')
+    WHERE weight_class
+        NOT IN ('Small (<=10kg)', 'Medium (10-25kg)', 'Large (25-45kg)', 'Giant (>45kg)', 'Unknown')
     UNION ALL
     SELECT 'gold', 'relationships', 'breed_id', count(breed_id)
     FROM gold_breeds ANTI JOIN silver_breeds ON breed_id = id
     UNION ALL SELECT 'silver', 'assert', 'check_body_size', count(*) FROM check_body_size
     UNION ALL SELECT 'silver', 'assert', 'check_life_span', count(*) FROM check_life_span
-    UNION ALL SELECT 'silver', 'assert', 'check_temperament_not_empty', count(*) FROM check_temperament_not_empty
-    UNION ALL SELECT 'attributes', 'assert', 'check_attribute_breed_count', count(*) FROM check_attribute_breed_count
+    UNION ALL SELECT 'silver', 'assert', 'check_temperament_not_empty', count(*)
+        FROM check_temperament_not_empty
+    UNION ALL SELECT 'attributes', 'assert', 'check_attribute_breed_count', count(*)
+        FROM check_attribute_breed_count
     UNION ALL
     SELECT 'gold', 'assert', 'accounted', count(*)
     FROM silver_breeds AS silver WHERE (SELECT count(*) FROM accounted WHERE accounted.id = silver.id) <> 1

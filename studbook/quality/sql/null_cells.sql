@@ -2,7 +2,8 @@
 WITH cells(relation, row_label, cell) AS (
     SELECT 'breed_history', raw_row_id, to_json(struct_pack(name)) FROM breed_history
     UNION ALL
-    SELECT 'silver_breeds', breed_name, to_json(struct_pack(id, breed_name, breed_group, species_id, image_url))
+    SELECT 'silver_breeds', breed_name,
+        to_json(struct_pack(id, breed_name, breed_group, species_id, image_url))
     FROM silver_breeds
     UNION ALL
     SELECT 'gold_breeds', breed_name, to_json(struct_pack(breed_id, breed_name)) FROM gold_breeds

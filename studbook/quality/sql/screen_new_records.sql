@@ -1,7 +1,8 @@
 WITH parsed AS (
     SELECT
         record_no, id, name, temperament,
-        [try_cast(round(n::DOUBLE) AS BIGINT) FOR n IN regexp_extract_all(life_span, '[0-9]+(\.[0-9]+)?')[:2]] AS years,
+        [try_cast(round(n::DOUBLE) AS BIGINT)
+            FOR n IN regexp_extract_all(life_span, '[0-9]+(\.[0-9]+)?')[:2]] AS years,
         regexp_extract_all(weight.metric, '[0-9]+(\.[0-9]+)?')[:2]::DOUBLE[] AS kg,
         regexp_extract_all(height.metric, '[0-9]+(\.[0-9]+)?')[:2]::DOUBLE[] AS cm,
         count(name) OVER (PARTITION BY name ORDER BY id NULLS FIRST, record_no) > 1 AS is_repeat

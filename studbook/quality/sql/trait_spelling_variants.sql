@@ -5,7 +5,9 @@ WITH uses AS (
     FROM breed_history
 ),
 spellings AS (
-    SELECT lower(spelling) AS trait, spelling, count(DISTINCT raw_row_id) AS num_rows, count(DISTINCT id) AS num_ids
+    SELECT
+        lower(spelling) AS trait, spelling,
+        count(DISTINCT raw_row_id) AS num_rows, count(DISTINCT id) AS num_ids
     FROM uses
     GROUP BY spelling
 )

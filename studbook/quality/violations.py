@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from studbook.catalogue import LIFE_SPAN_YEARS
 from studbook.functions.sql import any_of, literal, named, quoted
+from studbook.functions.text import bare_form
 from studbook.operators import assertions
 from studbook.operators.assertions import Relations
-from studbook.operators.joins import union_all
+from studbook.operators.joins import lookup_join, union_all
 from studbook.plans import models
 from studbook.plans.data_tests import BODY_RANGES, DATA_TESTS, LIFE_RANGE, NOT_NULL
 
@@ -61,6 +62,17 @@ def unlisted_values(relations: Relations, allowed_values: DataFrame) -> DataFram
     )
 
 
+def suggest_listed_values(unlisted: DataFrame, allowed_values: DataFrame) -> DataFrame:
+    """The ``unlisted_values`` that are a listed value but for case, spacing or punctuation."""
+    spellings = (
+        allowed_values.groupBy("column_name", *named(bare=bare_form("allowed_value")))
+        .agg(*named(suggestion="min(allowed_value)"))
+        .where("bare != ''")
+    )
+    strays = unlisted.select("*", *named(bare=bare_form("value")))
+    return lookup_join(strays, spellings, ["column_name", "bare"], spread_by=["value"]).drop("bare")
+
+
 def orphans(relations: Relations, links: Iterable[tuple[str, str, str, str]]) -> DataFrame:
     """The keys without a parent, for links given as (child, its column, parent, its column)."""
     return union_all(
@@ -75,7 +87,7 @@ def implausible_bodies(silver: DataFrame) -> DataFrame:
     """The breeds whose weight or height is not positive or is inverted, with the parsed text."""
     weight, height = BODY_RANGES
     failing = assertions.check_positive_ranges(silver, BODY_RANGES)
-    return failing.selectExpr("id", "breed_name", "weight_metric", *weight, "height_metric", *height)
+    return failing.select("id", "breed_name", "weight_metric", *weight, "height_metric", *height)
 
 
 def implausible_life_spans(silver: DataFrame) -> DataFrame:

@@ -61,7 +61,11 @@ def answer_filters(breeds: DataFrame, chart_filters: DataFrame) -> DataFrame:
     """
 
     def chosen(choices: str, otherwise: str) -> str:
-        return f"if(array_size({choices}) > 0, array_distinct(array_compact({choices})), {otherwise})"
+        usable = f"array_distinct(array_compact({choices}))"
+        return f"if(array_size({choices}) > 0, {usable}, {otherwise})"
+
+    def passing(own: str, choices: str) -> str:
+        return f"if(array_size({choices}) > 0, array_intersect({own}, {choices}), {own})"
 
     keys = {"group_key": nulls_first("breed_group"), "trait_key": nulls_first("trait")}
     allowed = chart_filters.selectExpr(
@@ -80,12 +84,12 @@ def answer_filters(breeds: DataFrame, chart_filters: DataFrame) -> DataFrame:
         [*keys, "weight_class", *FLAGS],
         spread_by=["breed_id"],
     )
-    passing = named(
-        passing_groups="if(breed_group IS NULL, groups, array_intersect(groups, breed_groups))",
-        passing_traits="if(trait IS NULL, temperament_list, array_intersect(temperament_list, traits))",
+    overlap = named(
+        passing_groups=passing("groups", "breed_groups"),
+        passing_traits=passing("temperament_list", "traits"),
     )
     counts = (
-        matches.select("*", *passing)
+        matches.select("*", *overlap)
         .where("breed_group IS NULL OR breed_group = array_min(passing_groups)")
         .where("trait IS NULL OR trait = array_min(passing_traits)")
         .groupBy("filter_id")

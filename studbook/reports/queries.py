@@ -34,6 +34,11 @@ def family_trait_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return traits.family_lift(dimension_of(spark, data_dir))
 
 
+def flag_trait_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many breeds owe each suitability flag, or its absence, to one single trait."""
+    return traits.flag_sensitivity(dimension_of(spark, data_dir))
+
+
 def trait_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the breeds that each two traits share, against what chance would give."""
     return traits.trait_pairs(dimension_of(spark, data_dir))

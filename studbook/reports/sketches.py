@@ -30,15 +30,14 @@ def breeds_per_slice(attributes: DataFrame) -> DataFrame:
         struct_of(dimension=literal(column), value=column)
         for column in ("breed_group", "trait", "weight_class")
     ]
-    sketches = {
-        "approx_breeds": _distinct_sketch("breed_id"),
-        "approx_family_breeds": _distinct_sketch("breed_id", "good_for_families"),
-    }
-    return (
-        attributes.select("breed_id", "good_for_families", rows_of(slices))
-        .groupBy("dimension", "value")
-        .agg(*named(**{name: f"hll_sketch_estimate({sketch})" for name, sketch in sketches.items()}))
+    breeds = _distinct_sketch("breed_id")
+    family_breeds = _distinct_sketch("breed_id", "good_for_families")
+    estimates = named(
+        approx_breeds=f"hll_sketch_estimate({breeds})",
+        approx_family_breeds=f"hll_sketch_estimate({family_breeds})",
     )
+    sliced = attributes.select("breed_id", "good_for_families", rows_of(slices))
+    return sliced.groupBy("dimension", "value").agg(*estimates)
 
 
 def quantiles_by_load(history: DataFrame) -> DataFrame:
@@ -87,11 +86,11 @@ def overused_values(history: DataFrame, share: float = 0.005) -> DataFrame:
     sketch errs by less than a quarter of the share, and the cut lies at three quarters.
     """
     cut = 0.75 * share
-    tracked = math.ceil(16 / share)
+    tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     partial = {name: f"approx_top_k_accumulate({name}, {tracked})" for name in IDENTIFYING_COLUMNS}
     merged = {name: f"approx_top_k_combine({name}, {tracked})" for name in IDENTIFYING_COLUMNS}
     tops = (
-        struct_of(column_name=literal(name), top=f"approx_top_k_estimate({name}, {round(2 / share)})")
+        struct_of(column_name=literal(name), top=f"approx_top_k_estimate({name}, {reported})")
         for name in IDENTIFYING_COLUMNS
     )
     # The sketches are merged in two steps, so that no task receives one from every input file.

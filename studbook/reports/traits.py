@@ -4,8 +4,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from studbook.catalogue import FAMILY_TRAITS
-from studbook.functions.sql import literal, named
+from studbook.catalogue import FAMILY_TRAITS, FLAG_DEFINITIONS
+from studbook.functions.rules import has_any_tag, matches_tag_rule
+from studbook.functions.sql import literal, named, rows_of, struct_of
 from studbook.operators.aggregates import tag_frequency
 from studbook.operators.itemsets import cooccurrence, frequent_itemsets
 from studbook.operators.joins import lookup_join
@@ -33,6 +34,25 @@ def family_lift(breeds: DataFrame) -> DataFrame:
     return counts.where("trait IS NOT NULL").select("*", *named(lift=lift))
 
 
+def flag_sensitivity(breeds: DataFrame) -> DataFrame:
+    """For each trait in a flag's definition, the breeds whose flag would flip without it there."""
+    rows = []
+    for flag, rule in FLAG_DEFINITIONS.items():
+        for role in ("any_of", "none_of"):
+            for trait in rule.get(role, ()):
+                without = rule | {role: [other for other in rule[role] if other != trait]}
+                flips = f"{flag} != {matches_tag_rule('temperament_list', **without)}"
+                figures = struct_of(
+                    flag=literal(flag),
+                    role=literal(role),
+                    trait=literal(trait),
+                    num_breeds=f"count_if({has_any_tag('temperament_list', [trait])})",
+                    flipped_breeds=f"count_if({flips})",
+                )
+                rows.append(figures)
+    return breeds.select(rows_of(rows))
+
+
 def trait_pairs(breeds: DataFrame) -> DataFrame:
     """How often each two traits describe one breed, and the ``lift`` of that over chance."""
     pairs = cooccurrence(breeds, "temperament_list")

@@ -25,6 +25,7 @@ class Warehouse:
     dataset: str = DEFAULT_DATASET
 
     def namespace(self, model: str) -> str:
+        """The schema that holds the model for this target."""
         layer = model.partition("_")[0]
         return f"{self.dataset}_{layer}" + ("" if self.target == PRODUCTION else "_dev")
 
@@ -54,7 +55,7 @@ class Warehouse:
         return self.read(model)
 
     def _create_namespace(self, model: str) -> str:
-        namespace = self.namespace(model)
-        folder = files.absolute(self.spark, f"{self.destination}/{namespace}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(namespace)} LOCATION {literal(folder)}")
+        name = self.namespace(model)
+        folder = files.absolute(self.spark, f"{self.destination}/{name}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {literal(folder)}")
         return folder

@@ -10,7 +10,8 @@ FROM (
     SELECT DISTINCT
         *,
         regexp_extract_all(life_span, '[0-9]+(\.[0-9]+)?')::DOUBLE[] AS years,
-        regexp_extract_all(concat_ws(' ', weight__metric, height__metric), '[0-9]+(\.[0-9]+)?')::DOUBLE[] AS sizes
+        regexp_extract_all(concat_ws(' ', weight__metric, height__metric), '[0-9]+(\.[0-9]+)?')::DOUBLE[]
+            AS sizes
     FROM breed_history
 )
 GROUP BY load_id

@@ -46,5 +46,7 @@ def gold_refresh(rows: DataFrame, folder: str) -> Stream:
         store.apply(stage(updates, reader=spark))
         summary.replace(gold.weight_class_summary(store.dimension.read()))
 
-    updates = current_values(rows, gold.GOLD_INPUTS)
-    return Stream(updates, apply, lambda: gold.small_to_giant(summary.read()), f"{folder}/checkpoint")
+    def read() -> DataFrame:
+        return gold.small_to_giant(summary.read())
+
+    return Stream(current_values(rows, gold.GOLD_INPUTS), apply, read, f"{folder}/checkpoint")

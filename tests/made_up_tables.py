@@ -104,8 +104,9 @@ PAW, WIDE_A, EM_SPACE = "\N{PAW PRINTS}", "\N{FULLWIDTH LATIN SMALL LETTER A}",
 _LOADS = ["", "10.10", "10.100", "10.2", "9", "a=b/c 50%"]
 _NAMES = ["Rover", "rover", " Rover\xa0", "Rovver", "Röver", "over", "Ro  ver", "Ro ver", "", " "]
 _NAMES += ["R", f"Rover{PAW}", f"Rover{WIDE_A}", "Orver", "O'Neil \"Jr\" \\ ${x}"]
-_GROUPS = ["Drover", "Drover", "Spitz AND Spitz-type", "Parlour/", "", "Moorland", "Grüand", "a_and"]
-_GROUPS += ["Marsh|Drover", "\xa0Mixed breed\t", "Scent Hound & scent hound", "and", "x-and-y"]
+_GROUPS = ["Drover", "Drover", "Spitz AND Spitz-type", "Parlour/", "", "Moorland", "Grüand"]
+_GROUPS += ["Marsh|Drover", "\xa0Mixed breed\t", "Scent Hound & scent hound", "x-and-y", "a_and"]
+_GROUPS += ["and", "Burrow & & Marsh"]
 _TRAITS = ["Calm", "calm", "CALM", "Gentle", "Energetic", "Clever", "clever", "Blasé", "BLASÉ"]
 _TRAITS += ["", " ", "\tdocile", f"{EM_SPACE}shy\xa0", "Calm,Gentle", "Adaptable", PAW, WIDE_A]
 _PROSE = ["A family dog.", "NOT FOR APARTMENTS", "Families, 3 of them", "", "42", "null", " pad "]
@@ -163,7 +164,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     chance = random.Random(seed)
 
     def some(pool: list) -> list | None:
-        return chance.choice([None, [], *[chance.choices([*pool, None], k=chance.randint(1, 3))] * 2])
+        picks = chance.choices([*pool, None], k=chance.randint(1, 3))
+        return chance.choice([None, [], picks, picks])
 
     def with_repeats(records: list[dict]) -> list[dict]:
         repeated = records + chance.choices(records, k=len(records) // 8)

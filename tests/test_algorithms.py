@@ -25,8 +25,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     edges = [*itertools.pairwise(chain), *((1000, leaf) for leaf in star)]
     edges += [*itertools.permutations(ring, 2), (3000, 3000)]
 
-    found = {}
-    for node, component in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():
+    graph, found = spark.createDataFrame(edges, "a int, b int"), {}
+    for node, component in connected_components(graph).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == [sorted(chain), list(star), ring, loop]
 
@@ -58,7 +58,8 @@ def test_frequent_itemsets_equal_counting_every_subset(spark):
         for size in range(1, 9)
         for subset in itertools.combinations(sorted(basket), size)
     )
-    frame = spark.createDataFrame([(basket + basket[:1],) for basket in baskets], "items array<string>")
+    with_repeats = [(basket + basket[:1],) for basket in baskets]
+    frame = spark.createDataFrame(with_repeats, "items array<string>")
     found = frequent_itemsets(frame, "items", min_rows=2, min_share=Fraction(7, 100))
     assert tuples(found) == sorted((list(items), n) for items, n in supports.items() if n >= 7)
 
@@ -113,7 +114,8 @@ def test_matches_among_large_sets_are_nearly_the_best(spark):
 def test_suggested_breeds_are_nearly_the_best(spark, data_dir):
     breeds = expected(data_dir, "FROM gold_breeds")
     sets = {breed["breed_name"]: set(breed["temperament_list"]) for breed in breeds}
-    found, best = checked_similarities(similar_breeds(spark, data_dir), sets), best_similarities(sets)
+    found = checked_similarities(similar_breeds(spark, data_dir), sets)
+    best = best_similarities(sets)
     assert found.keys() == best.keys()
     assert sum(map(sum, found.values())) >= 0.99 * sum(map(sum, best.values()))
 

@@ -8,6 +8,7 @@ import pytest
 from studbook.cli import main
 from studbook.plans import models
 from studbook.plans.build import BuildError, build_warehouse
+from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, RESPONSES, parquet_relation, table_path
 from studbook.sources.warehouse import Warehouse
 from tests.made_up_tables import SOUND, raw_rows, response, write_tables
@@ -65,15 +66,17 @@ def test_a_class_without_life_spans_fails_the_summary_alone(build):
 
 
 def test_only_the_production_target_gets_the_production_namespaces(spark):
-    namespaces = [Warehouse(spark, "any", t).namespace("gold_breeds") for t in ("prod", "dev", "Prod")]
+    targets = ("prod", "dev", "Prod")
+    namespaces = [Warehouse(spark, "any", target).namespace("gold_breeds") for target in targets]
     assert namespaces == ["dog_breeds_gold", "dog_breeds_gold_dev", "dog_breeds_gold_dev"]
 
 
 def test_the_daily_job_survives_a_stop_and_development_leaves_it_alone(
     spark, tmp_path, warehouse, monkeypatch, capsys
 ):
-    landed = [response(1, [{"id": 2, "name": "Digger", "perfect_for": "Farms"}], "2"), response(2, "")]
-    inputs = write_tables(tmp_path / "in", breed_history=raw_rows(*NAMESAKES), breed_payloads=landed)
+    renamed = {"id": 2, "name": "Digger", "perfect_for": "Farms"}
+    history, landed = raw_rows(*NAMESAKES), [response(1, [renamed], "2"), response(2, "")]
+    inputs = write_tables(tmp_path / "in", breed_history=history, breed_payloads=landed)
     place = ["--destination", warehouse.destination, "--dataset", warehouse.dataset]
     refresh = ["refresh", table_path(inputs, RESPONSES), *place]
     assert main(["import", table_path(inputs, HISTORY), *place]) == 0
@@ -109,11 +112,22 @@ def test_a_stopped_build_fails_the_command_unless_blocking_is_off(tmp_path, ware
     assert main(["build", "--no-blocking", *place]) == 0
 
 
+def test_a_saved_json_file_is_appended_once(spark, tmp_path, capsys):
+    saved = tmp_path / "breeds.json"
+    saved.write_text('[{"id": 1, "name": "Rover", "weight": {"metric": "3 - 6"}}, {"id": 1}]')
+    command = ["append", str(saved), "--load-id", "1.50", "--destination", str(tmp_path)]
+    for _ in range(2):
+        assert main(command) == 0
+        assert capsys.readouterr().out == "load 1.50 has 2 rows\n"
+    stored = RawTable(spark, str(tmp_path)).read().select("id", "weight__metric")
+    assert tuples(stored) == [("1", None), ("1", "3 - 6")]
+
+
 def test_the_other_commands_run(spark, tiny_dir, tmp_path, capsys):
     responses = table_path(tiny_dir, RESPONSES)
     assert main(["extract", responses, "-o", str(tmp_path / "breeds.csv")]) == 0
     assert "as csv" in capsys.readouterr().out
-    assert main(["stream", "fetch-health", responses, "--destination", str(tmp_path / "health")]) == 0
-    assert (tmp_path / "health" / "table").exists()
+    assert main(["stream", "fetch-health", responses, "--destination", str(tmp_path)]) == 0
+    assert (tmp_path / "table").exists()
     assert main(["run", "longest_lived_breeds", tiny_dir, "--output", str(tmp_path / "top")]) == 0
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10

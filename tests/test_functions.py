@@ -28,7 +28,9 @@ def evaluate(spark):
     return run
 
 
-@pytest.mark.parametrize("value", ["it's", "a\\nb", "${env:HOME}", "\0\n\xa0" + PAW, 1e300, -3, True])
+@pytest.mark.parametrize(
+    "value", ["it's", "a\\nb", "${env:HOME}", "\0\n\xa0" + PAW, 1e300, -3, True]
+)
 def test_literal_survives_the_parser(evaluate, value):
     assert evaluate("x", x=value) == (value,)
 
@@ -109,7 +111,8 @@ def test_without_aliases_a_token_stays(evaluate):
 
 @pytest.mark.parametrize(
     ("kg", "label"),
-    [(10, "Small"), (10.1, "Medium"), (25, "Medium"), (45, "Large"), (45.1, "Giant"), (None, "Unk")],
+    [(10, "Small"), (10.1, "Medium"), (25, "Medium"), (45, "Large"), (45.1, "Giant")]
+    + [(None, "Unknown")],
 )
 def test_a_limit_belongs_to_its_weight_class(evaluate, kg, label):
     assert evaluate(WEIGHT_CLASS, weight_metric_max_kg=kg)[0].startswith(label)

@@ -57,7 +57,11 @@ def test_a_renamed_breed_moves_others_in_and_out_of_gold(spark, tmp_path):
     assert store.apply(values(spark, OLD)).where("change_type = 'insert'").count() == 3
 
     changes = store.apply(values(spark, NEWS)).select("breed_id", "change_type", "changed_columns")
-    assert tuples(changes) == [("1", "update", ["breed_name"]), ("2", "insert", []), ("3", "delete", [])]
+    assert tuples(changes) == [
+        ("1", "update", ["breed_name"]),
+        ("2", "insert", []),
+        ("3", "delete", []),
+    ]
     assert_equals_rebuild(store, spark)
 
     written = set(tmp_path.rglob("*"))

@@ -45,7 +45,8 @@ def data_files(folder) -> dict[Path, bytes]:
 def test_verdicts_agree_with_a_strict_parser(spark):
     bodies = ["[]", " [ {} ]\n", "[{}]x", "[{}]]", "[{}],[{}]", "[{},]", "[{'a': 1}]", "[{a: 1}]"]
     bodies += ['[{"a": NaN}]', '[{"a": 01}]', '[{"a": "\t"}]', '[{"a": "\\q"}]', "[{}] // note"]
-    bodies += ["null", "[null]", "[[]]", '[""]', '["{}"]', "{}", " ", '[{"a": 1, "a": 2}]', "[{}]\0"]
+    bodies += ["null", "[null]", "[[]]", '[""]', '["{}"]', "{}", " ", '[{"a": 1, "a": 2}]']
+    bodies += ["[{}]\0", "\0[{}]", '[{"a": -Infinity}]', '[{"a": +1}]', '[{"a": 1.}]']
     bodies += ['[{"name": {"x": []}}]', '[{}],[{"name": "x"}]]', '[{"a": 1e999}]', "[{}, [{}]]"]
     chance, sound = random.Random(0), json.dumps([RECORD, {}])
     for _ in range(2000):
@@ -156,7 +157,8 @@ def test_odd_keys_and_types_spoil_no_other_field(spark, tmp_path):
 
 def test_appended_rows_follow_stored_ones_in_fetch_order_whenever_they_land(spark, tmp_path):
     raw = RawTable(spark, str(tmp_path))
-    raw.import_history(history_frame(spark, {"raw_row_id": PAW, "id": "1", "name": "a", "origin": "a"}))
+    imported = {"raw_row_id": PAW, "id": "1", "name": "a", "origin": "a"}
+    raw.import_history(history_frame(spark, imported))
     load_responses(response_frame(spark, response(10, [{"id": 1, "name": n} for n in "bcd"])), raw)
     load_responses(response_frame(spark, response(9, [{"id": 1, "name": "e", "origin": "e"}])), raw)
     assert tuples(build_silver(raw.read()).select("breed_name", "origin")) == [("d", "e")]

@@ -13,14 +13,16 @@ HELD_OUT = "right(id, 1) IN ('0', '5')"
 
 def test_group_proposals_cover_the_held_out_and_the_groupless(spark, data_dir):
     wanted = f"""
-        SELECT id, if(breed_group IS NULL, 'missing', 'holdout') AS role, min(canonical) AS known_group
+        SELECT id, if(breed_group IS NULL, 'missing', 'holdout') AS role,
+            min(canonical) AS known_group
         FROM silver_breeds LEFT JOIN group_text_parts ON text = breed_group
         WHERE id IS NOT NULL
         GROUP BY id, breed_group
-        HAVING breed_group IS NULL OR (count(DISTINCT canonical) = 1 AND known_group <> '' AND {HELD_OUT})
+        HAVING breed_group IS NULL
+            OR (count(DISTINCT canonical) = 1 AND known_group <> '' AND {HELD_OUT})
     """
-    proposals = queries.predict_missing_group(spark, data_dir)
-    assert_matches(proposals.dropna(subset="predicted_group").drop("predicted_group"), data_dir, wanted)
+    proposals = queries.predict_missing_group(spark, data_dir).dropna(subset="predicted_group")
+    assert_matches(proposals.drop("predicted_group"), data_dir, wanted)
 
 
 def test_family_scores_cover_the_held_out_and_the_traitless(spark, data_dir):
@@ -48,7 +50,8 @@ def test_groups_are_predicted_well_without_seeing_held_out_labels(spark, sample_
 def test_families_are_ranked_well_without_seeing_held_out_labels_or_case(spark, sample_dir):
     scores = queries.family_flag_from_text(spark, sample_dir)
     found = scores.collect()
-    family, other = ([row.score for row in found if row.known_flag is flag] for flag in (True, False))
+    family = [row.score for row in found if row.known_flag is True]
+    other = [row.score for row in found if row.known_flag is False]
     assert (np.sign(np.subtract.outer(family, other)).mean() + 1) / 2 > 0.85
 
     silver = silver_of(spark, sample_dir).selectExpr(
@@ -66,7 +69,8 @@ def test_families_are_ranked_well_without_seeing_held_out_labels_or_case(spark,
 )
 def test_models_cope_with_next_to_no_training(spark, training, group, score):
     examples = [{"id": "1", "name": "Known", "description": "", **record} for record in training]
-    silver = build_silver(history_frame(spark, {"id": "2", "name": "Bare", "description": ""}, *examples))
+    bare = {"id": "2", "name": "Bare", "description": ""}
+    silver = build_silver(history_frame(spark, bare, *examples))
     assert tuples(propose_groups(silver)) == [("2", "missing", None, group)]
     assert tuples(score_family_fit(silver)) == [("2", "missing", None, score)]
 

@@ -60,13 +60,20 @@ def test_entity_counts_are_reported_only_if_they_differ(spark, things):
 
 
 def test_every_check_is_run_and_graded_by_its_severity(things):
+    def repeats(relations):
+        return assertions.check_unique(relations["things"], "key")
+
     checks = [
         Check("things", "not_null", "key", assertions.is_missing("key")),
-        Check("things", "unique", "key", lambda r: assertions.check_unique(r["things"], "key"), "warn"),
+        Check("things", "unique", "key", repeats, "warn"),
         Check("things", "assert", "low", "low < 0"),
     ]
     report = run_checks(checks, {"things": things}).select("test", "violations", "status")
-    assert tuples(report) == [("assert", 0, "pass"), ("not_null", 2, "error"), ("unique", 1, "warn")]
+    assert tuples(report) == [
+        ("assert", 0, "pass"),
+        ("not_null", 2, "error"),
+        ("unique", 1, "warn"),
+    ]
 
 
 def test_nested_fields_are_flattened_at_any_depth_with_their_types(spark):
@@ -101,7 +108,11 @@ def test_diff_treats_nulls_as_equal(spark):
     old = spark.createDataFrame([(None, 1, None), ("same", None, None), ("gone", 1, 1)], schema)
     new = spark.createDataFrame([(None, 2, 2), ("same", None, None), ("new", None, None)], schema)
     changes = diff_rows(old, new, ["key"]).select("key", "change_type", "changed_columns")
-    assert tuples(changes) == [(None, "update", ["a", "b"]), ("gone", "delete", []), ("new", "insert", [])]
+    assert tuples(changes) == [
+        (None, "update", ["a", "b"]),
+        ("gone", "delete", []),
+        ("new", "insert", []),
+    ]
 
 
 def test_a_list_that_is_too_long_fails_rather_than_being_cut(spark):

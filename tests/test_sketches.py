@@ -83,7 +83,8 @@ def many_values(spark):
     """More distinct values than any sketch holds. One id has a third of the rows."""
     return spark.range(600_000).selectExpr(
         "string(id div 300000) AS load_id",
-        "CASE WHEN id % 200 = 1 THEN 'often' WHEN id % 401 = 0 THEN 'seldom' ELSE string(id) END AS name",
+        "CASE WHEN id % 200 = 1 THEN 'often' WHEN id % 401 = 0 THEN 'seldom' "
+        "ELSE string(id) END AS name",
         "string(NULL) AS image__url",
         "if(id % 3 = 0, '', string(id)) AS id",
     )

@@ -29,7 +29,8 @@ def events(spark):
         )
         for number in range(6000)
     ]
-    return checkpoint(spark.createDataFrame(records, "key string, position string, x int, rare int"))
+    schema = "key string, position string, x int, rare int"
+    return checkpoint(spark.createDataFrame(records, schema))
 
 
 def test_sliced_windows_equal_plain_windows(events, as_if_huge):
@@ -49,7 +50,9 @@ def test_sliced_windows_equal_plain_windows(events, as_if_huge):
         f"lag(x) IGNORE NULLS OVER ({BY_KEY})",
         f"lag(rare) IGNORE NULLS OVER ({BY_KEY})",
         f"sum(coalesce(x, 0)) OVER ({BY_KEY}) - coalesce(x, 0)",
-        *(f"{whole} OVER (PARTITION BY key)" for whole in ("sum(x)", "min(position)", "max(position)")),
+        "sum(x) OVER (PARTITION BY key)",
+        "min(position) OVER (PARTITION BY key)",
+        "max(position) OVER (PARTITION BY key)",
     )
     assert tuples(sliced) == tuples(plain)
 

@@ -30,7 +30,9 @@ from tests.support import assert_matches, stop_at_call, tuples
         ),
     ],
 )
-def test_a_stream_is_right_after_every_arrival(spark, awkward_dir, tmp_path, name, table, sink, stored):
+def test_a_stream_is_right_after_every_arrival(
+    spark, awkward_dir, tmp_path, name, table, sink, stored
+):
     inbox, destination = tmp_path / "in", str(tmp_path / "out")
     (inbox / f"{table}.parquet").mkdir(parents=True)
     everything = pq.read_table(table_path(awkward_dir, table))
