@@ -20,7 +20,7 @@ from studbook.sources.responses import read_payload
 from studbook.sources.tables import HISTORY_SCHEMA, RESPONSE_SCHEMA
 from studbook.sources.warehouse import DEVELOPMENT, PRODUCTION, Warehouse
 from studbook.streaming import monitors
-from studbook.streaming.stream import read_arrivals
+from studbook.streaming.stream import FILES_PER_BATCH, read_arrivals
 from studbook.streaming.warehouse import continuous_load, current_state, gold_refresh
 
 STREAMS = {
@@ -162,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("source", help="folder in which Parquet files arrive")
     sub.add_argument("--destination", required=True, help="folder for the tables and checkpoint")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    sub.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    sub.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
 
     jobs = all_jobs()
     overview = "jobs:\n" + "\n".join(f"  {name:30}{job.__doc__}" for name, job in jobs.items())

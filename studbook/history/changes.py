@@ -23,7 +23,7 @@ def change_log(history: DataFrame) -> DataFrame:
     any_change = any_of(f"{column} != old_{column}" for column in ATTRIBUTES)
     fields_if_changed = f"inline(if({any_change}, array({', '.join(fields)}), NULL))"
     return (
-        over_groups(history, ["id"], VERSION, **earlier)
+        over_groups(history, ["id"], VERSION, earlier, may_drop_copies=True)
         .selectExpr("id", "load_id", "raw_row_id", fields_if_changed)
         .where("old_value != new_value")
         .selectExpr("id", "column_name", "load_id", "raw_row_id", "old_value", "new_value")

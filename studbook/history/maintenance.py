@@ -19,14 +19,8 @@ def informative_rows(history: DataFrame) -> DataFrame:
     """
     columns = [quoted(c) for c in history.columns if c not in ("id", *LINEAGE, *PROVENANCE)]
     earlier = {f"_old_{number}": previous_value(column) for number, column in enumerate(columns)}
-    rows = over_groups(
-        history,
-        ["id"],
-        VERSION,
-        _previous_row=previous_value("raw_row_id"),
-        _newest_row=group_last("raw_row_id"),
-        **earlier,
-    )
+    ends = {"_previous_row": previous_value("raw_row_id"), "_newest_row": group_last("raw_row_id")}
+    rows = over_groups(history, ["id"], VERSION, earlier | ends, may_drop_copies=True)
     news = (f"nullif({column}, {old}) IS NOT NULL" for column, old in zip(columns, earlier))
     return (
         rows.where("NOT (raw_row_id <=> _previous_row)")

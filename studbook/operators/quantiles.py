@@ -22,13 +22,8 @@ def order_statistics(df: DataFrame, keys: Sequence[str], value: str, **positions
     histogram = df.groupBy(*keys, *named(_value=f"double({quoted(value)})")).agg(
         *named(_rows="count(*)", _values=f"count({quoted(value)})")
     )
-    running = over_groups(
-        checkpoint(histogram),
-        keys,
-        "coalesce(_value, 0)",
-        _below=total_before("_values"),
-        n=group_total("_values"),
-    )
+    totals = {"_below": total_before("_values"), "n": group_total("_values")}
+    running = over_groups(checkpoint(histogram), keys, "coalesce(_value, 0)", totals)
     picks = {
         name: f"min(if(_below + _values >= {position}, _value, NULL))"
         for name, position in positions.items()

@@ -35,7 +35,7 @@ def duplicate_rank(
     df: DataFrame, keys: Sequence[str], order: str, rank: str, **more: GroupFunction
 ) -> DataFrame:
     """Add ``rank``, each row's position from 1 among those of its key. See ``over_groups``."""
-    counted = over_groups(df, keys, order, _earlier=total_before("1"), **more)
+    counted = over_groups(df, keys, order, {"_earlier": total_before("1"), **more})
     return counted.select("*", *named(**{rank: "_earlier + 1"})).drop("_earlier")
 
 

@@ -6,12 +6,12 @@ neighbours comes from a summary of one row per slice. The sample decides only th
 tasks, never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from studbook.functions.sql import Scalar, listed, literal, named, struct_of
+from studbook.functions.sql import Scalar, aliased, listed, literal, named, quoted, struct_of
 from studbook.functions.statistics import newest_value
 from studbook.operators.joins import broadcast_if_small, null_safe_join
 from studbook.session import shuffle_partitions
@@ -71,34 +71,43 @@ def group_last(value: str) -> GroupFunction:
 
 
 def over_groups(
-    df: DataFrame, keys: Sequence[str], order: str, /, **outputs: GroupFunction
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    outputs: Mapping[str, GroupFunction],
+    may_drop_copies: bool = False,
 ) -> DataFrame:
     """Add a column per output, computed over the rows that share ``keys``, sorted by ``order``.
 
-    ``order`` is a non-null text or number. The frame is read several times, so it should be a
-    stored table or a checkpoint.
+    ``order`` is a non-null text or number. No cut can part copies of one row, so if they do not
+    matter, pass ``may_drop_copies``: they are then removed if there are enough to fill a slice.
+    The frame is read several times, so it should be a stored table or a checkpoint.
     """
     rows = df.select("*", *named(_group=f"xxhash64({listed(keys)})", _position=order))
     cuts = _choose_cuts(rows)
-    if cuts:
-        is_cut = f"_group IN ({', '.join(sorted({str(group) for group, _ in cuts}))})"
-        rows = rows.select("*", *named(_slice=f"if({is_cut}, {_cuts_passed(cuts)}, 0)"))
-        neighbours = _across_slices(rows.where(is_cut), keys, outputs)
-        window = f"PARTITION BY {listed(keys)}, _slice ORDER BY _position"
-    else:
+    if not cuts:
         window = f"PARTITION BY {listed(keys)} ORDER BY _position"
-
+        results = {
+            name: out.combine.format(within=out.over(out.value, window), across="NULL")
+            for name, out in outputs.items()
+        }
+        return rows.selectExpr(*map(quoted, df.columns), *aliased(results))
+
+    is_cut = f"_group IN ({', '.join(sorted({str(group) for group, _ in cuts}))})"
+    rows = rows.select("*", *named(_slice=f"if({is_cut}, {_cuts_passed(cuts)}, 0)"))
+    neighbours = broadcast_if_small(_across_slices(rows.where(is_cut), keys, outputs))
+    if may_drop_copies and len(set(cuts)) < len(cuts):
+        rows = rows.distinct()
+
+    window = f"PARTITION BY {listed(keys)}, _slice ORDER BY _position"
     within = {f"_within_{name}": out.over(out.value, window) for name, out in outputs.items()}
-    rows = rows.select("*", *named(**within))
-    if cuts:
-        rows = null_safe_join(rows, broadcast_if_small(neighbours), [*keys, "_slice"], "left")
     results = {
-        name: out.combine.format(
-            within=f"_within_{name}", across=f"_across_{name}" if cuts else "NULL"
-        )
+        name: out.combine.format(within=f"_within_{name}", across=f"_across_{name}")
         for name, out in outputs.items()
     }
-    return rows.select(*df.columns, *named(**results))
+    windowed = rows.select("*", *named(**within))
+    joined = null_safe_join(windowed, neighbours, [*keys, "_slice"], "left")
+    return joined.selectExpr(*map(quoted, df.columns), *aliased(results))
 
 
 def _choose_cuts(rows: DataFrame) -> list[tuple[int, Scalar]]:
@@ -116,7 +125,7 @@ def _choose_cuts(rows: DataFrame) -> list[tuple[int, Scalar]]:
         .where(f"n % {_SAMPLES_PER_SLICE} = 0")
         .drop("n")
     )
-    return sorted({(group, position) for group, position in cuts.collect()})
+    return sorted(map(tuple, cuts.collect()))
 
 
 def _cuts_passed(cuts: Sequence[tuple[int, Scalar]]) -> str:
@@ -129,7 +138,7 @@ def _cuts_passed(cuts: Sequence[tuple[int, Scalar]]) -> str:
 
 
 def _across_slices(
-    rows: DataFrame, keys: Sequence[str], outputs: dict[str, GroupFunction]
+    rows: DataFrame, keys: Sequence[str], outputs: Mapping[str, GroupFunction]
 ) -> DataFrame:
     """One row per slice, with each function's result over the summaries of its group's slices."""
     summaries = {f"_summary_{name}": out.summary for name, out in outputs.items()}

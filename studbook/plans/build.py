@@ -23,7 +23,7 @@ from studbook.plans.models import (
 )
 from studbook.plans.silver import silver_view_query
 from studbook.sources.load_folders import as_written
-from studbook.sources.raw_table import lineage_first
+from studbook.sources.raw_table import in_usual_order
 from studbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def _describe_test(test: Row) -> str:
 
 def publish_bronze(warehouse: Warehouse, source: str) -> DataFrame:
     """Publish the untouched view of the raw relation named ``source``."""
-    columns = as_written(lineage_first(warehouse.spark.table(source).columns))
+    columns = as_written(in_usual_order(warehouse.spark.table(source).columns))
     return warehouse.publish_view(BRONZE, f"SELECT {', '.join(columns)} FROM {source}")
 
 

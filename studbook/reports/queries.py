@@ -6,7 +6,8 @@ from studbook.plans.gold import attribute_table
 from studbook.plans.models import dimension_of, silver_of
 from studbook.reports import dashboard, longevity, sketches, traits
 from studbook.scratch import new_folder
-from studbook.sources.tables import CHART_FILTERS, FLAG_RULES, HISTORY, read_table, replace_table
+from studbook.sources.keyed_table import KeyedTable
+from studbook.sources.tables import CHART_FILTERS, FLAG_RULES, HISTORY, read_table
 
 
 def longest_lived_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,9 @@ def approx_catalogue_growth(
 ) -> DataFrame:
     """Store a sketch of each load, and estimate from those how the catalogue has grown."""
     path = f"{destination or new_folder(spark, 'sketches')}/load_sketches"
-    stored = replace_table(sketches.load_sketches(read_table(spark, data_dir, HISTORY)), path)
-    return sketches.catalogue_growth(stored)
+    stored = KeyedTable(spark, path, ["load_id"])
+    stored.upsert(sketches.load_sketches(read_table(spark, data_dir, HISTORY)))
+    return sketches.catalogue_growth(stored.read())
 
 
 def approx_overused_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from studbook.functions.sql import named
 from studbook.operators.collapse import latest_row
 from studbook.operators.joins import null_safe_join, union_all
 from studbook.sources import files
+from studbook.sources.versions import CHANGES, live_folders, write_version
 
 MAX_PENDING_CHANGES = 8
 
-_FULL, _CHANGES = "full", "changes"
 _DELETED = "_deleted"
 
 
@@ -21,10 +21,9 @@ _DELETED = "_deleted"
 class KeyedTable:
     """A table with one row per key, where a null key is a key like any other.
 
-    Every write adds a numbered folder that counts only once it is complete, so a stopped write
-    leaves the table as it was and readers are never disturbed. An upsert writes just its own rows;
-    once enough of those pile up, the next one writes the table in full again. Folders before the
-    newest full one are no longer read, and may be expired. It takes one writer at a time.
+    Each write takes effect all at once or not at all. An upsert writes just its own rows; once
+    enough of those pile up, the next one writes the table in full again. It takes one writer at a
+    time.
     """
 
     spark: SparkSession
@@ -35,11 +34,11 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
-        return bool(self._live_folders())
+        return bool(live_folders(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not change the frame."""
-        folders = self._live_folders()
+        folders = live_folders(self.spark, self.path)
         if folders:
             return self._combine(folders)
         if self.schema is None:
@@ -48,12 +47,12 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, _FULL)
+        write_version(rows, self.path)
         self.schema = rows.schema
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Insert or replace the rows and remove the ``deleted`` keys, all at once."""
-        folders = self._live_folders()
+        folders = live_folders(self.spark, self.path)
         if not folders:
             self.replace(rows)
             return
@@ -66,17 +65,7 @@ class KeyedTable:
         if len(pending) >= MAX_PENDING_CHANGES or sum(pending) > full_size:
             self.replace(self._combine(folders, changes))
         else:
-            self._write(changes, _CHANGES)
-
-    def _live_folders(self) -> list[str]:
-        """The newest complete full folder and the complete change folders after it, in order."""
-        folders = []
-        for name in reversed(files.list_names(self.spark, self.path)):
-            if files.exists(self.spark, f"{self.path}/{name}/{files.SUCCESS_MARKER}"):
-                folders.insert(0, f"{self.path}/{name}")
-                if name.endswith(_FULL):
-                    break
-        return folders
+            write_version(changes, self.path, CHANGES)
 
     def _combine(self, folders: Sequence[str], *unwritten: DataFrame) -> DataFrame:
         full, *pending = folders
@@ -94,8 +83,3 @@ class KeyedTable:
         untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
         newest = latest_row(changes, self.keys, "_batch") if len(batches) > 1 else changes
         return untouched.unionByName(newest.where(f"NOT {_DELETED}").drop(_DELETED, "_batch"))
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        taken = [int(name.partition("-")[0]) for name in files.list_names(self.spark, self.path)]
-        folder = f"{self.path}/{max(taken, default=0) + 1:010}-{kind}"
-        rows.write.options(**files.MARK_SUCCESS).parquet(folder)

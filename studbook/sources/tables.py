@@ -34,9 +34,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def parquet_relation(spark: SparkSession, path: str) -> str:
     """A name under which SQL reads Parquet files in place."""
     return f"parquet.{quoted(files.absolute(spark, path))}"
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a derived table over its earlier build, and return what was written."""
-    df.write.parquet(path, mode="overwrite")
-    return df.sparkSession.read.schema(df.schema).parquet(path)

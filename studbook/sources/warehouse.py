@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.catalogue import DEFAULT_DATASET
-from studbook.functions.sql import literal, quoted
-from studbook.sources import files
+from studbook.functions.sql import quoted
+from studbook.sources.external_tables import create_namespace, point_table
+from studbook.sources.versions import write_version
 
 DEVELOPMENT, PRODUCTION = "dev", "prod"
 
@@ -49,13 +50,12 @@ class Warehouse:
         return self.read(model)
 
     def publish_table(self, model: str, rows: DataFrame) -> DataFrame:
-        """Write a table over its previous build, finished or not, and return it."""
-        path = f"{self._create_namespace(model)}/{model}"
-        rows.write.saveAsTable(self.relation(model), "parquet", "overwrite", path=path)
+        """Replace a table, and return it. Readers see the previous build until this is whole."""
+        folder = write_version(rows, f"{self._create_namespace(model)}/{model}")
+        point_table(self.spark, self.relation(model), folder, rows.dtypes)
         return self.read(model)
 
     def _create_namespace(self, model: str) -> str:
-        name = self.namespace(model)
-        folder = files.absolute(self.spark, f"{self.destination}/{name}")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {literal(folder)}")
+        folder = f"{self.destination}/{self.namespace(model)}"
+        create_namespace(self.spark, self.namespace(model), folder)
         return folder

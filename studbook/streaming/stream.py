@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from studbook.session import defaults
 from studbook.sources.keyed_table import KeyedTable
 
+# A backlog is worked off in batches of at most this many files, each committed on its own.
+FILES_PER_BATCH = 1000
+
 # No row is ever too late, so state is never evicted and must be free to outgrow the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,12 +23,10 @@ STATE_ON_DISK = {
 
 
 def read_arrivals(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, or of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark takes a plain path to be a folder. A pattern that matches only itself may be either.
     path = path.rstrip("/")
     return reader.parquet(f"{path[:-1]}[{path[-1]}]" if path.endswith(".parquet") else path)

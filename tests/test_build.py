@@ -65,6 +65,25 @@ def test_a_class_without_life_spans_fails_the_summary_alone(build):
     assert statuses(report) == ["built"] * 7 + ["failed"]
 
 
+def test_a_table_is_replaced_only_by_a_build_that_completes(spark, warehouse):
+    warehouse.publish_table("gold_numbers", spark.range(2))
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id")
+        warehouse.publish_table("gold_numbers", failing)
+    assert tuples(warehouse.read("gold_numbers")) == [(0,), (1,)]
+
+    assert tuples(warehouse.publish_table("gold_numbers", spark.range(1))) == [(0,)]
+    assert tuples(warehouse.publish_table("gold_numbers", spark.sql("SELECT 'x' AS x"))) == [("x",)]
+
+
+def test_a_table_that_the_catalog_owns_is_never_replaced(spark, warehouse):
+    warehouse.publish_view("gold_other", "SELECT 1 AS one")
+    spark.range(3).write.saveAsTable(warehouse.relation("gold_numbers"))
+    with pytest.raises(ValueError, match="taken"):
+        warehouse.publish_table("gold_numbers", spark.range(1))
+    assert warehouse.read("gold_numbers").count() == 3
+
+
 def test_only_the_production_target_gets_the_production_namespaces(spark):
     targets = ("prod", "dev", "Prod")
     namespaces = [Warehouse(spark, "any", target).namespace("gold_breeds") for target in targets]

@@ -1,6 +1,7 @@
 """The operators that split hot keys must agree with the plain forms, and must really split."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,17 +35,15 @@ def events(spark):
 
 
 def test_sliced_windows_equal_plain_windows(events, as_if_huge):
-    sliced = windows.over_groups(
-        events,
-        ["key"],
-        "position",
-        a=windows.previous_value("x"),
-        b=windows.previous_value("rare"),
-        c=windows.total_before("x"),
-        d=windows.group_total("x"),
-        e=windows.group_first("position"),
-        f=windows.group_last("position"),
-    )
+    functions = {
+        "a": windows.previous_value("x"),
+        "b": windows.previous_value("rare"),
+        "c": windows.total_before("x"),
+        "d": windows.group_total("x"),
+        "e": windows.group_first("position"),
+        "f": windows.group_last("position"),
+    }
+    sliced = windows.over_groups(events, ["key"], "position", functions)
     plain = events.selectExpr(
         "*",
         f"lag(x) IGNORE NULLS OVER ({BY_KEY})",
@@ -57,12 +56,15 @@ def test_sliced_windows_equal_plain_windows(events, as_if_huge):
     assert tuples(sliced) == tuples(plain)
 
 
-def test_no_slice_holds_much_of_a_hot_group(events, as_if_huge):
-    whole = windows.group_total("1")
-    own_slice = windows.GroupFunction("1", whole.summary, whole.function, whole.frame, "{within}")
-    sizes = windows.over_groups(events, ["key"], "position", group=whole, slice=own_slice)
-    group, largest_slice = sizes.agg(F.max("group"), F.max("slice")).first()
-    assert largest_slice < group / 4
+@pytest.mark.parametrize("copies", [0, 3000])
+def test_no_slice_holds_much_of_a_hot_group(events, as_if_huge, copies):
+    repeated = events.sparkSession.range(copies).selectExpr("'hot'", "'0.5'", "1", "NULL")
+    size = replace(windows.group_total("1"), combine="{within}")
+    sliced = windows.over_groups(
+        events.union(repeated), ["key"], "position", {"size": size}, may_drop_copies=True
+    )
+    assert sliced.agg(F.max("size")).first()[0] < events.where("key = 'hot'").count() / 4
+    assert sliced.count() == events.count() + bool(copies)
 
 
 def test_rank_and_first_equal_row_number(events, as_if_huge):

@@ -63,5 +63,6 @@ def test_a_running_stream_does_not_repeat_a_warning(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
 
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     ever_written = spark.read.parquet(str(tmp_path / "table" / "*"))
     assert tuples(ever_written.select("name", "since_load_id")) == [("Rover", "1")]
