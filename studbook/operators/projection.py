@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studbook.functions.sql import named, quoted
@@ -46,6 +46,11 @@ def ensure_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select("*", *named(**missing)) if missing else df
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def require_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows that have a value in every one of the columns."""
     return df.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))

@@ -9,7 +9,7 @@ from studbook.functions.sql import named
 from studbook.operators.joins import lookup_join
 from studbook.scratch import stage
 from studbook.sources.keyed_table import KeyedTable
-from studbook.streaming.stream import Stream, upserting
+from studbook.streaming.stream import Stream, tallying
 
 
 def load_quality(rows: DataFrame, folder: str) -> Stream:
@@ -23,13 +23,8 @@ def load_quality(rows: DataFrame, folder: str) -> Stream:
         "bad_life_spans": f"exists({numbers_in('life_span')}, {rounds_out_of_range})",
         "bad_sizes": f"{min_number('weight__metric')} = 0 OR {min_number('height__metric')} = 0",
     }
-    counts = (
-        rows.select("raw_row_id", "load_id", *named(**faults))
-        .distinct()
-        .groupBy("load_id")
-        .agg(*named(num_rows="count(*)", **{fault: f"count_if({fault})" for fault in faults}))
-    )
-    return upserting(counts, ["load_id"], folder)
+    facts = rows.select("raw_row_id", "load_id", *named(num_rows="1", **faults))
+    return tallying(facts.fillna(False), "raw_row_id", "load_id", folder)
 
 
 def fetch_health(responses: DataFrame, folder: str) -> Stream:
@@ -38,18 +33,13 @@ def fetch_health(responses: DataFrame, folder: str) -> Stream:
         "fetch_id",
         F.window("fetched_at", "1 hour").start.alias("hour_start"),
         *named(
-            failed="http_status IS NULL OR http_status >= 400",
-            late="landed_at > fetched_at + INTERVAL 1 HOUR",
-            size="coalesce(octet_length(body), 0)",
+            num_fetches="1",
+            num_failed="http_status IS NULL OR http_status >= 400",
+            num_late="landed_at > fetched_at + INTERVAL 1 HOUR",
+            body_bytes="coalesce(octet_length(body), 0)",
         ),
     )
-    totals = named(
-        num_fetches="count(*)",
-        num_failed="count_if(failed)",
-        num_late="count_if(late)",
-        body_bytes="sum(size)",
-    )
-    return upserting(fetches.distinct().groupBy("hour_start").agg(*totals), ["hour_start"], folder)
+    return tallying(fetches, "fetch_id", "hour_start", folder)
 
 
 def duplicate_name_alerts(rows: DataFrame, folder: str) -> Stream:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from studbook.functions.sql import named
 from studbook.session import defaults
 from studbook.sources.keyed_table import KeyedTable
 
@@ -66,3 +67,33 @@ def upserting(aggregate: DataFrame, keys: Sequence[str], folder: str) -> Stream:
     """A stream that writes the rows which each batch changes into a table under ``folder``."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys, aggregate.schema)
     return Stream(aggregate, table.upsert, table.read, f"{folder}/checkpoint")
+
+
+def tallying(facts: DataFrame, identity: str, key: str, folder: str) -> Stream:
+    """A stream that keeps, per ``key``, the sums of all other columns, taking each row once.
+
+    Rows with the same ``identity`` are copies. An aggregate remembers them, as it merges copies
+    before the shuffle, which ``dropDuplicates`` on a stream does not. A batch is known by its start
+    time, which Spark logs and reuses in a replay. A row is new if it has been in one batch only,
+    and a total that already includes the batch is left alone.
+    """
+    amounts = [name for name in facts.columns if name not in (identity, key)]
+    sightings = (
+        facts.selectExpr("*", "current_timestamp() AS started")
+        .groupBy(*facts.columns)
+        .agg(*named(first_batch="min(started)", batch="max(started)"))
+    )
+
+    def increments(updates: DataFrame) -> DataFrame:
+        sums = named(**{name: f"sum(bigint({name}))" for name in amounts})
+        return updates.where("first_batch = batch").groupBy(key, "batch").agg(*sums)
+
+    table = KeyedTable(facts.sparkSession, f"{folder}/table", [key], increments(sightings).schema)
+
+    def apply(updates: DataFrame) -> None:
+        stored = table.read().select(key, *named(stored="struct(*)"))
+        due = increments(updates).join(stored, key, "left").where("NOT (stored.batch <=> batch)")
+        totals = {name: f"{name} + coalesce(stored.{name}, 0)" for name in amounts}
+        table.upsert(due.select(key, "batch", *named(**totals)))
+
+    return Stream(sightings, apply, lambda: table.read().drop("batch"), f"{folder}/checkpoint")

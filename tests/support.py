@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame
 from studbook.definitions import self_contained
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
-    connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
-    return connection
+def run_sql(data_dir: str, statement: str) -> list[dict]:
+    """The rows of a statement, from an in-process DuckDB with the folder's tables as views."""
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+        return connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def expected(data_dir: str, statement: str) -> list[dict]:
     """The rows of a statement that may read any stated result by name."""
-    return connect(data_dir).sql(self_contained(statement)).to_arrow_table().to_pylist()
+    return run_sql(data_dir, self_contained(statement))
 
 
 def rows(df: DataFrame) -> list[dict]:
