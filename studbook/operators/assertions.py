@@ -11,6 +11,11 @@ from studbook.operators.joins import union_all
 
 Relations = Mapping[str, DataFrame]
 
+OUTCOME_SCHEMA = (
+    "relation string, test string, subject string, violations bigint, status string, "
+    "num_rows bigint"
+)
+
 
 def is_missing(column: str) -> str:
     """The condition behind ``check_not_null``."""

@@ -1,9 +1,11 @@
 """Reshaping of columns, driven by the schema that a frame turns out to have."""
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from studbook.functions.sql import named, quoted
 
@@ -46,9 +48,10 @@ def ensure_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select("*", *named(**missing)) if missing else df
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A few rows, or none, as a frame. Unlike ``createDataFrame`` it needs no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed)).limit(len(rows))
 
 
 def require_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 
 from studbook.functions.sql import literal, named
+from studbook.operators.assertions import OUTCOME_SCHEMA
 from studbook.operators.joins import union_all
+from studbook.operators.projection import constant_rows
 from studbook.plans.data_tests import run_data_tests
 from studbook.plans.models import (
     BRONZE,
@@ -28,6 +30,8 @@ from studbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+TEST_RESULTS = "audit_data_tests"
+
 
 @dataclass
 class BuildReport:
@@ -108,7 +112,8 @@ def build_warehouse(warehouse: Warehouse, source: str, blocking: bool = True) ->
 
     A blocking build tests each layer before it builds the next. At the first error it raises
     ``BuildError`` and leaves the later layers as they were. Otherwise everything is published, and
-    the tests are only reported. The history is collapsed once either way.
+    the tests are only reported. Either way the history is collapsed once, and the tests' outcomes
+    are published as ``audit_data_tests``.
     """
     report = BuildReport()
 
@@ -123,10 +128,15 @@ def build_warehouse(warehouse: Warehouse, source: str, blocking: bool = True) ->
         if blocking:
             test(layer)
             if report.errors:
-                raise BuildError(report)
+                break
     if not blocking:
         test(report.relations)
+
+    outcomes = [outcome.asDict() for outcome in report.tests]
+    warehouse.publish_table(TEST_RESULTS, constant_rows(warehouse.spark, outcomes, OUTCOME_SCHEMA))
     log.info("Ran %d data tests, %d with errors", len(report.tests), len(report.errors))
+    if blocking and report.errors:
+        raise BuildError(report)
     return report
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.sql import array_of, named
-from studbook.operators.projection import no_rows
+from studbook.operators.projection import constant_rows
 from studbook.prose.words import PROSE_WORDS
 from studbook.scratch import checkpoint, checkpoint_measured
 from studbook.session import shuffle_partitions
@@ -44,7 +44,7 @@ def tag_topics(
     )
     vocabulary = _informative_words(texts, found["texts"])
     if not vocabulary:
-        return no_rows(spark, TAG_SCHEMA)
+        return constant_rows(spark, [], TAG_SCHEMA)
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     corpus = checkpoint(vectorizer.transform(texts).drop("words"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, StructType
 from studbook.functions.sql import named
 from studbook.operators.collapse import latest_row
 from studbook.operators.joins import null_safe_join, union_all
-from studbook.operators.projection import no_rows
+from studbook.operators.projection import constant_rows
 from studbook.sources import files
 from studbook.sources.versions import CHANGES, live_folders, write_version
 
@@ -44,7 +44,7 @@ class KeyedTable:
             return self._combine(folders)
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return no_rows(self.spark, self.schema)
+        return constant_rows(self.spark, [], self.schema.toDDL())
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""

@@ -7,7 +7,7 @@ import pytest
 
 from studbook.cli import main
 from studbook.plans import models
-from studbook.plans.build import BuildError, build_warehouse
+from studbook.plans.build import TEST_RESULTS, BuildError, build_warehouse
 from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, RESPONSES, parquet_relation, table_path
 from studbook.sources.warehouse import Warehouse
@@ -49,14 +49,17 @@ def test_warnings_publish_and_errors_leave_gold_untouched(build, warehouse):
     assert statuses(passing) == ["built"] * 8
     assert sorted(test.status for test in passing.tests) == ["pass"] * 37 + ["warn"]
     assert [passing.num_rows(model) for model in models.MODELS] == [2, 2, 1, 1, 1, 2, 2, 1]
-    published = files_under(warehouse.destination)
+    gold_folder = f"{warehouse.destination}/{warehouse.namespace(models.DIMENSION)}"
+    published = files_under(gold_folder)
+    assert published and warehouse.read(TEST_RESULTS).collect() == passing.tests
 
     assert statuses(build(*NAMESAKES, {"id": "3"})) == ["skipped"] * 8
 
     failing = build({**SOUND, "id": "3", "name": "Elder", "life_span": "30"})
     assert statuses(failing) == ["built", "failed"] + ["skipped"] * 6
     assert [test.subject for test in failing.errors] == ["check_life_span"]
-    assert files_under(warehouse.destination) == published
+    assert warehouse.read(TEST_RESULTS).collect() == failing.tests
+    assert files_under(gold_folder) == published
     assert tuples(warehouse.read(models.DIMENSION).select("breed_id")) == [("1",)]
 
 
