@@ -15,6 +15,7 @@ from studbook.plans.build import BuildError, BuildReport, build_warehouse
 from studbook.plans.models import MODELS
 from studbook.plans.refresh import refresh
 from studbook.session import build_session
+from studbook.sources.exports import export_csv, export_json
 from studbook.sources.raw_table import RawTable
 from studbook.sources.responses import read_payload
 from studbook.sources.tables import HISTORY_SCHEMA, RESPONSE_SCHEMA
@@ -112,10 +113,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a folder of input tables."""
     result = all_jobs()[args.job](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
+    if not args.output:
         result.show(args.rows, truncate=60)
+    elif args.output.lower().endswith(".json"):
+        export_json(result, args.output)
+    elif args.output.lower().endswith(".csv"):
+        export_csv(result, args.output)
+    else:
+        result.write.parquet(args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -169,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("run", _run, epilog=overview, formatter_class=argparse.RawTextHelpFormatter)
     sub.add_argument("job", choices=jobs, metavar="job")
     sub.add_argument("data_dir", help="folder with breed_history.parquet and the other inputs")
-    sub.add_argument("--output", help="write the result as Parquet to this new folder")
+    sub.add_argument("--output", help="folder to write: Parquet, unless it ends in .json or .csv")
     sub.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     return parser
 

@@ -55,7 +55,7 @@ def extract(responses: DataFrame, output: str, file_format: str | None = None) -
     metrics = named(num_records="sum(num_records)", **REJECTION_COUNTS)
     records = records_of(judge_fetches(responses).observe(counts, *metrics))
     if file_format == "json":
-        exports.export_json(records, output)
+        exports.export_json_texts(records, output)
         written = exports.read_json_export(spark, output, RECORD_SCHEMA)
     else:
         flat = project_paths(decode_records(records), CSV_COLUMNS)

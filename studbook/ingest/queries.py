@@ -9,6 +9,7 @@ from studbook.ingest.validation import schema_drift, validate_responses
 from studbook.scratch import new_folder
 from studbook.sources.tables import HISTORY, RECORDS, RESPONSES, read_table
 
+# A load id is the time of its fetch in seconds since 1970. Decoded records do not carry theirs.
 NEWEST_FETCH_LOAD_ID = "1742436000.000000"
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from studbook.functions.parsing import STRICT_JSON
 from studbook.sources import files
 
 # Spark's defaults would escape quotes with a backslash, trim values and rewrite line breaks.
@@ -20,12 +21,18 @@ _CSV_DIALECT = {
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse a path that holds anything but an earlier export, so that a typo destroys nothing."""
     for name in files.list_names(spark, path):
-        is_part = name.startswith("part-") and name.endswith((".txt", ".csv"))
+        is_part = name.startswith("part-") and name.endswith((".json", ".txt", ".csv"))
         if not (is_part or name in (files.SUCCESS_MARKER, "_temporary") or name.endswith(".crc")):
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier export")
 
 
-def export_json(records: DataFrame, path: str) -> None:
+def export_json(df: DataFrame, path: str) -> None:
+    """Write one JSON line per row, with its nesting and its nulls, replacing an earlier export."""
+    _require_replaceable(df.sparkSession, path)
+    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+
+
+def export_json_texts(records: DataFrame, path: str) -> None:
     """Write the JSON texts in ``record`` one per line, replacing an earlier export.
 
     The records pass through no schema, so unknown keys, value types and explicit nulls survive.
@@ -36,7 +43,7 @@ def export_json(records: DataFrame, path: str) -> None:
 
 def read_json_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The records of a JSON export."""
-    return spark.read.json(path, schema=schema)
+    return spark.read.options(**STRICT_JSON).json(path, schema=schema)
 
 
 def export_csv(df: DataFrame, path: str) -> None:

@@ -23,8 +23,7 @@ class KeyedTable:
     """A table with one row per key, where a null key is a key like any other.
 
     Each write takes effect all at once or not at all. An upsert writes just its own rows; once
-    enough of those pile up, the next one writes the table in full again. It takes one writer at a
-    time.
+    enough of those pile up, they are folded into a new full copy. It takes one writer at a time.
     """
 
     spark: SparkSession
@@ -52,35 +51,34 @@ class KeyedTable:
         self.schema = rows.schema
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Insert or replace the rows and remove the ``deleted`` keys, all at once."""
+        """Insert or replace the rows and remove the ``deleted`` keys. Both are computed once."""
         folders = live_folders(self.spark, self.path)
         if not folders:
             self.replace(rows)
             return
+        full_size, *pending = (files.size_in_bytes(self.spark, folder) for folder in folders)
+        if len(pending) >= MAX_PENDING_CHANGES or sum(pending) > full_size:
+            self.replace(self._combine(folders))
+
         changes = rows.select("*", *named(**{_DELETED: "false"}))
         if deleted is not None:
             removals = deleted.select(*self.keys, *named(**{_DELETED: "true"}))
             changes = changes.unionByName(removals, allowMissingColumns=True)
+        write_version(changes, self.path, CHANGES)
 
-        full_size, *pending = (files.size_in_bytes(self.spark, folder) for folder in folders)
-        if len(pending) >= MAX_PENDING_CHANGES or sum(pending) > full_size:
-            self.replace(self._combine(folders, changes))
-        else:
-            write_version(changes, self.path, CHANGES)
-
-    def _combine(self, folders: Sequence[str], *unwritten: DataFrame) -> DataFrame:
+    def _combine(self, folders: Sequence[str]) -> DataFrame:
         full, *pending = folders
         if self.schema is None:
             self.schema = self.spark.read.parquet(full).schema
         rows = self.spark.read.schema(self.schema).parquet(full)
-        flagged = StructType(list(self.schema)).add(_DELETED, BooleanType())
-        batches = [*(self.spark.read.schema(flagged).parquet(path) for path in pending), *unwritten]
-        if not batches:
+        if not pending:
             return rows
 
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_DELETED, BooleanType()))
         changes = union_all(
-            batch.select("*", *named(_batch=str(number))) for number, batch in enumerate(batches)
+            reader.parquet(folder).select("*", *named(_batch=str(number)))
+            for number, folder in enumerate(pending)
         )
         untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
-        newest = latest_row(changes, self.keys, "_batch") if len(batches) > 1 else changes
+        newest = latest_row(changes, self.keys, "_batch") if len(pending) > 1 else changes
         return untouched.unionByName(newest.where(f"NOT {_DELETED}").drop(_DELETED, "_batch"))

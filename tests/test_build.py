@@ -8,6 +8,7 @@ import pytest
 from studbook.cli import main
 from studbook.plans import models
 from studbook.plans.build import TEST_RESULTS, BuildError, build_warehouse
+from studbook.sources.exports import read_csv_export, read_json_export
 from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, RESPONSES, parquet_relation, table_path
 from studbook.sources.warehouse import Warehouse
@@ -151,5 +152,13 @@ def test_the_other_commands_run(spark, tiny_dir, tmp_path, capsys):
     assert "as csv" in capsys.readouterr().out
     assert main(["stream", "fetch-health", responses, "--destination", str(tmp_path)]) == 0
     assert (tmp_path / "table").exists()
-    assert main(["run", "longest_lived_breeds", tiny_dir, "--output", str(tmp_path / "top")]) == 0
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
+def test_a_job_is_written_in_the_format_that_its_output_names(spark, tiny_dir, tmp_path):
+    for name in ("top", "top.json", "top.csv"):
+        assert main(["run", "load_audit", tiny_dir, "--output", str(tmp_path / name)]) == 0
+    written = spark.read.parquet(str(tmp_path / "top"))
+    as_json = read_json_export(spark, str(tmp_path / "top.json"), written.schema)
+    as_csv = read_csv_export(spark, str(tmp_path / "top.csv"), written.schema)
+    assert tuples(written) == tuples(as_json) == tuples(as_csv)
+    assert any(b'"run_status":null' in part.read_bytes() for part in tmp_path.glob("top.json/*"))

@@ -145,6 +145,12 @@ def test_a_field_gets_its_column_once_it_holds_a_value(spark, tmp_path):
     assert first_load.items() <= data_files(tmp_path / "kennel").items()
 
 
+def test_a_very_long_text_is_loaded_whole(spark, tmp_path):
+    raw, history = RawTable(spark, str(tmp_path)), '"\\' * 100_000 + "x" * 21_000_000
+    load_responses(response_frame(spark, response(1, [{"history": history}])), raw)
+    assert tuples(raw.read().selectExpr("length(history)")) == [(len(history),)]
+
+
 def test_odd_keys_and_types_spoil_no_other_field(spark, tmp_path):
     odd = {"name": "a", "NAME": "b", "load_id": "c", "x.y`z": "d", "": "e", "weight": 5}
     raw = RawTable(spark, str(tmp_path))
