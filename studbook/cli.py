@@ -1,6 +1,7 @@
 """The command line: export, load, build, stream and analyse the breed catalogue."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
@@ -97,8 +98,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """The daily job: load, then build."""
-    responses, raw = spark.read.parquet(args.responses), _raw_table(spark, args)
-    loaded, built = refresh(responses, raw, _warehouse(spark, args), args.blocking)
+    responses = spark.read.parquet(args.responses)
+    raw, warehouse = _raw_table(spark, args), _warehouse(spark, args)
+    loaded, built = refresh(responses, raw, warehouse, args.blocking, args.incremental)
     _print_load(loaded)
     _print_build(built)
 
@@ -112,7 +114,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job on a folder of input tables."""
-    result = all_jobs()[args.job](spark, args.data_dir)
+    job = all_jobs()[args.job]
+    if args.destination and "destination" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} stores nothing, so it takes no destination")
+    result = job(spark, args.data_dir, *filter(None, [args.destination]))
     if not args.output:
         result.show(args.rows, truncate=60)
     elif args.output.lower().endswith(".json"):
@@ -156,7 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     with_raw_table(command("import", _import)).add_argument("history", help="Parquet table")
     with_raw_table(with_responses(command("load", _load)))
     with_target(with_raw_table(command("build", _build)), DEVELOPMENT)
-    with_target(with_raw_table(with_responses(command("refresh", _refresh))), PRODUCTION)
+
+    sub = with_raw_table(with_responses(command("refresh", _refresh)))
+    with_target(sub, PRODUCTION)
+    sub.add_argument("--incremental", action="store_true", help="collapse only the new loads")
 
     sub = with_raw_table(command("append", _append))
     sub.add_argument("file", help="JSON file that holds one response")
@@ -174,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("run", _run, epilog=overview, formatter_class=argparse.RawTextHelpFormatter)
     sub.add_argument("job", choices=jobs, metavar="job")
     sub.add_argument("data_dir", help="folder with breed_history.parquet and the other inputs")
+    sub.add_argument("--destination", help="folder for the tables that the job itself stores")
     sub.add_argument("--output", help="folder to write: Parquet, unless it ends in .json or .csv")
     sub.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     return parser

@@ -14,11 +14,11 @@ NEWEST_FETCH_LOAD_ID = "1742436000.000000"
 
 
 def validate_payloads(
-    spark: SparkSession, data_dir: str, quarantine: str | None = None
+    spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Give every landed response a verdict, and put the unusable ones in quarantine."""
     responses = read_table(spark, data_dir, RESPONSES)
-    return validate_responses(responses, quarantine or new_folder(spark, "quarantine"))
+    return validate_responses(responses, destination or new_folder(spark, "quarantine"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +27,18 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_table(spark, data_dir, RESPONSES), raw_columns)
 
 
-def extract_to_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_to_json(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Export the fetched records as JSON with their nesting and nulls, and read them back."""
     responses = read_table(spark, data_dir, RESPONSES)
-    return extract(responses, output or new_folder(spark, "export"), "json").records
+    return extract(responses, destination or new_folder(spark, "export"), "json").records
 
 
-def extract_to_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extract_to_csv(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Export the fetched records as flat CSV, and read them back."""
     responses = read_table(spark, data_dir, RESPONSES)
-    return extract(responses, output or new_folder(spark, "export"), "csv").records
+    return extract(responses, destination or new_folder(spark, "export"), "csv").records
 
 
 def load_snapshots(

@@ -97,23 +97,29 @@ def _publish_tables(
     return {model: write.result() for model, write in writes.items()}
 
 
-def _layers(warehouse: Warehouse, source: str) -> Iterator[dict[str, DataFrame]]:
+def _layers(
+    warehouse: Warehouse, source: str, silver: DataFrame | None
+) -> Iterator[dict[str, DataFrame]]:
     """Publish one layer each time the caller asks for the next."""
     yield {RAW: warehouse.spark.table(source)}
     bronze = publish_bronze(warehouse, source)
-    screened = stage_screened(publish_silver(warehouse, bronze))
+    view = publish_silver(warehouse, bronze)
+    screened = stage_screened(view if silver is None else silver)
     yield {BRONZE: bronze, SILVER: screened}
     yield _publish_tables(warehouse, screened, FROM_SILVER)
     yield _publish_tables(warehouse, warehouse.read(DIMENSION), FROM_DIMENSION)
 
 
-def build_warehouse(warehouse: Warehouse, source: str, blocking: bool = True) -> BuildReport:
+def build_warehouse(
+    warehouse: Warehouse, source: str, blocking: bool = True, silver: DataFrame | None = None
+) -> BuildReport:
     """Rebuild every model from the raw relation named ``source``, which is only read.
 
     A blocking build tests each layer before it builds the next. At the first error it raises
     ``BuildError`` and leaves the later layers as they were. Otherwise everything is published, and
-    the tests are only reported. Either way the history is collapsed once, and the tests' outcomes
-    are published as ``audit_data_tests``.
+    the tests are only reported. Either way their outcomes are published as ``audit_data_tests``.
+
+    The history is collapsed once, or not at all if the caller has its ``silver`` rows already.
     """
     report = BuildReport()
 
@@ -123,7 +129,7 @@ def build_warehouse(warehouse: Warehouse, source: str, blocking: bool = True) ->
             log.log(level, "%s: %s", outcome.status, _describe_test(outcome))
             report.tests.append(outcome)
 
-    for layer in _layers(warehouse, source):
+    for layer in _layers(warehouse, source, silver):
         report.relations |= layer
         if blocking:
             test(layer)

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studbook.functions.ordering import sort_key, sortable_number
 from studbook.functions.sql import any_of, named
@@ -10,7 +11,7 @@ from studbook.ingest.validation import FETCH_KEY_SCHEMA, judge_fetches, triage
 from studbook.operators.collapse import latest_cells, latest_non_null
 from studbook.operators.diff import diff_rows
 from studbook.operators.joins import lookup_join, null_safe_join
-from studbook.operators.projection import ensure_columns, flatten_structs
+from studbook.operators.projection import constant_rows, ensure_columns, flatten_structs
 from studbook.plans import gold
 from studbook.plans.gold import GOLD_INPUTS
 from studbook.plans.models import DIMENSION, QUARANTINE
@@ -18,10 +19,13 @@ from studbook.plans.silver import RAW_COLUMNS, type_breeds
 from studbook.scratch import checkpoint, checkpoint_measured
 from studbook.sources.keyed_table import KeyedTable
 from studbook.sources.load_folders import append_by_load, read_all_loads, stored_loads
+from studbook.sources.raw_table import RawTable
 from studbook.sources.responses import decode_records, records_of
 
 log = logging.getLogger(__name__)
 
+_LOAD_SIZES = "load_id string, size bigint"
+
 
 class SilverStore:
     """Every id's current raw values, each with the version of the row that supplied it.
@@ -35,11 +39,12 @@ class SilverStore:
         self.cells = KeyedTable(spark, f"{folder}/current_state", ["id"])
         self.ledger_path = f"{folder}/merged_fetches"
         self.quarantine_path = f"{folder}/rejected_responses"
+        self.merged_loads = KeyedTable(spark, f"{folder}/merged_loads", ["load_id"])
 
     def seed(self, history: DataFrame) -> None:
         """Start from the raw history, unless an earlier run already has."""
         if not self.cells.exists():
-            self.cells.replace(_cells(history, generation=0))
+            self._merge(_cells(history, generation=0))
 
     def merge_responses(self, responses: DataFrame) -> list[str]:
         """Merge the responses load by load as they landed, and return the loads merged.
@@ -58,16 +63,32 @@ class SilverStore:
             log.info("Merged load %s", load_id)
         return batch.load_ids
 
+    def catch_up(self, raw: RawTable) -> list[str]:
+        """Merge the loads of a raw table that are new or have grown since the last call.
+
+        The table is append-only, so a load's size tells whether it has changed. Only those loads
+        are read. Returns their ids.
+        """
+        sizes = raw.bytes_per_load()
+        merged = dict(self.merged_loads.read().collect()) if self.merged_loads.exists() else {}
+        pending = [load_id for load_id, size in sizes.items() if merged.get(load_id) != size]
+        if pending or not self.cells.exists():
+            self._merge(_cells(raw.read().where(F.col("load_id").isin(pending)), generation=0))
+            ledger = [{"load_id": load_id, "size": size} for load_id, size in sizes.items()]
+            self.merged_loads.replace(constant_rows(self.spark, ledger, _LOAD_SIZES))
+        return pending
+
     def silver(self) -> DataFrame:
         """The silver model of everything merged so far."""
         values = {column: f"{column}.value" for column in RAW_COLUMNS}
         return type_breeds(self.cells.read().select("id", *named(**values)))
 
     def _merge(self, cells: DataFrame) -> None:
-        stored = self.cells.read().select("id", *named(stored="struct(*)"))
-        newer = {column: f"greatest({column}, stored.{column})" for column in RAW_COLUMNS}
-        paired = null_safe_join(cells, stored, ["id"], "left")
-        self.cells.upsert(paired.select("id", *named(**newer)))
+        if self.cells.exists():
+            stored = self.cells.read().select("id", *named(stored="struct(*)"))
+            newer = {column: f"greatest({column}, stored.{column})" for column in RAW_COLUMNS}
+            cells = null_safe_join(cells, stored, ["id"], "left").select("id", *named(**newer))
+        self.cells.upsert(cells)
 
 
 def _cells(rows: DataFrame, generation: int) -> DataFrame:

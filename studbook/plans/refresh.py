@@ -4,16 +4,28 @@ from pyspark.sql import DataFrame
 
 from studbook.ingest.load import LoadReport, load_responses
 from studbook.plans.build import BuildReport, build_warehouse
+from studbook.plans.incremental import SilverStore
+from studbook.plans.models import SILVER
 from studbook.sources.raw_table import RawTable
 from studbook.sources.warehouse import Warehouse
 
 
 def refresh(
-    responses: DataFrame, raw: RawTable, warehouse: Warehouse, blocking: bool = True
+    responses: DataFrame,
+    raw: RawTable,
+    warehouse: Warehouse,
+    blocking: bool = True,
+    incremental: bool = False,
 ) -> tuple[LoadReport, BuildReport]:
     """Append the responses to the raw table and rebuild every model from it.
 
-    Both halves can be repeated, so a run that stopped at any point is simply started again.
+    An ``incremental`` run publishes the same tables. It merges the new loads into a stored current
+    state rather than collapsing all loads, so its shuffles do not grow with the history. Every step
+    can be repeated, so a run that stopped at any point is simply started again.
     """
-    loaded = load_responses(responses, raw)
-    return loaded, build_warehouse(warehouse, raw.register(), blocking)
+    loaded, silver = load_responses(responses, raw), None
+    if incremental:
+        store = SilverStore(raw.spark, f"{warehouse.destination}/{warehouse.namespace(SILVER)}")
+        store.catch_up(raw)
+        silver = store.silver()
+    return loaded, build_warehouse(warehouse, raw.register(), blocking, silver)

@@ -9,6 +9,7 @@ from studbook.cli import main
 from studbook.plans import models
 from studbook.plans.build import TEST_RESULTS, BuildError, build_warehouse
 from studbook.sources.exports import read_csv_export, read_json_export
+from studbook.sources.external_tables import point_table
 from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, RESPONSES, parquet_relation, table_path
 from studbook.sources.warehouse import Warehouse
@@ -80,6 +81,12 @@ def test_a_table_is_replaced_only_by_a_build_that_completes(spark, warehouse):
     assert tuples(warehouse.publish_table("gold_numbers", spark.sql("SELECT 'x' AS x"))) == [("x",)]
 
 
+def test_a_table_whose_files_have_expired_can_be_rebuilt(spark, tmp_path, warehouse):
+    numbers = warehouse.publish_table("gold_numbers", spark.range(2))
+    point_table(spark, warehouse.relation("gold_numbers"), f"{tmp_path}/gone", numbers.dtypes)
+    assert tuples(warehouse.publish_table("gold_numbers", spark.range(1))) == [(0,)]
+
+
 def test_a_table_that_the_catalog_owns_is_never_replaced(spark, warehouse):
     warehouse.publish_view("gold_other", "SELECT 1 AS one")
     spark.range(3).write.saveAsTable(warehouse.relation("gold_numbers"))

@@ -2,12 +2,17 @@ from datetime import timedelta
 
 import pytest
 
+from studbook.ingest.load import imported_raw_table, load_responses
 from studbook.plans import gold
 from studbook.plans.incremental import GoldStore, SilverStore
+from studbook.plans.models import DIMENSION, SILVER
+from studbook.plans.refresh import refresh
 from studbook.plans.silver import build_silver, current_values
 from studbook.sources.keyed_table import KeyedTable
+from studbook.sources.tables import RESPONSES, read_table
+from studbook.sources.warehouse import Warehouse
 from tests.made_up_tables import SOUND, START, history_frame, response, response_frame
-from tests.support import Stopped, stop_at_call, tuples
+from tests.support import Stopped, assert_matches, stop_at_call, tuples
 
 
 def test_silver_merge_resumes_and_lets_a_late_load_replace_only_older_values(spark, tmp_path):
@@ -78,3 +83,20 @@ def test_a_gold_merge_that_stopped_between_tables_is_completed(spark, tmp_path,
     store = GoldStore(spark, str(tmp_path))
     store.apply(values(spark, NEWS))
     assert_equals_rebuild(store, spark)
+
+
+def test_an_incremental_refresh_reads_new_loads_only_and_equals_a_full_one(
+    spark, awkward_dir, tmp_path
+):
+    raw = imported_raw_table(spark, awkward_dir, str(tmp_path), "incremental")
+    warehouse = Warehouse(spark, str(tmp_path), dataset="incremental")
+    store = SilverStore(spark, str(tmp_path / warehouse.namespace(SILVER)))
+    responses = read_table(spark, awkward_dir, RESPONSES)
+    assert set(store.catch_up(raw)) == set(raw.bytes_per_load())
+    load_responses(responses.where("load_id IN ('9', 'b') AND fetch_id > 10"), raw)
+    assert store.catch_up(raw) == ["9", "b"]
+
+    refresh(responses, raw, warehouse, blocking=False, incremental=True)
+    assert store.catch_up(raw) == []
+    assert_matches(warehouse.read(DIMENSION), awkward_dir, "FROM daily_refresh")
+    assert tuples(store.silver()) == tuples(warehouse.read(SILVER))
