@@ -11,7 +11,6 @@ from studbook.operators.aggregates import bucket_summary, order_groups
 from studbook.operators.bridges import array_bridge, compound_bridge
 from studbook.operators.quarantine import REASONS, accepted_rows, quarantined_rows, with_reasons
 from studbook.operators.ranking import mark_first
-from studbook.plans.silver import build_silver
 
 # The raw attributes that gold depends on, and what the dimension holds beside its id.
 GOLD_INPUTS = (
@@ -58,11 +57,6 @@ def quarantine(screened: DataFrame) -> DataFrame:
     return quarantined_rows(screened).selectExpr("id", "breed_name", REASONS)
 
 
-def build_dimension(history: DataFrame) -> DataFrame:
-    """The accepted breeds, straight from the raw history."""
-    return dimension(screen(build_silver(history)))
-
-
 def temperament_bridge(breeds: DataFrame) -> DataFrame:
     """One row per breed and trait, for tools that cannot filter on an array."""
     return array_bridge(breeds, _BREED, "temperament_list", "trait")

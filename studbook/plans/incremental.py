@@ -16,7 +16,7 @@ from studbook.plans import gold
 from studbook.plans.gold import GOLD_INPUTS
 from studbook.plans.models import DIMENSION, QUARANTINE
 from studbook.plans.silver import RAW_COLUMNS, type_breeds
-from studbook.scratch import checkpoint, checkpoint_measured
+from studbook.scratch import checkpoint, checkpoint_measured, staged
 from studbook.sources.keyed_table import KeyedTable
 from studbook.sources.load_folders import append_by_load, read_all_loads, stored_loads
 from studbook.sources.raw_table import RawTable
@@ -55,13 +55,14 @@ class SilverStore:
         if stored_loads(self.spark, self.ledger_path):
             merged = read_all_loads(self.spark, self.ledger_path, FETCH_KEY_SCHEMA)
             responses = responses.join(merged, "fetch_id", "left_anti")
-        batch = triage(judge_fetches(responses), self.quarantine_path)
-        for load_id in batch.load_ids:
-            fetches = batch.fetches.where(batch.fetches.load_id == load_id)
-            self._merge(_cells(_raw_rows(fetches), generation=1))
-            append_by_load(fetches.select("fetch_id", "load_id"), self.ledger_path)
-            log.info("Merged load %s", load_id)
-        return batch.load_ids
+        with staged(self.spark, judge_fetches(responses)) as fetches:
+            load_ids = triage(fetches, self.quarantine_path).load_ids
+            for load_id in load_ids:
+                load = fetches.where(F.col("load_id") == load_id)
+                self._merge(_cells(_raw_rows(load), generation=1))
+                append_by_load(load.select("fetch_id", "load_id"), self.ledger_path)
+                log.info("Merged load %s", load_id)
+        return load_ids
 
     def catch_up(self, raw: RawTable) -> list[str]:
         """Merge the loads of a raw table that are new or have grown since the last call.

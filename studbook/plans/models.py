@@ -6,7 +6,7 @@ from studbook.operators.quarantine import REASONS
 from studbook.plans import gold
 from studbook.plans.silver import build_silver
 from studbook.scratch import stage
-from studbook.sources.tables import HISTORY, read_table
+from studbook.sources.tables import HISTORY, HISTORY_SCHEMA, read_table
 
 RAW = "breed_history"
 BRONZE = "bronze_breeds"
@@ -31,12 +31,12 @@ MODELS = (BRONZE, SILVER, *FROM_SILVER, *FROM_DIMENSION)
 
 def silver_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows of a data folder, unpublished."""
-    return build_silver(read_table(spark, data_dir, HISTORY))
+    return build_silver(read_table(spark, data_dir, HISTORY, HISTORY_SCHEMA))
 
 
 def dimension_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted breeds of a data folder, unpublished."""
-    return gold.build_dimension(read_table(spark, data_dir, HISTORY))
+    return gold.dimension(gold.screen(silver_of(spark, data_dir)))
 
 
 def stage_screened(silver: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ TAG_SCHEMA = (
 )
 
 MAX_VOCABULARY = 10_000
-_MIN_SHARE, _MAX_SHARE = 0.005, 0.4
+_MIN_SHARE, _MAX_SHARE = 0.005, 0.3
 _WORDS_PER_TOPIC = 6
+
+# The model learns from a random batch per iteration, which adds up to two passes or more.
 _ITERATIONS = 20
 _BATCH_BREEDS = 2000
 _MIN_BATCH_SHARE = 0.1
@@ -30,7 +32,7 @@ def tag_topics(
     """Tag each breed with its main theme and with the next ones that weigh ``min_weight`` or more.
 
     A theme is shown by its most probable words. Breeds whose prose holds none of the informative
-    words, those neither very rare nor in most texts, get no tag.
+    words, those neither very rare nor very common, get no tag.
     """
     spark = silver.sparkSession
     stop_words = array_of(StopWordsRemover.loadDefaultStopWords("english"))

@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from studbook.functions.sql import named
+from studbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,12 +52,28 @@ def checkpoint_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[
     return saved, observation.get or saved.agg(*named(**metrics)).first().asDict()
 
 
-def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the frame once into Parquet, to be read by its own session or by ``reader``.
+def stage(df: DataFrame) -> DataFrame:
+    """Compute the frame once into Parquet.
 
     Dearer to write than a checkpoint, but readers skip the columns that they do not need, and
     the optimizer plans with the true size.
     """
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
-    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but only for the block, after which the folder made here is removed.
+
+    The result belongs to ``spark``. That matters for the batch of a stream, whose own session has
+    adaptive execution switched off.
+    """
+    path = new_folder(spark, "stage")
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        file_system, location = files.locate(spark, path)
+        file_system.delete(location, True)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studbook.catalogue import HISTORY_COLUMNS
+from studbook.catalogue import HISTORY_COLUMNS, OPTIONAL_ATTRIBUTES
 from studbook.functions.sql import quoted
 from studbook.sources import files
 
@@ -14,7 +14,7 @@ CHART_FILTERS = "chart_filters"
 FLAG_RULES = "flag_rules"
 ALLOWED_VALUES = "allowed_values"
 
-HISTORY_SCHEMA = ", ".join(f"{column} string" for column in HISTORY_COLUMNS)
+HISTORY_SCHEMA = ", ".join(f"{column} string" for column in HISTORY_COLUMNS + OPTIONAL_ATTRIBUTES)
 RESPONSE_SCHEMA = (
     "fetch_id bigint, load_id string, fetched_at timestamp, landed_at timestamp, "
     "http_status int, body string"
@@ -26,9 +26,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """A table of a data folder. Under a ``schema``, a column is null in the files that lack it."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def parquet_relation(spark: SparkSession, path: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from studbook.catalogue import LIFE_SPAN_YEARS
 from studbook.functions.ranges import min_number, numbers_in
 from studbook.functions.sql import named
-from studbook.operators.joins import lookup_join
-from studbook.scratch import stage
+from studbook.operators.joins import Lookup
+from studbook.scratch import staged
 from studbook.sources.keyed_table import KeyedTable
 from studbook.streaming.stream import Stream, tallying
 
@@ -15,12 +15,12 @@ from studbook.streaming.stream import Stream, tallying
 def load_quality(rows: DataFrame, folder: str) -> Stream:
     """Count, per load, the raw rows that lack a key value or have an implausible measure."""
     least, most = LIFE_SPAN_YEARS
-    rounds_out_of_range = f"years -> years < {least - 0.5} OR years >= {most + 0.5}"
+    implausible = f"years -> years < {least - 0.5} OR years >= {most + 0.5}"
     faults = {
         "null_ids": "id IS NULL",
         "null_names": "name IS NULL",
         "null_temperaments": "temperament IS NULL",
-        "bad_life_spans": f"exists({numbers_in('life_span')}, {rounds_out_of_range})",
+        "bad_life_spans": f"exists({numbers_in('life_span')}, {implausible})",
         "bad_sizes": f"{min_number('weight__metric')} = 0 OR {min_number('height__metric')} = 0",
     }
     facts = rows.select("raw_row_id", "load_id", *named(num_rows="1", **faults))
@@ -54,14 +54,12 @@ def duplicate_name_alerts(rows: DataFrame, folder: str) -> Stream:
     alerts = KeyedTable(spark, f"{folder}/table", ["name"], _shared_names(first_seen).schema)
 
     def apply(updates: DataFrame) -> None:
-        updates = stage(updates, reader=spark)
-        bearers.upsert(updates)
-        names = updates.select("name").distinct()
-        touched = lookup_join(bearers.read(), names, ["name"], "left_semi", spread_by=["id"])
+        with staged(spark, updates) as sightings:
+            bearers.upsert(sightings)
+            names = Lookup(sightings.select("name").distinct())
+        touched = names.join_to(bearers.read(), ["name"], "left_semi", spread_by=["id"])
         warnings = _shared_names(touched)
-        if alerts.exists():
-            warnings = warnings.join(alerts.read(), warnings.columns, "left_anti")
-        alerts.upsert(warnings)
+        alerts.upsert(warnings.join(alerts.read(), warnings.columns, "left_anti"))
 
     return Stream(first_seen, apply, alerts.read, f"{folder}/checkpoint")
 

@@ -8,7 +8,7 @@ from studbook.plans import gold
 from studbook.plans.incremental import GoldStore
 from studbook.plans.models import SUMMARY
 from studbook.plans.silver import current_values
-from studbook.scratch import stage
+from studbook.scratch import staged
 from studbook.sources.keyed_table import KeyedTable
 from studbook.sources.raw_table import RawTable
 from studbook.streaming.stream import Stream, upserting
@@ -42,8 +42,8 @@ def gold_refresh(rows: DataFrame, folder: str) -> Stream:
     summary = KeyedTable(spark, f"{folder}/{SUMMARY}", ["weight_class"])
 
     def apply(updates: DataFrame) -> None:
-        # A stream's own session has adaptive execution off, which the joins that follow need.
-        store.apply(stage(updates, reader=spark))
+        with staged(spark, updates) as values:
+            store.apply(values)
         summary.replace(gold.weight_class_summary(store.dimension.read()))
 
     def read() -> DataFrame:

@@ -153,11 +153,12 @@ def test_a_very_long_text_is_loaded_whole(spark, tmp_path):
 
 def test_odd_keys_and_types_spoil_no_other_field(spark, tmp_path):
     odd = {"name": "a", "NAME": "b", "load_id": "c", "x.y`z": "d", "": "e", "weight": 5}
+    odd |= {"_place": "f", "record": "g"}
     raw = RawTable(spark, str(tmp_path))
     load_responses(response_frame(spark, response(1, [odd, RECORD])), raw)
     first, second = raw.read().orderBy("record_index").collect()
     assert (first.name, first.load_id, first.weight, first.weight__metric) == ("a", "1", "5", None)
-    assert {"b", "c", "d", "e"} <= set(first)
+    assert set("bcdefg") <= set(first)
     assert second.weight__metric == "3 - 6"
 
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from studbook.scratch import CHECKPOINT_SETTING, checkpoint_measured, shared_folder, stage
+from studbook.scratch import CHECKPOINT_SETTING, checkpoint_measured, shared_folder, stage, staged
 from studbook.sources.keyed_table import MAX_PENDING_CHANGES, KeyedTable
 
 SCHEMA = "key string, value int"
@@ -44,6 +44,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(file.startswith(folder) for file in stage(spark.range(3)).inputFiles())
 
 
+def test_a_frame_staged_for_a_block_leaves_nothing_behind(spark):
+    folder = Path(shared_folder(spark))
+    before = set(folder.iterdir())
+    with staged(spark, spark.range(3)) as numbers:
+        assert numbers.count() == 3 and set(folder.iterdir()) > before
+    assert set(folder.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
