@@ -17,7 +17,8 @@ from studbook.plans.models import MODELS
 from studbook.plans.refresh import refresh
 from studbook.session import build_session
 from studbook.sources.exports import export_csv, export_json
-from studbook.sources.raw_table import RawTable
+from studbook.sources.load_folders import stored_loads
+from studbook.sources.raw_table import RawTable, read_history
 from studbook.sources.responses import read_payload
 from studbook.sources.tables import HISTORY_SCHEMA, RESPONSE_SCHEMA
 from studbook.sources.warehouse import DEVELOPMENT, PRODUCTION, Warehouse
@@ -70,8 +71,10 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a raw table from an existing history."""
-    stored = _raw_table(spark, args).import_history(spark.read.parquet(args.history))
+    """Start a raw table from an existing history, such as a compacted one."""
+    by_load = stored_loads(spark, args.history)
+    history = read_history(spark, args.history) if by_load else spark.read.parquet(args.history)
+    stored = _raw_table(spark, args).import_history(history)
     print(f"{stored.count()} rows imported")
 
 

@@ -13,7 +13,7 @@ from studbook.sources.external_tables import point_table
 from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, RESPONSES, parquet_relation, table_path
 from studbook.sources.warehouse import Warehouse
-from tests.made_up_tables import SOUND, raw_rows, response, write_tables
+from tests.made_up_tables import SOUND, history_frame, raw_rows, response, write_tables
 from tests.support import tuples
 
 NAMESAKES = [{**SOUND, "id": "1", "name": "Rover"}, {**SOUND, "id": "2", "name": "Rover"}]
@@ -142,6 +142,16 @@ def test_a_stopped_build_fails_the_command_unless_blocking_is_off(tmp_path, ware
     assert main(["build", "--no-blocking", *place]) == 0
 
 
+def test_a_history_kept_in_load_folders_is_imported_with_exact_load_ids(spark, tmp_path):
+    first, second = RawTable(spark, str(tmp_path), "first"), RawTable(spark, str(tmp_path))
+    first.import_history(history_frame(spark, {"id": "1", "load_id": "1.500"}))
+    with pytest.raises(TypeError, match="must be text"):
+        second.import_history(spark.read.parquet(first.path))
+
+    assert main(["import", first.path, "--destination", str(tmp_path)]) == 0
+    assert tuples(second.read().select("load_id")) == [("1.500",)]
+
+
 def test_a_saved_json_file_is_appended_once(spark, tmp_path, capsys):
     saved = tmp_path / "breeds.json"
     saved.write_text('[{"id": 1, "name": "Rover", "weight": {"metric": "3 - 6"}}, {"id": 1}]')
