@@ -28,6 +28,11 @@ def pearson(x: str, y: str) -> str:
     return f"if(min({x}) < max({x}) AND min({y}) < max({y}), nanvl({ratio}, NULL), NULL)"
 
 
+def newest_cell(value: str, *order: str) -> str:
+    """The non-null ``value`` that sorts last by ``order``, in a struct after those expressions."""
+    return f"max(if({value} IS NULL, NULL, struct({', '.join(order)}, {value} AS value)))"
+
+
 def newest_value(value: str, version: str) -> str:
     """The non-null value with the greatest version."""
-    return f"max_by({value}, if({value} IS NULL, NULL, {version}))"
+    return f"{newest_cell(value, version)}.value"

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from studbook.functions.sql import listed, named, quoted
-from studbook.functions.statistics import newest_value
+from studbook.functions.statistics import newest_cell, newest_value
 
 
 def latest_non_null(
@@ -38,8 +38,5 @@ def latest_cells(
     A cell is a struct of the ``order`` columns and ``value``, or null if there never was a value.
     The greater of two cells is the newer one, so states can be merged in any order.
     """
-    cells = {
-        name: f"max(if({column} IS NULL, NULL, struct({listed(order)}, {column} AS value)))"
-        for name, column in zip(columns, map(quoted, columns))
-    }
+    cells = {name: newest_cell(quoted(name), *map(quoted, order)) for name in columns}
     return df.groupBy(*keys).agg(*named(**cells, **extra))

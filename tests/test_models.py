@@ -78,4 +78,4 @@ def test_a_job_reads_only_its_columns_and_shuffles_the_history_once(spark, tiny_
     (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", scanned) == ["raw_row_id", "load_id", "id", "name", "life_span"]
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
-    assert "partial_max_by" in plan
+    assert "partial_max(" in plan
