@@ -52,6 +52,16 @@ def test_a_frame_staged_for_a_block_leaves_nothing_behind(spark):
     assert set(folder.iterdir()) == before
 
 
+def test_local_mode_without_a_shared_folder_gets_one_of_its_own():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).is_dir()
+    assert chosen == [None, shared_folder(session)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

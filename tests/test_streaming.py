@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from studbook.ingest.load import imported_raw_table
 from studbook.sources.keyed_table import KeyedTable
 from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, HISTORY_SCHEMA, RESPONSES, table_path
 from studbook.streaming import queries
 from studbook.streaming.monitors import duplicate_name_alerts
 from studbook.streaming.stream import read_arrivals
+from studbook.streaming.warehouse import current_state
 from tests.made_up_tables import arrow_table, raw_rows
 from tests.support import assert_matches, stop_at_call, tuples
 
@@ -66,3 +68,11 @@ def test_a_running_stream_does_not_repeat_a_warning(spark, tmp_path):
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
     ever_written = spark.read.parquet(str(tmp_path / "table" / "*"))
     assert tuples(ever_written.select("name", "since_load_id")) == [("Rover", "1")]
+
+
+def test_a_stream_can_follow_a_raw_table(spark, tiny_dir, tmp_path):
+    raw = imported_raw_table(spark, tiny_dir, str(tmp_path / "lake"))
+    arrivals = read_arrivals(spark, raw.path, HISTORY_SCHEMA, files_per_batch=3)
+    state = current_state(arrivals, str(tmp_path / "live")).catch_up()
+    assert_matches(state, tiny_dir, "FROM stream_current_state")
+    assert len(list(tmp_path.glob("live/table/*-full"))) > 1
