@@ -11,10 +11,14 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from studbook.functions.sql import named
+from studbook.session import defaults
 from studbook.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is saved, nothing reads the shuffle files behind it again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only local mode may leave it unset."""
@@ -41,7 +45,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the frame once, for a caller that reads it several times."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with defaults(df.sparkSession, _RELEASE_SHUFFLES):
+        return df.select("*").checkpoint()
 
 
 def checkpoint_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,8 +76,9 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     adaptive execution switched off.
     """
     path = new_folder(spark, "stage")
-    df.write.parquet(path)
     try:
+        with defaults(df.sparkSession, _RELEASE_SHUFFLES):
+            df.write.parquet(path)
         yield spark.read.schema(df.schema).parquet(path)
     finally:
         file_system, location = files.locate(spark, path)

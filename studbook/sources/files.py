@@ -1,4 +1,4 @@
-"""Read-only questions about folders, on whatever file system the session is set up for."""
+"""Files and folders, on whatever file system the session is set up for."""
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +37,14 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     file_system, location = locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
+
+
+def rename_text_parts(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Give the parts that Spark's text writer has just written the suffix of what they hold."""
+    file_system, _ = locate(spark, folder)
+    for name in list_names(spark, folder):
+        if name.startswith("part-") and name.endswith(".txt"):
+            renamed = name.removesuffix(".txt") + suffix
+            old, new = (locate(spark, f"{folder}/{part}")[1] for part in (name, renamed))
+            if not file_system.rename(old, new):
+                raise OSError(f"Could not rename {name} in {folder}")
