@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from studbook.functions.sql import named
 from studbook.llm.frames import column, spare_name, text_of
 from studbook.operators.joins import lookup_join
-from studbook.scratch import checkpoint_measured
+from studbook.scratch import checkpoint, checkpoint_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -31,6 +31,9 @@ COMPOUND_SUFFIXES = (
 # The range of the estimated correlation between two pages of one member of a level. Above zero,
 # enough labels always outweigh the prior; below one, a single label never does.
 CORRELATION_RANGE = (0.01, 0.5)
+# However large a member is, it tells its parent no more than this many independent pages would.
+MAX_SAY = 20
+_SAY = f"{MAX_SAY} / ({MAX_SAY} + n)"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -83,16 +86,15 @@ def host_reputation(
     """
     counted = outcomes.groupBy("host").agg(*named(n="count(bad)", k="count_if(bad)"))
     placed = counted.withColumns(host_levels(F.col("host"), suffixes))
-    hosts, total = checkpoint_measured(placed, n="coalesce(sum(n), 0)", k="coalesce(sum(k), 0)")
+    hosts, pooled = checkpoint(placed), {name: f"sum({name} * {_SAY})" for name in ("n", "k")}
+    domains = hosts.groupBy("suffix", "domain").agg(*named(**pooled))
+    tops, total = checkpoint_measured(domains.groupBy("suffix").agg(*named(**pooled)), **pooled)
 
-    def members(*keys: str) -> DataFrame:
-        return hosts.groupBy(*keys).agg(*named(n="sum(n)", k="sum(k)"))
-
-    crawl = {"alpha": F.lit(total["k"] + 1.0), "beta": F.lit(total["n"] - total["k"] + 1.0)}
-    posteriors = _shrink(members("suffix").withColumns(crawl), "suffix")
-    for parent, level in (("suffix", "domain"), ("domain", "host")):
-        with_parents = lookup_join(members(parent, level), posteriors, [parent], spread_by=[level])
-        posteriors = _shrink(with_parents, level)
+    n, k = total["n"] or 0.0, total["k"] or 0.0
+    crawl = {"alpha": F.lit(k + 1), "beta": F.lit(n - k + 1)}
+    posteriors = _shrink(tops.withColumns(crawl), "suffix")
+    for members, parent, level in ((domains, "suffix", "domain"), (hosts, "domain", "host")):
+        posteriors = _shrink(lookup_join(members, posteriors, [parent], spread_by=[level]), level)
 
     weight = F.col("alpha") + F.col("beta")
     mean = F.col("alpha") / weight
@@ -105,8 +107,8 @@ def _shrink(members: DataFrame, level: str) -> DataFrame:
     """The posterior ``alpha`` and ``beta`` of each member, from its parent's and its own counts."""
     n, k = F.col("n").cast("double"), F.col("k").cast("double")
     # The member's own pages are taken out of its parent, or they would count twice.
-    evidence = F.col("alpha") + F.col("beta") - n
-    mean, doubt = (F.col("alpha") - k) / evidence, 1 / (evidence + 1)
+    evidence = F.col("alpha") + F.col("beta") - n * F.expr(_SAY)
+    mean, doubt = (F.col("alpha") - k * F.expr(_SAY)) / evidence, 1 / (evidence + 1)
 
     # By moments, the correlation is the scatter beyond chance and doubt over the most there can be.
     variance = mean * (1 - mean)
