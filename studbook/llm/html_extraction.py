@@ -1,7 +1,7 @@
 """Extraction of a page's main text by tag ratios (Weninger, Hsu and Han, WWW 2010).
 
-Each line gets the ratio of its text to its tags. Link text, and text that the markup itself declares
-to be something other than the article, count as no text. The ratios are smoothed with a Gaussian
+Each line gets the ratio of its text to its tags. Link text, and text that the markup declares to
+be something other than the article, count as no text. The ratios are smoothed with a Gaussian
 kernel and clustered into dense and sparse lines by a threshold. The dense lines then elect one
 region of the page, which is returned with its short lines but without its menus.
 """
@@ -80,11 +80,11 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     # On a logarithmic scale, one huge paragraph does not make all others look sparse.
     ratios = np.log1p(chars * eligible / np.maximum([line.tags for line in lines], 1))
     dense = dense_lines(smoothed(ratios, smoothing))
-    votes = chars * eligible * dense
-    region = _elect_region(_regions(lines, blocks), votes, headlines)
+    linked = eligible & np.array([2 * line.link_chars > len(line.text) for line in lines])
+    region = _elect_region(_regions(lines, blocks, linked), chars * eligible * dense, headlines)
 
     chosen = np.zeros(len(lines), bool)
-    chosen[region] = (eligible & ~_menus(lines, eligible, dense) | headlines)[region]
+    chosen[region] = (eligible & ~_menus(lines, linked, dense) | headlines)[region]
     before = slice(max(region.start - HEADLINE_REACH, 0), region.start)
     if not headlines[region].any():
         chosen[before] = np.logical_or.accumulate((headlines & eligible)[before])
@@ -144,10 +144,15 @@ def _eligible(
         has_title = not titled and headlines[block.lines].any()
         return block.tag not in FURNITURE_TAGS and is_large and has_title
 
+    def comments_on_the_article(block: Element) -> bool:
+        # That is what an article means which follows the text of another and lies within it.
+        follows = bool(titled) and core.start + HEADLINE_REACH <= block.start < core.end
+        return block.tag == "article" and follows and not headlines[block.lines].any()
+
     eligible = np.ones(len(lines), bool)
     for block in blocks:
-        is_open = eligible[block.start] and _is_furniture(block, lines[block.start])
-        if is_open and not wraps_the_article(block):
+        is_marked = _is_furniture(block, lines[block.start]) or comments_on_the_article(block)
+        if eligible[block.start] and is_marked and not wraps_the_article(block):
             eligible[block.lines] = False
 
     def with_text(candidates: list[Element]) -> list[Element]:
@@ -161,8 +166,17 @@ def _eligible(
     return eligible & (inside | headlines & (not titled))
 
 
-def _regions(lines: list[Line], blocks: list[Element]) -> list[list[int]]:
+def _regions(lines: list[Line], blocks: list[Element], linked: np.ndarray) -> list[list[int]]:
     """The numbers of the lines, grouped by the article, container or run of like containers."""
+
+    def is_part_of_parent(block: Element) -> bool:
+        if block.parent is None or block.parent.tag in _PAGE_TAGS:
+            return False
+        opening = lines[block.parent.start].block
+        under_headline = opening.tag == "h1" and opening.parent is block.parent
+        is_section = block.tag == "section" and not block.words
+        return (under_headline or is_section) and not linked[block.lines].any()
+
     kinds: dict[tuple, int] = {}
     kind: dict[Element | None, int] = {None: -1}
     region: dict[Element | None, Hashable] = {None: None}
@@ -171,9 +185,8 @@ def _regions(lines: list[Line], blocks: list[Element]) -> list[list[int]]:
         outer, is_one_line = region[block.parent], block.end - block.start == 1
         in_article = isinstance(outer, Element) and _is_article(outer)
         in_main = isinstance(outer, Element) and _is_main(outer) and not _is_article(block)
-        is_part = block.tag == "section" and not block.words and block.parent.tag not in _PAGE_TAGS
         contains = block.tag in _CONTAINER_TAGS or block.tag == "td" and not is_one_line
-        if in_article or in_main or is_part or not contains:
+        if in_article or in_main or not contains or is_part_of_parent(block):
             region[block] = outer
         elif _is_article(block) or _is_main(block) or not (block.words or is_one_line):
             region[block] = block
@@ -200,9 +213,9 @@ def _elect_region(regions: list[list[int]], votes: np.ndarray, headlines: np.nda
     return slice(elected[0], elected[-1] + 1)
 
 
-def _menus(lines: list[Line], eligible: np.ndarray, dense: np.ndarray) -> np.ndarray:
+def _menus(lines: list[Line], linked: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """Which lines are mostly links, in a run of several links that dense text does not carry."""
-    menus = eligible & np.array([2 * line.link_chars > len(line.text) for line in lines])
+    menus = linked.copy()
     for start, end in np.flatnonzero(np.diff(menus, prepend=False, append=False)).reshape(-1, 2):
         links = [line.links for line in lines[start:end]]
         bare = any(
