@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
 
 
 def _packed(docs: DataFrame, keep_text: bool = True) -> DataFrame:
-    """The id and the text, with the whole ``row`` put where no operator's column can replace any."""
+    """The id and the text, with the whole ``row`` put where no operator replaces its columns."""
     row = F.struct("*") if keep_text else F.struct("*").withField("text", F.lit(""))
     return docs.select("doc_id", "text", row.alias("row"))
 
