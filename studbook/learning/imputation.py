@@ -51,7 +51,7 @@ def score_family_fit(silver: DataFrame) -> DataFrame:
         label="if(size(temperament_list) > 0, good_for_families, NULL)",
         is_missing="label IS NULL",
     )
-    score = "if(probabilities IS NULL, 0.5d, coalesce(try_element_at(probabilities, true), 0))"
+    score = "coalesce(if(predicted, probability, 1 - probability), 0.5d)"
     return predictions.selectExpr(
         "id", "role", "label AS known_flag", f"round({score}, 9) AS score"
     )

@@ -1,50 +1,55 @@
-"""Naive Bayes over sets of tokens. It trains by counting: a fixed few passes, and no randomness."""
+"""Naive Bayes over sets of tokens. The model is a table of counts, so it may be of any size.
+
+Training is one aggregate, and scoring one join on the tokens. A row meets only the labels that it
+shares a token with, and the two commonest, so that every row gets an answer.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from studbook.functions.sql import array_of, named
+from studbook.functions.ordering import nulls_first
+from studbook.functions.sql import named
+from studbook.operators.joins import lookup_join
+from studbook.scratch import checkpoint_measured
 
-# These bound the model, which holds one weight per class and token.
-MAX_CLASSES = 256
-MAX_VOCABULARY = 1 << 15
+# Logarithms are summed as whole multiples of this, so that their order does not show.
+_UNIT = 1e-9
 
-_MIN_ROWS_PER_TOKEN = 3
+# A null token that every row has counts the rows of each label in the same pass.
+_EACH_TOKEN = "explode(array_append(array_distinct(array_compact(tokens)), NULL)) AS token"
 
 
 def classify(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Learn the ``label`` from the ``tokens`` of the training rows, and apply that to ``rows``.
 
-    Adds ``predicted``, the likeliest label, and ``probabilities``, a map from each label. Both are
-    null without training rows. ``training`` is read three times, so it should be a checkpoint.
+    Adds ``predicted``, the likeliest label, and its ``probability``. Both are null without training
+    rows. ``rows`` need a unique ``id`` and are read twice, so they should be a checkpoint.
     """
-    counts = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = dict(counts.limit(MAX_CLASSES).collect())
-    if not classes:
-        label_type = training.schema["label"].dataType.simpleString()
-        unknown = {"predicted": label_type, "probabilities": f"map<{label_type}, double>"}
-        return rows.select("*", *named(**{n: f"cast(NULL AS {t})" for n, t in unknown.items()}))
-
-    labels = array_of(classes)
-    # A token that every row has keeps the vocabulary from ever being empty.
-    terms = "array_append(tokens, ' ')"
-    vectorizer = CountVectorizer(
-        inputCol="_terms",
-        outputCol="_features",
-        binary=True,
-        vocabSize=MAX_VOCABULARY,
-        minDF=min(_MIN_ROWS_PER_TOKEN, sum(classes.values())),
+    pairs = training.selectExpr("label", _EACH_TOKEN).groupBy("token", "label").count()
+    per_token = pairs.groupBy("token").agg(*named(seen="collect_list(struct(count, label))"))
+    model, size = checkpoint_measured(per_token, vocabulary="greatest(count(token), 1)")
+
+    # With add-one smoothing, a token weighs ln(1 + count) plus what an unseen one would.
+    priors = named(
+        prior="ln(sum(if(token IS NULL, count, 0)))",
+        unseen=f"-ln(sum(if(token IS NULL, 0, count)) + {size['vocabulary']})",
+    )
+    labels = model.selectExpr("token", "inline(seen)").groupBy("label").agg(*priors)
+    key = nulls_first("token")
+    commonest = "slice(sort_array(seen, false).label, 1, 2)"
+    fallback = f"transform({commonest}, label -> struct(0L AS count, label AS label))"
+    candidates = f"if(token IS NULL, {fallback}, seen)"
+    held = rows.selectExpr("id", _EACH_TOKEN).select("id", *named(key=key))
+    evidence = (
+        lookup_join(held, model.select(*named(key=key, seen=candidates)), ["key"], spread_by=["id"])
+        .selectExpr("id", "seen", "count(*) OVER (PARTITION BY id) - 1 AS known")
+        .selectExpr("id", "known", "inline(seen)")
+        .groupBy("id", "known", "label")
+        .agg(*named(weight=f"sum(bigint(log1p(count) / {_UNIT}))"))
     )
-    bayes = NaiveBayes(featuresCol="_features", labelCol="_class")
-    examples = training.select(*named(_terms=terms, _class=f"array_position({labels}, label) - 1"))
-    model = Pipeline(stages=[vectorizer, bayes]).fit(examples.where("_class >= 0"))
-
-    return model.transform(rows.select("*", *named(_terms=terms))).select(
-        *rows.columns,
-        *named(predicted=f"{labels}[int(prediction)]"),
-        F.map_from_arrays(F.expr(labels), vector_to_array("probability")).alias("probabilities"),
+    scores = lookup_join(evidence, labels, ["label"], spread_by=["id"]).select(
+        "id", "label", *named(score=f"prior + known * unseen + weight * {_UNIT}")
     )
+    ranked = named(ranked="sort_array(collect_list(struct(score, label)), false)")
+    odds = "aggregate(ranked.score, 0d, (total, score) -> total + exp(score - ranked[0].score))"
+    answer = named(predicted="ranked[0].label", probability=f"1 / {odds}")
+    return rows.join(scores.groupBy("id").agg(*ranked).select("id", *answer), "id", "left")

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, Row
 
 from studbook.functions.sql import any_of, array_of, literal, named, quoted
 
-MAX_ITERATIONS = 200
-
 Centres = Sequence[Sequence[float]]
 
 
@@ -33,7 +31,8 @@ def k_means(
 
     centres = sorted(group.mean for group in groups)
     segments = _summarize(df, columns, centres, centres)
-    for _ in range(MAX_ITERATIONS):
+    visited = []
+    while True:
         means = [segment.mean for segment in segments]
         if len(means) < k and any(segment.varies for segment in segments):
             means.append(_farthest_point(df, columns, means))
@@ -41,6 +40,9 @@ def k_means(
         moved = sum(s.moved for s in following) / sum(s.num_rows for s in following)
         if moved <= tolerance and len(means) == len(segments):
             break
+        if means in visited:
+            raise RuntimeError("The segments do not settle: rounding leads them in a circle")
+        visited.append(means)
         centres, segments = means, following
 
     by_mean = array_of(segment.number for segment in sorted(segments, key=attrgetter("mean")))

@@ -1,13 +1,21 @@
-"""Themes in the prose, found by latent Dirichlet allocation."""
+"""Themes in the prose, found by latent Dirichlet allocation.
 
+Every word of every text enters the fit. Words are hashed to keep the model bounded, and weighted so
+that near-unique names, stop words and the phrasing that all texts share count for little.
+"""
+
+import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.sql import array_of, named
+from studbook.operators.joins import lookup_join
 from studbook.operators.projection import constant_rows
+from studbook.operators.ranking import top_k_per_group
 from studbook.prose.words import PROSE_WORDS
 from studbook.scratch import checkpoint, checkpoint_measured
 from studbook.session import shuffle_partitions
@@ -16,71 +24,87 @@ TAG_SCHEMA = (
     "id string, breed_name string, place int, topic int, topic_words array<string>, weight double"
 )
 
-MAX_VOCABULARY = 10_000
-_MIN_SHARE, _MAX_SHARE = 0.005, 0.3
-_WORDS_PER_TOPIC = 6
-
-# The model learns from a random batch per iteration, which adds up to two passes or more.
+WORD_HASHES = 1 << 15
 _ITERATIONS = 20
-_BATCH_BREEDS = 2000
-_MIN_BATCH_SHARE = 0.1
+_WORDS_PER_TOPIC = 6
+# A word in this share of the texts gets half its weight, and no word gets less than the least.
+_RARE_SHARE, _LEAST_WEIGHT = 0.01, 0.02
 
 
 def tag_topics(
-    silver: DataFrame, num_topics: int = 12, per_breed: int = 3, min_weight: float = 0.15
+    silver: DataFrame,
+    num_topics: int = 12,
+    per_breed: int = 3,
+    min_weight: float = 0.15,
+    word_hashes: int = WORD_HASHES,
 ) -> DataFrame:
     """Tag each breed with its main theme and with the next ones that weigh ``min_weight`` or more.
 
-    A theme is shown by its most probable words. Breeds whose prose holds none of the informative
-    words, those neither very rare nor very common, get no tag.
+    A theme is shown by the words most typical of its breeds. Only a breed without any word gets
+    no tag.
     """
     spark = silver.sparkSession
-    stop_words = array_of(StopWordsRemover.loadDefaultStopWords("english"))
     # A fixed layout of the rows makes the model's seeded draws repeatable.
     texts, found = checkpoint_measured(
-        silver.where("description IS NOT NULL OR history IS NOT NULL")
+        silver.select("id", "breed_name", *named(words=f"array_distinct({PROSE_WORDS})"))
+        .where("size(words) > 0")
         .repartition(shuffle_partitions(spark), "id")
-        .sortWithinPartitions("id")
-        .select("id", "breed_name", *named(words=f"array_except({PROSE_WORDS}, {stop_words})")),
+        .sortWithinPartitions("id"),
         texts="count(*)",
     )
-    vocabulary = _informative_words(texts, found["texts"])
-    if not vocabulary:
+    if not found["texts"]:
         return constant_rows(spark, [], TAG_SCHEMA)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    corpus = checkpoint(vectorizer.transform(texts).drop("words"))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    corpus = checkpoint(_weighted(texts, found["texts"], stop_words, word_hashes))
     model = LDA(
         k=num_topics,
         seed=0,
         maxIter=_ITERATIONS,
-        subsamplingRate=min(max(_BATCH_BREEDS / found["texts"], _MIN_BATCH_SHARE), 1.0),
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(corpus)
 
-    topics = sorted(model.describeTopics(_WORDS_PER_TOPIC).collect())
-    names = ", ".join(array_of(vocabulary[at] for at in topic.termIndices) for topic in topics)
     ranked = "sort_array(transform(mixture, (weight, topic) -> struct(weight, topic)), false)"
-    return (
+    tags = checkpoint(
         model.transform(corpus)
-        .select("id", "breed_name", vector_to_array("topicDistribution").alias("mixture"))
+        .select("id", "breed_name", "words", vector_to_array("topicDistribution").alias("mixture"))
         .selectExpr("*", f"posexplode(slice({ranked}, 1, {per_breed})) AS (position, tag)")
-        .where(f"tag.weight > 0 AND (position = 0 OR tag.weight >= {min_weight})")
-        .selectExpr(
-            "id",
-            "breed_name",
-            "position + 1 AS place",
-            "tag.topic + 1 AS topic",
-            f"array({names})[tag.topic] AS topic_words",
-            "round(tag.weight, 4) AS weight",
+        .where(f"position = 0 OR tag.weight >= {min_weight}")
+        .select(
+            *("id", "breed_name", "words"),
+            *named(place="position + 1", topic="tag.topic + 1", weight="round(tag.weight, 4)"),
         )
     )
+    tagged = lookup_join(tags, _typical_words(tags, stop_words), ["topic"], spread_by=["id"])
+    return tagged.select("id", "breed_name", "place", "topic", "topic_words", "weight")
 
 
-def _informative_words(texts: DataFrame, num_texts: int) -> list[str]:
-    """The commonest words, leaving out near-unique names and the phrasing that all texts share."""
-    least, most = max(2, _MIN_SHARE * num_texts), _MAX_SHARE * num_texts
-    counts = texts.selectExpr("explode(words) AS word").groupBy("word").count()
-    usable = counts.where(f"length(word) > 2 AND count BETWEEN {least} AND {most}")
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(MAX_VOCABULARY)]
+def _weighted(texts: DataFrame, num_texts: int, stop_words: list[str], hashes: int) -> DataFrame:
+    """Add ``features``: each word's inverse document frequency, damped where it is very rare."""
+    hasher = HashingTF(numFeatures=hashes, binary=True, inputCol="words", outputCol="present")
+    hashed = hasher.transform(texts)
+    idf = IDF(inputCol="present", outputCol="unused").fit(hashed).idf.toArray()
+    share = np.maximum((num_texts + 1) / np.exp(idf) - 1, 0) / num_texts
+    weights = idf * share**2 / (share**2 + _RARE_SHARE**2)
+    weights[[hasher.indexOf(word) for word in stop_words]] = 0
+    scaling = Vectors.dense(np.maximum(weights, _LEAST_WEIGHT))
+    weigh = ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="weighted")
+    # Hashes that no word has would each add their prior to every theme, and drown a small corpus.
+    used = np.flatnonzero(share * num_texts > 0.5).tolist()
+    narrow = VectorSlicer(indices=used, inputCol="weighted", outputCol="features")
+    return narrow.transform(weigh.transform(hashed)).drop("present", "weighted")
+
+
+def _typical_words(tags: DataFrame, stop_words: list[str]) -> DataFrame:
+    """Per ``topic``, the words that it has often, and has most of, as ``topic_words``."""
+    uses = tags.selectExpr("topic", "weight", "explode(words) AS word").groupBy("word", "topic")
+    scored = uses.agg(*named(mass="double(sum(bigint(weight * 10000)))")).select(
+        "*", *named(score="mass * mass / sum(mass + 1) OVER (PARTITION BY word)")
+    )
+    order = [F.expr(f"array_contains({array_of(stop_words)}, word)"), F.desc("score"), "word"]
+    best = top_k_per_group(scored, ["topic"], order, _WORDS_PER_TOPIC)
+    return best.groupBy("topic").agg(
+        *named(topic_words="sort_array(collect_list(struct(place, word))).word")
+    )

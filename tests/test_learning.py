@@ -1,3 +1,5 @@
+from itertools import islice, product
+
 import numpy as np
 import pytest
 
@@ -75,6 +77,28 @@ def test_models_cope_with_next_to_no_training(spark, training, group, score):
     assert tuples(score_family_fit(silver)) == [("2", "missing", None, score)]
 
 
+def test_each_of_600_groups_can_be_predicted(spark):
+    breeds = (
+        {"id": str(n), "name": "n", "breed_group": f"G{n // 10}", "temperament": f"t{n // 10}, x"}
+        for n in range(6000)
+    )
+    proposals = propose_groups(build_silver(history_frame(spark, *breeds))).collect()
+    assert len(proposals) == 1200
+    assert all(row.known_group == row.predicted_group for row in proposals)
+
+
+def test_the_rarest_of_40000_words_still_counts(spark):
+    common = " ".join(map("".join, islice(product("bcdfghjklmnpqrst", repeat=4), 40_000)))
+    known = [("Calm", f"{common} cuddly"), ("Calm", common), ("Aloof", common), ("Aloof", common)]
+    texts = [*known, (None, "cuddly"), (None, "unheard")]
+    breeds = (
+        {"id": f"{n}1", "name": str(n), "temperament": traits, "description": text}
+        for n, (traits, text) in enumerate(texts)
+    )
+    scores = tuples(score_family_fit(build_silver(history_frame(spark, *breeds))).drop("role"))
+    assert [score for *_, score in scores] == pytest.approx([2 / 3, 1 / 2], abs=1e-4)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_segments_are_settled_and_tighter_than_the_weight_classes(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -34,11 +34,20 @@ def test_planted_themes_are_recovered_repeatably(spark):
     tags = tag_topics(silver, num_topics=3)
 
     main = tags.where("place = 1").collect()
-    assert sorted(int(tag.id) for tag in main) == list(range(150))
-    assert all(set(tag.topic_words) <= set(THEMES[int(tag.id) % 3]) for tag in main)
+    assert sorted(int(tag.id) for tag in main) == [*range(150), 153]
+    themed = (tag for tag in main if tag.id != "153")
+    assert all(set(tag.topic_words) <= set(THEMES[int(tag.id) % 3]) for tag in themed)
     assert tuples(tag_topics(silver.repartition(3), num_topics=3)) == tuples(tags)
 
 
+def test_two_themes_that_each_fill_half_the_texts_are_told_apart(spark):
+    chance = random.Random(0)
+    texts = [" ".join(chance.sample(THEMES[n % 2], 7)) for n in range(200)]
+    main = tag_topics(breeds_with(spark, "description", texts)).where("place = 1").collect()
+    assert len(main) == 200
+    assert all(set(tag.topic_words) <= set(THEMES[int(tag.id) % 2]) for tag in main)
+
+
 def test_tags_are_ordered_shares_of_a_breed(spark, data_dir):
     weights = {}
     for breed, _, place, _, words, weight in tuples(queries.description_topics(spark, data_dir)):
@@ -46,8 +55,9 @@ def test_tags_are_ordered_shares_of_a_breed(spark, data_dir):
         assert place == len(weights[breed]) <= 3 and words
     assert all(w == sorted(w, reverse=True) and 0 < sum(w) < 1.001 for w in weights.values())
 
-    wordy = expected(data_dir, "SELECT id FROM silver_breeds WHERE length(description) > 60")
-    assert {breed["id"] for breed in wordy} <= weights.keys()
+    has_words = r"regexp_matches(concat(description, history), '\pL')"
+    wordy = expected(data_dir, f"SELECT id FROM silver_breeds WHERE {has_words}")
+    assert {breed["id"] for breed in wordy} == weights.keys()
 
 
 def test_every_kind_of_fact_is_read_with_its_details(spark):
