@@ -1,126 +1,134 @@
 """Each row's most similar rows by the Jaccard similarity of their sets.
 
-A set is filed under its subsets, and each subset keeps only its ``k + 1`` smallest holders. That
-loses nothing: if a set B is not kept for the subset that it shares with A, then ``k`` others share
-at least as much with A and are no larger, so they are at least as similar. The work is therefore
-linear in the number of distinct sets, however many rows hold a popular item.
-
-A set with more than ``MAX_EXACT_ITEMS`` items has too many subsets. It is filed under its single
-items and under the prefixes of several random orders of its items, as in an LSH forest (Bawa,
-Condie and Ganesan, WWW 2005). Only matches that involve such a set are approximate.
+Under a random order of the items, similar sets tend to sort near each other, as in an LSH forest
+(Bawa, Condie and Ganesan, WWW 2005). Each task compares the sets of a few adjoining blocks exactly,
+and the best matches of all orders are kept. Equal sets take part once, however many rows hold them.
+
+How many orders are enough depends on the data, so it is measured. A panel of rows is searched
+exactly, and orders are added until it has nearly all the similarity that it could have.
 """
 
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studbook.functions.sql import named, quoted
-from studbook.functions.text import jaccard
-from studbook.operators.joins import Lookup, lookup_join
+from studbook.functions.sql import array_of, named, quoted
+from studbook.operators.joins import lookup_join
 from studbook.operators.ranking import top_k_per_group
 from studbook.scratch import checkpoint
 
-MAX_EXACT_ITEMS = 10
-_ORDERS = 24
-_LONGEST_PREFIX = 12
+# This code travels with each task, so executors need only NumPy and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PANEL_ROWS = 400
+BLOCK_SETS = 512
+_FIRST_ORDERS = 4
+
+_MATCHES = "set_id long, match string, similarity double"
 
 
-def most_similar(df: DataFrame, label: str, items: str, k: int) -> DataFrame:
+def most_similar(df: DataFrame, label: str, items: str, k: int, quality: float = 0.99) -> DataFrame:
     """Up to ``k`` other rows per row, as ``label``, ``place``, ``match`` and exact ``similarity``.
 
-    ``label`` must be unique. Rows that share no item are never matched.
+    ``label`` must be a unique text. Rows that share no item are never matched. The search goes on
+    until the panel's similarities add up to ``quality`` times the most they can, and every row of
+    the panel that could have a match has one.
     """
     members = named(label=quoted(label), items=f"sort_array(array_distinct({quoted(items)}))")
-    rows = checkpoint(df.select(*members).where("size(items) > 0"))
-    sets = Lookup(
-        top_k_per_group(rows, ["items"], [F.asc("label")], k + 1)
-        .groupBy("items")
-        .agg(*named(set_id="xxhash64(items)", labels="collect_list(label)"))
-    )
-
-    pairs = _candidate_pairs(sets.table, k)
-    own = {"labels": "own_labels"}
-    other = {"set_id": "other_id", "items": "other_items"}
-    pairs = sets.join_to(pairs, ["set_id"], spread_by=["other_id"], renamed=own)
-    pairs = sets.join_to(pairs, ["other_id"], spread_by=["set_id"], renamed=other)
-    scored = pairs.select(
-        "items", *named(match="explode(labels)", similarity=jaccard("items", "other_items"))
-    )
-    best = (
-        top_k_per_group(scored, ["items"], [F.desc("similarity"), F.asc("match")], k + 1)
-        .groupBy("items")
-        .agg(*named(matches="sort_array(collect_list(struct(place, match, similarity)))"))
+    rows = df.select(*members).where("size(items) > 0").selectExpr("*", "xxhash64(items) AS set_id")
+    rows = checkpoint(rows)
+    sets = checkpoint(
+        top_k_per_group(rows, ["set_id", "items"], [F.asc("label")], k + 1)
+        .groupBy("set_id", "items")
+        .agg(*named(labels="sort_array(collect_list(label))"))
     )
 
+    # A set's own labels are among its matches, so it needs one more than a row does.
+    panel = rows.orderBy(F.xxhash64("label")).limit(PANEL_ROWS).select("set_id", "items").collect()
+    panel_ids = [row.set_id for row in panel]
+    possible = _gains(_best(_search_all(dict(panel), sets, k + 1), k + 1), panel_ids)
+    best, orders = None, range(_FIRST_ORDERS)
+    while True:
+        found = _search_nearby(sets, orders, k + 1)
+        best = checkpoint(_best(found if best is None else best.unionByName(found), k + 1))
+        gains = _gains(best, panel_ids)
+        if gains.sum() >= quality * possible.sum() and (gains > 0)[possible > 0].all():
+            break
+        orders = range(orders.stop, 2 * orders.stop)
+
+    ordered = "sort_array(collect_list(struct(-similarity AS rank, match, similarity)))"
+    matches = best.groupBy("set_id").agg(*named(matches=ordered))
     others = f"slice(filter(matches, found -> found.match != label), 1, {k})"
     return (
-        lookup_join(rows, best, ["items"], spread_by=["label"])
+        lookup_join(rows, matches, ["set_id"], spread_by=["label"])
         .selectExpr("label", f"posexplode({others}) AS (position, found)")
         .selectExpr("label", "position + 1 AS place", "found.match", "found.similarity")
     )
 
 
-def _candidate_pairs(sets: DataFrame, k: int) -> DataFrame:
-    """For each ``set_id``, itself and the other sets among which its best matches lie."""
-    filed = _file_under_subsets(sets.selectExpr("*", f"size(labels) <= {k} AS needs_matches"))
-    holders = (
-        top_k_per_group(filed, ["subset"], [F.asc("size"), F.asc("set_id")], k + 1)
-        .groupBy("subset")
-        .agg(*named(holders="collect_list(struct(size, set_id))"))
-        .where("size(holders) > 1")
-        .selectExpr("subset", "holders.size AS other_size", "holders.set_id AS other_id")
-    )
-    met = lookup_join(filed.where("needs_matches"), holders, ["subset"], spread_by=["set_id"])
-
-    def at_least(other_size: str) -> str:
-        """The similarity if the two sets share nothing but the subset."""
-        return f"shared / (size + {other_size} - shared)"
-
-    # A full list of holders guarantees k matches, which rules out every subset that offers less.
-    is_small = f"size <= {MAX_EXACT_ITEMS}"
-    assured = f"if({is_small} AND size(other_id) > {k}, {at_least('array_max(other_size)')}, 0)"
-    bounds = (
-        met.selectExpr("*", f"max({assured}) OVER (PARTITION BY set_id) AS assured")
-        .where(f"{at_least('array_min(other_size)')} >= assured")
-        .selectExpr("set_id", "size", "shared", "inline(arrays_zip(other_id, other_size))")
-        .where("other_id != set_id")
-        .groupBy("set_id", "size", "other_id")
-        .agg(*named(bound=f"max({at_least('other_size')})"))
-    )
-    # A small set's best bounds are its true similarities. All that a large set met are scored.
-    place = "row_number() OVER (PARTITION BY set_id ORDER BY bound DESC, other_id) AS place"
-    others = bounds.selectExpr("*", place).where(f"place <= {k} OR NOT {is_small}")
-    itself = sets.selectExpr("set_id", "set_id AS other_id")
-    return checkpoint(itself.unionByName(others.select("set_id", "other_id")))
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    order = [F.desc("similarity"), F.asc("match")]
+    return top_k_per_group(matches.distinct(), ["set_id"], order, k).drop("place")
 
 
-def _file_under_subsets(sets: DataFrame) -> DataFrame:
-    """One row per set and ``subset`` of it, where ``shared`` is the subset's size.
+def _gains(best: DataFrame, set_ids: Sequence[int]) -> np.ndarray:
+    """The summed similarity of each set's matches, without that to itself."""
+    own = best.where(f"array_contains({array_of(set(set_ids))}, set_id)")
+    totals = dict(own.groupBy("set_id").sum("similarity").collect())
+    return np.array([totals[set_id] - 1 for set_id in set_ids])
 
-    A subset is one number: the XOR of its items' hashes, with their count in the low four bits.
-    """
 
-    def extended(subset: str) -> str:
-        return f"({subset} ^ item) + 1"
+def _search_nearby(sets: DataFrame, orders: range, k: int) -> DataFrame:
+    """Under each of the orders, the best matches of each set in its own and the next blocks."""
 
-    doubled = f"concat(found, transform(found, subset -> {extended('subset')}))"
-    every_subset = f"aggregate(hashes, array(0L), (found, item) -> {doubled})"
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = []
+        for block in _blocks(batches):
+            both = list({row["set_id"]: row for row in (*previous, *block)}.values())
+            yield _matches({row["set_id"]: row["items"] for row in both}, both, k)
+            previous = block
 
-    def prefixes(start: str) -> str:
-        shuffled = "sort_array(transform(hashes, item -> struct(xxhash64(item, seed), item))).item"
-        longer = f"(found, item) -> array_append(found, {extended('element_at(found, -1)')})"
-        return f"aggregate(slice({shuffled}, 1, {_LONGEST_PREFIX}), array({start}), {longer})"
+    shuffled = sets.selectExpr("*", f"explode({array_of(orders)}) AS seed").selectExpr(
+        "*", "sort_array(transform(items, item -> hash(seed, item))) AS position"
+    )
+    return shuffled.orderBy("seed", "position").select(*sets.columns).mapInArrow(search, _MATCHES)
 
-    # Small sets would crowd the large ones out, so these also meet under keys of their own.
-    per_order = f"seed -> concat({prefixes('0L')}, {prefixes('16L * seed')})"
-    sampled = f"flatten(transform(sequence(1, {_ORDERS}), {per_order}))"
-    some_subsets = f"array_union(transform(hashes, item -> {extended('0L')}), {sampled})"
 
-    kept = ("set_id", "needs_matches")
-    hashes = "transform(items, item -> shiftleft(xxhash64(item), 4)) AS hashes"
-    subsets = f"explode(if(size <= {MAX_EXACT_ITEMS}, {every_subset}, {some_subsets})) AS subset"
-    return (
-        sets.selectExpr(*kept, "size(items) AS size", hashes)
-        .selectExpr(*kept, "size", subsets)
-        .selectExpr("*", "int(subset & 15) AS shared")
-        .where("shared > 0")
+def _search_all(queries: dict[int, list], sets: DataFrame, k: int) -> DataFrame:
+    """The best matches of a few sets in every block of all sets."""
+    return sets.mapInArrow(
+        lambda batches: (_matches(queries, block, k) for block in _blocks(batches)), _MATCHES
     )
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence[dict]]:
+    return batched((row for batch in batches for row in batch.to_pylist()), BLOCK_SETS)
+
+
+def _matches(queries: dict[int, list], block: Sequence[dict], k: int) -> pa.RecordBatch:
+    """The labels of the ``k`` sets of the block that are most similar to each of the queries."""
+    holders = {}
+    for number, row in enumerate(block):
+        for item in row["items"]:
+            holders.setdefault(item, []).append(number)
+    holders = {item: np.array(numbers) for item, numbers in holders.items()}
+    sizes, found = np.array([len(row["items"]) for row in block]), []
+
+    for set_id, items in queries.items():
+        if lists := [holders[item] for item in items if item in holders]:
+            shared = np.bincount(np.concatenate(lists), minlength=len(block))
+            similarity = shared / (len(items) + sizes - shared)
+            nearest = np.argsort(-similarity)[: min(k, np.count_nonzero(shared))]
+            found += [
+                {"set_id": set_id, "match": match, "similarity": similarity[at]}
+                for at in nearest
+                for match in block[at]["labels"]
+            ][:k]
+    schema = pa.schema({"set_id": pa.int64(), "match": pa.string(), "similarity": pa.float64()})
+    return pa.RecordBatch.from_pylist(found, schema)

@@ -111,6 +111,18 @@ def test_matches_among_large_sets_are_nearly_the_best(spark):
     assert sum(map(sum, found.values())) > 0.93 * sum(map(sum, best.values()))
 
 
+def test_matches_stay_nearly_the_best_among_many_large_sets(spark):
+    chance = random.Random(0)
+    drawn = np.array([chance.sample(range(300), 30) for _ in range(8000)])
+    held = np.zeros((8000, 300), np.float32)
+    np.put_along_axis(held, drawn, 1, axis=1)
+    shared = np.concatenate([np.sort(part @ held.T)[:, -4:-1] for part in np.split(held, 8)])
+
+    found = similar_sets(spark, {f"n{n}": set(map(str, items)) for n, items in enumerate(drawn)})
+    assert len(found) == 8000
+    assert sum(map(sum, found.values())) > 0.98 * (shared / (60 - shared)).sum()
+
+
 def test_suggested_breeds_are_nearly_the_best(spark, data_dir):
     breeds = expected(data_dir, "FROM gold_breeds")
     sets = {breed["breed_name"]: set(breed["temperament_list"]) for breed in breeds}
