@@ -7,9 +7,13 @@ from studbook.functions.sql import named
 from studbook.functions.text import jaccard, plain_form, words_in
 from studbook.operators.aggregates import distinct_rows
 from studbook.operators.edit_distance import one_edit_pairs
+from studbook.operators.joins import Lookup
 from studbook.operators.ranking import duplicate_rank
 from studbook.operators.windows import group_first, group_total
 from studbook.scratch import checkpoint
+from studbook.session import shuffle_partitions
+
+BLOCK_SPELLINGS = 1000
 
 MERGED_COLUMNS = (
     "breed_group",
@@ -78,13 +82,23 @@ def similar_names(silver: DataFrame) -> DataFrame:
     names = checkpoint(
         distinct_rows(silver, ["breed_name"]).select("*", *named(form=plain_form("breed_name")))
     )
-    respelled = names.groupBy("form").count().where("count > 1")
-    forms = respelled.selectExpr("form AS text_a", "form AS text_b", "0 AS distance").unionByName(
-        one_edit_pairs(names, "form").selectExpr("*", "1 AS distance")
-    )
+    sizes = names.groupBy("form").count().where("count > 1")
+    respelled = Lookup(sizes.select("form", *named(blocks=f"ceil(count / {BLOCK_SPELLINGS})")))
+    forms = respelled.table.selectExpr("form AS text_a", "form AS text_b", "0 AS distance")
+    forms = forms.unionByName(one_edit_pairs(names, "form").selectExpr("*", "1 AS distance"))
+
+    # The spellings of a form are dealt into blocks, and each two blocks make their pairs apart.
+    block = named(block="pmod(hash(breed_name), coalesce(blocks, 1))")
+    dealt = respelled.join_to(names, ["form"], "left", spread_by=["breed_name"])
+    blocks = Lookup(dealt.groupBy("form", *block).agg(*named(names="collect_list(breed_name)")))
+    spread = ["text_a", "text_b"]
+    for side in ("a", "b"):
+        columns = {"form": f"text_{side}", "block": f"block_{side}", "names": f"names_{side}"}
+        forms = blocks.join_to(forms, [f"text_{side}"], spread_by=spread, renamed=columns)
+        spread = [*spread, f"block_{side}"]
     return (
-        forms.join(names.toDF("one", "text_a"), "text_a")
-        .join(names.toDF("other", "text_b"), "text_b")
+        forms.repartition(shuffle_partitions(silver.sparkSession), *spread)
+        .selectExpr("explode(names_a) AS one", "explode(names_b) AS other", "distance")
         .where("distance = 1 OR one < other")
         .selectExpr("least(one, other) AS name_a", "greatest(one, other) AS name_b", "distance")
     )

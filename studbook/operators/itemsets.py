@@ -4,10 +4,11 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from studbook.functions.sql import named, quoted
+from studbook.functions.sql import listed, named, quoted
 from studbook.operators.joins import Lookup, union_all
-from studbook.scratch import checkpoint_measured
+from studbook.scratch import checkpoint, checkpoint_measured
 
 
 def _baskets(df: DataFrame, items: str, **counts: str) -> tuple[DataFrame, int]:
@@ -19,7 +20,8 @@ def _baskets(df: DataFrame, items: str, **counts: str) -> tuple[DataFrame, int]:
 
 
 _EACH_ITEM = "posexplode(basket) AS (position, item)"
-_EACH_LATER_ITEM = "explode(slice(basket, position + 2, size(basket)))"
+_LATER_ITEMS = "slice(basket, position + 2, size(basket))"
+_EXTENDED = "array_append(itemset, item) AS itemset"
 
 
 def cooccurrence(df: DataFrame, items: str) -> DataFrame:
@@ -28,7 +30,7 @@ def cooccurrence(df: DataFrame, items: str) -> DataFrame:
     held = baskets.selectExpr("*", _EACH_ITEM)
     singles = Lookup(held.groupBy("item").agg(*named(single="sum(support)")))
     pairs = (
-        held.selectExpr("item AS item_a", f"{_EACH_LATER_ITEM} AS item_b", "support")
+        held.selectExpr("item AS item_a", f"explode({_LATER_ITEMS}) AS item_b", "support")
         .groupBy("item_a", "item_b")
         .agg(*named(support="sum(support)"))
     )
@@ -47,24 +49,28 @@ def frequent_itemsets(
     """Every ``itemset``, of any size, that enough rows hold, with its ``support``.
 
     Each of the ``conditions`` adds a count of the supporting rows that meet it. Sets grow by one
-    item per pass, and only frequent sets grow, so a long basket is never spelled out in full.
+    item per pass. Each frequent set carries what is left of its baskets, cut down to the items
+    with which it is still frequent, so no pass looks at a basket that does not hold the set.
     """
     counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
     baskets, total = _baskets(df, items, **counts)
     threshold = max(min_rows, math.ceil(min_share * total))
     sums = named(**{name: f"sum({name})" for name in ("support", *counts)})
 
-    held = baskets.selectExpr("*", _EACH_ITEM)
-    candidates, levels = held.selectExpr("*", "array(item) AS itemset"), []
+    rests, levels = baskets.selectExpr("*", "slice(basket, 1, 0) AS itemset"), []
     while True:
-        frequent = candidates.groupBy("itemset").agg(*sums).where(f"support >= {threshold}")
-        level = Lookup(frequent.selectExpr("element_at(itemset, -1) AS item", "struct(*) AS found"))
-        levels.append(level.table.select("found.*"))
+        extended = rests.selectExpr("*", "explode(basket) AS item").groupBy("itemset", "item")
+        frequent = extended.agg(*sums).where(f"support >= {threshold}")
+        found = named(found=f"collect_list(struct({listed(['item', 'support', *counts])}))")
+        level = Lookup(frequent.groupBy("itemset").agg(*found))
+        levels.append(level.table.selectExpr("itemset", "inline(found)"))
         if level.is_empty:
-            return union_all(levels)
-        candidates = (
-            level.join_to(held, ["item"], spread_by=["basket"])
-            .where("size(array_except(found.itemset, basket)) = 0")
-            .selectExpr("*", f"{_EACH_LATER_ITEM} AS added")
-            .selectExpr("*", "array_append(found.itemset, added) AS itemset")
+            return union_all(levels).selectExpr(_EXTENDED, "support", *counts)
+        rests = checkpoint(
+            level.join_to(rests, ["itemset"], spread_by=["basket"])
+            .selectExpr("* EXCEPT (basket, found)", "array_intersect(basket, found.item) AS basket")
+            .selectExpr("*", _EACH_ITEM)
+            .where("position + 1 < size(basket)")
+            .groupBy(F.expr(_EXTENDED), *named(basket=_LATER_ITEMS))
+            .agg(*sums)
         )

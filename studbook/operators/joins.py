@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key is far more common than the others."""
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -65,9 +66,10 @@ class Lookup:
         salts = min(4 * partitions, MAX_SALTS)
         own_salt = f"if({is_hot}, pmod(hash({listed(spread_by)}), {salts}), 0)"
         every_salt = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"
-        salted = rows.select("*", *named(_salt=own_salt))
-        repeated = table.select("*", *named(_salt=every_salt)).hint("merge")
-        return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+        salt = f"_salt_{uuid.uuid4().hex}"
+        salted = rows.select("*", *named(**{salt: own_salt}))
+        repeated = table.select("*", *named(**{salt: every_salt})).hint("merge")
+        return salted.join(repeated, [*on, salt], how).drop(salt)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

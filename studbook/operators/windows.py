@@ -97,7 +97,7 @@ def over_groups(
     rows = rows.select("*", *named(_slice=f"if({is_cut}, {_cuts_passed(cuts)}, 0)"))
     neighbours = broadcast_if_small(_across_slices(rows.where(is_cut), keys, outputs))
     if may_drop_copies and len(set(cuts)) < len(cuts):
-        rows = rows.distinct()
+        rows = rows.where(is_cut).distinct().unionByName(rows.where(f"NOT {is_cut}"))
 
     window = f"PARTITION BY {listed(keys)}, _slice ORDER BY _position"
     within = {f"_within_{name}": out.over(out.value, window) for name, out in outputs.items()}
