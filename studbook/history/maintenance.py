@@ -31,7 +31,7 @@ def informative_rows(history: DataFrame) -> DataFrame:
 
 def compact(history: DataFrame, target: RawTable) -> DataFrame:
     """Write the ``informative_rows`` as a new raw table, and return it."""
-    return target.import_history(informative_rows(history))
+    return target.import_history(informative_rows(history).hint("rebalance", "load_id"))
 
 
 def roll_back(
@@ -49,7 +49,8 @@ def roll_back(
         cells = latest_cells(stored, ["id"], ["version"], ATTRIBUTES)
         return cells.select("id", *named(**{name: "struct(*)"}))
 
-    kept, removed = store(target, "left_anti", "kept"), store(set_aside, "left_semi", "removed")
+    # In this order, a complete new history means that its removed rows are safe as well.
+    removed, kept = store(set_aside, "left_semi", "removed"), store(target, "left_anti", "kept")
     fields = (
         struct_of(column_name=literal(column), bad=f"removed.{column}", good=f"kept.{column}")
         for column in ATTRIBUTES

@@ -6,6 +6,7 @@ from studbook.history import audits, changes, maintenance, timeline
 from studbook.scratch import new_folder
 from studbook.sources.raw_table import RawTable
 from studbook.sources.tables import HISTORY, LOAD_RUNS, read_table
+from studbook.sources.versions import next_folder
 
 
 def latest_row_per_breed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +66,16 @@ def vanished_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.vanished(history, runs)
 
 
+def _run_folder(spark: SparkSession, destination: str | None, runs: str) -> str:
+    """A numbered folder for this run, so that a job can be repeated after an end or a stop."""
+    return next_folder(spark, f"{destination or new_folder(spark, 'history')}/{runs}")
+
+
 def compact_history(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Write a history with only the rows that carry news, on which every model stays the same."""
-    target = RawTable(spark, destination or new_folder(spark, "history"), "compacted")
+    target = RawTable(spark, _run_folder(spark, destination, "compactions"), "compacted")
     return maintenance.compact(read_table(spark, data_dir, HISTORY), target)
 
 
@@ -77,7 +83,7 @@ def rollback_failed_loads(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Write a history without the failed loads, and list the current values that this corrects."""
-    folder = destination or new_folder(spark, "history")
+    folder = _run_folder(spark, destination, "rollbacks")
     return maintenance.roll_back(
         read_table(spark, data_dir, HISTORY),
         read_table(spark, data_dir, LOAD_RUNS),

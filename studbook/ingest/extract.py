@@ -9,7 +9,7 @@ from studbook.functions.sql import named
 from studbook.ingest.validation import REJECTION_COUNTS, judge_fetches, report_rejections
 from studbook.operators.projection import project_paths
 from studbook.sources import exports
-from studbook.sources.responses import RECORD_SCHEMA, decode_records, records_of
+from studbook.sources.responses import decode_records, records_of
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def extract(responses: DataFrame, output: str, file_format: str | None = None) -
     records = records_of(judge_fetches(responses).observe(counts, *metrics))
     if file_format == "json":
         exports.export_json_texts(records, output)
-        written = exports.read_json_export(spark, output, RECORD_SCHEMA)
+        written = decode_records(spark.read.text(output).toDF("record"))
     else:
         flat = project_paths(decode_records(records), CSV_COLUMNS)
         exports.export_csv(flat, output)

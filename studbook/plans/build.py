@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from studbook.operators.assertions import OUTCOME_SCHEMA
 from studbook.operators.joins import union_all
 from studbook.operators.projection import constant_rows
 from studbook.plans.data_tests import run_data_tests
+from studbook.plans.gold import screen_in_place
 from studbook.plans.models import (
     BRONZE,
     DIMENSION,
@@ -21,11 +23,13 @@ from studbook.plans.models import (
     MODELS,
     RAW,
     SILVER,
-    stage_screened,
+    gold_inputs,
 )
 from studbook.plans.silver import silver_view_query
+from studbook.scratch import staged
 from studbook.sources.load_folders import as_written
 from studbook.sources.raw_table import in_usual_order
+from studbook.sources.tables import HISTORY, parquet_relation, table_path
 from studbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +39,7 @@ TEST_RESULTS = "audit_data_tests"
 
 @dataclass
 class BuildReport:
-    """The relations that a build got to, as its tests read them, and each test's outcome."""
+    """The relations that a build got to, and each test's outcome."""
 
     relations: dict[str, DataFrame] = field(default_factory=dict)
     tests: list[Row] = field(default_factory=list)
@@ -73,7 +77,7 @@ def _describe_test(test: Row) -> str:
 
 def publish_bronze(warehouse: Warehouse, source: str) -> DataFrame:
     """Publish the untouched view of the raw relation named ``source``."""
-    columns = as_written(in_usual_order(warehouse.spark.table(source).columns))
+    columns = as_written(in_usual_order(warehouse.spark.sql(f"SELECT * FROM {source}").columns))
     return warehouse.publish_view(BRONZE, f"SELECT {', '.join(columns)} FROM {source}")
 
 
@@ -98,15 +102,16 @@ def _publish_tables(
 
 
 def _layers(
-    warehouse: Warehouse, source: str, silver: DataFrame | None
+    warehouse: Warehouse, source: str, silver: DataFrame | None, stages: ExitStack
 ) -> Iterator[dict[str, DataFrame]]:
     """Publish one layer each time the caller asks for the next."""
-    yield {RAW: warehouse.spark.table(source)}
+    yield {RAW: warehouse.spark.sql(f"SELECT * FROM {source}")}
     bronze = publish_bronze(warehouse, source)
     view = publish_silver(warehouse, bronze)
-    screened = stage_screened(view if silver is None else silver)
-    yield {BRONZE: bronze, SILVER: screened}
-    yield _publish_tables(warehouse, screened, FROM_SILVER)
+    needed = gold_inputs(view if silver is None else silver)
+    collapsed = stages.enter_context(staged(warehouse.spark, needed))
+    yield {BRONZE: bronze, SILVER: collapsed}
+    yield _publish_tables(warehouse, screen_in_place(collapsed), FROM_SILVER)
     yield _publish_tables(warehouse, warehouse.read(DIMENSION), FROM_DIMENSION)
 
 
@@ -121,6 +126,7 @@ def build_warehouse(
 
     The history is collapsed once, or not at all if the caller has its ``silver`` rows already.
     """
+    warehouse.require_claimable([*MODELS, TEST_RESULTS])
     report = BuildReport()
 
     def test(names: Collection[str]) -> None:
@@ -129,14 +135,17 @@ def build_warehouse(
             log.log(level, "%s: %s", outcome.status, _describe_test(outcome))
             report.tests.append(outcome)
 
-    for layer in _layers(warehouse, source, silver):
-        report.relations |= layer
-        if blocking:
-            test(layer)
-            if report.errors:
-                break
-    if not blocking:
-        test(report.relations)
+    with ExitStack() as stages:
+        for layer in _layers(warehouse, source, silver, stages):
+            report.relations |= layer
+            if blocking:
+                test(layer)
+                if report.errors:
+                    break
+        if not blocking:
+            test(report.relations)
+    if SILVER in report.relations:
+        report.relations[SILVER] = warehouse.read(SILVER)
 
     outcomes = [outcome.asDict() for outcome in report.tests]
     warehouse.publish_table(TEST_RESULTS, constant_rows(warehouse.spark, outcomes, OUTCOME_SCHEMA))
@@ -146,20 +155,51 @@ def build_warehouse(
     return report
 
 
-def describe_models(warehouse: Warehouse) -> DataFrame:
-    """What a reader finds of each published model: its place, its kind, its rows and breeds."""
+def build_from_folder(warehouse: Warehouse, data_dir: str) -> BuildReport:
+    """Rebuild every model from a data folder's history, with the tests only reported."""
+    source = parquet_relation(warehouse.spark, table_path(data_dir, HISTORY))
+    return build_warehouse(warehouse, source, blocking=False)
+
+
+def describe_models(warehouse: Warehouse, report: BuildReport) -> DataFrame:
+    """What a reader finds of each model of a whole build: its place, kind, rows and breeds."""
 
     def describe(model: str) -> DataFrame:
-        rows = warehouse.read(model)
+        rows = report.relations[model]
         key = next((column for column in ("id", "breed_id") if column in rows.columns), None)
+        num_rows, num_ids = "count(*)", f"count(DISTINCT {key})" if key else "NULL"
+        if model == SILVER:
+            # Counting the view would collapse the history again, and its tests have the figures.
+            violations = {(t.relation, t.test, t.subject): t.violations for t in report.tests}
+            rows, num_rows = warehouse.spark.range(1, numPartitions=1), report.num_rows(SILVER)
+            num_ids = num_rows - violations[SILVER, "not_null", "id"]
         return rows.select(
             *named(
                 model=literal(model),
                 namespace=literal(warehouse.namespace(model)),
                 materialization=literal(warehouse.materialization(model)),
-                num_rows="count(*)",
-                num_ids=f"count(DISTINCT {key})" if key else "bigint(NULL)",
+                num_rows=f"bigint({num_rows})",
+                num_ids=f"bigint({num_ids})",
             )
         )
 
     return union_all(map(describe, MODELS))
+
+
+def data_dictionary(warehouse: Warehouse) -> DataFrame:
+    """Each column of each published model, with the type and descriptions in the catalog."""
+    spark, entries = warehouse.spark, []
+    for model in MODELS:
+        table = spark.catalog.getTable(warehouse.relation(model))
+        entries += (
+            {
+                "model": table.name,
+                "namespace": table.database,
+                "column_name": column.col_name,
+                "data_type": column.data_type,
+                "model_description": table.description,
+                "column_description": column.comment,
+            }
+            for column in spark.sql(f"DESCRIBE {warehouse.relation(model)}").collect()
+        )
+    return constant_rows(spark, entries, ", ".join(f"{name} string" for name in entries[0]))

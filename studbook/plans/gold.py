@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from studbook import catalogue
 from studbook.catalogue import FLAGS, GROUPS, MEASURES, WEIGHT_CLASS
+from studbook.functions.ordering import nulls_first
 from studbook.functions.sql import named
 from studbook.operators.aggregates import bucket_summary, order_groups
 from studbook.operators.bridges import array_bridge, compound_bridge
+from studbook.operators.joins import lookup_join
 from studbook.operators.quarantine import REASONS, accepted_rows, quarantined_rows, with_reasons
 from studbook.operators.ranking import mark_first
 
@@ -42,7 +44,22 @@ def screen(silver: DataFrame, precedence: Sequence[str] = ("id",)) -> DataFrame:
     Of the rows that share a name, all but the first by ``precedence`` are duplicates, even if
     that first one is itself rejected.
     """
-    ranked = mark_first(silver, ["breed_name"], precedence, "_owns_name")
+    return _with_all_reasons(mark_first(silver, ["breed_name"], precedence, "_owns_name"))
+
+
+def screen_in_place(silver: DataFrame) -> DataFrame:
+    """``screen`` without a shuffle of the rows, for silver that is stored or is very wide.
+
+    The ids and names are read once more, to find the owners of just the names that are shared.
+    """
+    claims = named(_owner=f"min({nulls_first('id')})", ids="count(*)")
+    shared = silver.groupBy("breed_name").agg(*claims).where("ids > 1").drop("ids")
+    owned = lookup_join(silver, shared, ["breed_name"], "left", spread_by=["id"])
+    owns = f"coalesce(_owner = {nulls_first('id')}, true) AS _owns_name"
+    return _with_all_reasons(owned.selectExpr(*silver.columns, owns))
+
+
+def _with_all_reasons(ranked: DataFrame) -> DataFrame:
     duplicate = {catalogue.DUPLICATE_NAME_REASON: "breed_name IS NOT NULL AND NOT _owns_name"}
     return with_reasons(ranked, catalogue.ROW_RULES | duplicate).drop("_owns_name")
 

@@ -54,7 +54,10 @@ class SilverStore:
         """
         if stored_loads(self.spark, self.ledger_path):
             merged = read_all_loads(self.spark, self.ledger_path, FETCH_KEY_SCHEMA)
-            responses = responses.join(merged, "fetch_id", "left_anti")
+            merged = merged.withColumnRenamed("load_id", "merged_load").distinct()
+            # Copies go first, or all deliveries of one fetch would meet in one task of the join.
+            responses = responses.dropDuplicates(["fetch_id"]).join(merged, "fetch_id", "left")
+            responses = responses.where("merged_load IS NULL").drop("merged_load")
         with staged(self.spark, judge_fetches(responses)) as fetches:
             load_ids = triage(fetches, self.quarantine_path).load_ids
             for load_id in load_ids:
@@ -74,7 +77,7 @@ class SilverStore:
         merged = dict(self.merged_loads.read().collect()) if self.merged_loads.exists() else {}
         pending = [load_id for load_id, size in sizes.items() if merged.get(load_id) != size]
         if pending or not self.cells.exists():
-            self._merge(_cells(raw.read().where(F.col("load_id").isin(pending)), generation=0))
+            self._merge(_cells(raw.read(pending), generation=0))
             ledger = [{"load_id": load_id, "size": size} for load_id, size in sizes.items()]
             self.merged_loads.replace(constant_rows(self.spark, ledger, _LOAD_SIZES))
         return pending

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studbook.operators.quarantine import REASONS
 from studbook.plans import gold
 from studbook.plans.silver import build_silver
-from studbook.scratch import stage
+from studbook.scratch import checkpoint
 from studbook.sources.tables import HISTORY, HISTORY_SCHEMA, read_table
 
 RAW = "breed_history"
@@ -39,15 +38,19 @@ def dimension_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.dimension(gold.screen(silver_of(spark, data_dir)))
 
 
-def stage_screened(silver: DataFrame) -> DataFrame:
-    """Collapse and screen the history once, keeping what the gold tables and the tests read."""
-    kept = ("id", *gold.DIMENSION_VALUES, "country_code", REASONS)
-    return stage(gold.screen(silver).selectExpr(*kept))
+def gold_inputs(silver: DataFrame) -> DataFrame:
+    """The columns of silver that the gold tables and the data tests read."""
+    return silver.selectExpr("id", *gold.DIMENSION_VALUES, "country_code")
+
+
+def saved_screened(silver: DataFrame) -> DataFrame:
+    """The screened ``gold_inputs``, with the history collapsed once however often they are read."""
+    return gold.screen_in_place(checkpoint(gold_inputs(silver)))
 
 
 def unpublished_models(history: DataFrame) -> dict[str, DataFrame]:
     """The relations that the data tests read, derived from a history without publishing any."""
-    screened = stage_screened(build_silver(history))
+    screened = saved_screened(build_silver(history))
     relations = {RAW: history, SILVER: screened}
     relations |= {name: derive(screened) for name, derive in FROM_SILVER.items()}
     relations |= {name: derive(relations[DIMENSION]) for name, derive in FROM_DIMENSION.items()}

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.catalogue import DEFAULT_DATASET
 from studbook.ingest.load import imported_raw_table
 from studbook.plans import gold, models
-from studbook.plans.build import build_warehouse, describe_models, publish_bronze, publish_silver
+from studbook.plans.build import (
+    build_from_folder,
+    data_dictionary,
+    describe_models,
+    publish_bronze,
+    publish_silver,
+)
 from studbook.plans.incremental import GoldStore, SilverStore, snapshot_values
 from studbook.plans.models import dimension_of, silver_of
 from studbook.plans.refresh import refresh
@@ -100,9 +106,16 @@ def warehouse_build(
 ) -> DataFrame:
     """Publish all eight models for a target, with the tests only reported, and describe them."""
     warehouse = _warehouse(spark, destination, target)
-    source = parquet_relation(spark, table_path(data_dir, HISTORY))
-    build_warehouse(warehouse, source, blocking=False)
-    return describe_models(warehouse)
+    return describe_models(warehouse, build_from_folder(warehouse, data_dir))
+
+
+def model_catalog(
+    spark: SparkSession, data_dir: str, destination: str | None = None, target: str = DEVELOPMENT
+) -> DataFrame:
+    """Publish all eight models, and read their columns and descriptions back from the catalog."""
+    warehouse = _warehouse(spark, destination, target)
+    build_from_folder(warehouse, data_dir)
+    return data_dictionary(warehouse)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

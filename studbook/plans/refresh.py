@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from studbook.ingest.load import LoadReport, load_responses
 from studbook.plans.build import BuildReport, build_warehouse
 from studbook.plans.incremental import SilverStore
-from studbook.plans.models import SILVER
+from studbook.plans.models import MODELS, SILVER
 from studbook.sources.raw_table import RawTable
 from studbook.sources.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ def refresh(
     state rather than collapsing all loads, so its shuffles do not grow with the history. Every step
     can be repeated, so a run that stopped at any point is simply started again.
     """
+    warehouse.require_claimable(MODELS)
     loaded, silver = load_responses(responses, raw), None
     if incremental:
         store = SilverStore(raw.spark, f"{warehouse.destination}/{warehouse.namespace(SILVER)}")

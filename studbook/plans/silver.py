@@ -50,6 +50,16 @@ SILVER_COLUMNS = (
     "good_for_apartments",
 )
 
+# What follows from a breed's bounds and traits.
+DERIVED_VALUES = {
+    "life_span_avg_years": midpoint("life_span_min_years", "life_span_max_years"),
+    "weight_metric_avg_kg": midpoint("weight_metric_min_kg", "weight_metric_max_kg"),
+    **{
+        flag: matches_tag_rule("temperament_list", **rule)
+        for flag, rule in FLAG_DEFINITIONS.items()
+    },
+}
+
 # Each step adds columns that the later ones may use, so every text is parsed once.
 _TYPING_STEPS = (
     {
@@ -68,14 +78,7 @@ _TYPING_STEPS = (
         "height_metric_min_cm": "array_min(_cm)",
         "height_metric_max_cm": "array_max(_cm)",
     },
-    {
-        "life_span_avg_years": midpoint("life_span_min_years", "life_span_max_years"),
-        "weight_metric_avg_kg": midpoint("weight_metric_min_kg", "weight_metric_max_kg"),
-        **{
-            flag: matches_tag_rule("temperament_list", **rule)
-            for flag, rule in FLAG_DEFINITIONS.items()
-        },
-    },
+    DERIVED_VALUES,
 )
 
 

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
@@ -39,7 +40,12 @@ def _own_temporary_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-scratch-{uuid.uuid4().hex}"
+
+
+def is_scratch(path: str) -> bool:
+    """Whether the path lies in a ``new_folder`` of this or any other session."""
+    return re.search("-scratch-[0-9a-f]{32}(/|$)", path) is not None
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -57,23 +63,13 @@ def checkpoint_measured(df: DataFrame, **metrics: str) -> tuple[DataFrame, dict[
     return saved, observation.get or saved.agg(*named(**metrics)).first().asDict()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute the frame once into Parquet.
-
-    Dearer to write than a checkpoint, but readers skip the columns that they do not need, and
-    the optimizer plans with the true size.
-    """
-    path = new_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """Like ``stage``, but only for the block, after which the folder made here is removed.
+    """Compute the frame once into Parquet for the block, and then remove the folder made here.
 
-    The result belongs to ``spark``. That matters for the batch of a stream, whose own session has
-    adaptive execution switched off.
+    Dearer to write than a checkpoint, but readers skip the columns that they do not need, and the
+    optimizer plans with the true size. The result belongs to ``spark``. That matters for the batch
+    of a stream, whose own session has adaptive execution switched off.
     """
     path = new_folder(spark, "stage")
     try:

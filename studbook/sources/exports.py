@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from studbook.functions.parsing import STRICT_JSON
+from studbook.functions.parsing import STRICT_JSON, on_one_line
 from studbook.sources import files
 
 # Spark's defaults would escape quotes with a backslash, trim values and rewrite line breaks.
@@ -35,10 +35,11 @@ def export_json(df: DataFrame, path: str) -> None:
 def export_json_texts(records: DataFrame, path: str) -> None:
     """Write the JSON texts in ``record`` one per line, replacing an earlier export.
 
-    The records pass through no schema, so unknown keys, value types and explicit nulls survive.
+    The records pass through no parser, so every key, null and digit survives as it was written.
     """
     _require_replaceable(records.sparkSession, path)
-    records.select("record").write.mode("overwrite").text(path)
+    records.selectExpr(on_one_line("record")).write.mode("overwrite").text(path)
+    files.rename_text_parts(records.sparkSession, path, ".json")
 
 
 def read_json_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

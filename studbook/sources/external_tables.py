@@ -1,17 +1,59 @@
 """Catalog names for Parquet folders. The catalog never owns the files, so it never deletes any."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from studbook.functions.sql import literal, quoted
+from studbook.scratch import is_scratch
 from studbook.sources import files
+from studbook.sources.load_folders import load_of_folder, partition_value, stored_loads
+
+
+@dataclass(frozen=True)
+class Description:
+    """What the catalog tells a reader about a relation and about its columns."""
+
+    text: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def declared(self, column: str, kind: str = "") -> str:
+        """The column's entry in a list of column definitions."""
+        comment = f" COMMENT {literal(self.columns[column])}" if column in self.columns else ""
+        return f"{quoted(column)} {kind}{comment}"
+
+
+def _namespace_folder(spark: SparkSession, name: str) -> str | None:
+    known = spark.catalog.databaseExists(quoted(name))
+    return spark.catalog.getDatabase(quoted(name)).locationUri if known else None
+
+
+def require_claimable(spark: SparkSession, name: str, folder: str) -> None:
+    """Refuse to let a scratch folder take over a namespace that serves a real destination."""
+    taken = is_scratch(folder) and _namespace_folder(spark, name)
+    if taken and not is_scratch(taken):
+        raise ValueError(f"{name} is published from {taken}; give a destination to replace it")
 
 
 def create_namespace(spark: SparkSession, name: str, folder: str) -> None:
-    """Make sure that the catalog has the namespace."""
-    location = literal(files.absolute(spark, folder))
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {location}")
+    """Make sure that the catalog has the namespace, and knows whether it is a real one."""
+    location, taken = literal(files.absolute(spark, folder)), _namespace_folder(spark, name)
+    if taken is None:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {location}")
+    elif not is_scratch(taken):
+        require_claimable(spark, name, folder)
+    elif not is_scratch(folder):
+        spark.sql(f"ALTER SCHEMA {quoted(name)} SET LOCATION {location}")
+
+
+def _description_if_present(spark: SparkSession, relation: str) -> str | None:
+    if not spark.catalog.tableExists(relation):
+        return None
+    table = spark.catalog.getTable(relation)
+    if table.tableType != "EXTERNAL":
+        raise ValueError(f"{relation} is taken by something other than an external table")
+    return table.description or ""
 
 
 def point_table(
@@ -19,23 +61,48 @@ def point_table(
     relation: str,
     folder: str,
     dtypes: Iterable[tuple[str, str]],
-    partitioned_by: str | None = None,
+    description: Description = Description(),
 ) -> None:
     """Make the relation stand for the folder, with the given column names and types.
 
-    An unpartitioned table whose columns stay the same is switched over in one step.
+    A table whose definition stays the same is switched over in one step.
     """
-    dtypes, location = list(dtypes), literal(files.absolute(spark, folder))
-    if spark.catalog.tableExists(relation):
-        if spark.catalog.getTable(relation).tableType != "EXTERNAL":
-            raise ValueError(f"{relation} is taken by something other than an external table")
-        if not partitioned_by and spark.table(relation).dtypes == dtypes:
-            spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
-            return
+    location = literal(files.absolute(spark, folder))
+    wanted = [(name, kind, description.columns.get(name)) for name, kind in dtypes]
+    present = _description_if_present(spark, relation)
+    if present == description.text and spark.sql(f"DESCRIBE {relation}").collect() == wanted:
+        spark.sql(f"ALTER TABLE {relation} SET LOCATION {location}")
+        return
+    if present is not None:
         spark.sql(f"DROP TABLE {relation}")
+    columns = ", ".join(description.declared(name, kind) for name, kind, _ in wanted)
+    details = f"COMMENT {literal(description.text)} LOCATION {location}"
+    spark.sql(f"CREATE TABLE {relation} ({columns}) USING parquet {details}")
+
+
+def extend_load_table(
+    spark: SparkSession, relation: str, folder: str, types: Mapping[str, str]
+) -> None:
+    """Make the relation stand for a folder of loads.
+
+    If it does already, it only gains the new columns and loads, and stays readable throughout.
+    """
+
+    def declared(names: Iterable[str]) -> str:
+        return ", ".join(f"{quoted(name)} {types[name]}" for name in names)
+
+    location, described = files.absolute(spark, folder), []
+    if _description_if_present(spark, relation) is not None:
+        described = [row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {relation}").collect()]
+    if ("Location", location) not in described:
+        layout = f"USING parquet PARTITIONED BY (load_id) LOCATION {literal(location)}"
+        spark.sql(f"DROP TABLE IF EXISTS {relation}")
+        spark.sql(f"CREATE TABLE {relation} ({declared(types)}) {layout}")
+    elif new_columns := [name for name, kind in types.items() if (name, kind) not in described]:
+        spark.sql(f"ALTER TABLE {relation} ADD COLUMNS ({declared(new_columns)})")
 
-    columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in dtypes)
-    layout = f"PARTITIONED BY ({quoted(partitioned_by)})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE {relation} ({columns}) USING parquet {layout} LOCATION {location}")
-    if partitioned_by:
-        spark.catalog.recoverPartitions(relation)
+    known = {load_of_folder(name) for (name,) in spark.sql(f"SHOW PARTITIONS {relation}").collect()}
+    if new_loads := sorted(stored_loads(spark, folder).keys() - known):
+        values = (f"PARTITION (load_id = {literal(partition_value(load))})" for load in new_loads)
+        spark.sql(f"ALTER TABLE {relation} ADD IF NOT EXISTS {' '.join(values)}")
+    spark.catalog.refreshTable(relation)

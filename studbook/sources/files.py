@@ -1,5 +1,8 @@
 """Files and folders, on whatever file system the session is set up for."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # The file that Spark leaves in a folder once a write is complete, and the option that ensures it.
@@ -48,3 +51,19 @@ def rename_text_parts(spark: SparkSession, folder: str, suffix: str) -> None:
             old, new = (locate(spark, f"{folder}/{part}")[1] for part in (name, renamed))
             if not file_system.rename(old, new):
                 raise OSError(f"Could not rename {name} in {folder}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, which appears whole or not at all."""
+    file_system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")

@@ -9,6 +9,7 @@ from studbook.sources import files
 HISTORY = "breed_history"
 RESPONSES = "breed_payloads"
 RECORDS = "breed_records"
+NOTES = "history_notes"
 LOAD_RUNS = "load_runs"
 CHART_FILTERS = "chart_filters"
 FLAG_RULES = "flag_rules"
@@ -29,11 +30,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: str | None = None
 ) -> DataFrame:
-    """A table of a data folder. Under a ``schema``, a column is null in the files that lack it."""
+    """A table of a data folder. Under a ``schema``, a column is null in the files that lack it.
+
+    The history gains columns over time, so without a schema it has those of all its files.
+    """
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name), mergeSchema=name == HISTORY)
 
 
 def parquet_relation(spark: SparkSession, path: str) -> str:
-    """A name under which SQL reads Parquet files in place."""
-    return f"parquet.{quoted(files.absolute(spark, path))}"
+    """What SQL puts after ``FROM`` to read Parquet files in place, with the columns of them all."""
+    return f"parquet.{quoted(files.absolute(spark, path))} WITH (mergeSchema = true)"

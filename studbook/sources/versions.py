@@ -12,10 +12,15 @@ from studbook.sources import files
 FULL, CHANGES = "full", "changes"
 
 
+def next_folder(spark: SparkSession, path: str, kind: str = FULL) -> str:
+    """The folder after all that the table has, complete or not."""
+    taken = (int(name.partition("-")[0]) for name in _folder_names(spark, path))
+    return f"{path}/{max(taken, default=0) + 1:010}-{kind}"
+
+
 def write_version(rows: DataFrame, path: str, kind: str = FULL) -> str:
     """Write the rows to the table's next folder, and return that folder."""
-    taken = (int(name.partition("-")[0]) for name in _folder_names(rows.sparkSession, path))
-    folder = f"{path}/{max(taken, default=0) + 1:010}-{kind}"
+    folder = next_folder(rows.sparkSession, path, kind)
     rows.write.options(**files.MARK_SUCCESS).parquet(folder)
     return folder
 

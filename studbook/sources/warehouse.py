@@ -1,13 +1,20 @@
 """Publishing of models as catalog views and tables, one namespace per layer."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.catalogue import DEFAULT_DATASET
-from studbook.functions.sql import quoted
-from studbook.sources.external_tables import create_namespace, point_table
-from studbook.sources.versions import write_version
+from studbook.descriptions import DESCRIPTIONS
+from studbook.functions.sql import literal, quoted
+from studbook.sources.external_tables import (
+    Description,
+    create_namespace,
+    point_table,
+    require_claimable,
+)
+from studbook.sources.versions import live_folders, write_version
 
 DEVELOPMENT, PRODUCTION = "dev", "prod"
 
@@ -17,7 +24,8 @@ class Warehouse:
     """Where one target's models are published. A model's name starts with its layer.
 
     Only the ``prod`` target writes to the namespaces that dashboards read. Any other gets
-    ``_dev`` ones, so a mistyped target cannot touch production.
+    ``_dev`` ones, so a mistyped target cannot touch production. Nor can a run into a scratch
+    folder take over a namespace that a real destination has published.
     """
 
     spark: SparkSession
@@ -38,6 +46,18 @@ class Warehouse:
         """The model as a reader finds it."""
         return self.spark.table(self.relation(model))
 
+    def stored_table(self, model: str) -> DataFrame:
+        """The newest complete build of a table, from its files, so that no catalog is needed."""
+        path = f"{self.destination}/{self.namespace(model)}/{model}"
+        if not (folders := live_folders(self.spark, path)):
+            raise FileNotFoundError(f"{model} has not been published at {path}")
+        return self.spark.read.parquet(*folders)
+
+    def require_claimable(self, models: Iterable[str]) -> None:
+        """Fail now, before anything is replaced, if one of the models may not be published."""
+        for namespace in set(map(self.namespace, models)):
+            require_claimable(self.spark, namespace, self.destination)
+
     def materialization(self, model: str) -> str:
         """Whether the catalog holds the model as a ``view`` or a ``table``."""
         kind = self.spark.catalog.getTable(self.relation(model)).tableType
@@ -46,13 +66,17 @@ class Warehouse:
     def publish_view(self, model: str, query: str) -> DataFrame:
         """Create or replace a view, and return it."""
         self._create_namespace(model)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.relation(model)} AS {query}")
+        description = DESCRIPTIONS.get(model, Description())
+        columns = ", ".join(map(description.declared, self.spark.sql(query).columns))
+        head = f"{self.relation(model)} ({columns}) COMMENT {literal(description.text)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {head} AS {query}")
         return self.read(model)
 
     def publish_table(self, model: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it. Readers see the previous build until this is whole."""
         folder = write_version(rows, f"{self._create_namespace(model)}/{model}")
-        point_table(self.spark, self.relation(model), folder, rows.dtypes)
+        description = DESCRIPTIONS.get(model, Description())
+        point_table(self.spark, self.relation(model), folder, rows.dtypes, description)
         return self.read(model)
 
     def _create_namespace(self, model: str) -> str:

@@ -70,6 +70,19 @@ def setting(spark, request):
     return change
 
 
+@pytest.fixture
+def own_catalog(spark):
+    """Give a test the default namespaces to itself, as a real destination keeps them for good."""
+
+    def forget():
+        for (name,) in spark.sql("SHOW SCHEMAS LIKE 'dog_breeds*'").collect():
+            spark.sql(f"DROP SCHEMA {name} CASCADE")
+
+    forget()
+    yield
+    forget()
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Make a few rows take the paths meant for huge tables: salted joins and sliced windows."""

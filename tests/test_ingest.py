@@ -13,7 +13,7 @@ from studbook.ingest.load import append_snapshot, load_responses
 from studbook.ingest.validation import read_quarantine, schema_drift, validate_responses
 from studbook.plans.silver import build_silver
 from studbook.sources.raw_table import RawTable
-from studbook.sources.responses import read_payload, with_verdicts
+from studbook.sources.responses import with_verdicts
 from tests.made_up_tables import PAW, history_frame, response, response_frame
 from tests.support import tuples
 
@@ -83,7 +83,7 @@ def test_json_export_keeps_every_key_type_and_null(spark, tmp_path):
     responses = response_frame(spark, response(1, [RECORD, RECORD]), response(2, None, status=None))
     export = extract(responses, str(tmp_path / "breeds"))
     lines = b"".join(data_files(tmp_path).values()).decode().splitlines()
-    assert lines == [json.dumps(RECORD, ensure_ascii=False, separators=(",", ":"))] * 2
+    assert lines == [json.dumps(RECORD, separators=(",", ":"))] * 2
     assert (export.file_format, export.num_records) == ("json", 2)
     assert export.rejected_fetches == {"no_response": 1}
 
@@ -120,16 +120,6 @@ def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_saved_responses_are_read_as_nested_records(spark, tmp_path):
-    (tmp_path / "good.json").write_text(json.dumps([RECORD, {}], indent=2))
-    records = read_payload(spark, str(tmp_path / "good.json"))
-    assert tuples(records.select("id", "weight.metric")) == [(None, None), ("1", "3 - 6")]
-
-    (tmp_path / "cut.json").write_text('[{"id": 1}, {"id"')
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_payload(spark, str(tmp_path / "cut.json")).collect()
-
-
 def test_a_field_gets_its_column_once_it_holds_a_value(spark, tmp_path):
     raw = RawTable(spark, str(tmp_path), "kennel")
     load_responses(response_frame(spark, response(1, [{"id": 1, "origin": None}], "1.10")), raw)
@@ -203,8 +193,13 @@ def test_a_snapshot_is_appended_once_and_later_values_take_its_types(spark, tmp_
     for _ in range(2):
         append_snapshot(snapshot, raw, "1", order="number")
     load_responses(response_frame(spark, response(1, [{"image": {"width": 800}}], "2")), raw)
-    with pytest.raises(Exception, match="image__width does not fit"):
-        load_responses(response_frame(spark, response(2, [{"image": {"width": "wide"}}], "3")), raw)
-
-    assert "number" not in raw.read().columns
-    assert tuples(raw.read().select("load_id", "image__width")) == [("1", 640), ("2", 800)]
+    assert not {"number", "image__width__as_text"} & set(raw.read().columns)
+
+    misfits = [{"image": {"width": width}} for width in ("wide", "007")]
+    load_responses(response_frame(spark, response(2, misfits, "3")), raw)
+    assert tuples(raw.read().select("load_id", "image__width", "image__width__as_text")) == [
+        ("1", 640, None),
+        ("2", 800, None),
+        ("3", None, "007"),
+        ("3", None, "wide"),
+    ]

@@ -1,7 +1,6 @@
 import pytest
 
 from studbook.operators import assertions
-from studbook.operators.aggregates import collect_bounded
 from studbook.operators.assertions import Check, run_checks
 from studbook.operators.bridges import join_bridges
 from studbook.operators.diff import diff_rows
@@ -113,9 +112,3 @@ def test_diff_treats_nulls_as_equal(spark):
         ("gone", "delete", []),
         ("new", "insert", []),
     ]
-
-
-def test_a_list_that_is_too_long_fails_rather_than_being_cut(spark):
-    assert len(collect_bounded(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="more than 3 numbers"):
-        collect_bounded(spark.range(4), 3, "numbers")

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from studbook.scratch import CHECKPOINT_SETTING, checkpoint_measured, shared_folder, stage, staged
+from studbook.scratch import CHECKPOINT_SETTING, checkpoint_measured, shared_folder, staged
 from studbook.sources.keyed_table import MAX_PENDING_CHANGES, KeyedTable
 
 SCHEMA = "key string, value int"
@@ -41,7 +41,8 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     folder = Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri()
-    assert all(file.startswith(folder) for file in stage(spark.range(3)).inputFiles())
+    with staged(spark, spark.range(3)) as numbers:
+        assert all(file.startswith(folder) for file in numbers.inputFiles())
 
 
 def test_a_frame_staged_for_a_block_leaves_nothing_behind(spark):
