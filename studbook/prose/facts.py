@@ -1,61 +1,173 @@
-"""Structured facts from the free-text histories, each with the passage that states it.
+"""Structured facts from free-text histories, each with the sentence that states it.
 
-A kind of fact is a regular expression whose named groups say what it captures. To recognize a new
-phrasing, add to ``PATTERNS``.
+A text is split into sentences of any length, and each is cut down to what it claims: asides,
+denials and remarks on the present go. Every kind of fact then looks for its own cues, in any case,
+and takes the phrase that follows up to a word that starts something else. To recognize a new
+phrasing, add a cue to ``KINDS``.
 """
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from studbook.functions.sql import literal, struct_of
+from studbook.functions.sql import literal, named, struct_of
 
-_WORDS = r"[\p{L}'-]++(?: [\p{L}'-]++){0,3}?"
-_PLACE = r"(?<place>\p{Lu}[\p{L}'-]*+(?: \p{Lu}[\p{L}'-]*+)*+)"
-_YEAR = r"(?<year>[0-9]{3,4})(?![0-9])"
-_BRED = r"(?:raised|bred|developed)"
-_SAME_SENTENCE = r"[^.;]{0,80}?"
-_END = r"(?=[.;,]|$)"
+_SENTENCE_END = r"(?<!\b(?:mr|mrs|ms|dr|st|rev|capt|col|ca|\p{L}))[.!?]++(?:\s++|$)|;\s*+"
 
-PATTERNS = {
-    "founders": rf"\b[Tt]he (?<value>{_WORDS}) of {_PLACE} {_BRED}\b",
-    "era": (
-        rf"\b{_BRED}\b{_SAME_SENTENCE} "
-        rf"(?<value>long ago|(?:around|about|before|after|in|in the) {_YEAR}s?)"
+# What is removed from a sentence, in this order, before facts are sought in it.
+_NOT = r"(?:\b(?:not|never|neither|nor|no (?:proof|evidence|record|sign))\b|n['’]t\b)"
+_CLAUSE_BREAK = r"(?:, | but | and (?=(?:was|is|it)\b))"
+_DISCARDED = (
+    r"^.*\b(?:is|are|was|proved) (?:false|untrue|unfounded|wrong|a myth|a legend)\b.*",
+    r" ?\([^()]*+\)",
+    r"^(?:although|though|despite|contrary to|according to)\b[^,]*+, ",
+    r", (?:after|as|though|although|despite|according|with(?:out)?|\w+ly(?= and|,))\b(?! \d)"
+    r".*?,(?= (?:in|by|for|to|around|during|about|before|from|bred|used)\b)",
+    r" not (?:only|just)(?= )",
+    r"(?<= )not (?:for|to|by|from|in|as) (?:(?! but ).)*+ but ",
+    r",? (?:and |but )?(?:not|never|rather than) (?:for|to|by|from|in|as)\b[^,]*+",
+    rf"(?:^|{_CLAUSE_BREAK})(?:(?!{_CLAUSE_BREAK}|{_NOT}).)*+{_NOT}(?:(?!{_CLAUSE_BREAK}).)*+",
+    r"\b(?:today|now|nowadays|these days)\b(?!['’]s|[- ]extinct)(?:(?! but ).)*+",
+)
+
+_BRED = r"(?:bred|developed|created|raised|established|produced|perfected)"
+_BRED_IT = rf" (?:who )?(?:first |originally )?{_BRED} (?:it|them|th(?:e|is|ese) (?:breed|dog)s?)\b"
+_AROSE = rf"(?:{_BRED}|originat\w++|origins?|arose|emerged|appeared|dat(?:es|ing)|birth|traced?s?)"
+# A sentence about one of these tells of a later event, whatever its verb.
+_NOT_LATER = r"^(?!.*\b(?:club|society|stud book|standard|registry)\b)"
+
+_ORDINAL = r"(?:\d{1,2}(?:st|nd|rd|th)|[a-z-]*(?:first|second|third|th))"
+_TIME = (
+    rf"(?:(?:early|mid|late)[ -])?(?:(?<year>\d{{3,4}})(?:['’]?s)?|{_ORDINAL}[ -]century"
+    r"|middle ages|antiquity|[a-z]++ (?:era|period|times|dynasty))\b"
+)
+_SOME_TIME = _TIME.replace("?<year>", "?:")
+_WHEN = r"(?:in|around|about|before|after|during|circa|by)"
+
+
+def _phrase(*ends: str, gap: str = " ") -> str:
+    """Words up to a punctuation mark or to the first of the ``ends``, as a capturing group."""
+    word = rf"(?!(?:{'|'.join(ends)})\b(?!-))[^ ,:]++"
+    return f"({word}(?:{gap}{word})*+)"
+
+
+_CLAUSE = "who|which|that|when|while|but(?! also)|because|until|and (?:was|is|it|has|later|then)"
+_NAME = _phrase(_CLAUSE, _WHEN, "for|to|from|at|as|with|on|through|using|over|and used")
+_WORK = _phrase(_CLAUSE, rf"{_WHEN} (?:the )?{_SOME_TIME}", "long ago|by(?! (?:night|day|scent))")
+_DOGS_END = (_CLAUSE, _WHEN, "for|to|at|as|among|brought|kept|produced|gave")
+_DOGS, _LISTED_DOGS = _phrase(*_DOGS_END), _phrase(*_DOGS_END, gap=",? ")
+
+
+@dataclass(frozen=True)
+class Kind:
+    """How to find one kind of fact in a claim."""
+
+    cues: tuple[str, ...]
+    """Patterns whose first group is the phrase that states the fact."""
+    details: str = "(?<value>.+)"
+    """A pattern whose named groups take the fields from that phrase."""
+    separator: str | None = None
+    """What divides a phrase that lists several facts."""
+
+
+KINDS = {
+    "era": Kind(
+        (
+            rf"{_NOT_LATER}(?=.*\b{_AROSE}\b)(?:(?!\b(?:later|recogni[sz]ed|shown)\b).)*?"
+            rf"\b(long ago|{_WHEN} (?:the )?{_SOME_TIME}|(?<=to |from )(?:the )?{_SOME_TIME}"
+            rf"|(?:the )?{_SOME_TIME}(?= saw | marks ))",
+        ),
+        r"(?<value>(?:\D*+(?<year>\d{3,4}))?.*)",
+    ),
+    "founders": Kind(
+        (
+            rf"{_NOT_LATER}(?>.*?\b{_BRED}\b).*? by (?!\w+ing\b|night|day|scent"
+            rf"|(?:the )?{_SOME_TIME}){_NAME}",
+            rf"\b(?:the (?:creation|work) of|credit\b.*? goes to|owes its \w++ to) {_NAME}",
+            rf"{_NOT_LATER}(?=.*{_BRED_IT})(?:.*(?:, |\bthat |\bit was |\d ))?([^,]+?){_BRED_IT}",
+        ),
+        r"^(?:the )?(?<value>.+?)(?: of (?<place>.+))?$",
+    ),
+    "original_work": Kind(
+        (
+            rf"{_NOT_LATER}(?>.*?(?<!later )\b(?:{_BRED}|kept|used|employed|trained|served)\b)"
+            r".*? (?:for(?! centuries| generations| \S++ years)|to(?! the | an? | this )|as an?)"
+            rf" {_WORK}",
+            rf"\b(?:purpose|job|task|role|work) was (?:to )?{_WORK}",
+            r"(?:^|, |that )(\w+ing\b[^,]*?) was its (?:first|original) (?:purpose|job|task)\b",
+        ),
+        separator=r" (?:and|but also) (?:to |for |(?=\w+ing ))",
+    ),
+    "ancestry": Kind(
+        (
+            rf"\b(?:descend\w*+|derive[sd]|stems|{_BRED}) (?:\w+ly )?from {_DOGS}",
+            rf"\b(?:cross(?:ed|es)? (?:with|between|of)|descendants? of) {_DOGS}",
+            rf"(?:(?:^|, |that |by )crossing|its (?:ancestry|descent|line) (?:back )?to) {_DOGS}",
+            rf"\b(?:ancestors|forebears|ancestry) (?:include[sd]?|were|are) {_LISTED_DOGS}",
+            rf"\bcounts {_DOGS} among its (?:ancestors|forebears)",
+        ),
+        r"^(?:the |an? )?(?<value>.+?)(?: from (?<place>.+))?$",
+        separator=",? (?:and|(?:crossed )?with) |, ",
+    ),
+    "stud_book": Kind(
+        (r"\b(stud book was (?:opened|founded|established)\b.*)",),
+        r"(?<value>stud book) was \w++(?: at (?<place>.+?))?(?: in (?<year>\d{3,4})|,|$)",
     ),
-    "original_work": rf"\b{_BRED}\b{_SAME_SENTENCE} for (?<value>\p{{Ll}}[^.;]*+)",
-    "ancestry": rf"\b(?:crossed with|descends from) (?<value>{_WORDS})(?: from {_PLACE}|{_END})",
-    "stud_book": rf"\b(?<value>stud book) was (?:opened|founded)(?: at {_PLACE})?(?: in {_YEAR})?",
-    "decline": (
-        rf"\b[Oo]nly (?<quantity>[0-9]+) (?:were left|remained|survived) after (?:an? |the )?"
-        rf"(?<value>{_WORDS})(?: in {_YEAR}|{_END})"
+    "decline": Kind(
+        (r"\bonly (\d++ (?:dogs )?(?:were left|remained|survived) after .+)",),
+        r"(?<quantity>\d++) .*? after (?:an? |the )?(?<value>.+?)(?: in (?<year>\d{3,4})|,|$)",
     ),
-    "keepers": rf"\bfamily of (?<value>{_WORDS}) kept\b",
+    "keepers": Kind((r"\bfamily of ([^,]+?) kept\b",)),
 }
 
 _FIELD_TYPES = {"value": "string", "place": "string", "year": "int", "quantity": "bigint"}
 
 
-def _facts_of_kind(kind: str, pattern: str) -> str:
-    """An array with one struct for each distinct match of the pattern in ``history``."""
-    groups = re.findall(r"\(\?<(\w+)>", pattern)
+def _any_case(pattern: str) -> str:
+    return literal(f"(?iU){pattern}")
+
+
+def _claim(sentence: str) -> str:
+    claim = f"trim(regexp_replace({sentence}, {_any_case(r'\s++')}, ' '))"
+    for pattern in _DISCARDED:
+        claim = f"regexp_replace({claim}, {_any_case(pattern)}, '')"
+    return claim
+
+
+def _facts_of_kind(name: str, kind: Kind) -> str:
+    """An array with one struct for each fact of the kind in ``claim``."""
+    found = (f"regexp_extract_all(claim, {_any_case(cue)}, 1)" for cue in kind.cues)
+    phrases = f"concat({', '.join(found)})"
+    if kind.separator:
+        phrases = f"flatten(transform({phrases}, list -> split(list, {_any_case(kind.separator)})))"
+
+    groups = re.findall(r"\(\?<(\w+)>", kind.details)
 
     def captured(field: str) -> str:
         if field not in groups:
             return "NULL"
-        return f"nullif(regexp_extract(passage, {literal(pattern)}, {groups.index(field) + 1}), '')"
+        group = groups.index(field) + 1
+        return f"nullif(regexp_extract(phrase, {_any_case(kind.details)}, {group}), '')"
 
-    fields = {name: f"try_cast({captured(name)} AS {to})" for name, to in _FIELD_TYPES.items()}
-    fact = struct_of(fact=literal(kind), **fields, evidence="passage")
-    passages = f"array_distinct(regexp_extract_all(history, {literal(pattern)}, 0))"
-    return f"transform({passages}, passage -> {fact})"
+    fields = {field: f"try_cast({captured(field)} AS {to})" for field, to in _FIELD_TYPES.items()}
+    fact = struct_of(fact=literal(name), **fields)
+    return f"transform(array_distinct({phrases}), phrase -> {fact})"
 
 
-def extract_facts(silver: DataFrame) -> DataFrame:
-    """One row per breed and distinct fact in its whole history text.
+def extract_facts(
+    texts: DataFrame, column: str = "history", keys: tuple[str, ...] = ("id", "breed_name")
+) -> DataFrame:
+    """One row per fact and distinct sentence of each whole text, with the text's ``keys``.
 
-    ``fact`` is the kind and ``value`` what was found. ``place``, ``year`` and ``quantity`` are
-    filled where the passage gives them.
+    ``fact`` is the kind, ``value`` what was found and ``evidence`` the sentence. ``place``,
+    ``year`` and ``quantity`` are filled where the sentence gives them.
     """
-    kinds = ", ".join(_facts_of_kind(kind, pattern) for kind, pattern in PATTERNS.items())
-    return silver.selectExpr("id", "breed_name", f"inline(concat({kinds}))")
+    sentences = f"explode(array_distinct(split({column}, {_any_case(_SENTENCE_END)})))"
+    facts = ", ".join(_facts_of_kind(name, kind) for name, kind in KINDS.items())
+    return (
+        texts.select(*keys, *named(evidence=sentences))
+        .select("*", *named(claim=_claim("evidence")))
+        .selectExpr(*keys, f"inline(concat({facts}))", "evidence")
+        .where("value IS NOT NULL")
+    )

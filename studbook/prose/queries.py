@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studbook.operators.quarantine import accepted_rows
-from studbook.plans.gold import screen
+from studbook.plans.gold import screen_in_place
 from studbook.plans.models import silver_of
 from studbook.prose import facts, topics, words
+from studbook.sources.tables import NOTES, read_table
 
 
 def keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten words that best characterize the accepted breeds of each group."""
-    return words.characteristic_words(accepted_rows(screen(silver_of(spark, data_dir))))
+    return words.characteristic_words(accepted_rows(screen_in_place(silver_of(spark, data_dir))))
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +27,8 @@ def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_fact_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read founders, era, original work, ancestry and setbacks out of the breed histories."""
     return facts.extract_facts(silver_of(spark, data_dir))
+
+
+def note_fact_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the same kinds of fact out of the freely written notes on the breeds' past."""
+    return facts.extract_facts(read_table(spark, data_dir, NOTES), "note", ("note_id", "id"))
