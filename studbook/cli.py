@@ -6,20 +6,20 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from studbook.catalogue import DEFAULT_DATASET
 from studbook.ingest.extract import FORMATS, extract
-from studbook.ingest.load import LoadReport, append_snapshot, load_responses
+from studbook.ingest.load import LoadReport, load_files, load_responses
 from studbook.jobs import all_jobs
 from studbook.plans.build import BuildError, BuildReport, build_warehouse
 from studbook.plans.models import MODELS
 from studbook.plans.refresh import refresh
+from studbook.reports import published
 from studbook.session import build_session
 from studbook.sources.exports import export_csv, export_json
 from studbook.sources.load_folders import stored_loads
 from studbook.sources.raw_table import RawTable, read_history
-from studbook.sources.responses import read_payload
 from studbook.sources.tables import HISTORY_SCHEMA, RESPONSE_SCHEMA
 from studbook.sources.warehouse import DEVELOPMENT, PRODUCTION, Warehouse
 from studbook.streaming import monitors
@@ -72,8 +72,10 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a raw table from an existing history, such as a compacted one."""
-    by_load = stored_loads(spark, args.history)
-    history = read_history(spark, args.history) if by_load else spark.read.parquet(args.history)
+    if stored_loads(spark, args.history):
+        history = read_history(spark, args.history)
+    else:
+        history = spark.read.parquet(args.history, mergeSchema=True)
     stored = _raw_table(spark, args).import_history(history)
     print(f"{stored.count()} rows imported")
 
@@ -84,11 +86,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the known fields of a saved JSON array of records to the raw table, as one load."""
-    records = read_payload(spark, args.file).selectExpr("*", "monotonically_increasing_id() AS _n")
-    raw = _raw_table(spark, args)
-    append_snapshot(records, raw, args.load_id, order="_n")
-    print(f"load {args.load_id} has {raw.rows_per_load([args.load_id])[args.load_id]} rows")
+    """Append saved JSON responses to the raw table, with all their fields, under one load id."""
+    report = load_files(args.path, _raw_table(spark, args), args.load_id)
+    print(f"load {args.load_id}: {report.appended_rows} new rows in {report.loaded_files} files")
+    if report.malformed_files:
+        raise SystemExit("\n".join(f"Malformed: {file}" for file in report.malformed_files))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,7 +122,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     if args.destination and "destination" not in inspect.signature(job).parameters:
         raise SystemExit(f"{args.job} stores nothing, so it takes no destination")
-    result = job(spark, args.data_dir, *filter(None, [args.destination]))
+    _deliver(job(spark, args.data_dir, *filter(None, [args.destination])), args)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report on the published gold tables, without reading the history."""
+    gold = _warehouse(spark, args)
+    try:
+        rows = published.report(gold, args.name) if args.name else published.standard_figures(gold)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from None
+    _deliver(rows, args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.output:
         result.show(args.rows, truncate=60)
     elif args.output.lower().endswith(".json"):
@@ -157,6 +172,10 @@ def _parser() -> argparse.ArgumentParser:
             "--blocking", action=argparse.BooleanOptionalAction, default=True, help=blocking
         )
 
+    def with_output(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--output", help="folder to write: Parquet, or by a .json or .csv suffix")
+        sub.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+
     sub = with_responses(command("extract", _extract))
     sub.add_argument("-o", "--output", default="breeds.json", help="default: %(default)s")
     sub.add_argument("-f", "--format", choices=FORMATS, help="default: by the output's suffix")
@@ -170,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--incremental", action="store_true", help="collapse only the new loads")
 
     sub = with_raw_table(command("append", _append))
-    sub.add_argument("file", help="JSON file that holds one response")
+    sub.add_argument("path", help="JSON file that holds one response, or a folder of them")
     sub.add_argument("--load-id", required=True, help="greater text means newer")
 
     sub = command("stream", _stream)
@@ -186,8 +205,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=jobs, metavar="job")
     sub.add_argument("data_dir", help="folder with breed_history.parquet and the other inputs")
     sub.add_argument("--destination", help="folder for the tables that the job itself stores")
-    sub.add_argument("--output", help="folder to write: Parquet, unless it ends in .json or .csv")
-    sub.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    with_output(sub)
+
+    sub = with_raw_table(command("report", _report))
+    sub.add_argument("name", nargs="?", choices=published.REPORTS, help="default: the usual five")
+    sub.add_argument("--target", default=PRODUCTION, help="default: %(default)s")
+    with_output(sub)
     return parser
 
 

@@ -6,7 +6,8 @@ from studbook.catalogue import MEASURES
 from studbook.operators.quantiles import profile_columns
 from studbook.plans import data_tests, gold, models
 from studbook.plans.models import dimension_of, silver_of
-from studbook.quality import measures, screening, spellings, violations
+from studbook.quality import measures, release, screening, spellings, violations
+from studbook.scratch import new_folder
 from studbook.sources.tables import ALLOWED_VALUES, HISTORY, LOAD_RUNS, RECORDS, read_table
 
 # How the test report abbreviates each relation.
@@ -116,6 +117,14 @@ def measure_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.propose_repairs(silver_of(spark, data_dir))
 
 
+def quarantine_release(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Repair impossible measures from confirmed values, and release the breeds that then pass."""
+    history = read_table(spark, data_dir, HISTORY)
+    return release.release_quarantined(history, destination or new_folder(spark, "release"))
+
+
 def group_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every group spelling ever loaded, with its canonical name."""
     return spellings.group_tokens(read_table(spark, data_dir, HISTORY))

@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studbook.plans.build import build_from_folder
 from studbook.plans.gold import attribute_table
 from studbook.plans.models import dimension_of, silver_of
-from studbook.reports import dashboard, longevity, sketches, traits
+from studbook.reports import dashboard, longevity, published, sketches, traits
 from studbook.scratch import new_folder
 from studbook.sources.keyed_table import KeyedTable
 from studbook.sources.tables import CHART_FILTERS, FLAG_RULES, HISTORY, read_table
+from studbook.sources.warehouse import Warehouse
+
+
+def published_gold_reports(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Publish gold, then list the figures of the standard analyses from those tables alone."""
+    warehouse = Warehouse(spark, destination or new_folder(spark, "warehouse"))
+    build_from_folder(warehouse, data_dir)
+    return published.standard_figures(warehouse)
 
 
 def longest_lived_breeds(spark: SparkSession, data_dir: str) -> DataFrame:

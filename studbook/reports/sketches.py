@@ -37,6 +37,9 @@ def breeds_per_slice(attributes: DataFrame) -> DataFrame:
         approx_family_breeds=f"hll_sketch_estimate({family_breeds})",
     )
     sliced = attributes.select("breed_id", "good_for_families", rows_of(slices))
+    # A row without a breed counts for nothing, but gives the total its row in an empty table too.
+    nobody = attributes.sparkSession.sql("SELECT 'all' AS dimension, 'all' AS value")
+    sliced = sliced.unionByName(nobody, allowMissingColumns=True)
     return sliced.groupBy("dimension", "value").agg(*estimates)
 
 

@@ -156,9 +156,9 @@ def test_a_saved_json_file_is_appended_once(spark, tmp_path, capsys):
     saved = tmp_path / "breeds.json"
     saved.write_text('[{"id": 1, "name": "Rover", "weight": {"metric": "3 - 6"}}, {"id": 1}]')
     command = ["append", str(saved), "--load-id", "1.50", "--destination", str(tmp_path)]
-    for _ in range(2):
+    for new_rows in (2, 0):
         assert main(command) == 0
-        assert capsys.readouterr().out == "load 1.50 has 2 rows\n"
+        assert capsys.readouterr().out == f"load 1.50: {new_rows} new rows in 1 files\n"
     stored = RawTable(spark, str(tmp_path)).read().select("id", "weight__metric")
     assert tuples(stored) == [("1", None), ("1", "3 - 6")]
 

@@ -22,10 +22,14 @@ def test_breeds_per_slice(spark, data_dir):
         SELECT dimension, value, count(DISTINCT breed_id),
             count(DISTINCT breed_id) FILTER (good_for_families)
         FROM (
-            UNPIVOT (SELECT *, 'all' AS "all" FROM gold_breed_attributes)
-            ON breed_group, trait, weight_class, "all" INTO NAME dimension VALUE value
+            UNPIVOT (FROM gold_breed_attributes)
+            ON breed_group, trait, weight_class INTO NAME dimension VALUE value
         )
         GROUP BY ALL
+        UNION ALL
+        SELECT 'all', 'all', count(DISTINCT breed_id),
+            count(DISTINCT breed_id) FILTER (good_for_families)
+        FROM gold_breed_attributes
     """
     wanted = [(*key, about(n), about(family)) for *key, n, family in exact(data_dir, slices)]
     assert tuples(queries.approx_breeds_per_slice(spark, data_dir)) == wanted
