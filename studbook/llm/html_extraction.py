@@ -23,6 +23,7 @@ SMOOTHING_LINES = 1.0
 HEADLINE_WEIGHT, HEADLINE_REACH = 4, 3
 MENU_LINKS = 3
 WRAPPER_CHARS = 200
+SIGNATURE_CHARS = 60
 
 # The tags, roles, and words of a class or id, by which pages mark what surrounds the article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav search".split())
@@ -44,6 +45,7 @@ COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+_HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _PAGE_TAGS = ("html", "body")
 _CONTAINER_TAGS = frozenset([*_PAGE_TAGS, "article", "center", "div", "form", "main", "section"])
 
@@ -116,10 +118,10 @@ def _is_article(block: Element) -> bool:
 
 
 def _is_furniture(block: Element, first_line: Line) -> bool:
-    if block.tag in _PAGE_TAGS or _is_main(block):
+    if block.tag in (*_PAGE_TAGS, *_HEADING_TAGS) or _is_main(block):
         return False
     opens_comments = (
-        first_line.block.tag in ("h2", "h3", "h4")
+        first_line.block.tag in _HEADING_TAGS[1:]
         and first_line.block.parent is block
         and COMMENTS_HEADING.fullmatch(first_line.text)
     )
@@ -127,6 +129,24 @@ def _is_furniture(block: Element, first_line: Line) -> bool:
     return bool(block.tag in FURNITURE_TAGS or block.tag == "form" or marked or opens_comments)
 
 
+def _threads(lines: list[Line], blocks: list[Element]) -> set[Element]:
+    """The blocks that, after a heading at most, hold only texts that open with a signature."""
+    posts = defaultdict(list)
+    for block in blocks[1:]:
+        first = lines[block.start]
+        is_signed = len(first.text) <= SIGNATURE_CHARS and first.block.tag not in _HEADING_TAGS
+        is_prose = first.block.tag == "p" and not (first.links or first.block.names)
+        if block.tag in ("div", "article") and block.end - block.start > 1:
+            posts[block.parent] += [block] if is_signed and not is_prose else []
+
+    def is_thread(parent: Element, signed: list[Element]) -> bool:
+        heading = lines[parent.start].block.tag in _HEADING_TAGS[1:]
+        covered = heading + sum(post.end - post.start for post in signed)
+        return covered == parent.end - parent.start and heading + len(signed) > 1
+
+    return {parent for parent, signed in posts.items() if is_thread(parent, signed)}
+
+
 def _eligible(
     lines: list[Line], blocks: list[Element], chars: np.ndarray, headlines: np.ndarray
 ) -> np.ndarray:
@@ -145,10 +165,13 @@ def _eligible(
         return block.tag not in FURNITURE_TAGS and is_large and has_title
 
     def comments_on_the_article(block: Element) -> bool:
-        # That is what an article means which follows the text of another and lies within it.
+        # That is also what an article means which follows the text of another and lies within it.
         follows = bool(titled) and core.start + HEADLINE_REACH <= block.start < core.end
-        return block.tag == "article" and follows and not headlines[block.lines].any()
+        is_reply = block in threads and block.start > opening or block.tag == "article" and follows
+        return is_reply and not headlines[block.lines].any()
 
+    threads = _threads(lines, blocks)
+    opening = headlines.argmax() + 1 if headlines.any() else len(lines)
     eligible = np.ones(len(lines), bool)
     for block in blocks:
         is_marked = _is_furniture(block, lines[block.start]) or comments_on_the_article(block)
@@ -174,21 +197,21 @@ def _regions(lines: list[Line], blocks: list[Element], linked: np.ndarray) -> li
             return False
         opening = lines[block.parent.start].block
         under_headline = opening.tag == "h1" and opening.parent is block.parent
-        is_section = block.tag == "section" and not block.words
+        is_section = block.tag == "section" and not block.names
         return (under_headline or is_section) and not linked[block.lines].any()
 
     kinds: dict[tuple, int] = {}
     kind: dict[Element | None, int] = {None: -1}
     region: dict[Element | None, Hashable] = {None: None}
     for block in blocks:
-        kind[block] = kinds.setdefault((kind[block.parent], block.tag, block.words), len(kinds))
+        kind[block] = kinds.setdefault((kind[block.parent], block.tag, block.names), len(kinds))
         outer, is_one_line = region[block.parent], block.end - block.start == 1
         in_article = isinstance(outer, Element) and _is_article(outer)
         in_main = isinstance(outer, Element) and _is_main(outer) and not _is_article(block)
         contains = block.tag in _CONTAINER_TAGS or block.tag == "td" and not is_one_line
         if in_article or in_main or not contains or is_part_of_parent(block):
             region[block] = outer
-        elif _is_article(block) or _is_main(block) or not (block.words or is_one_line):
+        elif _is_article(block) or _is_main(block) or not (block.names or is_one_line):
             region[block] = block
         else:
             region[block] = kind[block]
@@ -214,13 +237,16 @@ def _elect_region(regions: list[list[int]], votes: np.ndarray, headlines: np.nda
 
 
 def _menus(lines: list[Line], linked: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """Which lines are mostly links, in a run of several links that dense text does not carry."""
+    """Which runs of link lines are boxed, are a bar, or are a list that no dense text carries."""
+
+    def is_bar(line: Line) -> bool:
+        return line.links >= MENU_LINKS and len(line.text) - line.link_chars <= 3 * line.links
+
     menus = linked.copy()
-    for start, end in np.flatnonzero(np.diff(menus, prepend=False, append=False)).reshape(-1, 2):
-        links = [line.links for line in lines[start:end]]
-        bare = any(
-            line.links >= MENU_LINKS and len(line.text) - line.link_chars <= 3 * line.links
-            for line in lines[start:end]
-        )
-        menus[start:end] = bare or sum(links) >= MENU_LINKS and not dense[start:end].all()
+    for start, end in np.flatnonzero(np.diff(linked, prepend=False, append=False)).reshape(-1, 2):
+        run = lines[start:end]
+        around = filter(None, [run[0].block, run[0].block.parent])
+        is_boxed = any(box.tag == "div" and start <= box.start and box.end <= end for box in around)
+        is_list = sum(line.links for line in run) >= MENU_LINKS and not dense[start:end].all()
+        menus[start:end] = is_boxed or is_list or any(map(is_bar, run))
     return menus

@@ -44,9 +44,11 @@ _OPEN_MARKUP = re.compile("<[A-Za-z/!?]")
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the words of its class, id and role, and the lines ``start`` to ``end``."""
+    """An element that spans the lines from ``start`` up to ``end``."""
 
     tag: str
+    names: str = ""
+    """Its class and id, which ``words`` has taken apart."""
     words: frozenset[str] = frozenset()
     role: str = ""
     parent: "Element | None" = None
@@ -117,6 +119,7 @@ class _LineParser(HTMLParser):
         if given:
             element.role = (given.get("role") or given.get("itemprop", "")).lower()
             names = _QUALIFIER.sub("", f"{given.get('class', '')} {given.get('id', '')}")
+            element.names = names.strip()
             element.words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
         inline_advert = not element.is_block and not ADVERT_WORDS.isdisjoint(element.words)
         element.silent = outer.silent or tag in SILENT or inline_advert or _is_hidden(tag, given)
