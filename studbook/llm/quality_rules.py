@@ -35,7 +35,7 @@ def learn_quality_rules(
     known = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
     verdicts = known.dropna().groupBy("id").agg((F.min("label") == 0).alias("bad"))
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-    present = verdicts.join(texts.select("id").distinct(), "id", "left_semi")
+    present = texts.select("id").join(verdicts, "id").distinct()
     drawn = present.orderBy(F.xxhash64("id"), "id").limit(max_examples)
 
     names = list(text_ratios(F.col("counts")))
