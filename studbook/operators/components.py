@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame
 
 from studbook.functions.sql import named, rows_of, struct_of
 from studbook.operators.joins import Lookup, lookup_join
-from studbook.scratch import checkpoint, checkpoint_measured
+from studbook.scratch import staging
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` in the edges (``a``, ``b``), a ``component`` named after some member."""
-    edges, merges = checkpoint(edges.select("a", "b")), []
-    for seed in count():
-        merges.append(Lookup(_choose_leaders(edges, seed)))
-        edges, left = checkpoint_measured(_remaining_edges(edges, merges[-1]), edges="count(*)")
-        if not left["edges"]:
-            break
+    merges = []
+    with staging(edges.sparkSession) as stage:
+        edges = stage(edges.select("a", "b"))
+        for seed in count():
+            merges.append(Lookup(_choose_leaders(edges, seed)))
+            edges = stage(_remaining_edges(edges, merges[-1]))
+            if edges.isEmpty():
+                break
 
     components = merges.pop().table.toDF("node", "component")
     for merge in reversed(merges):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from studbook.functions.sql import listed, named, quoted
 from studbook.operators.joins import Lookup, union_all
-from studbook.scratch import checkpoint, checkpoint_measured
+from studbook.scratch import checkpoint_measured, staging
 
 
 def _baskets(df: DataFrame, items: str, **counts: str) -> tuple[DataFrame, int]:
@@ -57,16 +57,14 @@ def frequent_itemsets(
     threshold = max(min_rows, math.ceil(min_share * total))
     sums = named(**{name: f"sum({name})" for name in ("support", *counts)})
 
-    rests, levels = baskets.selectExpr("*", "slice(basket, 1, 0) AS itemset"), []
-    while True:
+    def frequent_extensions(rests: DataFrame) -> Lookup:
         extended = rests.selectExpr("*", "explode(basket) AS item").groupBy("itemset", "item")
         frequent = extended.agg(*sums).where(f"support >= {threshold}")
         found = named(found=f"collect_list(struct({listed(['item', 'support', *counts])}))")
-        level = Lookup(frequent.groupBy("itemset").agg(*found))
-        levels.append(level.table.selectExpr("itemset", "inline(found)"))
-        if level.is_empty:
-            return union_all(levels).selectExpr(_EXTENDED, "support", *counts)
-        rests = checkpoint(
+        return Lookup(frequent.groupBy("itemset").agg(*found))
+
+    def following(rests: DataFrame, level: Lookup) -> DataFrame:
+        return (
             level.join_to(rests, ["itemset"], spread_by=["basket"])
             .selectExpr("* EXCEPT (basket, found)", "array_intersect(basket, found.item) AS basket")
             .selectExpr("*", _EACH_ITEM)
@@ -74,3 +72,12 @@ def frequent_itemsets(
             .groupBy(F.expr(_EXTENDED), *named(basket=_LATER_ITEMS))
             .agg(*sums)
         )
+
+    rests = baskets.selectExpr("*", "slice(basket, 1, 0) AS itemset")
+    levels = [frequent_extensions(rests)]
+    with staging(df.sparkSession) as stage:
+        while not levels[-1].is_empty:
+            rests = stage(following(rests, levels[-1]))
+            levels.append(frequent_extensions(rests))
+    found = union_all(level.table for level in levels).selectExpr("itemset", "inline(found)")
+    return found.selectExpr(_EXTENDED, "support", *counts)

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
@@ -26,7 +25,7 @@ from studbook.plans.models import (
     gold_inputs,
 )
 from studbook.plans.silver import silver_view_query
-from studbook.scratch import staged
+from studbook.scratch import staging
 from studbook.sources.load_folders import as_written
 from studbook.sources.raw_table import in_usual_order
 from studbook.sources.tables import HISTORY, parquet_relation, table_path
@@ -102,14 +101,13 @@ def _publish_tables(
 
 
 def _layers(
-    warehouse: Warehouse, source: str, silver: DataFrame | None, stages: ExitStack
+    warehouse: Warehouse, source: str, silver: DataFrame | None, stage: Callable
 ) -> Iterator[dict[str, DataFrame]]:
     """Publish one layer each time the caller asks for the next."""
     yield {RAW: warehouse.spark.sql(f"SELECT * FROM {source}")}
     bronze = publish_bronze(warehouse, source)
     view = publish_silver(warehouse, bronze)
-    needed = gold_inputs(view if silver is None else silver)
-    collapsed = stages.enter_context(staged(warehouse.spark, needed))
+    collapsed = stage(gold_inputs(view if silver is None else silver))
     yield {BRONZE: bronze, SILVER: collapsed}
     yield _publish_tables(warehouse, screen_in_place(collapsed), FROM_SILVER)
     yield _publish_tables(warehouse, warehouse.read(DIMENSION), FROM_DIMENSION)
@@ -135,8 +133,8 @@ def build_warehouse(
             log.log(level, "%s: %s", outcome.status, _describe_test(outcome))
             report.tests.append(outcome)
 
-    with ExitStack() as stages:
-        for layer in _layers(warehouse, source, silver, stages):
+    with staging(warehouse.spark) as stage:
+        for layer in _layers(warehouse, source, silver, stage):
             report.relations |= layer
             if blocking:
                 test(layer)

@@ -52,13 +52,7 @@ class SilverStore:
         A ledger records the fetches of each load once it is merged. A restarted run skips them,
         yet still picks up a page that lands after the rest of its load.
         """
-        if stored_loads(self.spark, self.ledger_path):
-            merged = read_all_loads(self.spark, self.ledger_path, FETCH_KEY_SCHEMA)
-            merged = merged.withColumnRenamed("load_id", "merged_load").distinct()
-            # Copies go first, or all deliveries of one fetch would meet in one task of the join.
-            responses = responses.dropDuplicates(["fetch_id"]).join(merged, "fetch_id", "left")
-            responses = responses.where("merged_load IS NULL").drop("merged_load")
-        with staged(self.spark, judge_fetches(responses)) as fetches:
+        with staged(self.spark, judge_fetches(self.unmerged(responses))) as fetches:
             load_ids = triage(fetches, self.quarantine_path).load_ids
             for load_id in load_ids:
                 load = fetches.where(F.col("load_id") == load_id)
@@ -67,6 +61,14 @@ class SilverStore:
                 log.info("Merged load %s", load_id)
         return load_ids
 
+    def unmerged(self, responses: DataFrame) -> DataFrame:
+        """The responses of the fetches that the ledger does not have."""
+        if not stored_loads(self.spark, self.ledger_path):
+            return responses
+        merged = read_all_loads(self.spark, self.ledger_path, FETCH_KEY_SCHEMA)
+        # Copies go first, or all deliveries of one fetch would meet in one task of the join.
+        return responses.dropDuplicates(["fetch_id"]).join(merged, "fetch_id", "left_anti")
+
     def catch_up(self, raw: RawTable) -> list[str]:
         """Merge the loads of a raw table that are new or have grown since the last call.
 

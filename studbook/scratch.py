@@ -5,8 +5,8 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -79,3 +79,14 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
     finally:
         file_system, location = files.locate(spark, path)
         file_system.delete(location, True)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that makes any number of frames ``staged`` until the end of the block.
+
+    A loop of joins needs this rather than checkpoints. Those inherit the estimate of their size,
+    which then grows so fast that the optimizer never finishes multiplying it.
+    """
+    with ExitStack() as stages:
+        yield lambda df: stages.enter_context(staged(spark, df))

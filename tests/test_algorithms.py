@@ -31,6 +31,13 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert sorted(map(sorted, found.values())) == [sorted(chain), list(star), ring, loop]
 
 
+def test_components_finish_on_a_chain_that_takes_many_passes(spark):
+    chain = spark.range(50_000).selectExpr("id AS a", "id + 1 AS b")
+    assert tuples(connected_components(chain).groupBy("component").count().select("count")) == [
+        (50_001,)
+    ]
+
+
 def test_one_edit_pairs_are_all_found_once(spark):
     def edits(text):
         splits = [(text[:at], text[at:]) for at in range(len(text) + 1)]

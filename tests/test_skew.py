@@ -11,7 +11,9 @@ from studbook.operators.collapse import latest_non_null, latest_row
 from studbook.operators.joins import Lookup, lookup_join
 from studbook.operators.quantiles import order_statistics
 from studbook.operators.ranking import duplicate_rank, mark_first
+from studbook.plans.incremental import SilverStore
 from studbook.scratch import checkpoint
+from tests.made_up_tables import response, response_frame
 from tests.support import tuples
 
 BY_KEY = "PARTITION BY key ORDER BY position"
@@ -114,3 +116,12 @@ def test_salted_join_spreads_the_hot_key_over_tasks(spark, events, as_if_huge, s
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     assert Lookup(spark.range(1000)).is_small
     assert not Lookup(spark.range(40).selectExpr("id", "repeat(id, 1000000) AS text")).is_small
+
+
+def test_copies_of_a_fetch_merge_before_they_are_shuffled_to_the_ledger(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = SilverStore(spark, str(tmp_path))
+    store.merge_responses(response_frame(spark, response(1, [])))
+    pending = store.unmerged(response_frame(spark, *[response(1, []), response(2, [])] * 50))
+    plan = pending._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate") and pending.count() == 1
