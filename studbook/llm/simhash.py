@@ -6,7 +6,11 @@ minimum are verified by their bit distance, so no link is missed and none is fal
 
 One index over everything would have lists that grow with the corpus. It is therefore sharded by a
 few anchor bytes, chosen so that any 8 - d positions contain an anchor. Equal fingerprints enter
-once, a crowded shard is divided into tiles, and a task emits a spanning forest instead of pairs.
+once, and a task emits a spanning forest instead of pairs.
+
+A large group of near copies crowds a few shards. Those are first searched in separate tiles, which
+connects nearly all of the group. Only what is then outside a shard's largest component must still
+meet the whole shard, again in tiles.
 """
 
 from collections.abc import Iterator
@@ -23,7 +27,7 @@ from studbook.functions.sql import named
 from studbook.llm.frames import bytes_of, document_key, spare_name
 from studbook.llm.tasks import Batches, map_batches, ranges, row_function, whole_groups
 from studbook.operators.components import connected_components
-from studbook.operators.joins import lookup_join
+from studbook.operators.joins import Lookup, lookup_join
 from studbook.scratch import checkpoint, checkpoint_measured
 
 SHINGLE_WORDS = 4
@@ -102,9 +106,8 @@ def _with_leaders(
     merged = rows.groupBy("fingerprint").agg(*named(leader="min(doc)", copies="count(*)"))
     distinct, size = checkpoint_measured(merged, fingerprints="count(*)")
 
-    links = _links(distinct.select("fingerprint"), size["fingerprints"], max_distance)
-    components = connected_components(links).toDF("fingerprint", "component")
-    shared = distinct.join(components, "fingerprint", "left")
+    linked = linked_fingerprints(distinct.select("fingerprint"), size["fingerprints"], max_distance)
+    shared = distinct.join(linked, "fingerprint", "left")
     shared = shared.where("copies > 1 OR component IS NOT NULL")
     shared = shared.withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = shared.groupBy("component").agg(*named(leader="min(leader)"))
@@ -114,8 +117,8 @@ def _with_leaders(
     return joined.withColumn("leader", F.coalesce("leader", "doc"))
 
 
-def _links(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
-    """Edges (``a``, ``b``) that connect exactly the fingerprints that chains of links connect."""
+def linked_fingerprints(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
+    """Of ``count`` distinct fingerprints, those with a link, each with its ``component``."""
     width = 2
     while count > SHARD_FINGERPRINTS * 256**width:
         width += 1
@@ -124,20 +127,47 @@ def _links(fingerprints: DataFrame, count: int, max_distance: int) -> DataFrame:
     members = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     members = members.select("*", *named(shard="xxhash64(mask, fingerprint & mask)"))
 
-    # A crowded shard is dealt into blocks of half a tile, and every two blocks meet in one tile.
-    crowded = members.groupBy("shard").count().where(F.col("count") > TILE_FINGERPRINTS)
-    crowded = crowded.select("shard", *named(blocks=f"ceil(2 * count / {TILE_FINGERPRINTS})"))
-    members = lookup_join(members, crowded, ["shard"], "left", spread_by=["fingerprint"])
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
-    meetings = F.transform(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own),
-        lambda other: F.xxhash64("shard", F.least(own, other), F.greatest(own, other)),
+    def links(tiled: DataFrame) -> DataFrame:
+        in_order = tiled.repartition("tile").sortWithinPartitions("tile", "fingerprint")
+        search = partial(_search_tiles, width=width, max_distance=max_distance)
+        return map_batches(in_order, search, "a long, b long").distinct()
+
+    crowded = Lookup(members.groupBy("shard").count().where(F.col("count") > TILE_FINGERPRINTS))
+    members = crowded.join_to(members, ["shard"], "left", spread_by=["fingerprint"])
+    part = f"pmod(xxhash64(shard, fingerprint), ceil(count / {TILE_FINGERPRINTS}))"
+    apart = members.select(*named(tile=f"xxhash64(shard, {part})"), "mask", "fingerprint")
+    found = connected_components(links(apart)).toDF("fingerprint", "component")
+    if crowded.is_empty:
+        return found
+
+    found = checkpoint(found)
+    crowd = members.where("count IS NOT NULL").join(found, "fingerprint", "left")
+    edges = found.toDF("a", "b").unionByName(links(_outsider_tiles(crowd)))
+    return connected_components(edges).toDF("fingerprint", "component")
+
+
+def _outsider_tiles(crowd: DataFrame) -> DataFrame:
+    """Tiles in which all of a shard meets its members that are not in its largest component.
+
+    The members are dealt into blocks of half a tile, those of the outsiders first.
+    """
+    crowd = crowd.withColumn("component", F.coalesce("component", "fingerprint"))
+    half = TILE_FINGERPRINTS // 2
+    layout = named(
+        largest="max(struct(count, component)).component",
+        outer_blocks=f"ceil((sum(count) - max(count)) / {half})",
+        inner_blocks=f"ceil(max(count) / {half})",
+    )
+    shards = crowd.groupBy("shard", "component").count().groupBy("shard").agg(*layout)
+    open_shards = shards.where("outer_blocks > 0")
+    inside, draw = "component = largest", "xxhash64(fingerprint)"
+    blocks = named(
+        own=f"if({inside}, outer_blocks + pmod({draw}, inner_blocks), pmod({draw}, outer_blocks))",
+        other=f"explode(sequence(0, outer_blocks + if({inside}, 0, inner_blocks) - 1))",
     )
-    tiles = F.explode(F.coalesce(meetings, F.array("shard"))).alias("tile")
-    tiled = members.select(tiles, "mask", "fingerprint").repartition("tile")
-    search = partial(_search_tiles, width=width, max_distance=max_distance)
-    in_order = tiled.sortWithinPartitions("tile", "fingerprint")
-    return map_batches(in_order, search, "a long, b long").distinct()
+    tile = named(tile="xxhash64(shard, least(own, other), greatest(own, other))")
+    dealt = lookup_join(crowd, open_shards, ["shard"], spread_by=["fingerprint"])
+    return dealt.select("*", *blocks).select(*tile, "mask", "fingerprint")
 
 
 def anchor_masks(max_distance: int, width: int) -> Iterator[int]:

@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
@@ -74,6 +75,21 @@ def test_no_tiling_or_anchor_width_changes_the_groups(spark, monkeypatch, tile,
     assert same_rows(groups, [(d[0], leaders[d][0]) for d in documents])
 
 
+def test_a_dense_cloud_and_its_stragglers_are_linked_exactly(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE_FINGERPRINTS", 64)
+    draw, loose_bits = random.Random(0), range(0, 63, 2)
+    flips = (draw.sample(loose_bits, draw.choice([2, 3, 4, 7, 9])) for _ in range(4000))
+    prints = np.unique([sum(1 << bit for bit in bits) for bits in flips])
+    close, roots = np.bitwise_count(prints[:, None] ^ prints) <= 4, np.arange(len(prints))
+    while (roots != (lower := np.where(close, roots, len(roots)).min(axis=1))).any():
+        roots = lower
+
+    table = frame(spark, [(value,) for value in prints.tolist()], "fingerprint long")
+    found = dict(simhash.linked_fingerprints(table, len(prints), 4).collect())
+    components = [found.get(value, value) for value in prints.tolist()]
+    assert 100 < len(set(roots)) == len(set(components)) == len(set(zip(roots, components)))
+
+
 def test_one_row_of_each_group_stays(spark, as_if_huge):
     documents = AWKWARD_DOCUMENTS + [(n, prose(30).upper()) for n in range(30, 60)]
     _, leaders = brute_force(documents)
