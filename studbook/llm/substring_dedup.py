@@ -3,9 +3,10 @@
 One suffix array of a corpus takes many times its size, so the work is divided by anchor:
 
 1. Each run of windows sends only its anchor. A run whose anchor is unique holds no repeat.
-2. The other runs, the suspects, are cut from their texts as pieces. Of equal pieces the earliest
-   stays, which merges any number of copies before they are shuffled.
-3. An anchor with too many different pieces for one task is replaced by anchors of longer grams.
+2. The other runs, the suspects, are cut from their texts as passages. Of equal passages only the
+   earliest goes on, and any number of copies merge before they are shuffled.
+3. Passages are divided into one piece per anchor, and equal pieces merge likewise. The pieces of an
+   anchor that has too many for one task are divided again, by anchors of longer grams.
 4. Each task sorts the suffixes of its pieces by bucket-pointer refinement. A bucket is then a set
    of equal windows, and the earliest of them is reported.
 5. A suspect window that nobody reported also starts earlier, and its bytes go.
@@ -13,8 +14,6 @@ One suffix array of a corpus takes many times its size, so the work is divided b
 Hashes only decide what meets where. What is equal is decided on the bytes.
 """
 
-from collections.abc import Callable, Iterable
-from contextlib import ExitStack
 from functools import partial
 from itertools import batched
 
@@ -29,7 +28,7 @@ from studbook.llm.frames import bytes_of, document_key, with_joined_findings
 from studbook.llm.suffix_array import sort_suffixes
 from studbook.llm.tasks import Batches, map_batches, ranges, row_function, whole_groups
 from studbook.operators.joins import Lookup, union_all
-from studbook.scratch import checkpoint, staged
+from studbook.scratch import checkpoint, staging
 
 WINDOW_BYTES = 100
 # The most bytes of different pieces that one anchor may bring to a task before it is divided.
@@ -38,7 +37,6 @@ ANCHOR_BYTES = 1 << 19
 GRAM_SHARES = (0.32, 0.64, 0.88, 1.0)
 
 _PIECES_PER_SORT = 512
-_PIECES_PER_BATCH = 4096
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -78,26 +76,20 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """For each ``doc`` with repeats, the ``borders`` at which its removed spans start and end."""
     spark = texts.sparkSession
     first_gram, *longer_grams = sorted({max(round(share * window), 1) for share in GRAM_SHARES})
-    with ExitStack() as stages:
-
-        def stage(df: DataFrame) -> DataFrame:
-            return stages.enter_context(staged(spark, df))
-
+    with staging(spark) as stage:
         suspects = stage(_suspects(texts, window, first_gram))
-        pieces = stage(_earliest_pieces(texts.join(suspects, "doc"), _suspect_runs, window))
-        divided = []
+        passages = stage(_passages(texts, suspects, window))
+        pieces, settled = stage(_divided(passages, window, first_gram)), []
         for gram in longer_grams:
             sizes = pieces.groupBy("anchor").agg(F.sum("size").alias("size"))
             crowded = Lookup(sizes.where(F.col("size") > ANCHOR_BYTES).select("anchor"))
             if crowded.is_empty:
                 break
             matched = partial(crowded.join_to, pieces, ["anchor"], spread_by=["doc", "start"])
-            divided.append(matched("left_anti"))
-            too_many = matched("left_semi").sortWithinPartitions("doc", "start", "size")
-            finer = partial(_finer_runs, window=window, gram=gram)
-            pieces = stage(_earliest_pieces(too_many, finer, window))
+            settled.append(matched("left_anti"))
+            pieces = stage(_divided(matched("left_semi"), window, gram))
 
-        firsts = _first_windows(union_all([*divided, pieces]), window)
+        firsts = _first_windows(union_all([*settled, pieces]), window)
         borders = row_function(spark, partial(_span_borders, window=window), "array<long>")
         found = borders("starts", "counts", "firsts.start", "firsts.windows").alias("borders")
         spans = checkpoint(suspects.join(firsts, "doc", "left").select("doc", found))
@@ -109,7 +101,7 @@ def _schema(keyed: DataFrame, columns: str) -> str:
 
 
 def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """Per ``doc``, the ``starts``, window ``counts`` and ``anchors`` of runs that may repeat."""
+    """Per ``doc``, the ``starts`` and window ``counts`` of the runs that may repeat, in order."""
 
     def send_anchors(batches: Batches) -> Batches:
         for batch in batches:
@@ -128,49 +120,52 @@ def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
     runs = map_batches(texts.sortWithinPartitions("doc"), send_anchors, schema)
     meeting = Window.partitionBy("anchor", F.expr("if(sent, 0, hash(doc, start))"))
     suspect = F.col("known") | (F.count("*").over(meeting) > 1)
-    gathered = F.collect_set(F.struct("start", "windows", "anchor")).alias("runs")
-    per_document = runs.withColumn("suspect", suspect).where("suspect").groupBy("doc").agg(gathered)
-    lists = named(starts="runs.start", counts="runs.windows", anchors="runs.anchor")
-    return per_document.select("doc", *lists)
-
-
-# A run as its text's row in the batch, its start there and in the document, its windows and anchor.
-_Run = tuple[int, int, int, int, int]
+    gathered = named(runs="sort_array(collect_set(struct(start, windows)))")
+    per_document = runs.withColumn("suspect", suspect).where("suspect").groupBy("doc")
+    lists = named(starts="runs.start", counts="runs.windows")
+    return per_document.agg(*gathered).select("doc", *lists)
 
 
-def _suspect_runs(batch: pa.RecordBatch, texts: list[bytes]) -> Iterable[_Run]:
-    rows = batch["starts"].value_parent_indices().to_numpy().tolist()
-    starts, counts, anchors = (
-        batch[name].flatten().to_numpy().tolist() for name in ("starts", "counts", "anchors")
-    )
-    return zip(rows, starts, starts, counts, anchors)
+def _passages(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+    """The different ``bytes`` of whole stretches of suspect windows, each where it is first."""
 
+    def stretches(text: bytes, starts: np.ndarray, counts: np.ndarray) -> list[tuple[int, bytes]]:
+        ends = np.maximum.accumulate(starts + counts)
+        gaps = starts[1:] > ends[:-1]
+        bounds = zip(starts[np.append(True, gaps)].tolist(), ends[np.append(gaps, True)].tolist())
+        return [(start, text[start : end + window - 1]) for start, end in bounds]
 
-def _finer_runs(
-    batch: pa.RecordBatch, texts: list[bytes], window: int, gram: int
-) -> Iterable[_Run]:
-    piece_starts = batch["start"].to_numpy()
-    for runs in anchor_runs(texts, window, gram):
-        in_document = piece_starts[runs.text] + runs.start
-        columns = (runs.text, runs.start, in_document, runs.windows, runs.anchor)
-        yield from zip(*(values.tolist() for values in columns))
+    cut = row_function(texts.sparkSession, stretches, "array<struct<start: long, bytes: binary>>")
+    found = texts.join(suspects, "doc").select("doc", F.inline(cut("bytes", "starts", "counts")))
+    return _earliest(found, "bytes")
 
 
-def _earliest_pieces(texts: DataFrame, find_runs: Callable, window: int) -> DataFrame:
-    """The different ``bytes`` of the runs, each with its ``anchor`` and its earliest place."""
+def _divided(pieces: DataFrame, window: int, gram: int) -> DataFrame:
+    """The pieces cut into one per run of windows, each different one with its ``anchor``."""
 
-    def cut_pieces(batches: Batches) -> Batches:
+    def divide(batches: Batches) -> Batches:
         for batch in batches:
-            data = batch["bytes"].to_pylist()
-            for runs in batched(find_runs(batch, data), _PIECES_PER_BATCH):
-                rows, _, starts, _, anchors = map(list, zip(*runs))
-                cuts = [data[row][at : at + count + window - 1] for row, at, _, count, _ in runs]
-                columns = [batch["doc"].take(rows), starts, anchors, cuts]
-                yield pa.record_batch(columns, ["doc", "start", "anchor", "bytes"])
-
-    pieces = map_batches(texts, cut_pieces, _schema(texts, "start long, anchor long, bytes binary"))
-    earliest = pieces.groupBy("anchor", "bytes").agg(F.min(F.struct("doc", "start")).alias("at"))
-    return earliest.select("at.*", "anchor", "bytes", F.length("bytes").alias("size"))
+            data, offsets = batch["bytes"].to_pylist(), batch["start"].to_numpy()
+            for runs in anchor_runs(data, window, gram):
+                ends, first = runs.start + runs.windows + window - 1, {}
+                bounds = zip(runs.text.tolist(), runs.start.tolist(), ends.tolist())
+                for number, (row, start, end) in enumerate(bounds):
+                    first.setdefault(data[row][start:end], number)
+                if kept := list(first.values()):
+                    rows = runs.text[kept]
+                    places = [batch["doc"].take(rows), offsets[rows] + runs.start[kept]]
+                    columns = [*places, runs.anchor[kept], list(first)]
+                    yield pa.record_batch(columns, ["doc", "start", "anchor", "bytes"])
+
+    # In corpus order, the first of equal pieces in a block is their earliest.
+    in_order = pieces.select("doc", "start", "bytes").sortWithinPartitions("doc", "start")
+    cuts = map_batches(in_order, divide, _schema(pieces, "start long, anchor long, bytes binary"))
+    return _earliest(cuts, "anchor", "bytes").withColumn("size", F.length("bytes"))
+
+
+def _earliest(pieces: DataFrame, *keys: str) -> DataFrame:
+    merged = pieces.groupBy(*keys).agg(F.min(F.struct("doc", "start")).alias("at"))
+    return merged.select("at.*", *keys)
 
 
 def _first_windows(pieces: DataFrame, window: int) -> DataFrame:
