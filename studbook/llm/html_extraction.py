@@ -38,6 +38,8 @@ FURNITURE_WORDS = ADVERT_WORDS.union(
     replies reply respond share sharing sidebar signup social subscribe toolbar topbar
     widget""".split()
 )
+# Beside one of these, "header" means the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # The heading of a section of reader comments, in English, German, French and Spanish.
 COMMENTS_HEADING = re.compile(
     r"[\d\W]*((reader )?comments?|leave a (comment|reply)"
@@ -83,7 +85,8 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     ratios = np.log1p(chars * eligible / np.maximum([line.tags for line in lines], 1))
     dense = dense_lines(smoothed(ratios, smoothing))
     linked = eligible & np.array([2 * line.link_chars > len(line.text) for line in lines])
-    region = _elect_region(_regions(lines, blocks, linked), chars * eligible * dense, headlines)
+    votes = chars * eligible * dense
+    region = _elect_region(_regions(lines, blocks, linked), votes, headlines & eligible)
 
     chosen = np.zeros(len(lines), bool)
     chosen[region] = (eligible & ~_menus(lines, linked, dense) | headlines)[region]
@@ -125,7 +128,8 @@ def _is_furniture(block: Element, first_line: Line) -> bool:
         and first_line.block.parent is block
         and COMMENTS_HEADING.fullmatch(first_line.text)
     )
-    marked = block.role in FURNITURE_ROLES or block.words & FURNITURE_WORDS
+    words = block.words - {"header"} if block.words & ARTICLE_WORDS else block.words
+    marked = block.role in FURNITURE_ROLES or words & FURNITURE_WORDS
     return bool(block.tag in FURNITURE_TAGS or block.tag == "form" or marked or opens_comments)
 
 
@@ -197,8 +201,7 @@ def _regions(lines: list[Line], blocks: list[Element], linked: np.ndarray) -> li
             return False
         opening = lines[block.parent.start].block
         under_headline = opening.tag == "h1" and opening.parent is block.parent
-        is_section = block.tag == "section" and not block.names
-        return (under_headline or is_section) and not linked[block.lines].any()
+        return under_headline or block.tag == "section" and not block.names
 
     kinds: dict[tuple, int] = {}
     kind: dict[Element | None, int] = {None: -1}
@@ -209,7 +212,8 @@ def _regions(lines: list[Line], blocks: list[Element], linked: np.ndarray) -> li
         in_article = isinstance(outer, Element) and _is_article(outer)
         in_main = isinstance(outer, Element) and _is_main(outer) and not _is_article(block)
         contains = block.tag in _CONTAINER_TAGS or block.tag == "td" and not is_one_line
-        if in_article or in_main or not contains or is_part_of_parent(block):
+        is_part = (in_main or is_part_of_parent(block)) and not linked[block.lines].any()
+        if in_article or is_part or not contains:
             region[block] = outer
         elif _is_article(block) or _is_main(block) or not (block.names or is_one_line):
             region[block] = block

@@ -58,6 +58,9 @@ LAYOUTS = [
     '<div class="t">{blurb}</div>',
     "<article>{title}{body}<section><article>{remarks}</article></section></article>",
     "{menu}{title}{body}<hr>{bar}",
+    "<main><div>{title}{body}</div><div><p>{blurb}</p>{menu}</div></main>",
+    '<header><h1>Site</h1></header><div>{blurb}</div>{menu}<div class="post-header">{title}</div>'
+    '<div class="post-body">{body}</div>',
     '<div class="c1">{blurb}</div><div class="c2">{title}{first}<div><a href=/>Buy now</a></div>'
     '{second}</div><div class="c3">{blurb}</div>',
     "<article>{title}{body}<div><h3>Your views</h3><div><b>Ann</b><p>{blurb}</div></div></article>",
