@@ -23,13 +23,14 @@ from studbook.llm.frames import column, text_of, with_findings
 from studbook.llm.tasks import Memo, broadcast_model, ranges, row_function
 
 # How byte-level tokenizers split a text into words, given the letters, numbers and white space.
-WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+WORD_PATTERN = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 
 # A tokenizer file writes these bytes as themselves, and the others as characters from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _TO_LATIN_1 = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), 256))
 
 _BYTES = 256
+_BEYOND_FIRST_PLANE = re.compile(r"[^\x00-\uffff]")
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
@@ -40,7 +41,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
     tokenizer's JSON file is read where this is called, and need not be on the executors.
     """
     tokenizer = read_tokenizer(tokenizer_path)
-    encoder = broadcast_model(docs.sparkSession, Encoder(tokenizer, library_word_pattern()))
+    encoder = broadcast_model(docs.sparkSession, Encoder(tokenizer, library_splitter()))
 
     def encode(text: str) -> np.ndarray:
         return encoder.value.encode(text)
@@ -84,26 +85,45 @@ def read_tokenizer(path: str) -> dict:
     return tokenizer
 
 
+class WordSplitter:
+    """``WORD_PATTERN`` for the given code points of each of its classes."""
+
+    def __init__(self, classes: dict[str, np.ndarray]):
+        def members(points: np.ndarray) -> str:
+            runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+            return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+
+        def pattern(end: int) -> re.Pattern:
+            within = {name: members(points[points < end]) for name, points in classes.items()}
+            return re.compile(WORD_PATTERN.format(**within))
+
+        # A class is a lookup table for the first plane, but a slow list of ranges for the others.
+        self.first_plane, self.all_planes = pattern(0x10000), pattern(0x110000)
+
+    def split(self, text: str) -> list[str]:
+        """The words of the text."""
+        pattern = self.all_planes if _BEYOND_FIRST_PLANE.search(text) else self.first_plane
+        return pattern.findall(text)
+
+
 @cache
-def library_word_pattern() -> re.Pattern:
-    """``WORD_PATTERN`` under the tokenizers library's Unicode version, which is not Python's."""
+def library_splitter() -> WordSplitter:
+    """The splitter for the tokenizers library's Unicode version, which is not Python's."""
 
-    def members(character_class: str) -> str:
+    def code_points(character_class: str) -> np.ndarray:
         sieve = normalizers.Replace(Regex(f"[^{character_class}]+"), "")
         blocks = (range(start, start + 0x800) for start in range(0, 0x110000, 0x800))
         texts = ("".join(map(chr, block)) for block in blocks if 0xD800 not in block)
-        points = np.array([ord(kept) for text in texts for kept in sieve.normalize_str(text)])
-        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
-        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
+        return np.array([ord(kept) for text in texts for kept in sieve.normalize_str(text)])
 
-    classes = {"L": members(r"\p{L}"), "N": members(r"\p{N}"), "S": members(r"\s")}
-    return re.compile(WORD_PATTERN.format(**classes))
+    classes = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+    return WordSplitter({name: code_points(members) for name, members in classes.items()})
 
 
 class Encoder:
     """The backtracking encoder. It numbers tokens by age: the bytes, then each merge in turn."""
 
-    def __init__(self, tokenizer: dict, word_pattern: re.Pattern):
+    def __init__(self, tokenizer: dict, splitter: WordSplitter):
         model = tokenizer["model"]
         self.merged: dict[tuple[int, int], int] = {}
         self.halves = [(byte, byte) for byte in range(_BYTES)]
@@ -125,7 +145,7 @@ class Encoder:
         self.specials = {token["content"]: struct.pack("<I", token["id"]) for token in added}
         spellings = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True)))
         self.special_pattern = re.compile(f"({spellings or '(?!)'})")
-        self.word_pattern, self.words = word_pattern, Memo(self._encode_word)
+        self.splitter, self.words = splitter, Memo(self._encode_word)
 
     def encode(self, text: str) -> np.ndarray:
         """The text's token ids."""
@@ -134,7 +154,7 @@ class Encoder:
             if place % 2:
                 packed.append(self.specials[part])
             else:
-                packed += map(self.words.__getitem__, self.word_pattern.findall(part))
+                packed += map(self.words.__getitem__, self.splitter.split(part))
         return np.frombuffer(b"".join(packed), "<i4")
 
     def _replay_merges(self, merges: list) -> dict[str, int]:

@@ -30,7 +30,7 @@ def library():
 
 @pytest.fixture(scope="module")
 def encoder():
-    return bpe.Encoder(bpe.read_tokenizer(BPE_PATH), bpe.library_word_pattern())
+    return bpe.Encoder(bpe.read_tokenizer(BPE_PATH), bpe.library_splitter())
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +92,7 @@ def test_other_kinds_of_tokenizer_are_refused():
     tokenizer = json.loads(Path(BPE_PATH).read_text(encoding="utf-8"))
     tokenizer["model"]["merges"].reverse()
     with pytest.raises(ValueError, match="no earlier merge"):
-        bpe.Encoder(tokenizer, bpe.library_word_pattern())
+        bpe.Encoder(tokenizer, bpe.library_splitter())
 
 
 def library_unigram(scores, byte_fallback):
