@@ -25,7 +25,7 @@ TAG_SCHEMA = (
 )
 
 WORD_HASHES = 1 << 15
-_ITERATIONS = 20
+_PASSES = 12
 _WORDS_PER_TOPIC = 6
 # A word in this share of the texts gets half its weight, and no word gets less than the least.
 _RARE_SHARE, _LEAST_WEIGHT = 0.01, 0.02
@@ -60,7 +60,7 @@ def tag_topics(
     model = LDA(
         k=num_topics,
         seed=0,
-        maxIter=_ITERATIONS,
+        maxIter=_PASSES,
         subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,

@@ -38,7 +38,7 @@ Its original job was to turn roasting spits. | original_work=turn roasting spits
 It was bred, {ASIDE}, by the grey friars. | founders=grey friars
 The type emerged (so the old books say) around 1650. | era=around 1650
 It was not bred to hunt, but it was kept to warn of thieves. | original_work=warn of thieves
-Farmers developed it as a cattle driver. | founders=Farmers | original_work=cattle driver
+Farmers developed it as a cattle herder. | founders=Farmers | original_work=cattle herder
 It was bred to flush birds and to fetch them. | original_work=flush birds | original_work=fetch them
 A descendant of the now-extinct Talbot, it has a fine nose. | ancestry=now-extinct Talbot
 It arose in the mid-19th century; it was recognised in 1950. | era=in the mid-19th century
