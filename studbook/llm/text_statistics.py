@@ -55,8 +55,25 @@ def _repeat_words(words: Column) -> Column:
         bare = F.transform(entries, lambda text: F.substring_index(text, " ", REPEAT_WINDOW))
         return let(bare, lambda windows: covered(entries, windows))
 
+    return let(F.sort_array(F.transform(_starts_of_equal_hashes(words), entry)), count)
+
+
+def _starts_of_equal_hashes(words: Column) -> Column:
+    """The starts of the windows whose 32-bit hash occurs twice: all repeated ones, and few more."""
+
+    def hash_then_start(start: Column) -> Column:
+        members = (words[start + offset] for offset in range(REPEAT_WINDOW))
+        return F.shiftleft(F.xxhash64(*members), 32) + start
+
+    def twinned(keys: Column) -> Column:
+        def alike(key: Column, place: Column) -> Column:
+            return F.shiftright(key.bitwiseXOR(F.get(keys, place)), 32) == 0
+
+        twins = F.filter(keys, lambda key, i: alike(key, i - 1) | alike(key, i + 1))
+        return F.transform(twins, lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+
     starts = positions(F.size(words) - REPEAT_WINDOW + 1)
-    return let(F.sort_array(F.transform(starts, entry)), count)
+    return let(F.sort_array(F.transform(starts, hash_then_start)), twinned)
 
 
 def text_ratios(counts: Column) -> dict[str, Column]:

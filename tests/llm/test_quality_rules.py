@@ -21,6 +21,13 @@ def test_base_counts_and_limits(spark):
     assert all(row.kept != row.base_failed for row in judged)
 
 
+def test_windows_that_only_share_a_hash_are_not_repeats(spark):
+    # Among this many different windows, about thirty pairs agree in 32 bits of their hashes.
+    text = " ".join(map(str, range(500_000)))
+    judged = judge_quality(frame(spark, [(1, text), (2, f"{text} 7 8 9 10")]), [])
+    assert same_rows(judged.select("doc_id", "n_repeat_words"), [(1, 0), (2, 8)])
+
+
 def test_covering_recovers_two_conjunctions_from_noisy_labels():
     draw = np.random.default_rng(0)
 
