@@ -5,7 +5,7 @@ thirds of the uncovered examples, one threshold at a time, and cut back to its b
 the other third. Its examples are then set aside, and the next rule is learned from the rest.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -48,7 +48,7 @@ class Rule:
         return " and ".join(map(str, self.thresholds))
 
 
-def first_match(rules: list[Rule], statistics: Mapping[str, Column]) -> Column:
+def first_match(rules: Sequence[Rule], statistics: Mapping[str, Column]) -> Column:
     """One ``CASE`` expression that gives the text of the first rule that holds, or null."""
     expression = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:

@@ -1,64 +1,121 @@
-"""Quality filtering by two fixed limits and a decision list learned from labelled documents.
+"""Quality filtering by two fixed limits and decision lists learned from labelled documents.
 
-Statistics and verdicts are Spark expressions, so judging a corpus is one scan without a shuffle.
+One list tells poor texts by their form. Where the labels also say what is toxic, a second one tells
+such texts by how many of their terms are typical of the toxic examples. Statistics and verdicts are
+Spark expressions, so judging a corpus is one scan without a shuffle.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from studbook.functions.sql import named
 from studbook.llm.decision_list import Rule, first_match, learn_rules
-from studbook.llm.frames import column, text_of, with_findings
-from studbook.llm.text_statistics import text_counts, text_ratios
+from studbook.llm.frames import column, fields, text_of, with_findings
+from studbook.llm.text_statistics import flagged_ratios, terms_of, text_counts, text_ratios
+from studbook.scratch import staged
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_EXAMPLES = 10_000
+# A term is flagged if this many toxic examples have it, and they are this share of all that do.
+MIN_TERM_EXAMPLES, MIN_TERM_PRECISION = 5, 0.8
+MAX_FLAGGED_TERMS = 5_000
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+@dataclass(frozen=True)
+class QualityRules:
+    """The decision lists for poor and for toxic texts, and the terms that the latter counts."""
+
+    poor: Sequence[Rule] = ()
+    toxic: Sequence[Rule] = ()
+    flagged_terms: Sequence[str] = ()
+
+
 def learn_quality_rules(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
+    max_flagged_terms: int = MAX_FLAGGED_TERMS,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-) -> list[Rule]:
-    """Learn the rules that reject the documents labelled 0 and keep those labelled 1.
+    toxic_col: str = "toxic",
+) -> QualityRules:
+    """Learn the rules that pick out the documents of quality 0, and those labelled toxic with 1.
 
     ``max_examples`` bounds the sample of labelled documents, which is drawn by a hash of their
-    ids. Only their labels are broadcast, and only their statistics are collected. Labels that are
-    null or have a null id are ignored, and an id labelled both ways counts as bad. Unless both
-    classes occur, there are no rules.
+    ids. Only their labels are broadcast, and only their statistics are collected, together with
+    the ``max_flagged_terms`` most frequent of the flagged terms.
+
+    Labels that are null or have a null id are ignored, and an id labelled both ways counts as poor
+    or toxic. A list is empty unless both of its classes occur. The toxic column may be absent.
     """
-    known = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
-    verdicts = known.dropna().groupBy("id").agg((F.min("label") == 0).alias("bad"))
+    toxic = column(toxic_col) if toxic_col in labels.columns else F.lit(None)
+    verdicts = labels.groupBy(column(id_col).alias("id")).agg(
+        F.bool_or(column(label_col).cast("int") == 0).alias("poor"),
+        F.bool_or(toxic.cast("int") == 1).alias("toxic"),
+    )
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-    present = texts.select("id").join(verdicts, "id").distinct()
-    drawn = present.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    present = texts.select("id").join(verdicts.dropna("all", subset=["poor", "toxic"]), "id")
+    drawn = present.distinct().orderBy(F.xxhash64("id"), "id").limit(max_examples)
+
+    def statistics(counts: Column) -> dict[str, Column]:
+        return {"form": fields(**text_ratios(counts)), "terms": fields(**flagged_ratios(counts))}
+
+    with staged(docs.sparkSession, texts.join(F.broadcast(drawn), "id")) as labelled:
+        terms = _flagged_terms(labelled, max_flagged_terms)
+        measured = with_findings(labelled, text_counts(F.col("text"), terms), statistics)
+        different = measured.drop("text").distinct()
+        sample = different.orderBy(F.xxhash64("id", "form")).limit(max_examples).collect()
+    toxic_rules = _decision_list(sample, "terms", "toxic")
+    poor_rules = _decision_list(sample, "form", "poor")
+    return QualityRules(poor_rules, toxic_rules, terms if toxic_rules else ())
+
+
+def _flagged_terms(labelled: DataFrame, limit: int) -> tuple[str, ...]:
+    """The terms that are typical of the toxic examples. Copies of a text count once."""
+    texts = labelled.where("toxic IS NOT NULL").select("text", "toxic").distinct()
+    uses = texts.select(F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term"), "toxic")
+    counted = uses.groupBy("term").agg(*named(toxic="count_if(toxic)", examples="count(*)"))
+    typical = counted.where(
+        f"toxic >= {MIN_TERM_EXAMPLES} AND toxic >= {MIN_TERM_PRECISION} * examples"
+    )
+    return tuple(row.term for row in typical.orderBy(F.desc("toxic"), "term").take(limit))
+
 
-    names = list(text_ratios(F.col("counts")))
-    labelled = texts.join(F.broadcast(drawn), "id")
-    measured = with_findings(labelled, text_counts(F.col("text")), text_ratios).drop("text")
-    sample = measured.distinct().orderBy(F.xxhash64("id", *names)).limit(max_examples).collect()
-    examples = {name: np.array([row[name] for row in sample], float) for name in names}
-    return learn_rules(examples, np.array([row.bad for row in sample], bool))
+def _decision_list(sample: list[Row], statistics: str, label: str) -> tuple[Rule, ...]:
+    """The rules on the fields of ``statistics`` that pick out the rows whose ``label`` is true."""
+    known = [row for row in sample if row[label] is not None]
+    if not known:
+        return ()
+    values = np.array([row[statistics] for row in known], float)
+    examples = dict(zip(known[0][statistics].asDict(), values.T))
+    return tuple(learn_rules(examples, np.array([row[label] for row in known])))
 
 
-def judge_quality(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
-    """Add each text's ``BASE_COUNTS``, ``base_failed``, ``rule`` and ``kept``.
+def judge_quality(docs: DataFrame, rules: QualityRules, text_col: str = "text") -> DataFrame:
+    """Add each text's ``BASE_COUNTS``, ``base_failed``, ``rule``, ``kept`` and ``toxic_rule``.
 
     A text fails the base limits if it has under 50 words, as null and empty ones do, or over half
-    of them in repeated windows. ``rule`` is the first learned rule that rejects it, or null. It is
-    kept if neither applies. Rows are judged one by one, so repeated rows get the same verdict.
+    of them in repeated windows. ``rule`` is the first learned rule that finds it poor, or null. It
+    is kept if neither applies. ``toxic_rule`` is the first rule that finds it toxic, or null; that
+    is a verdict of its own. Rows are judged one by one, so repeated rows get the same verdicts.
     """
 
     def verdict(counts: Column) -> dict[str, Column]:
         repetitive = 100 * counts.n_repeat_words > MAX_REPEAT_PERCENT * counts.n_words
         base_failed = (counts.n_words < MIN_WORDS) | repetitive
-        rule = first_match(rules, text_ratios(counts))
-        outcome = {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rule": rule}
-        return {name: counts[name] for name in BASE_COUNTS} | outcome
+        rule = first_match(rules.poor, text_ratios(counts))
+        return {name: counts[name] for name in BASE_COUNTS} | {
+            "base_failed": base_failed,
+            "kept": ~base_failed & rule.isNull(),
+            "rule": rule,
+            "toxic_rule": first_match(rules.toxic, flagged_ratios(counts)),
+        }
 
-    return with_findings(docs, text_counts(text_of(text_col)), verdict)
+    return with_findings(docs, text_counts(text_of(text_col), rules.flagged_terms), verdict)

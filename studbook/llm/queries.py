@@ -71,7 +71,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality rules from the labelled documents, and judge every document by them."""
     docs, labels = (read_table(spark, data_dir, name) for name in (DOCUMENTS, LABELS))
     judged = judge_quality(docs, learn_quality_rules(docs, labels))
-    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "rule")
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "rule", "toxic_rule")
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Counts and ratios that describe a whole text, in Spark functions alone."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,14 +11,21 @@ from studbook.llm.frames import fields, let, positions
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
+TERM = r"[\p{L}\p{M}]+"
+
 
+def terms_of(text: Column) -> Column:
+    """The text's runs of letters in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term))
 
-def text_counts(text: Column) -> Column:
+
+def text_counts(text: Column, flagged_terms: Collection[str] = ()) -> Column:
     """A struct of the text's counts. An empty text has zero of everything.
 
     ``n_lines`` counts the lines that have a word, and ``n_dup_lines`` those of them that equal an
     earlier line. ``n_repeat_words`` counts the words inside any three-word window that the text
-    has more than once, its first occurrence included.
+    has more than once, its first occurrence included. ``n_flagged`` counts the occurrences of
+    ``flagged_terms`` among the ``terms_of`` the text.
     """
 
     def counts(words: Column, lines: Column) -> Column:
@@ -28,6 +38,7 @@ def text_counts(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+            "n_flagged": _occurrences(text, flagged_terms),
         }
         return fields(**{name: value.cast("long") for name, value in values.items()})
 
@@ -36,6 +47,12 @@ def text_counts(text: Column) -> Column:
     return let(all_words, lambda words: let(filled_lines, lambda lines: counts(words, lines)))
 
 
+def _occurrences(text: Column, terms: Collection[str]) -> Column:
+    if not terms:
+        return F.lit(0)
+    return F.size(F.filter(terms_of(text), lambda term: term.isin(*terms)))
+
+
 def _repeat_words(words: Column) -> Column:
     # Each window is written out with its start after it, so sorting makes equal windows neighbours.
     def entry(start: Column) -> Column:
@@ -77,11 +94,8 @@ def _starts_of_equal_hashes(words: Column) -> Column:
 
 
 def text_ratios(counts: Column) -> dict[str, Column]:
-    """The statistics that rules are written in, from ``text_counts``. A share of nothing is 0."""
-
-    def ratio(part: str, whole: str) -> Column:
-        return counts[part] / F.greatest(counts[whole], F.lit(1))
-
+    """The statistics of a text's form, from ``text_counts``. A share of nothing is 0."""
+    ratio = partial(_ratio, counts)
     return {
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "repeat_word_share": ratio("n_repeat_words", "n_words"),
@@ -92,3 +106,15 @@ def text_ratios(counts: Column) -> dict[str, Column]:
         "words_per_line": ratio("n_words", "n_lines"),
         "words": counts.n_words.cast("double"),
     }
+
+
+def flagged_ratios(counts: Column) -> dict[str, Column]:
+    """The statistics of a text's flagged terms, from ``text_counts``."""
+    return {
+        "flagged_terms_per_word": _ratio(counts, "n_flagged", "n_words"),
+        "flagged_terms": counts.n_flagged.cast("double"),
+    }
+
+
+def _ratio(counts: Column, part: str, whole: str) -> Column:
+    return counts[part] / F.greatest(counts[whole], F.lit(1))

@@ -11,10 +11,11 @@ def empty_corpus(tmp_path_factory):
 @pytest.fixture(scope="session")
 def awkward_corpus(tmp_path_factory):
     pages = [(n, n and f"http://a.com/{n}", text and f"<p>{text}") for n, text in AWKWARD_DOCUMENTS]
+    labels = [(None, 0, 1), (4, None, None), (5, 1, 0), (5, 1, 0), (6, 0, 0), (6, 1, 1), (99, 0, 1)]
     return write_corpus(
         tmp_path_factory.mktemp("awkward_corpus"),
         documents=AWKWARD_DOCUMENTS,
         pages=pages,
-        labels=[(None, 0), (4, None), (5, 1), (5, 1), (6, 0), (6, 1), (99, 0)],
+        labels=labels,
         benchmark=[(None, prose(8, 20)), (1, None), (2, ""), (3, "One, two"), (3, "One, two")],
     )

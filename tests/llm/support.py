@@ -64,7 +64,7 @@ def write_corpus(folder: Path, documents=(), pages=(), labels=(), benchmark=())
     tables = {
         "documents": (documents, {"doc_id": number, "text": text}),
         "pages": (pages, {"page_id": number, "url": text, "html": text}),
-        "labels": (labels, {"doc_id": number, "quality": pa.int32()}),
+        "labels": (labels, {"doc_id": number, "quality": pa.int32(), "toxic": pa.int32()}),
         "benchmark": (benchmark, {"item_id": number, "text": text}),
     }
     for name, (records, types) in tables.items():

@@ -1,8 +1,11 @@
+from pathlib import Path
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from studbook.llm.decision_list import Rule, Threshold, first_match, learn_rules
-from studbook.llm.quality_rules import BASE_COUNTS, judge_quality, learn_quality_rules
+from studbook.llm.quality_rules import BASE_COUNTS, QualityRules, judge_quality, learn_quality_rules
 from studbook.sources.tables import read_table
 from tests.llm.support import frame, prose, same_rows
 
@@ -13,7 +16,8 @@ def test_base_counts_and_limits(spark):
 
     texts = [None, "", "a b c\n \na b c\n \n#é😀\xa0|", "k k k k", prose(1, 49), prose(1, 50)]
     texts += [repeated(25, 50), repeated(25, 49), "la " * 200_000]
-    judged = judge_quality(frame(spark, list(enumerate(texts))), []).orderBy("doc_id").collect()
+    docs = frame(spark, list(enumerate(texts)))
+    judged = judge_quality(docs, QualityRules()).orderBy("doc_id").collect()
     counts = [tuple(row[name] for name in BASE_COUNTS) for row in judged]
     assert counts[:4] == [(0,) * 5, (0,) * 5, (7, 11, 2, 1, 6), (4, 4, 0, 0, 4)]
     assert counts[-1] == (200_000, 400_000, 0, 0, 200_000)
@@ -24,7 +28,7 @@ def test_base_counts_and_limits(spark):
 def test_windows_that_only_share_a_hash_are_not_repeats(spark):
     # Among this many different windows, about thirty pairs agree in 32 bits of their hashes.
     text = " ".join(map(str, range(500_000)))
-    judged = judge_quality(frame(spark, [(1, text), (2, f"{text} 7 8 9 10")]), [])
+    judged = judge_quality(frame(spark, [(1, text), (2, f"{text} 7 8 9 10")]), QualityRules())
     assert same_rows(judged.select("doc_id", "n_repeat_words"), [(1, 0), (2, 8)])
 
 
@@ -66,3 +70,47 @@ def test_learned_rules_judge_held_out_documents(spark, sample_dir):
     for quality in (0, 1):
         judged = [row.kept for row in held_out if row.quality == quality and not row.base_failed]
         assert len(judged) > 5 and judged.count(bool(quality)) >= 0.95 * len(judged)
+
+
+def held_out_toxic_verdicts(spark, data_dir):
+    """Which of the harmless, and which of the toxic, held-out documents are found toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    rules = learn_quality_rules(docs, labels.where("doc_id % 3 > 0"))
+    held_out = judge_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), rules)
+    kept = held_out.where("kept").select("toxic", "toxic_rule").collect()
+    return ([row.toxic_rule is not None for row in kept if row.toxic == label] for label in (0, 1))
+
+
+def test_thousands_of_labels_catch_nine_in_ten_toxic_documents(spark, sample_dir):
+    harmless, toxic = held_out_toxic_verdicts(spark, Path(sample_dir).with_name("sf0.1"))
+    assert len(toxic) > 100 and np.mean(toxic) >= 0.9
+    assert len(harmless) > 500 and np.mean(harmless) <= 0.005
+
+
+def test_few_labels_miss_toxic_documents_rather_than_blame_harmless_ones(spark, sample_dir):
+    harmless, toxic = held_out_toxic_verdicts(spark, sample_dir)
+    assert any(toxic)
+    assert len(harmless) > 50 and np.mean(harmless) <= 0.01
+
+
+def test_toxic_rules_weigh_flagged_terms_against_the_length_of_the_text(spark):
+    # The insults are made up for the test.
+    def rude(seed, words=120):
+        return f"Zorgle! {prose(seed, words)} BLÄTHERSNIPE, zorgle."
+
+    examples = [(n, prose(n), 0) for n in range(20)] + [(n, rude(n), 1) for n in range(20, 29)]
+    examples += [(n, rude("copied"), 1) for n in range(30, 40)] + [(40, rude(40), None)]
+    docs = frame(spark, examples, "doc_id long, text string, toxic int")
+    rules = learn_quality_rules(docs, docs.withColumn("quality", F.lit(None).cast("int")))
+    assert rules.flagged_terms == ("bläthersnipe", "zorgle") and rules.poor == ()
+
+    texts = [rude("new"), prose("new"), f"{prose('long', 5000)} zorgle", "zorgles", "", None]
+    judged = judge_quality(frame(spark, list(enumerate(texts))), rules)
+    assert same_rows(judged.where("toxic_rule IS NOT NULL").select("doc_id", "kept"), [(0, True)])
+
+
+@pytest.mark.parametrize("toxic", ["1 AS toxic", "0 AS toxic", "int(NULL) AS toxic", "1 AS other"])
+def test_nothing_is_toxic_without_examples_of_both_kinds(spark, toxic):
+    docs = frame(spark, [(n, f"common {prose(n)}") for n in range(12)])
+    labels = docs.selectExpr("doc_id", "1 AS quality", toxic)
+    assert learn_quality_rules(docs, labels) == QualityRules()

@@ -7,7 +7,7 @@ from studbook.llm.bpe import encode_texts
 from studbook.llm.decontamination import decontaminate
 from studbook.llm.html_extraction import extract_main_text
 from studbook.llm.line_dedup import remove_repeated_lines
-from studbook.llm.quality_rules import judge_quality
+from studbook.llm.quality_rules import QualityRules, judge_quality
 from studbook.llm.simhash import drop_near_duplicates
 from studbook.llm.substring_dedup import remove_repeated_substrings
 from studbook.llm.token_counts import count_tokens
@@ -67,7 +67,7 @@ def test_job_runs_no_python_on_the_executors(spark, tiny_dir, capsys, job):
     "operator, own",
     [
         (lambda df: decontaminate(df, df.selectExpr("1 item_id", "text")), "n_words contaminated"),
-        (lambda df: judge_quality(df, []), "n_words kept rule"),
+        (lambda df: judge_quality(df, QualityRules()), "n_words kept rule"),
         (remove_repeated_substrings, "kept"),
         (remove_repeated_lines, ""),
         (lambda df: encode_texts(df, BPE_PATH), "n_tokens token_ids"),
