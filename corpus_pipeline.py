@@ -18,9 +18,9 @@ from studbook.sources.versions import live_folders, write_version
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base limits or the learned quality rules reject, as they do null texts."""
+    """Drop what fails the base limits, as null texts do, or is poor or toxic by the rules."""
     rules = learn_quality_rules(docs, read_table(spark, sf_dir, LABELS))
-    return judge_quality(_packed(docs), rules).where("kept").select("row.*")
+    return judge_quality(_packed(docs), rules).where("kept AND toxic_rule IS NULL").select("row.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
