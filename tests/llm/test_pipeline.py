@@ -10,6 +10,8 @@ def test_each_stage_removes_what_it_is_for_and_a_rerun_reuses_them(spark, tmp_pa
     item, shared, long = prose("item", 20, 20), prose("shared", 36), prose("long", 600)
     clean = {n: prose(n) for n in range(20)} | {20: f"{prose(20)}\n{shared}", 21: long}
     junk = {n: prose(n).replace(" ", "$$$ ") for n in range(30, 40)}
+    # The insults are made up for the test.
+    toxic = {n: f"{prose(n)} Zorgle, blathersnipe!" for n in range(50, 60)}
     planted = {
         40: "too short",
         41: f"{shared}\n{prose(41)}",
@@ -18,8 +20,9 @@ def test_each_stage_removes_what_it_is_for_and_a_rerun_reuses_them(spark, tmp_pa
         44: f"{prose(44)}\n{item}",
         45: f"{prose(45, 900)}\n{item}",
     }
-    labels = [(n, 1) for n in range(12)] + [(n, 0) for n in range(30, 36)]
-    documents = list((clean | junk | planted).items())
+    labels = [(n, 1, 0) for n in range(12)] + [(n, 0, 0) for n in range(30, 36)]
+    labels += [(n, 1, 1) for n in range(50, 56)]
+    documents = list((clean | junk | toxic | planted).items())
     data_dir = write_corpus(tmp_path, documents, labels=labels, benchmark=[(1, item)])
     encoded = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").collect()
 
@@ -29,7 +32,7 @@ def test_each_stage_removes_what_it_is_for_and_a_rerun_reuses_them(spark, tmp_pa
         assert stage.dtypes == spark.read.parquet(f"{data_dir}/documents.parquet").dtypes
         kept = stage.collect()
         removed.append(before - (before := {row.doc_id for row in kept}))
-    assert removed == [{*junk, 40}, {42}, {43}, {44}]
+    assert removed == [{*junk, *toxic, 40}, {42}, {43}, {44}]
     assert all(row.n_chars == len(row.text) for row in kept)
     assert {row[name] for row in kept for name in CLASHING} == {"mine"}
 
