@@ -24,10 +24,12 @@ from studbook.llm.tasks import row_function
 from studbook.llm.token_counts import count_tokens
 from studbook.llm.url_filters import ALLOW, BLOCK, UrlRule, filter_urls
 from studbook.scratch import checkpoint, new_folder
-from studbook.sources.tables import read_table
+from studbook.sources import files
+from studbook.sources.tables import read_table, table_path
 
 DOCUMENTS, PAGES, LABELS, BENCHMARK = "documents", "pages", "labels", "benchmark"
 BPE_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
 
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -38,6 +40,16 @@ URL_RULES = (
 )
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with much work per row. If it is a few small files, it is dealt over all cores.
+
+    Spark cannot split a row group, so such a table would otherwise leave most cores idle.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = files.size_in_bytes(spark, table_path(data_dir, name)) <= SMALL_TABLE_BYTES
+    return table.repartition(cores) if is_small and len(table.inputFiles()) < cores else table
+
+
 def archived_pages(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the pages to WARC archives, and list what reading those back finds for each."""
     pages = read_table(spark, data_dir, PAGES)
@@ -60,7 +72,7 @@ def archived_pages(spark: SparkSession, data_dir: str, destination: str | None =
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each document consists of passages of the benchmark."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in (DOCUMENTS, BENCHMARK))
+    docs, benchmark = read_texts(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK)
     digest = "sha2(concat_ws(',', item_ids), 256)"
     items = named(n_items="bigint(size(item_ids))", items_sha256=digest)
     found = decontaminate(docs, benchmark)
@@ -69,7 +81,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality rules from the labelled documents, and judge every document by them."""
-    docs, labels = (read_table(spark, data_dir, name) for name in (DOCUMENTS, LABELS))
+    docs, labels = read_texts(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, LABELS)
     judged = judge_quality(docs, learn_quality_rules(docs, labels))
     return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "rule", "toxic_rule")
 
@@ -92,7 +104,7 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document and decode it again, with digests of the tokens and of the text."""
-    return tokenized(read_table(spark, data_dir, DOCUMENTS), tokenizer_dir).drop("token_ids")
+    return tokenized(read_texts(spark, data_dir, DOCUMENTS), tokenizer_dir).drop("token_ids")
 
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -126,18 +138,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the pieces of every document's best unigram split."""
     path = _tokenizer_path(tokenizer_dir, PIECES_FILE)
-    return count_tokens(read_table(spark, data_dir, DOCUMENTS), path).select("doc_id", "n_tokens")
+    return count_tokens(read_texts(spark, data_dir, DOCUMENTS), path).select("doc_id", "n_tokens")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the least id of its near duplicates."""
-    groups = simhash_groups(read_table(spark, data_dir, DOCUMENTS))
+    groups = simhash_groups(read_texts(spark, data_dir, DOCUMENTS))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article from every page."""
-    pages = extract_main_text(read_table(spark, data_dir, PAGES))
+    pages = extract_main_text(read_texts(spark, data_dir, PAGES))
     return pages.select("page_id", "url", "text", "n_chars")
 
 

@@ -12,7 +12,15 @@ from studbook.llm.simhash import drop_near_duplicates
 from studbook.llm.substring_dedup import remove_repeated_substrings
 from studbook.llm.token_counts import count_tokens
 from studbook.llm.url_filters import filter_urls
-from tests.llm.support import AWKWARD_DOCUMENTS, BPE_PATH, CLASHING, PIECES_PATH, frame, prose
+from tests.llm.support import (
+    AWKWARD_DOCUMENTS,
+    BPE_PATH,
+    CLASHING,
+    PIECES_PATH,
+    frame,
+    prose,
+    same_rows,
+)
 from tests.support import assert_same_rows, rows, run_sql
 
 JOBS = (
@@ -54,6 +62,15 @@ def test_job_has_a_row_for_every_awkward_row_and_none_for_none(
     assert rows(empty) == [] and empty.dtypes == awkward.dtypes
 
 
+def test_only_a_small_table_is_dealt_over_the_cores(spark, awkward_corpus, monkeypatch):
+    dealt = queries.read_texts(spark, awkward_corpus, "documents")
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert same_rows(dealt.select("doc_id", "text"), AWKWARD_DOCUMENTS)
+
+    monkeypatch.setattr(queries, "SMALL_TABLE_BYTES", 0)
+    assert queries.read_texts(spark, awkward_corpus, "documents").rdd.getNumPartitions() == 1
+
+
 @pytest.mark.parametrize(
     "job", [queries.quality_verdicts, queries.repeated_lines, queries.url_verdicts]
 )
