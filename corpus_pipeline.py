@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from studbook.llm.decontamination import decontaminate
 from studbook.llm.line_dedup import remove_repeated_lines
 from studbook.llm.quality_rules import judge_quality, learn_quality_rules
-from studbook.llm.queries import BENCHMARK, DOCUMENTS, LABELS, tokenized
+from studbook.llm.queries import BENCHMARK, DOCUMENTS, LABELS, read_texts, tokenized
 from studbook.llm.simhash import drop_near_duplicates
 from studbook.scratch import new_folder
 from studbook.sources.tables import read_table
@@ -61,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
     Given the destination of a run that stopped, it goes on after the last complete stage.
     """
     destination = destination or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = read_texts(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
         path = f"{destination}/{name}"
         folders = live_folders(spark, path) or [write_version(stage(spark, docs, sf_dir), path)]
