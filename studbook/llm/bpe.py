@@ -15,7 +15,7 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
@@ -67,6 +67,34 @@ def decode_tokens(docs: DataFrame, tokenizer_path: str, ids_col: str = "token_id
     return docs.withColumn("decoded", decoded)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """Add what ``encode_texts`` and then ``decode_tokens`` add, with one Python worker per task.
+
+    Run one after the other, they need two. ``packed_ids`` has the ids once more, in the form of a
+    training file: as little-endian unsigned 32-bit integers.
+    """
+    tokenizer = read_tokenizer(tokenizer_path)
+    coders = Encoder(tokenizer, library_splitter()), Decoder(tokenizer)
+    model = broadcast_model(docs.sparkSession, coders)
+
+    def round_trip(text: str) -> tuple[np.ndarray, bytes, str]:
+        encoder, decoder = model.value
+        ids = encoder.encode(text)
+        return ids, ids.tobytes(), decoder.decode(ids)
+
+    def columns(found: Column) -> dict[str, Column]:
+        return {
+            "token_ids": found.ids,
+            "n_tokens": F.size(found.ids).cast("long"),
+            "packed_ids": found.packed,
+            "decoded": found.decoded,
+        }
+
+    schema = "ids array<int>, packed binary, decoded string"
+    coded = row_function(docs.sparkSession, round_trip, schema)(text_of(text_col))
+    return with_findings(docs, coded, columns)
+
+
 def read_tokenizer(path: str) -> dict:
     """The contents of a tokenizer file, which must describe plain byte-level BPE."""
     tokenizer = json.loads(Path(path).read_text(encoding="utf-8"))

@@ -5,22 +5,19 @@ of long outputs. Tokenizer files are taken from ``TOKENIZER_DIR`` unless a folde
 """
 
 import os
-from hashlib import sha256
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studbook.functions.sql import named
 from studbook.llm import warc
-from studbook.llm.bpe import decode_tokens, encode_texts
+from studbook.llm.bpe import encode_and_decode
 from studbook.llm.decontamination import decontaminate
 from studbook.llm.html_extraction import extract_main_text
 from studbook.llm.line_dedup import remove_repeated_lines
 from studbook.llm.quality_rules import BASE_COUNTS, judge_quality, learn_quality_rules
 from studbook.llm.simhash import simhash_groups
 from studbook.llm.substring_dedup import remove_repeated_substrings
-from studbook.llm.tasks import row_function
 from studbook.llm.token_counts import count_tokens
 from studbook.llm.url_filters import ALLOW, BLOCK, UrlRule, filter_urls
 from studbook.scratch import checkpoint, new_folder
@@ -109,18 +106,9 @@ def bpe_round_trip(
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with their number, their digest and that of their decoding."""
-
-    def digest(ids: np.ndarray) -> str:
-        return sha256(ids.astype("<u4")).hexdigest()
-
-    path = _tokenizer_path(tokenizer_dir, BPE_FILE)
-    return decode_tokens(encode_texts(docs, path), path).select(
-        "doc_id",
-        "n_tokens",
-        row_function(docs.sparkSession, digest, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    coded = encode_and_decode(docs, _tokenizer_path(tokenizer_dir, BPE_FILE))
+    digests = named(ids_sha256="sha2(packed_ids, 256)", decoded_sha256="sha2(decoded, 256)")
+    return coded.select("doc_id", "n_tokens", *digests, "token_ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

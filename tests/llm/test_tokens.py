@@ -79,6 +79,16 @@ def test_round_trip_digests_equal_the_library_s(spark, library, documents):
     assert same_rows(queries.tokenized(frame(spark, documents)), wanted)
 
 
+def test_one_python_pass_gives_what_encoding_and_then_decoding_give(spark, capsys):
+    docs = frame(spark, AWKWARD_DOCUMENTS)
+    apart = bpe.decode_tokens(bpe.encode_texts(docs, BPE_PATH), BPE_PATH)
+    together = bpe.encode_and_decode(docs, BPE_PATH)
+    assert same_rows(together.select(apart.columns), map(tuple, apart.collect()))
+
+    queries.tokenized(docs).explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark):
     records = [(1, None), (2, []), (3, [64, None, -1, 10**6])]
     lists = frame(spark, records, "n int, token_ids array<int>")
