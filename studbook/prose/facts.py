@@ -57,6 +57,8 @@ _NAME = _phrase(_CLAUSE, _WHEN, "for|to|from|at|as|with|on|through|using|over|an
 _WORK = _phrase(_CLAUSE, rf"{_WHEN} (?:the )?{_SOME_TIME}", "long ago|by(?! (?:night|day|scent))")
 _DOGS_END = (_CLAUSE, _WHEN, "for|to|at|as|among|brought|kept|produced|gave")
 _DOGS, _LISTED_DOGS = _phrase(*_DOGS_END), _phrase(*_DOGS_END, gap=",? ")
+# A breed that is itself crossed in some year existed before, so that is not its origin.
+_OUTCROSS = r"(?<=\bit was |\bbreed was |\bdog was )crossed with (?=[^,]+? in \d{4}\b)"
 
 
 @dataclass(frozen=True)
@@ -102,7 +104,7 @@ KINDS = {
     "ancestry": Kind(
         (
             rf"\b(?:descend\w*+|derive[sd]|stems|{_BRED}) (?:\w+ly )?from {_DOGS}",
-            rf"\b(?:cross(?:ed|es)? (?:with|between|of)|descendants? of) {_DOGS}",
+            rf"\b(?!{_OUTCROSS})(?:cross(?:ed|es)? (?:with|between|of)|descendants? of) {_DOGS}",
             rf"(?:(?:^|, |that |by )crossing|its (?:ancestry|descent|line) (?:back )?to) {_DOGS}",
             rf"\b(?:ancestors|forebears|ancestry) (?:include[sd]?|were|are) {_LISTED_DOGS}",
             rf"\bcounts {_DOGS} among its (?:ancestors|forebears)",
@@ -110,13 +112,20 @@ KINDS = {
         r"^(?:the |an? )?(?<value>.+?)(?: from (?<place>.+))?$",
         separator=",? (?:and|(?:crossed )?with) |, ",
     ),
+    "outcross": Kind(
+        (rf"{_OUTCROSS}([^,]+? in \d{{4}})\b",),
+        r"^(?:the |an? )?(?<value>.+?)(?: from (?<place>.+?))? in (?<year>\d{4})$",
+    ),
     "stud_book": Kind(
         (r"\b(stud book was (?:opened|founded|established)\b.*)",),
         r"(?<value>stud book) was \w++(?: at (?<place>.+?))?(?: in (?<year>\d{3,4})|,|$)",
     ),
     "decline": Kind(
-        (r"\bonly (\d++ (?:dogs )?(?:were left|remained|survived) after .+)",),
-        r"(?<quantity>\d++) .*? after (?:an? |the )?(?<value>.+?)(?: in (?<year>\d{3,4})|,|$)",
+        (
+            r"\bonly (\d++ (?:dogs )?(?:were left|remained|survived) after .+)",
+            r"\b(numbers (?:fell|dropped|declined|dwindled) (?:\w+ly )?after .+)",
+        ),
+        r"^(?<quantity>\d*+).*? after (?:an? |the )?(?<value>.+?)(?: in (?<year>\d{3,4})|,|$)",
     ),
     "keepers": Kind((r"\bfamily of ([^,]+?) kept\b",)),
 }

@@ -59,6 +59,23 @@ def test_recall_and_precision_on_hand_labelled_sentences(spark, case):
     assert len(found) >= 0.9 * len(wanted), wanted - found
 
 
+def test_later_events_are_told_apart_from_the_breed_s_origin(spark):
+    notes = [
+        (1, "THE BREED WAS CROSSED WITH THE FEN SPANIEL IN 1962."),
+        (2, "It was crossed with hill dogs from Varley in 1931. It descends from mastiffs."),
+        (3, "Setters were crossed with poodles in 1850."),
+        (4, "Numbers fell sharply after a long frost in 1933"),
+    ]
+    facts = extract_facts(spark.createDataFrame(notes, "n int, note string"), "note", ("n",))
+    assert sorted(map(tuple, facts.drop("evidence").collect())) == [
+        (1, "outcross", "FEN SPANIEL", None, 1962, None),
+        (2, "ancestry", "mastiffs", None, None, None),
+        (2, "outcross", "hill dogs", "Varley", 1931, None),
+        (3, "ancestry", "poodles", None, None, None),
+        (4, "decline", "long frost", None, 1933, None),
+    ]
+
+
 def test_notes_yield_what_they_assert_and_nothing_that_they_deny(spark, sample_dir):
     facts = queries.note_fact_extraction(spark, sample_dir).collect()
     evidence = " ".join(fact.evidence.lower() for fact in facts)
