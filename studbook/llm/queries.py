@@ -124,9 +124,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Count the pieces of every document's best unigram split."""
-    path = _tokenizer_path(tokenizer_dir, PIECES_FILE)
-    return count_tokens(read_texts(spark, data_dir, DOCUMENTS), path).select("doc_id", "n_tokens")
+    """Count every document's pieces, as the tokenizer splits it and in its best unigram split."""
+    docs, path = read_texts(spark, data_dir, DOCUMENTS), _tokenizer_path(tokenizer_dir, PIECES_FILE)
+    return count_tokens(docs, path).select("doc_id", "n_tokens", "n_unigram_tokens")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

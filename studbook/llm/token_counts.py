@@ -1,62 +1,83 @@
-"""Token counts under a unigram vocabulary, by a Viterbi search that never builds the tokens.
+"""Token counts under a SentencePiece vocabulary, by a Viterbi search that never builds the tokens.
 
 An Aho-Corasick automaton lists the pieces that end at each character, longest first. Each position
 keeps only its best score and the number of pieces behind it. A path is replaced only by a strictly
 better one, so ties go to the longer last piece, as they do in SentencePiece and in the tokenizers
 library. Scores add up in double precision, as in the latter.
+
+A BPE model does not choose the best-scoring path, as its scores only order its merges. For such a
+model a second search over the same matches counts the one path that this order allows.
 """
 
 import re
 from collections.abc import Mapping
 from math import inf
 from operator import itemgetter
+from typing import NamedTuple
 
 import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from studbook.llm.frames import text_of, with_findings
+from studbook.llm.merge_order import MergeOrder
 from studbook.llm.tasks import Memo, broadcast_model, row_function
 
 # A vocabulary's sign for a space, and how much less than its worst piece an unknown one scores.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# A word's two counts are the digits of one number in this base, so that one sum adds up both.
+_BASE = 2**32
+
+# The place of a piece's last character, and then the piece's length, its score and itself.
+Match = tuple[int, tuple[int, float, str]]
+
+
+class Counts(NamedTuple):
+    """The pieces of a text as the model splits it, and those of its best-scoring split."""
+
+    n_tokens: int
+    n_unigram_tokens: int
+
 
 def count_tokens(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
-    """Add ``n_tokens``, the number of pieces in the best-scoring split of each whole text.
+    """Add each whole text's ``n_tokens`` and ``n_unigram_tokens``.
 
-    The pieces, their scores and the normalisation are those of a SentencePiece model file, which
-    need not be on the executors. The file is read as a unigram vocabulary whatever its type, so for
-    a BPE file the count is not that of its merges. Null and empty texts have 0 tokens. Rows are
-    counted one by one, so repeated rows fare alike.
+    The first is the count of the SentencePiece model's own tokenizer, the second that of the
+    best-scoring split. They are the same for a unigram model, and differ for a BPE model. The file
+    need not be on the executors. Its user-defined pieces, if any, are taken as ordinary ones.
+
+    Null and empty texts have 0 tokens. Rows are counted one by one, so repeated rows fare alike.
     """
     processor = SentencePieceProcessor(model_file=model_path)
-    model = broadcast_model(docs.sparkSession, (processor, UnigramCounter.of(processor)))
+    model = broadcast_model(docs.sparkSession, (processor, PieceCounter.of(processor)))
 
-    def count(text: str) -> int:
+    def count(text: str) -> Counts:
         normaliser, counter = model.value
         return counter.count(normaliser.normalize(text))
 
-    counted = row_function(docs.sparkSession, count, "long")(text_of(text_col))
-    return with_findings(docs, counted, lambda n_tokens: {"n_tokens": n_tokens})
+    schema = ", ".join(f"{name} long" for name in Counts._fields)
+    counted = row_function(docs.sparkSession, count, schema)(text_of(text_col))
+    return with_findings(docs, counted, lambda both: {name: both[name] for name in Counts._fields})
 
 
-class UnigramCounter:
-    """Counts the pieces of normalised texts.
+class PieceCounter:
+    """Counts the pieces of normalised texts, for a unigram model or, with ``merges``, a BPE model.
 
     With ``byte_fallback`` an unknown character takes a token per byte. Without it, a run of
     unknown characters takes one token.
     """
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool, merges: bool = False):
         self.automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self.automaton.add_word(piece, (len(piece), score, True))
+            self.automaton.add_word(piece, (len(piece), score, piece))
         self.automaton.make_automaton()
         self.alphabet = {piece for piece in scores if len(piece) == 1}
-        self.unknown = (1, min(scores.values()) - UNKNOWN_PENALTY, False)
+        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self.byte_fallback = byte_fallback
+        self.merge_order = MergeOrder(scores) if merges else None
 
         # If no piece reaches from a word into the spaces after it, every path has a border there.
         separable = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
@@ -64,33 +85,59 @@ class UnigramCounter:
         self.word_pattern, self.words = re.compile(word), Memo(self._count_word)
 
     @classmethod
-    def of(cls, model: SentencePieceProcessor) -> "UnigramCounter":
+    def of(cls, model: SentencePieceProcessor) -> "PieceCounter":
         """The counter for the ordinary pieces of a SentencePiece model."""
         ids = range(model.vocab_size())
         kinds = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ordinary = (i for i in ids if not any(is_kind(i) for is_kind in kinds))
         scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
-        return cls(scores, byte_fallback=any(map(model.is_byte, ids)))
+        return cls(scores, any(map(model.is_byte, ids)), merges=not _is_unigram(model))
 
-    def count(self, normalised: str) -> int:
-        """The number of pieces on the best path through the text."""
-        return sum(map(self.words.__getitem__, self.word_pattern.findall(normalised)))
+    def count(self, normalised: str) -> Counts:
+        """The numbers of pieces on the model's own path and on the best path through the text."""
+        words = self.word_pattern.findall(normalised)
+        return Counts(*divmod(sum(map(self.words.__getitem__, words)), _BASE))
 
     def _count_word(self, word: str) -> int:
-        matches = self.automaton.iter(word)
+        matches = list(self.automaton.iter(word))
         if not self.alphabet.issuperset(word):
-            gaps = [(i, self.unknown) for i, char in enumerate(word) if char not in self.alphabet]
-            matches = sorted([*matches, *gaps], key=itemgetter(0))
-
+            gaps = ((i, char) for i, char in enumerate(word) if char not in self.alphabet)
+            matches += ((i, (1, self.unknown_score, char)) for i, char in gaps)
+            matches.sort(key=itemgetter(0))
+        best = self._count_best_path(matches, len(word))
+        own = self._count_merged_path(matches, len(word)) if self.merge_order else best
+        return own * _BASE + best
+
+    def _count_best_path(self, matches: list[Match], size: int) -> int:
         # Entry i is for the path through character i. The last entry, at -1, is for the empty path.
-        best, counts, unknowns = [-inf] * len(word) + [0.0], [0] * (len(word) + 1), set()
-        for last, (length, score, known) in matches:
-            score += best[last - length]
-            if score > best[last]:
-                best[last], tokens = score, 1
-                if not known:
-                    unknowns.add(last)
-                    opens_run = last - 1 not in unknowns
-                    tokens = len(word[last].encode()) if self.byte_fallback else opens_run
-                counts[last] = counts[last - length] + tokens
-        return counts[len(word) - 1]
+        best, counts, unknowns = [-inf] * size + [0.0], [0] * (size + 1), set()
+        unknown_score = self.unknown_score
+        for last, (length, score, piece) in matches:
+            total = best[last - length] + score
+            if total > best[last]:
+                tokens = 1 if score > unknown_score else self._unknown(piece, last, unknowns)
+                best[last], counts[last] = total, counts[last - length] + tokens
+        return counts[size - 1]
+
+    def _count_merged_path(self, matches: list[Match], size: int) -> int:
+        # Of the pieces that end at a character, exactly one can follow the path before it.
+        endings, counts, unknowns = [""] * (size + 1), [0] * (size + 1), set()
+        unknown_score, allows = self.unknown_score, self.merge_order.allows
+        for last, (length, score, piece) in matches:
+            if not endings[last] and allows[endings[last - length], piece]:
+                tokens = 1 if score > unknown_score else self._unknown(piece, last, unknowns)
+                endings[last], counts[last] = piece, counts[last - length] + tokens
+        return counts[size - 1]
+
+    def _unknown(self, char: str, place: int, unknowns: set[int]) -> int:
+        """Note that a path ends in an unknown character here, and return the tokens this adds."""
+        unknowns.add(place)
+        return len(char.encode()) if self.byte_fallback else place - 1 not in unknowns
+
+
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """Only a unigram model can rank several splits of a text."""
+    try:
+        return bool(model.nbest_encode_as_ids("a", 1))
+    except RuntimeError:
+        return False

@@ -3,6 +3,7 @@ import os
 import random
 import struct
 from hashlib import sha256
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer, models
 
 from studbook.llm import bpe, queries
 from studbook.llm.tasks import Memo
-from studbook.llm.token_counts import UnigramCounter, count_tokens
+from studbook.llm.token_counts import PieceCounter, count_tokens
 from tests.llm.support import AWKWARD_DOCUMENTS, BPE_PATH, PIECES_PATH, frame, same_rows
 
 FRAGMENTS = ["'s", "'ll", "'", " ", "  ", "\n", "\x1c", "\x85"]
@@ -43,6 +44,11 @@ def pieces():
     return SentencePieceProcessor(model_file=PIECES_PATH)
 
 
+@pytest.fixture(scope="module")
+def counter(pieces):
+    return PieceCounter.of(pieces)
+
+
 @pytest.fixture(scope="module")
 def documents(tiny_dir):
     table = pq.read_table(f"{tiny_dir}/documents.parquet").to_pydict()
@@ -119,12 +125,12 @@ def library_unigram(scores, byte_fallback):
 )
 def test_counts_follow_the_library_through_ties_and_unknowns(scores, text, byte_fallback):
     wanted = len(library_unigram(scores, byte_fallback).tokenize(text))
-    assert UnigramCounter(scores, byte_fallback).count(text) == wanted
+    assert PieceCounter(scores, byte_fallback).count(text) == (wanted, wanted)
 
 
 def test_a_tie_goes_to_the_longer_last_piece_even_if_that_takes_more_pieces():
     scores = {"a": -1, "b": -1, "c": -9, "d": -1, "abc": -2, "cd": -1}
-    assert UnigramCounter(scores, False).count("abcd") == 3
+    assert PieceCounter(scores, False).count("abcd") == (3, 3)
 
 
 def test_counts_of_lines_equal_sentencepiece_s_unigram_search(pieces, documents):
@@ -132,18 +138,54 @@ def test_counts_of_lines_equal_sentencepiece_s_unigram_search(pieces, documents)
     # So they are tamed here, and the last bytes set the model's type to unigram.
     tamed = pieces.serialized_model_proto().replace(*(struct.pack("<f", s) for s in (-1e9, -4e4)))
     unigram = SentencePieceProcessor(model_proto=tamed + b"\x12\x02\x18\x01")
-    counter = UnigramCounter.of(unigram)
+    counter = PieceCounter.of(unigram)
     for line in (line for _, text in documents[:100] for line in text.split("\n")):
-        assert counter.count(unigram.normalize(line)) == len(unigram.encode(line))
+        assert counter.count(unigram.normalize(line)) == (len(unigram.encode(line)),) * 2
 
 
 def test_counts_of_documents_equal_the_library_s_search(spark, pieces, documents):
     scores = {pieces.id_to_piece(i): pieces.get_score(i) for i in range(259, pieces.vocab_size())}
     unigram = library_unigram(scores, byte_fallback=True)
-    wanted = [(n, len(unigram.tokenize(pieces.normalize(text or "")))) for n, text in documents]
+    wanted = [
+        (n, len(pieces.encode(text or "")), len(unigram.tokenize(pieces.normalize(text or ""))))
+        for n, text in documents
+    ]
     assert same_rows(count_tokens(frame(spark, documents), PIECES_PATH).drop("text"), wanted)
 
 
+@settings(max_examples=500, deadline=None)
+@given(text=HARD_TEXTS)
+def test_counts_under_a_bpe_model_are_its_tokenizer_s(pieces, counter, text):
+    assert counter.count(pieces.normalize(text)).n_tokens == len(pieces.encode(text))
+
+
+def test_endless_words_and_tied_runs_of_spaces_are_counted_exactly(pieces, counter):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(letters, k=20_000)) for letters in ("ab", "etaoin", "-=*.", " a")]
+    for text in [*texts, *(f"a{' ' * spaces}the" for spaces in range(70))]:
+        assert counter.count(pieces.normalize(text)).n_tokens == len(pieces.encode(text))
+
+
+@settings(max_examples=1000, deadline=None)
+@given(
+    st.dictionaries(st.text("ab▁", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
+    st.text("ab▁é", max_size=25),
+    st.booleans(),
+)
+def test_counts_equal_plain_merging_in_any_order_of_merges(scores, text, byte_fallback):
+    def merges(parts):
+        return [(-scores[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in scores]
+
+    parts = list(text)
+    while merges(parts):
+        _, at = min(merges(parts))
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    unknown = ["".join(run) for known, run in groupby(parts, scores.__contains__) if not known]
+    extra = len("".join(unknown).encode()) if byte_fallback else len(unknown)
+    wanted = sum(part in scores for part in parts) + extra
+    assert PieceCounter(scores, byte_fallback, merges=True).count(text).n_tokens == wanted
+
+
 def test_the_memo_stays_bounded(monkeypatch):
     monkeypatch.setattr(Memo, "GENERATION", 10)
     memo, words = Memo(len), [str(number % 70) for number in range(500)] + ["long" * 20]
