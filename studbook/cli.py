@@ -66,7 +66,7 @@ def _print_build(report: BuildReport) -> None:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the records of landed responses as JSON or CSV."""
     export = extract(spark.read.parquet(args.responses), args.output, args.format)
-    print(f"{export.num_records} records written to {args.output} as {export.file_format}")
+    print(f"{export.num_records} records written to {export.folder} as {export.file_format}")
     _print_rejections(export.rejected_fetches)
 
 
@@ -139,9 +139,9 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.output:
         result.show(args.rows, truncate=60)
     elif args.output.lower().endswith(".json"):
-        export_json(result, args.output)
+        print(f"written to {export_json(result, args.output)}")
     elif args.output.lower().endswith(".csv"):
-        export_csv(result, args.output)
+        print(f"written to {export_csv(result, args.output)}")
     else:
         result.write.parquet(args.output)
 

@@ -33,16 +33,17 @@ CSV_COLUMNS = {
 
 @dataclass(frozen=True)
 class Export:
-    """A finished export: its files read back, and what went in and what did not."""
+    """A finished export: its files read back, their folder, and what went in and what not."""
 
     records: DataFrame
+    folder: str
     file_format: str
     num_records: int
     rejected_fetches: dict[str, int]
 
 
 def extract(responses: DataFrame, output: str, file_format: str | None = None) -> Export:
-    """Write the records of all usable responses to a folder, replacing an earlier export.
+    """Write the records of all usable responses to a new numbered folder under ``output``.
 
     Without a ``file_format``, an output that ends in ``.csv`` gets CSV and any other gets JSON.
     The responses are read once; the counts are taken while they pass.
@@ -55,13 +56,13 @@ def extract(responses: DataFrame, output: str, file_format: str | None = None) -
     metrics = named(num_records="sum(num_records)", **REJECTION_COUNTS)
     records = records_of(judge_fetches(responses).observe(counts, *metrics))
     if file_format == "json":
-        exports.export_json_texts(records, output)
-        written = decode_records(spark.read.text(output).toDF("record"))
+        folder = exports.export_json_texts(records, output)
+        written = decode_records(spark.read.text(folder).toDF("record"))
     else:
         flat = project_paths(decode_records(records), CSV_COLUMNS)
-        exports.export_csv(flat, output)
+        folder = exports.export_csv(flat, output)
         written = exports.read_csv_export(spark, output, flat.schema)
 
     num_records = counts.get.get("num_records") or 0
-    log.info("Exported %d records to %s", num_records, output)
-    return Export(written, file_format, num_records, report_rejections(counts.get))
+    log.info("Exported %d records to %s", num_records, folder)
+    return Export(written, folder, file_format, num_records, report_rejections(counts.get))

@@ -1,10 +1,14 @@
-"""Folders of JSON or CSV files for use outside the warehouse, which keep text exactly."""
+"""Folders of JSON or CSV files for use outside the warehouse, which keep text exactly.
+
+An export goes to a new numbered folder under its path, and replaces the one before it by being the
+newest that is complete. Nothing is deleted, so a failed export leaves the earlier one in force.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studbook.functions.parsing import STRICT_JSON, on_one_line
-from studbook.sources import files
+from studbook.sources import files, versions
 
 # Spark's defaults would escape quotes with a backslash, trim values and rewrite line breaks.
 _CSV_DIALECT = {
@@ -18,41 +22,56 @@ _CSV_DIALECT = {
 }
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier export, so that a typo destroys nothing."""
+def _next_export(spark: SparkSession, path: str) -> str:
+    """The folder for a new export. A path that holds anything but exports is refused."""
     for name in files.list_names(spark, path):
-        is_part = name.startswith("part-") and name.endswith((".json", ".txt", ".csv"))
-        if not (is_part or name in (files.SUCCESS_MARKER, "_temporary") or name.endswith(".crc")):
-            raise FileExistsError(f"{path} holds {name}, which is not part of an earlier export")
+        if not name.endswith(versions.FULL):
+            raise FileExistsError(f"{path} holds {name}, which is not an earlier export")
+    for folder in versions.live_folders(spark, path):
+        if any(name.endswith(".parquet") for name in files.list_names(spark, folder)):
+            raise FileExistsError(f"{path} holds a table, which an export would supersede")
+    return versions.next_folder(spark, path)
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete export under the path."""
+    folders = versions.live_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"{path} holds no complete export")
+    return folders[0]
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """Write one JSON line per row, with its nesting and its nulls, replacing an earlier export."""
-    _require_replaceable(df.sparkSession, path)
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+def export_json(df: DataFrame, path: str) -> str:
+    """Write one JSON line per row, with its nesting and its nulls, and return the new folder."""
+    folder = _next_export(df.sparkSession, path)
+    df.write.options(**files.MARK_SUCCESS).json(folder, ignoreNullFields=False)
+    return folder
 
 
-def export_json_texts(records: DataFrame, path: str) -> None:
-    """Write the JSON texts in ``record`` one per line, replacing an earlier export.
+def export_json_texts(records: DataFrame, path: str) -> str:
+    """Write the JSON texts in ``record`` one per line, and return the new folder.
 
     The records pass through no parser, so every key, null and digit survives as it was written.
     """
-    _require_replaceable(records.sparkSession, path)
-    records.selectExpr(on_one_line("record")).write.mode("overwrite").text(path)
-    files.rename_text_parts(records.sparkSession, path, ".json")
+    folder = _next_export(records.sparkSession, path)
+    records.selectExpr(on_one_line("record")).write.options(**files.MARK_SUCCESS).text(folder)
+    files.rename_text_parts(records.sparkSession, folder, ".json")
+    return folder
 
 
 def read_json_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The records of a JSON export."""
-    return spark.read.options(**STRICT_JSON).json(path, schema=schema)
+    """The records of the current JSON export."""
+    return spark.read.options(**STRICT_JSON).json(current_export(spark, path), schema=schema)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header, replacing an earlier export. Null is an empty field."""
-    _require_replaceable(df.sparkSession, path)
-    df.write.csv(path, mode="overwrite", emptyValue="", **_CSV_DIALECT)
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write CSV files with a header, and return the new folder. Null is an empty field."""
+    folder = _next_export(df.sparkSession, path)
+    df.write.options(**files.MARK_SUCCESS).csv(folder, emptyValue="", **_CSV_DIALECT)
+    return folder
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows of a CSV export, with null for every empty field."""
-    return spark.read.csv(path, schema=schema, multiLine=True, mode="FAILFAST", **_CSV_DIALECT)
+    """The rows of the current CSV export, with null for every empty field."""
+    folder = current_export(spark, path)
+    return spark.read.csv(folder, schema=schema, multiLine=True, mode="FAILFAST", **_CSV_DIALECT)

@@ -178,4 +178,4 @@ def test_a_job_is_written_in_the_format_that_its_output_names(spark, tiny_dir, t
     as_json = read_json_export(spark, str(tmp_path / "top.json"), written.schema)
     as_csv = read_csv_export(spark, str(tmp_path / "top.csv"), written.schema)
     assert tuples(written) == tuples(as_json) == tuples(as_csv)
-    assert any(b'"run_status":null' in part.read_bytes() for part in tmp_path.glob("top.json/*"))
+    assert any(b'"run_status":null' in part.read_bytes() for part in tmp_path.glob("top.json/*/*"))

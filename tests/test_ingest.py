@@ -12,8 +12,10 @@ from studbook.ingest.extract import CSV_COLUMNS, extract
 from studbook.ingest.load import append_snapshot, load_responses
 from studbook.ingest.validation import read_quarantine, schema_drift, validate_responses
 from studbook.plans.silver import build_silver
+from studbook.sources.exports import export_csv, export_json, read_csv_export
 from studbook.sources.raw_table import RawTable
 from studbook.sources.responses import with_verdicts
+from studbook.sources.versions import write_version
 from tests.made_up_tables import PAW, history_frame, response, response_frame
 from tests.support import tuples
 
@@ -120,6 +122,28 @@ def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_an_export_deletes_nothing_and_a_failed_one_does_not_count(spark, tmp_path):
+    output = str(tmp_path / "ids.csv")
+    with pytest.raises(FileNotFoundError):
+        read_csv_export(spark, output, "id long")
+    first = Path(export_csv(spark.range(2), output))
+    first_files = data_files(first)
+
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(spark.range(2).selectExpr("if(id = 1, raise_error('stopped'), id)"), output)
+    assert tuples(read_csv_export(spark, output, "id long")) == [(0,), (1,)]
+
+    export_csv(spark.range(5, 6), output)
+    assert tuples(read_csv_export(spark, output, "id long")) == [(5,)]
+    assert first_files and data_files(first) == first_files
+
+
+def test_an_export_cannot_supersede_a_table(spark, tmp_path):
+    write_version(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError, match="holds a table"):
+        export_json(spark.range(1), str(tmp_path))
+
+
 def test_a_field_gets_its_column_once_it_holds_a_value(spark, tmp_path):
     raw = RawTable(spark, str(tmp_path), "kennel")
     load_responses(response_frame(spark, response(1, [{"id": 1, "origin": None}], "1.10")), raw)
