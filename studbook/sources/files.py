@@ -1,6 +1,8 @@
 """Files and folders, on whatever file system the session is set up for."""
 
+import fnmatch
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import SparkSession
 # The file that Spark leaves in a folder once a write is complete, and the option that ensures it.
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+# A remote store answers each rename slowly, but takes many at once.
+RENAMES_AT_ONCE = 32
 
 
 def locate(spark: SparkSession, path: str):
@@ -45,12 +49,15 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 def rename_text_parts(spark: SparkSession, folder: str, suffix: str) -> None:
     """Give the parts that Spark's text writer has just written the suffix of what they hold."""
     file_system, _ = locate(spark, folder)
-    for name in list_names(spark, folder):
-        if name.startswith("part-") and name.endswith(".txt"):
-            renamed = name.removesuffix(".txt") + suffix
-            old, new = (locate(spark, f"{folder}/{part}")[1] for part in (name, renamed))
-            if not file_system.rename(old, new):
-                raise OSError(f"Could not rename {name} in {folder}")
+
+    def rename(name: str) -> None:
+        renamed = name.removesuffix(".txt") + suffix
+        old, new = (locate(spark, f"{folder}/{part}")[1] for part in (name, renamed))
+        if not file_system.rename(old, new):
+            raise OSError(f"Could not rename {name} in {folder}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, fnmatch.filter(list_names(spark, folder), "part-*.txt")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
