@@ -9,13 +9,13 @@ many by its own pages.
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studbook.functions.sql import named
+from studbook.llm.beta_bound import beta_lower_bound
 from studbook.llm.frames import column, spare_name, text_of
 from studbook.operators.joins import lookup_join
 from studbook.scratch import checkpoint, checkpoint_measured
@@ -82,8 +82,10 @@ def host_reputation(
     """Per ``host``, the posterior mean ``bad_rate`` and its lower bound ``bad_rate_bound``.
 
     ``outcomes`` has a ``host`` and a boolean ``bad`` per page, null if the page has no label. The
-    bound is one-sided, from the normal approximation of the beta posterior.
+    bound is one-sided, at a ``confidence`` of one half or more.
     """
+    if not 0.5 <= confidence < 1:
+        raise ValueError("The confidence must be at least 0.5 and less than 1")
     counted = outcomes.groupBy("host").agg(*named(n="count(bad)", k="count_if(bad)"))
     placed = counted.withColumns(host_levels(F.col("host"), suffixes))
     hosts, pooled = checkpoint(placed), {name: f"sum({name} * {_SAY})" for name in ("n", "k")}
@@ -96,10 +98,8 @@ def host_reputation(
     for members, parent, level in ((domains, "suffix", "domain"), (hosts, "domain", "host")):
         posteriors = _shrink(lookup_join(members, posteriors, [parent], spread_by=[level]), level)
 
-    weight = F.col("alpha") + F.col("beta")
-    mean = F.col("alpha") / weight
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (weight + 1))
-    bound = F.greatest(mean - margin, F.lit(0.0))
+    alpha, beta = F.col("alpha"), F.col("beta")
+    mean, bound = alpha / (alpha + beta), beta_lower_bound(alpha, beta, confidence)
     return posteriors.select("host", mean.alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 

@@ -1,7 +1,11 @@
 import random
+from itertools import product
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from studbook.llm.beta_bound import beta_lower_bound
 from studbook.llm.queries import URL_RULES
 from studbook.llm.url_filters import filter_urls, host_levels, host_reputation
 from tests.llm.support import frame, same_rows
@@ -59,6 +63,18 @@ def test_a_host_is_judged_by_its_domain_until_its_own_pages_say_otherwise(spark,
     assert hosts["new.good0.org"].bad_rate < 0.5 < hosts["new.spam.org"].bad_rate
 
 
+@pytest.mark.parametrize("confidence", [0.9, 0.95, 0.99])
+def test_the_bound_is_the_posterior_s_quantile_even_for_few_labels(spark, confidence):
+    betas = [0.01, 0.06, 0.2, 0.5, 1.0, 3.0, 100.0]
+    shapes = list(product([0.01, 0.3, 1.0, 1.5, 3.0, 300.0], betas))
+    bound = beta_lower_bound(F.col("alpha"), F.col("beta"), confidence)
+    posteriors, draw = frame(spark, shapes, "alpha double, beta double"), np.random.default_rng(0)
+    for alpha, beta, found in posteriors.select("*", bound).collect():
+        quantile = np.quantile(draw.beta(alpha, beta, 200_000), 1 - confidence)
+        assert 0 <= found <= quantile + 0.03
+        assert found >= quantile - 0.03 or min(alpha, beta) < 0.5 and quantile < 0.1
+
+
 def test_shrunk_rates_are_nearer_the_truth_than_observed_ones(spark):
     draw, truth = random.Random(0), {}
     for domain in range(40):
