@@ -10,6 +10,34 @@ from pyspark.sql import DataFrame
 
 from studbook.functions.sql import listed, named, quoted
 from studbook.functions.statistics import newest_cell, newest_value
+from studbook.operators.joins import union_all
+
+# A table gets a slice for each such amount that it holds per core. Spark's own limit on a split
+# bounds what a task reads beyond that, so more slices would only add scans.
+SLICE_BYTES = 16 * 1024 * 1024
+MAX_SLICES = 4
+
+
+def slice_conditions(stored: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Conditions of which every key, a null one too, meets exactly one. A small table has one."""
+    slices = MAX_SLICES
+    if not stored.isStreaming:
+        size = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        cores = stored.sparkSession.sparkContext.defaultParallelism
+        slices = min(1 + size // (cores * SLICE_BYTES), MAX_SLICES)
+    if slices == 1:
+        return ["true"]
+    return [f"pmod(hash({listed(keys)}), {slices}) = {number}" for number in range(slices)]
+
+
+def in_slices(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of a stored table, with the keys of each file split shared among several tasks.
+
+    To merge text, a task sorts all that it reads, and a split unpacks to many times its size on
+    disk. Each slice scans the split again but sorts only its own keys. Unlike smaller splits, that
+    also divides a large row group, and unlike a repartition, it shuffles no unmerged version.
+    """
+    return union_all(map(stored.where, slice_conditions(stored, keys)))
 
 
 def latest_non_null(

@@ -13,7 +13,7 @@ from studbook.functions.rules import matches_tag_rule
 from studbook.functions.sql import aliased, named
 from studbook.functions.statistics import newest_value
 from studbook.functions.text import parse_tags
-from studbook.operators.collapse import latest_non_null
+from studbook.operators.collapse import in_slices, latest_non_null
 from studbook.operators.projection import NULL_TEXT, ensure_columns, require_values
 
 RAW_COLUMNS = (*LINEAGE, *(c for c in ATTRIBUTES if c != "bred_for"), *OPTIONAL_ATTRIBUTES)
@@ -84,7 +84,8 @@ _TYPING_STEPS = (
 
 def current_values(history: DataFrame, columns: Sequence[str], **extra: str) -> DataFrame:
     """Each id's newest non-null value of each column. A null in a later load clears nothing."""
-    return latest_non_null(ensure_columns(history, columns), ["id"], VERSION, columns, **extra)
+    rows = in_slices(ensure_columns(history, columns), ["id"])
+    return latest_non_null(rows, ["id"], VERSION, columns, **extra)
 
 
 def type_breeds(current: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

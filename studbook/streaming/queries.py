@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from studbook.catalogue import ATTRIBUTES, OPTIONAL_ATTRIBUTES
 from studbook.ingest.load import PROVENANCE
 from studbook.scratch import new_folder
+from studbook.session import shuffle_partitions
 from studbook.sources.tables import HISTORY, HISTORY_SCHEMA, RESPONSE_SCHEMA, RESPONSES, table_path
 from studbook.streaming import monitors, warehouse
-from studbook.streaming.stream import Stream, read_arrivals
+from studbook.streaming.stream import BATCH_BYTES_PER_PARTITION, Stream, read_arrivals
 
 _SCHEMAS = {HISTORY: HISTORY_SCHEMA, RESPONSES: RESPONSE_SCHEMA}
 
@@ -20,8 +21,10 @@ def _catch_up(
     data_dir: str,
     table: str,
     destination: str | None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    arrivals = read_arrivals(spark, table_path(data_dir, table), _SCHEMAS[table])
+    path = table_path(data_dir, table)
+    arrivals = read_arrivals(spark, path, _SCHEMAS[table], bytes_per_batch=bytes_per_batch)
     return job(arrivals, destination or new_folder(spark, "stream")).catch_up()
 
 
@@ -37,7 +40,8 @@ def stream_current_state(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Keep each breed's newest non-null values current while raw rows arrive out of order."""
-    return _catch_up(warehouse.current_state, spark, data_dir, HISTORY, destination)
+    batch = BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return _catch_up(warehouse.current_state, spark, data_dir, HISTORY, destination, batch)
 
 
 def stream_gold_refresh(

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from studbook.operators import joins, windows
+from studbook.operators import collapse, joins, windows
 from studbook.session import build_session
 from tests.made_up_tables import write_awkward_tables, write_tables
 
@@ -84,6 +84,7 @@ def own_catalog(spark):
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Make a few rows take the paths meant for huge tables: salted joins and sliced windows."""
+    """Make a few rows take the paths for huge tables: salted joins, sliced scans and windows."""
+    monkeypatch.setattr(collapse, "SLICE_BYTES", 1)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(windows, "MIN_SLICE_ROWS", 1)

@@ -1,5 +1,6 @@
 """Comparison of Spark results with what DuckDB computes, and staged stops."""
 
+import re
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
@@ -64,6 +65,12 @@ def assert_matches(df: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(rows(df), expected(data_dir, statement))
 
 
+def scanned_slices(df: DataFrame) -> set[str]:
+    """The numbers of the slices of ids in which the frame reads its rows."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    return set(re.findall(r"pmod\(hash\(id#\d+, 42\), \d+\) = (\d+)", plan))
+
+
 class Stopped(Exception):
     """Stands in for the loss of the running application."""
 

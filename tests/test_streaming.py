@@ -13,7 +13,7 @@ from studbook.streaming.monitors import duplicate_name_alerts
 from studbook.streaming.stream import read_arrivals
 from studbook.streaming.warehouse import current_state
 from tests.made_up_tables import arrow_table, raw_rows
-from tests.support import assert_matches, stop_at_call, tuples
+from tests.support import assert_matches, scanned_slices, stop_at_call, tuples
 
 
 @pytest.mark.parametrize(
@@ -76,3 +76,23 @@ def test_a_stream_can_follow_a_raw_table(spark, tiny_dir, tmp_path):
     state = current_state(arrivals, str(tmp_path / "live")).catch_up()
     assert_matches(state, tiny_dir, "FROM stream_current_state")
     assert len(list(tmp_path.glob("live/table/*-full"))) > 1
+
+
+def test_arrivals_are_collapsed_in_slices_of_one_source(spark, awkward_dir, tmp_path):
+    arrivals = read_arrivals(spark, table_path(awkward_dir, HISTORY), HISTORY_SCHEMA)
+    stream = current_state(arrivals, str(tmp_path))
+    assert scanned_slices(stream.updates) == {"0", "1", "2", "3"}
+    assert_matches(stream.catch_up(), awkward_dir, "FROM stream_current_state")
+    assert [source.name for source in tmp_path.glob("checkpoint/sources/*")] == ["0"]
+
+
+def test_a_backlog_reaches_the_state_in_batches_of_bounded_size(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(queries, "BATCH_BYTES_PER_PARTITION", 1)
+    backlog = spark.read.parquet(table_path(awkward_dir, HISTORY)).repartition(2)
+    backlog.write.parquet(table_path(str(tmp_path), HISTORY))
+
+    state = queries.stream_current_state(spark, str(tmp_path), str(tmp_path / "live"))
+    assert_matches(state, awkward_dir, "FROM stream_current_state")
+    assert len(list(tmp_path.glob("live/checkpoint/commits/[0-9]"))) == 2
