@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from studbook.catalogue import ATTRIBUTES, VERSION
 from studbook.functions.sql import any_of, literal, named, rows_of, struct_of
 from studbook.operators.aggregates import distinct_rows
-from studbook.operators.collapse import latest_cells, latest_row
+from studbook.operators.collapse import in_slices, latest_cells, latest_row
 from studbook.operators.joins import null_safe_join
 from studbook.operators.windows import over_groups, previous_value
 
@@ -51,8 +51,8 @@ def volatility(changes: DataFrame) -> DataFrame:
 
 def carried_forward(history: DataFrame) -> DataFrame:
     """The current values that an id's newest load no longer supplies, and how stale each is."""
-    order = ["load_id", "raw_row_id"]
-    cells = latest_cells(history, ["id"], order, ATTRIBUTES, loads="collect_set(load_id)")
+    rows, order = in_slices(history, ["id"]), ["load_id", "raw_row_id"]
+    cells = latest_cells(rows, ["id"], order, ATTRIBUTES, loads="collect_set(load_id)")
     fields = (struct_of(column_name=literal(column), cell=column) for column in ATTRIBUTES)
     return (
         cells.select("id", "loads", *named(newest="array_max(loads)"), rows_of(fields))
@@ -77,4 +77,5 @@ def newest_rows(history: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(*named(num_versions="sum(count)", num_loads="count(*)"))
     )
-    return null_safe_join(latest_row(history, ["id"], VERSION), counts, ["id"], "inner")
+    newest = latest_row(in_slices(history, ["id"]), ["id"], VERSION)
+    return null_safe_join(newest, counts, ["id"], "inner")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from studbook.catalogue import ATTRIBUTES, LINEAGE, VERSION
 from studbook.functions.sql import any_of, literal, named, quoted, rows_of, struct_of
 from studbook.ingest.load import PROVENANCE
-from studbook.operators.collapse import latest_cells
+from studbook.operators.collapse import in_slices, latest_cells
 from studbook.operators.joins import Lookup, null_safe_join
 from studbook.operators.windows import group_last, over_groups, previous_value
 from studbook.sources.raw_table import RawTable
@@ -46,7 +46,7 @@ def roll_back(
     def store(table: RawTable, how: str, name: str) -> DataFrame:
         rows = failed.join_to(history, ["load_id"], how, spread_by=["raw_row_id"])
         stored = table.import_history(rows).select("*", *named(version=VERSION))
-        cells = latest_cells(stored, ["id"], ["version"], ATTRIBUTES)
+        cells = latest_cells(in_slices(stored, ["id"]), ["id"], ["version"], ATTRIBUTES)
         return cells.select("id", *named(**{name: "struct(*)"}))
 
     # In this order, a complete new history means that its removed rows are safe as well.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from studbook.functions.ordering import sort_key, sortable_number
 from studbook.functions.sql import any_of, named
 from studbook.ingest.validation import FETCH_KEY_SCHEMA, judge_fetches, triage
-from studbook.operators.collapse import latest_cells, latest_non_null
+from studbook.operators.collapse import in_slices, latest_cells, latest_non_null
 from studbook.operators.diff import diff_rows
 from studbook.operators.joins import lookup_join, null_safe_join
 from studbook.operators.projection import constant_rows, ensure_columns, flatten_structs
@@ -44,7 +44,7 @@ class SilverStore:
     def seed(self, history: DataFrame) -> None:
         """Start from the raw history, unless an earlier run already has."""
         if not self.cells.exists():
-            self._merge(_cells(history, generation=0))
+            self._merge(_cells(in_slices(history, ["id"]), generation=0))
 
     def merge_responses(self, responses: DataFrame) -> list[str]:
         """Merge the responses load by load as they landed, and return the loads merged.
@@ -79,7 +79,7 @@ class SilverStore:
         merged = dict(self.merged_loads.read().collect()) if self.merged_loads.exists() else {}
         pending = [load_id for load_id, size in sizes.items() if merged.get(load_id) != size]
         if pending or not self.cells.exists():
-            self._merge(_cells(raw.read(pending), generation=0))
+            self._merge(_cells(in_slices(raw.read(pending), ["id"]), generation=0))
             ledger = [{"load_id": load_id, "size": size} for load_id, size in sizes.items()]
             self.merged_loads.replace(constant_rows(self.spark, ledger, _LOAD_SIZES))
         return pending

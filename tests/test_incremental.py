@@ -1,4 +1,5 @@
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -9,10 +10,10 @@ from studbook.plans.models import DIMENSION, SILVER
 from studbook.plans.refresh import refresh
 from studbook.plans.silver import build_silver, current_values
 from studbook.sources.keyed_table import KeyedTable
-from studbook.sources.tables import RESPONSES, read_table
+from studbook.sources.tables import HISTORY, RESPONSES, read_table
 from studbook.sources.warehouse import Warehouse
 from tests.made_up_tables import SOUND, START, history_frame, response, response_frame
-from tests.support import Stopped, assert_matches, stop_at_call, tuples
+from tests.support import Stopped, assert_matches, scanned_slices, stop_at_call, tuples
 
 
 def test_silver_merge_resumes_and_lets_a_late_load_replace_only_older_values(spark, tmp_path):
@@ -100,3 +101,11 @@ def test_an_incremental_refresh_reads_new_loads_only_and_equals_a_full_one(
     assert store.catch_up(raw) == []
     assert_matches(warehouse.read(DIMENSION), awkward_dir, "FROM daily_refresh")
     assert tuples(store.silver()) == tuples(warehouse.read(SILVER))
+
+
+def test_a_large_history_seeds_the_store_in_slices(spark, awkward_dir, as_if_huge, tmp_path):
+    store = SilverStore(spark, str(tmp_path))
+    with patch.object(store.cells, "upsert", wraps=store.cells.upsert) as upsert:
+        store.seed(read_table(spark, awkward_dir, HISTORY))
+    assert scanned_slices(*upsert.call_args.args) == {"0", "1", "2", "3"}
+    assert_matches(store.silver(), awkward_dir, "FROM silver_breeds")
