@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from studbook.functions.sql import literal, named
 from studbook.operators.assertions import OUTCOME_SCHEMA
+from studbook.operators.collapse import slice_conditions
 from studbook.operators.joins import union_all
 from studbook.operators.projection import constant_rows
 from studbook.plans.data_tests import run_data_tests
@@ -82,7 +83,8 @@ def publish_bronze(warehouse: Warehouse, source: str) -> DataFrame:
 
 def publish_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Publish the silver view over the published bronze."""
-    query = silver_view_query(warehouse.relation(BRONZE), bronze.columns)
+    slices = slice_conditions(bronze, ["id"])
+    query = silver_view_query(warehouse.relation(BRONZE), bronze.columns, slices)
     return warehouse.publish_view(SILVER, query)
 
 

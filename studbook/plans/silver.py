@@ -104,14 +104,18 @@ def build_silver(history: DataFrame) -> DataFrame:
     return type_breeds(current_values(history, RAW_COLUMNS))
 
 
-def silver_view_query(relation: str, columns: Collection[str]) -> str:
-    """``build_silver`` as SQL over a relation that has the given columns."""
+def silver_view_query(
+    relation: str, columns: Collection[str], slices: Sequence[str] = ("true",)
+) -> str:
+    """``build_silver`` as SQL over a relation with the given columns and ``slice_conditions``."""
     current = {
         name: newest_value(name, "_version") if name in columns else NULL_TEXT
         for name in RAW_COLUMNS
     }
-    query = f"SELECT *, {VERSION} AS _version FROM {relation}"
+    query = " UNION ALL ".join(f"SELECT * FROM stored WHERE {condition}" for condition in slices)
+    query = f"SELECT *, {VERSION} AS _version FROM ({query})"
     query = f"SELECT id, {', '.join(aliased(current))} FROM ({query}) GROUP BY id"
     for step in _TYPING_STEPS:
         query = f"SELECT *, {', '.join(aliased(step))} FROM ({query})"
-    return f"SELECT {', '.join(SILVER_COLUMNS)} FROM ({query}) WHERE name IS NOT NULL"
+    query = f"SELECT {', '.join(SILVER_COLUMNS)} FROM ({query}) WHERE name IS NOT NULL"
+    return f"WITH stored AS (SELECT * FROM {relation}) {query}"

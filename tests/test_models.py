@@ -5,14 +5,14 @@ import re
 from studbook.catalogue import DUPLICATE_NAME_REASON
 from studbook.history.maintenance import informative_rows
 from studbook.plans import gold
-from studbook.plans.queries import gold_weight_class_summary
+from studbook.plans.queries import gold_weight_class_summary, silver_breeds
 from studbook.plans.silver import build_silver
 from studbook.quality.queries import check_life_span
 from studbook.quality.screening import screen_records
 from studbook.scratch import checkpoint
 from studbook.sources.tables import HISTORY, read_table
 from tests.made_up_tables import SOUND, arrow_table, history_frame
-from tests.support import tuples
+from tests.support import assert_matches, scanned_slices, tuples
 
 
 def test_each_column_keeps_its_own_newest_value(spark):
@@ -79,3 +79,11 @@ def test_a_job_reads_only_its_columns_and_shuffles_the_history_once(spark, tiny_
     assert re.findall(r"(\w+):", scanned) == ["raw_row_id", "load_id", "id", "name", "life_span"]
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
     assert "partial_max(" in plan
+
+
+def test_the_view_collapses_a_large_history_in_slices(spark, awkward_dir, as_if_huge, capsys):
+    view = silver_breeds(spark, awkward_dir)
+    assert scanned_slices(view) == {"0", "1", "2", "3"}
+    view.explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Exchange", capsys.readouterr().out, re.MULTILINE)) == 1
+    assert_matches(view, awkward_dir, "FROM silver_breeds")
