@@ -5,9 +5,7 @@ that near-unique names, stop words and the phrasing that all texts share count f
 """
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover, VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from studbook.functions.sql import array_of, named
 from studbook.operators.joins import lookup_join
 from studbook.operators.projection import constant_rows
 from studbook.operators.ranking import top_k_per_group
+from studbook.operators.topic_model import with_mixtures
 from studbook.prose.words import PROSE_WORDS
 from studbook.scratch import checkpoint, checkpoint_measured
 from studbook.session import shuffle_partitions
@@ -57,19 +56,10 @@ def tag_topics(
 
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     corpus = checkpoint(_weighted(texts, found["texts"], stop_words, word_hashes))
-    model = LDA(
-        k=num_topics,
-        seed=0,
-        maxIter=_PASSES,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(corpus)
 
     ranked = "sort_array(transform(mixture, (weight, topic) -> struct(weight, topic)), false)"
     tags = checkpoint(
-        model.transform(corpus)
-        .select("id", "breed_name", "words", vector_to_array("topicDistribution").alias("mixture"))
+        with_mixtures(corpus, num_topics, _PASSES, seed=0)
         .selectExpr("*", f"posexplode(slice({ranked}, 1, {per_breed})) AS (position, tag)")
         .where(f"position = 0 OR tag.weight >= {min_weight}")
         .select(

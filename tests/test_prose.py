@@ -2,10 +2,16 @@
 
 import random
 
+import numpy as np
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
+
+from studbook.operators.topic_model import BLOCK_TERMS, with_mixtures
 from studbook.plans.silver import build_silver
 from studbook.prose import queries
 from studbook.prose.facts import extract_facts
 from studbook.prose.topics import tag_topics
+from studbook.scratch import checkpoint
 from tests.made_up_tables import history_frame
 from tests.support import expected, tuples
 
@@ -48,6 +54,23 @@ def test_two_themes_that_each_fill_half_the_texts_are_told_apart(spark):
     assert all(set(tag.topic_words) <= set(THEMES[int(tag.id) % 2]) for tag in main)
 
 
+def test_texts_inferred_in_blocks_get_the_mixtures_that_mllib_gives(spark):
+    chance, size = random.Random(0), BLOCK_TERMS // 20
+    texts = [chance.sample(range(n % 3 * 30, n % 3 * 30 + 40), 1 + n % 20) for n in range(200)]
+    vectors = [Vectors.sparse(size, {t: 0.1 + chance.random() for t in text}) for text in texts]
+    vectors.append(Vectors.sparse(size, dict.fromkeys(range(size), 0.001)))
+    frame = spark.createDataFrame(list(enumerate(vectors)), ["id", "features"])
+    corpus = checkpoint(frame.repartition(5, frame.id % 3))
+
+    settings = {"subsamplingRate": 1.0, "learningOffset": 1.0, "optimizeDocConcentration": False}
+    model = LDA(k=4, seed=7, maxIter=3, **settings).fit(corpus)
+    wanted = dict(model.transform(corpus).select("id", "topicDistribution").collect())
+    found = tuples(with_mixtures(corpus, num_topics=4, passes=3, seed=7))
+    assert [number for number, _ in found] == sorted(wanted)
+    for number, mixture in found:
+        np.testing.assert_allclose(mixture, wanted[number].toArray(), atol=1e-8)
+
+
 def test_tags_are_ordered_shares_of_a_breed(spark, data_dir):
     weights = {}
     for breed, _, place, _, words, weight in tuples(queries.description_topics(spark, data_dir)):
