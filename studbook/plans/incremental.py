@@ -90,11 +90,7 @@ class SilverStore:
         return type_breeds(self.cells.read().select("id", *named(**values)))
 
     def _merge(self, cells: DataFrame) -> None:
-        if self.cells.exists():
-            stored = self.cells.read().select("id", *named(stored="struct(*)"))
-            newer = {column: f"greatest({column}, stored.{column})" for column in RAW_COLUMNS}
-            cells = null_safe_join(cells, stored, ["id"], "left").select("id", *named(**newer))
-        self.cells.upsert(cells)
+        self.cells.upsert(cells, merge_by="greatest")
 
 
 def _cells(rows: DataFrame, generation: int) -> DataFrame:

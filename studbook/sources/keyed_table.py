@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, StructType
 
-from studbook.functions.sql import named
+from studbook.functions.sql import named, quoted
 from studbook.operators.collapse import latest_row
 from studbook.operators.joins import null_safe_join, union_all
 from studbook.operators.projection import constant_rows
@@ -50,22 +50,47 @@ class KeyedTable:
         write_version(rows, self.path)
         self.schema = rows.schema
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Insert or replace the rows and remove the ``deleted`` keys. Both are computed once."""
+    def upsert(
+        self, rows: DataFrame, deleted: DataFrame | None = None, merge_by: str | None = None
+    ) -> None:
+        """Insert or replace the rows and remove the ``deleted`` keys. Both are computed once.
+
+        ``merge_by`` names a SQL function that skips nulls, such as ``greatest``. It then chooses
+        between the given and the stored value of each column.
+        """
         folders = live_folders(self.spark, self.path)
         if not folders:
             self.replace(rows)
             return
         full_size, *pending = (files.size_in_bytes(self.spark, folder) for folder in folders)
         if len(pending) >= MAX_PENDING_CHANGES or sum(pending) > full_size:
+            if merge_by and deleted is None:
+                # A merge reads the whole table anyway, so it also writes the new full copy.
+                self.replace(self._merged(rows, merge_by, "full"))
+                return
             self.replace(self._combine(folders))
 
+        if merge_by:
+            rows = self._merged(rows, merge_by, "left")
         changes = rows.select("*", *named(**{_DELETED: "false"}))
         if deleted is not None:
             removals = deleted.select(*self.keys, *named(**{_DELETED: "true"}))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         write_version(changes, self.path, CHANGES)
 
+    def _merged(self, rows: DataFrame, merge_by: str, how: str) -> DataFrame:
+        """The rows merged with those stored under their keys. A ``full`` join adds all others."""
+        stored = self.read().select(*self.keys, *named(_stored="struct(*)"))
+
+        def chosen(column: str) -> str:
+            given, kept = quoted(column), f"_stored.{quoted(column)}"
+            if column in self.keys:
+                return f"coalesce({given}, {kept})" if how == "full" else given
+            return f"{merge_by}({given}, {kept})"
+
+        values = {column: chosen(column) for column in rows.columns}
+        return null_safe_join(rows, stored, self.keys, how).select(*named(**values))
+
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         full, *pending = folders
         if self.schema is None:

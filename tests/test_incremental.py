@@ -4,11 +4,12 @@ from unittest.mock import patch
 import pytest
 
 from studbook.ingest.load import imported_raw_table, load_responses
-from studbook.plans import gold
+from studbook.plans import gold, incremental
 from studbook.plans.incremental import GoldStore, SilverStore
 from studbook.plans.models import DIMENSION, SILVER
 from studbook.plans.refresh import refresh
 from studbook.plans.silver import build_silver, current_values
+from studbook.sources import keyed_table
 from studbook.sources.keyed_table import KeyedTable
 from studbook.sources.tables import HISTORY, RESPONSES, read_table
 from studbook.sources.warehouse import Warehouse
@@ -44,6 +45,48 @@ def test_silver_merge_resumes_and_lets_a_late_load_replace_only_older_values(spa
     assert tuples(merged) == [("load 2", "load 3", "load 4", "load 4", "4")]
 
 
+def test_each_load_reads_and_writes_the_state_once_even_when_changes_are_folded(spark, tmp_path):
+    store = SilverStore(spark, str(tmp_path))
+    store.seed(history_frame(spark, {"id": "0", "name": "Rover"}))
+    landed = [response(n, [{"id": n, "name": "Digger"}], str(n)) for n in range(1, 5)]
+    with patch.object(store.cells, "_combine", wraps=store.cells._combine) as combine:
+        store.merge_responses(response_frame(spark, *landed))
+
+    kinds = [folder.name.partition("-")[2] for folder in (tmp_path / "current_state").iterdir()]
+    assert kinds.count("full") > 1 and "changes" in kinds
+    assert combine.call_count == len(kinds) - 1 == len(landed)
+    assert tuples(store.silver().select("id")) == [(id,) for id in "01234"]
+
+
+@pytest.mark.parametrize("pending", [0, keyed_table.MAX_PENDING_CHANGES])
+def test_odd_ids_and_repeats_merge_alike_however_often_changes_are_folded(spark, tmp_path, pending):
+    # These records are made up for the test, and the last body is broken on purpose.
+    history = history_frame(
+        spark,
+        {"id": None, "name": "No id", "origin": "old"},
+        {"id": "", "name": "Empty id", "origin": "old"},
+        {"id": "1", "origin": "before its name"},
+        {"id": "2", "load_id": "9", "name": "Newest"},
+    )
+    twice = response(1, [{"name": "Renamed"}, {"id": 1, "name": "A"}, {"id": 1, "name": "B"}], "2")
+    late = response(2, [{"id": 2, "name": "Late", "origin": ""}, {"id": 3, "name": "New"}], "3")
+    landed = response_frame(spark, twice, twice, late, response(3, [], "4"), response(4, "[{", "5"))
+    store = SilverStore(spark, str(tmp_path))
+    store.seed(history)
+    with patch.object(keyed_table, "MAX_PENDING_CHANGES", pending):
+        with stop_at_call(incremental, "append_by_load", 2), pytest.raises(Stopped):
+            store.merge_responses(landed)
+        assert store.merge_responses(landed) == ["3", "4", "5"]
+
+    assert tuples(store.silver().select("id", "breed_name", "origin", "load_id")) == [
+        (None, "Renamed", "old", "2"),
+        ("", "Empty id", "old", "1"),
+        ("1", "B", "before its name", "2"),
+        ("2", "Newest", "", "9"),
+        ("3", "New", None, "3"),
+    ]
+
+
 OLD = [{**SOUND, "id": id, "name": name} for id, name in zip("1234", "AABC")]
 NEWS = [{"id": "1", "name": "B"}, {"id": "4", "species_id": "2"}]
 
