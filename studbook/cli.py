@@ -98,7 +98,8 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     raw = _raw_table(spark, args)
     if not raw.exists():
         raise SystemExit(f"There is no raw table at {raw.path}")
-    _print_build(build_warehouse(_warehouse(spark, args), raw.register(), args.blocking))
+    warehouse, source = _warehouse(spark, args), raw.register()
+    _print_build(build_warehouse(warehouse, source, args.blocking, load_folders=raw.num_loads()))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:

Collapse a raw table of large loads in one scan

Symptom: daily_refresh scanned its raw table four times to find each breed's current values, and still shuffled most of its rows.
Evidence: The table is filed by load, so a task sees about one version of an id. On 0.11 GB the four slices read 5,915,020 rows and merged 1,478,755 into 1,088,783 wider ones, which took 105 MB in a task to sort.
Fix: When the loads each fill several file splits, the build scans the table once and rebalances the narrow rows by id before the same aggregate; adaptive execution divides a hot id. Small loads and the published view keep their slices.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1239 -> 1210 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 6.74 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 4863 -> 4899 s, shuffle 20.51 -> 18.43 GB, spill 20.46 -> 20.46 GB, read 40.82 -> 21.16 GB, longest task 31 -> 41 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1241 -> 1280 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 6.69 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame
 from studbook.functions.sql import listed, named, quoted
 from studbook.functions.statistics import newest_cell, newest_value
 from studbook.operators.joins import union_all
+from studbook.session import shuffle_partitions
 
 # A table gets a slice for each such amount that it holds per core. Spark's own limit on a split
 # bounds what a task reads beyond that, so more slices would only add scans.
 SLICE_BYTES = 16 * 1024 * 1024
 MAX_SLICES = 4
 
+# Regrouping shuffles every version and then the merged rows. That pays once there are several
+# snapshots to merge, each too large to share a file split with the others.
+MIN_SNAPSHOTS = 4
+MIN_SPLITS_PER_SNAPSHOT = 2
+
 
 def slice_conditions(stored: DataFrame, keys: Sequence[str]) -> list[str]:
     """Conditions of which every key, a null one too, meets exactly one. A small table has one."""
@@ -40,6 +46,31 @@ def in_slices(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return union_all(map(stored.where, slice_conditions(stored, keys)))
 
 
+def regrouping_partitions(stored: DataFrame, snapshots: int) -> int | None:
+    """Over how many partitions a table filed by snapshot is best ``regrouped``, or None for slices.
+
+    Where snapshots are large, a task reads about one version of each key, so slices would scan and
+    sort the table several times without merging anything.
+    """
+    spark = stored.sparkSession
+    if snapshots < MIN_SNAPSHOTS or spark.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        return None
+    splits = stored.rdd.getNumPartitions()
+    if splits < MIN_SPLITS_PER_SNAPSHOT * snapshots:
+        return None
+    return max(splits, shuffle_partitions(spark))
+
+
+def regrouped(stored: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """All rows from a single scan, shuffled so that the versions of a key can merge in one task.
+
+    Adaptive execution divides a partition that is too large, such as that of a hot key. It may do
+    so because the rows are dealt by a hash, which leaves an aggregate its own shuffle by the key.
+    """
+    hashed = stored.select("*", *named(_key_hash=f"hash({listed(keys)})"))
+    return hashed.hint("rebalance", partitions, "_key_hash").drop("_key_hash")
+
+
 def latest_non_null(
     df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], **extra: str
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from studbook.functions.sql import literal, named
 from studbook.operators.assertions import OUTCOME_SCHEMA
-from studbook.operators.collapse import slice_conditions
+from studbook.operators.collapse import regrouping_partitions, slice_conditions
 from studbook.operators.joins import union_all
 from studbook.operators.projection import constant_rows
 from studbook.plans.data_tests import run_data_tests
@@ -25,7 +25,7 @@ from studbook.plans.models import (
     SILVER,
     gold_inputs,
 )
-from studbook.plans.silver import silver_view_query
+from studbook.plans.silver import build_silver_regrouped, silver_view_query
 from studbook.scratch import staging
 from studbook.sources.load_folders import as_written
 from studbook.sources.raw_table import in_usual_order
@@ -103,12 +103,14 @@ def _publish_tables(
 
 
 def _layers(
-    warehouse: Warehouse, source: str, silver: DataFrame | None, stage: Callable
+    warehouse: Warehouse, source: str, silver: DataFrame | None, load_folders: int, stage: Callable
 ) -> Iterator[dict[str, DataFrame]]:
     """Publish one layer each time the caller asks for the next."""
     yield {RAW: warehouse.spark.sql(f"SELECT * FROM {source}")}
     bronze = publish_bronze(warehouse, source)
     view = publish_silver(warehouse, bronze)
+    if silver is None and (partitions := regrouping_partitions(bronze, load_folders)):
+        silver = build_silver_regrouped(bronze, partitions)
     collapsed = stage(gold_inputs(view if silver is None else silver))
     yield {BRONZE: bronze, SILVER: collapsed}
     yield _publish_tables(warehouse, screen_in_place(collapsed), FROM_SILVER)
@@ -116,7 +118,11 @@ def _layers(
 
 
 def build_warehouse(
-    warehouse: Warehouse, source: str, blocking: bool = True, silver: DataFrame | None = None
+    warehouse: Warehouse,
+    source: str,
+    blocking: bool = True,
+    silver: DataFrame | None = None,
+    load_folders: int = 0,
 ) -> BuildReport:
     """Rebuild every model from the raw relation named ``source``, which is only read.
 
@@ -125,6 +131,7 @@ def build_warehouse(
     the tests are only reported. Either way their outcomes are published as ``audit_data_tests``.
 
     The history is collapsed once, or not at all if the caller has its ``silver`` rows already.
+    For a source that is filed by load, the number of ``load_folders`` helps to plan that collapse.
     """
     warehouse.require_claimable([*MODELS, TEST_RESULTS])
     report = BuildReport()
@@ -136,7 +143,7 @@ def build_warehouse(
             report.tests.append(outcome)
 
     with staging(warehouse.spark) as stage:
-        for layer in _layers(warehouse, source, silver, stage):
+        for layer in _layers(warehouse, source, silver, load_folders, stage):
             report.relations |= layer
             if blocking:
                 test(layer)

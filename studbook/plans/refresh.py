@@ -29,4 +29,4 @@ def refresh(
         store = SilverStore(raw.spark, f"{warehouse.destination}/{warehouse.namespace(SILVER)}")
         store.catch_up(raw)
         silver = store.silver()
-    return loaded, build_warehouse(warehouse, raw.register(), blocking, silver)
+    return loaded, build_warehouse(warehouse, raw.register(), blocking, silver, raw.num_loads())

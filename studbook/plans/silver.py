@@ -13,7 +13,7 @@ from studbook.functions.rules import matches_tag_rule
 from studbook.functions.sql import aliased, named
 from studbook.functions.statistics import newest_value
 from studbook.functions.text import parse_tags
-from studbook.operators.collapse import in_slices, latest_non_null
+from studbook.operators.collapse import in_slices, latest_non_null, regrouped
 from studbook.operators.projection import NULL_TEXT, ensure_columns, require_values
 
 RAW_COLUMNS = (*LINEAGE, *(c for c in ATTRIBUTES if c != "bred_for"), *OPTIONAL_ATTRIBUTES)
@@ -104,6 +104,13 @@ def build_silver(history: DataFrame) -> DataFrame:
     return type_breeds(current_values(history, RAW_COLUMNS))
 
 
+def build_silver_regrouped(history: DataFrame, partitions: int) -> DataFrame:
+    """``build_silver`` in a single scan, for a history whose loads lie apart in large files."""
+    rows = ensure_columns(history, RAW_COLUMNS).select("id", *RAW_COLUMNS)
+    rows = regrouped(rows, ["id"], partitions)
+    return type_breeds(latest_non_null(rows, ["id"], VERSION, RAW_COLUMNS))
+
+
 def silver_view_query(
     relation: str, columns: Collection[str], slices: Sequence[str] = ("true",)
 ) -> str:

@@ -2,19 +2,22 @@
 
 import uuid
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from studbook.cli import main
+from studbook.ingest.load import imported_raw_table
 from studbook.plans import models
 from studbook.plans.build import TEST_RESULTS, BuildError, build_warehouse
+from studbook.plans.refresh import refresh as refresh_warehouse
 from studbook.sources.exports import read_csv_export, read_json_export
 from studbook.sources.external_tables import point_table
 from studbook.sources.raw_table import RawTable
-from studbook.sources.tables import HISTORY, RESPONSES, parquet_relation, table_path
+from studbook.sources.tables import HISTORY, RESPONSES, parquet_relation, read_table, table_path
 from studbook.sources.warehouse import Warehouse
 from tests.made_up_tables import SOUND, history_frame, raw_rows, response, write_tables
-from tests.support import tuples
+from tests.support import assert_matches, assert_same_rows, rows, tuples
 
 NAMESAKES = [{**SOUND, "id": "1", "name": "Rover"}, {**SOUND, "id": "2", "name": "Rover"}]
 
@@ -130,6 +133,20 @@ def test_the_daily_job_survives_a_stop_and_development_leaves_it_alone(
         assert published.read(models.TRAIT_BRIDGE).count() == 4
 
 
+def test_large_loads_are_collapsed_in_one_scan_with_all_their_odd_rows(
+    spark, awkward_dir, warehouse, setting
+):
+    raw = imported_raw_table(spark, awkward_dir, warehouse.destination, warehouse.dataset)
+    setting("spark.sql.files.maxPartitionBytes", "4k")
+    with patch("studbook.plans.build.gold_inputs", wraps=models.gold_inputs) as gold_inputs:
+        refresh_warehouse(read_table(spark, awkward_dir, RESPONSES), raw, warehouse, blocking=False)
+
+    (silver,) = gold_inputs.call_args.args
+    assert silver._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert_same_rows(rows(silver), rows(warehouse.read(models.SILVER)))
+    assert_matches(warehouse.read(models.DIMENSION), awkward_dir, "FROM daily_refresh")
+
+
 def test_a_stopped_build_fails_the_command_unless_blocking_is_off(tmp_path, warehouse, capsys):
     inputs = write_tables(tmp_path / "in", breed_payloads=[response(1, [{"id": 1}])])
     place = ["--destination", warehouse.destination, "--dataset", warehouse.dataset]

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from studbook.operators import windows
+from studbook.operators import collapse, windows
 from studbook.operators.collapse import latest_non_null, latest_row
 from studbook.operators.joins import Lookup, lookup_join
 from studbook.operators.quantiles import order_statistics
@@ -113,6 +113,23 @@ def test_salted_join_spreads_the_hot_key_over_tasks(spark, events, as_if_huge, s
     assert len({task for key, task in tasks if key == "hot"}) > 4
 
 
+def test_regrouping_divides_a_hot_key_also_below_an_aggregate(events, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    regrouped = collapse.regrouped(events.repartition(8), ["key"], 8)
+    placed = regrouped.select("*", F.spark_partition_id().alias("task"))
+    merged = latest_non_null(placed, ["key"], "position", ["x"], tasks="size(collect_set(task))")
+    found = tuples(merged)
+    assert [row[:2] for row in found] == tuples(latest_non_null(events, ["key"], "position", ["x"]))
+    assert {key: tasks for key, _, tasks in found}["hot"] > 1
+
+
+def test_only_several_large_snapshots_are_regrouped_and_only_adaptively(spark, setting):
+    stored = spark.range(100, numPartitions=20)
+    assert [collapse.regrouping_partitions(stored, n) for n in (3, 10, 11)] == [None, 20, None]
+    setting("spark.sql.adaptive.enabled", "false")
+    assert collapse.regrouping_partitions(stored, 10) is None
+
+
 def test_only_a_table_measured_as_small_is_broadcast(spark):
     assert Lookup(spark.range(1000)).is_small
     assert not Lookup(spark.range(40).selectExpr("id", "repeat(id, 1000000) AS text")).is_small
