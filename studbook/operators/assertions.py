@@ -10,6 +10,8 @@ from studbook.functions.sql import Scalar, any_of, literal, named, quoted, rows_
 from studbook.operators.joins import union_all
 
 Relations = Mapping[str, DataFrame]
+# By relation, the values of its ``tally``.
+Tallies = Mapping[str, Mapping[str, int]]
 
 OUTCOME_SCHEMA = (
     "relation string, test string, subject string, violations bigint, status string, "
@@ -151,20 +153,39 @@ class Check:
         )
 
 
-def run_checks(checks: Iterable[Check], relations: Relations) -> DataFrame:
+def tally(checks: Iterable[Check], relation: str) -> dict[str, str]:
+    """Named aggregates for a relation's rows, and for those that meet each condition on it."""
+    own = (check.violations for check in checks if check.relation == relation)
+    counts = {found: f"count_if({found})" for found in own if isinstance(found, str)}
+    return counts | {"num_rows": "count(*)"}
+
+
+def run_checks(
+    checks: Iterable[Check], relations: Relations, tallies: Tallies | None = None
+) -> DataFrame:
     """One row per check, with its number of violations and a status of pass, warn or error.
 
     The conditions on one relation share a single scan, which also gives them its ``num_rows``.
+    They need none if ``tallies`` has those counts already, as from the write of the relation.
     """
+    tallies = tallies or {}
+
+    def source(name: str) -> DataFrame:
+        rows = relations[name]
+        return rows.sparkSession.range(1, numPartitions=1) if name in tallies else rows
+
     conditions, tagged, counted = defaultdict(list), [], []
     for number, check in enumerate(checks):
         if isinstance(check.violations, str):
-            outcome = check.outcome(f"count_if({check.violations})", "count(*)")
-            conditions[check.relation].append(outcome)
+            counts = f"count_if({check.violations})", "count(*)"
+            if check.relation in tallies:
+                known = tallies[check.relation]
+                counts = f"bigint({known[check.violations]})", f"bigint({known['num_rows']})"
+            conditions[check.relation].append(check.outcome(*counts))
         else:
             tagged.append(check.violations(relations).selectExpr(f"{number} AS number"))
             counted.append(check.outcome(f"count_if(number = {number})", "bigint(NULL)"))
-    reports = [relations[name].select(rows_of(found)) for name, found in conditions.items()]
+    reports = [source(name).select(rows_of(found)) for name, found in conditions.items()]
     if tagged:
         reports.append(union_all(tagged).select(rows_of(counted)))
     return union_all(reports)

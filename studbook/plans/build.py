@@ -13,7 +13,7 @@ from studbook.operators.assertions import OUTCOME_SCHEMA
 from studbook.operators.collapse import regrouping_partitions, slice_conditions
 from studbook.operators.joins import union_all
 from studbook.operators.projection import constant_rows
-from studbook.plans.data_tests import run_data_tests
+from studbook.plans.data_tests import WriteWatch, run_data_tests
 from studbook.plans.gold import screen_in_place
 from studbook.plans.models import (
     BRONZE,
@@ -89,12 +89,15 @@ def publish_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
 
 
 def _publish_tables(
-    warehouse: Warehouse, parent: DataFrame, models: Mapping[str, Callable[[DataFrame], DataFrame]]
+    warehouse: Warehouse,
+    parent: DataFrame,
+    models: Mapping[str, Callable[[DataFrame], DataFrame]],
+    watch: WriteWatch,
 ) -> dict[str, DataFrame]:
     """Write tables that share a parent side by side, so that the cluster stays busy."""
 
     def publish(model: str) -> DataFrame:
-        return warehouse.publish_table(model, models[model](parent))
+        return warehouse.publish_table(model, watch.over(model, models[model](parent)))
 
     in_this_job_group = inheritable_thread_target(warehouse.spark)
     with ThreadPoolExecutor(len(models)) as pool:
@@ -103,7 +106,12 @@ def _publish_tables(
 
 
 def _layers(
-    warehouse: Warehouse, source: str, silver: DataFrame | None, load_folders: int, stage: Callable
+    warehouse: Warehouse,
+    source: str,
+    silver: DataFrame | None,
+    load_folders: int,
+    stage: Callable,
+    watch: WriteWatch,
 ) -> Iterator[dict[str, DataFrame]]:
     """Publish one layer each time the caller asks for the next."""
     yield {RAW: warehouse.spark.sql(f"SELECT * FROM {source}")}
@@ -111,10 +119,10 @@ def _layers(
     view = publish_silver(warehouse, bronze)
     if silver is None and (partitions := regrouping_partitions(bronze, load_folders)):
         silver = build_silver_regrouped(bronze, partitions)
-    collapsed = stage(gold_inputs(view if silver is None else silver))
+    collapsed = stage(watch.over(SILVER, gold_inputs(view if silver is None else silver)))
     yield {BRONZE: bronze, SILVER: collapsed}
-    yield _publish_tables(warehouse, screen_in_place(collapsed), FROM_SILVER)
-    yield _publish_tables(warehouse, warehouse.read(DIMENSION), FROM_DIMENSION)
+    yield _publish_tables(warehouse, screen_in_place(collapsed), FROM_SILVER, watch)
+    yield _publish_tables(warehouse, warehouse.read(DIMENSION), FROM_DIMENSION, watch)
 
 
 def build_warehouse(
@@ -134,16 +142,16 @@ def build_warehouse(
     For a source that is filed by load, the number of ``load_folders`` helps to plan that collapse.
     """
     warehouse.require_claimable([*MODELS, TEST_RESULTS])
-    report = BuildReport()
+    report, watch = BuildReport(), WriteWatch()
 
     def test(names: Collection[str]) -> None:
-        for outcome in run_data_tests(report.relations, names).collect():
+        for outcome in run_data_tests(report.relations, names, watch.tallies()).collect():
             level = logging.DEBUG if outcome.status == "pass" else logging.WARNING
             log.log(level, "%s: %s", outcome.status, _describe_test(outcome))
             report.tests.append(outcome)
 
     with staging(warehouse.spark) as stage:
-        for layer in _layers(warehouse, source, silver, load_folders, stage):
+        for layer in _layers(warehouse, source, silver, load_folders, stage, watch):
             report.relations |= layer
             if blocking:
                 test(layer)

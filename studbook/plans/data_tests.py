@@ -6,12 +6,12 @@ that gold resolves, so in silver they only warn.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from studbook.catalogue import FLAGS, LIFE_SPAN_YEARS, WEIGHT_CLASSES
-from studbook.functions.sql import Scalar
+from studbook.functions.sql import Scalar, named
 from studbook.operators import assertions
-from studbook.operators.assertions import Check, Relations, run_checks
+from studbook.operators.assertions import Check, Relations, Tallies, run_checks
 from studbook.plans.models import (
     DIMENSION,
     GROUP_BRIDGE,
@@ -97,7 +97,25 @@ DATA_TESTS = (
 )
 
 
-def run_data_tests(relations: Relations, only: Collection[str] | None = None) -> DataFrame:
+class WriteWatch:
+    """Counts the rows of models, and those that fail a row test, while they are written."""
+
+    def __init__(self) -> None:
+        self._observations: dict[str, Observation] = {}
+
+    def over(self, model: str, rows: DataFrame) -> DataFrame:
+        """The same rows. They must be written, whole, before ``tallies`` is called."""
+        self._observations[model] = observation = Observation()
+        return rows.observe(observation, *named(**assertions.tally(DATA_TESTS, model)))
+
+    def tallies(self) -> Tallies:
+        """The counts so far. Spark reports none for a frame that it finds empty before it runs."""
+        return {model: found for model, seen in self._observations.items() if (found := seen.get)}
+
+
+def run_data_tests(
+    relations: Relations, only: Collection[str] | None = None, tallies: Tallies | None = None
+) -> DataFrame:
     """The outcome of every test, or of those on the relations in ``only``. See ``run_checks``."""
     chosen = [test for test in DATA_TESTS if only is None or test.relation in only]
-    return run_checks(chosen, relations)
+    return run_checks(chosen, relations, tallies)

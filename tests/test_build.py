@@ -9,7 +9,8 @@ import pytest
 from studbook.cli import main
 from studbook.ingest.load import imported_raw_table
 from studbook.plans import models
-from studbook.plans.build import TEST_RESULTS, BuildError, build_warehouse
+from studbook.plans.build import TEST_RESULTS, BuildError, build_from_folder, build_warehouse
+from studbook.plans.data_tests import run_data_tests
 from studbook.plans.refresh import refresh as refresh_warehouse
 from studbook.sources.exports import read_csv_export, read_json_export
 from studbook.sources.external_tables import point_table
@@ -73,6 +74,25 @@ def test_a_class_without_life_spans_fails_the_summary_alone(build):
     assert statuses(report) == ["built"] * 7 + ["failed"]
 
 
+def test_row_tests_do_not_read_back_what_the_build_has_written(build):
+    scanned = []
+
+    def recorded(*args):
+        outcomes = run_data_tests(*args)
+        scanned.extend(Path(file).parents[1].name for file in outcomes.inputFiles())
+        return outcomes
+
+    with patch("studbook.plans.build.run_data_tests", recorded):
+        assert len(build(*NAMESAKES).tests) == 38
+    assert models.DIMENSION in scanned
+    assert not {models.GROUP_BRIDGE, models.TRAIT_BRIDGE, models.SUMMARY} & set(scanned)
+
+
+def test_a_build_reports_what_tests_of_the_published_models_find(warehouse, data_dir):
+    report = build_from_folder(warehouse, data_dir)
+    assert report.tests == run_data_tests(report.relations).collect()
+
+
 def test_a_table_is_replaced_only_by_a_build_that_completes(spark, warehouse):
     warehouse.publish_table("gold_numbers", spark.range(2))
     with pytest.raises(Exception, match="stopped"):
