@@ -25,7 +25,7 @@ from studbook.plans.models import (
     SILVER,
     gold_inputs,
 )
-from studbook.plans.silver import build_silver_regrouped, silver_view_query
+from studbook.plans.silver import SILVER_COLUMNS, build_silver_regrouped, silver_view_query
 from studbook.scratch import staging
 from studbook.sources.load_folders import as_written
 from studbook.sources.raw_table import in_usual_order
@@ -75,17 +75,18 @@ def _describe_test(test: Row) -> str:
     return f"{test.test} {test.subject} on {test.relation} ({test.violations} violations)"
 
 
-def publish_bronze(warehouse: Warehouse, source: str) -> DataFrame:
-    """Publish the untouched view of the raw relation named ``source``."""
-    columns = as_written(in_usual_order(warehouse.spark.sql(f"SELECT * FROM {source}").columns))
-    return warehouse.publish_view(BRONZE, f"SELECT {', '.join(columns)} FROM {source}")
+def publish_bronze(warehouse: Warehouse, source: str, columns: Collection[str] = ()) -> DataFrame:
+    """Publish the untouched view of the raw relation ``source``, whose ``columns`` may be given."""
+    names = in_usual_order(columns or warehouse.spark.sql(f"SELECT * FROM {source}").columns)
+    query = f"SELECT {', '.join(as_written(names))} FROM {source}"
+    return warehouse.publish_view(BRONZE, query, names)
 
 
 def publish_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     """Publish the silver view over the published bronze."""
     slices = slice_conditions(bronze, ["id"])
     query = silver_view_query(warehouse.relation(BRONZE), bronze.columns, slices)
-    return warehouse.publish_view(SILVER, query)
+    return warehouse.publish_view(SILVER, query, SILVER_COLUMNS)
 
 
 def _publish_tables(
@@ -114,8 +115,9 @@ def _layers(
     watch: WriteWatch,
 ) -> Iterator[dict[str, DataFrame]]:
     """Publish one layer each time the caller asks for the next."""
-    yield {RAW: warehouse.spark.sql(f"SELECT * FROM {source}")}
-    bronze = publish_bronze(warehouse, source)
+    raw = warehouse.spark.sql(f"SELECT * FROM {source}")
+    yield {RAW: raw}
+    bronze = publish_bronze(warehouse, source, raw.columns)
     view = publish_silver(warehouse, bronze)
     if silver is None and (partitions := regrouping_partitions(bronze, load_folders)):
         silver = build_silver_regrouped(bronze, partitions)

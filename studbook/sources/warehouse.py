@@ -1,6 +1,6 @@
 """Publishing of models as catalog views and tables, one namespace per layer."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +63,15 @@ class Warehouse:
         kind = self.spark.catalog.getTable(self.relation(model)).tableType
         return "view" if kind == "VIEW" else "table"
 
-    def publish_view(self, model: str, query: str) -> DataFrame:
-        """Create or replace a view, and return it."""
+    def publish_view(self, model: str, query: str, columns: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a view, and return it.
+
+        Give the query's ``columns`` if they are known: to find them, Spark may open every file.
+        """
         self._create_namespace(model)
         description = DESCRIPTIONS.get(model, Description())
-        columns = ", ".join(map(description.declared, self.spark.sql(query).columns))
-        head = f"{self.relation(model)} ({columns}) COMMENT {literal(description.text)}"
+        declared = ", ".join(map(description.declared, columns or self.spark.sql(query).columns))
+        head = f"{self.relation(model)} ({declared}) COMMENT {literal(description.text)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {head} AS {query}")
         return self.read(model)
 

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from studbook.catalogue import HISTORY_COLUMNS
 from studbook.cli import main
 from studbook.ingest.load import imported_raw_table
 from studbook.plans import models
@@ -93,6 +94,14 @@ def test_a_build_reports_what_tests_of_the_published_models_find(warehouse, data
     assert report.tests == run_data_tests(report.relations).collect()
 
 
+def test_a_build_queries_its_source_for_columns_only_once(spark, build, warehouse):
+    with patch.object(spark, "sql", wraps=spark.sql) as sql:
+        build({"id": None, "name": "Rover"})
+    assert sum(call.args[0].startswith(("SELECT", "WITH")) for call in sql.call_args_list) == 1
+    assert warehouse.read(models.BRONZE).columns == list(HISTORY_COLUMNS)
+    assert tuples(warehouse.read(models.SILVER).select("id", "breed_name")) == [(None, "Rover")]
+
+
 def test_a_table_is_replaced_only_by_a_build_that_completes(spark, warehouse):
     warehouse.publish_table("gold_numbers", spark.range(2))
     with pytest.raises(Exception, match="stopped"):
